@@ -7,14 +7,15 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.model import SERIES_KEY
+from tallyline.model import METRICS, SERIES_KEY
+from tallyline.operators.columns import drop_empty_rows
 from tallyline.operators.ordering import assign_ids, first_rows, number_rows
 from tallyline.operators.skew import join_lookup
 from tallyline.plans import schema
 from tallyline.plans.progress import read_last_run, save_last_run
 from tallyline.session import materialize
 from tallyline.sinks.catalog import Store
-from tallyline.sources.lines import file_headers
+from tallyline.sources.lines import clean_csv, file_headers
 from tallyline.sources.reports import dated_after, file_verdicts, parse_report_lines, report_date
 from tallyline.sources.tables import load_table
 
@@ -110,6 +111,14 @@ def read_modified_files(
     return collect_modified(listing, lines, store or Store.scratch(spark), marker, last_run)
 
 
+def clean_report_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The six leading fields of all reports as raw text, without ragged and empty lines."""
+    reports = load_table(spark, sf_dir, "report_lines").filter(dated_after(None))
+    columns = [*SERIES_KEY, *METRICS]
+    cleaned = clean_csv(reports, columns, order="line_pos").rows
+    return drop_empty_rows(cleaned, columns)
+
+
 def limit_imported_rows(spark: SparkSession, sf_dir: str, limit: int = 10) -> DataFrame:
     """The first ``limit`` data lines of each file, or all for -1, to try out a transformation."""
     lines = load_table(spark, sf_dir, "report_lines")

@@ -38,6 +38,12 @@ MODIFIED_LINES = f"""
     WHERE file_date IS NOT NULL AND line_no > 1 AND {utc("modified_at")} >= TIMESTAMP '2021-01-20'
 """
 
+CLEANED_LINES = f"""
+    SELECT file_name, line_pos, f[1] AS province_state, f[2] AS country_region,
+           f[3] AS observation_date, f[4] AS confirmed, f[5] AS deaths, f[6] AS recovered
+    FROM {PARSED_LINES} WHERE coalesce(fault NOT IN ('ragged', 'empty'), true)
+"""
+
 LEADING_LINES = f"""
     SELECT file_name, (line_no - 1)::INTEGER AS row_no, line
     FROM {NUMBERED_LINES} WHERE line_no BETWEEN 2 AND 11

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.folders import require_empty
+from tallyline.functions.delimited import join_fields
 from tallyline.functions.documents import json_encode
 from tallyline.functions.text import format_text
 from tallyline.model import METRICS, PLACE, SERIES_KEY, TIME, TOTALS
@@ -17,7 +18,14 @@ from tallyline.operators.buckets import last_values
 from tallyline.operators.filters import Facet, filter_facets, filter_regex
 from tallyline.operators.reshape import pivot_long, union_tagged
 from tallyline.session import materialize, run_together, scratch_folder
-from tallyline.sinks.text import Template, html_table, write_delimited, write_split, write_templated
+from tallyline.sinks.text import (
+    Template,
+    html_table,
+    write_batches,
+    write_delimited,
+    write_split,
+    write_templated,
+)
 from tallyline.sources.csv_files import file_records
 from tallyline.sources.files import read_files, read_text_lines
 from tallyline.sources.sheets import day_heading
@@ -130,6 +138,18 @@ def export_split_by_day(
     return read_text_lines(spark, folder).select("file_name", "line_no", "line")
 
 
+def export_location_batches(
+    spark: SparkSession, sf_dir: str, output_folder: str | None = None, rows_per_file: int = 1000
+) -> DataFrame:
+    """Export the locations in id order as CSV files of a fixed size, and return their records."""
+    folder = output_folder or scratch_folder(spark, "location_batches")
+    columns = ["loc_id", *PLACE]
+    template = Template(join_fields(columns), prefix=",".join(columns))
+    locations = load_table(spark, sf_dir, "locations").select(*columns)
+    write_batches(locations, folder, template, ["loc_id"], rows_per_file, "locations_%06d.csv")
+    return file_records(read_files(spark, folder)).filter("line_no > 1")
+
+
 def export_wide_sheet(
     spark: SparkSession, sf_dir: str, output_folder: str | None = None
 ) -> DataFrame:

@@ -20,14 +20,16 @@ FACETED_REPORTS = f"""
 """
 
 
-def _records(file_format: str, separator: str) -> str:
-    def field(text: str) -> str:
-        quoted = f"""'"' || replace({text}, '"', '""') || '"'"""
-        return rf"""if(regexp_matches({text}, '^$|["\r\n{separator}]'), {quoted}, {text})"""
+def _field(text: str, separator: str = ",") -> str:
+    quoted = f"""'"' || replace({text}, '"', '""') || '"'"""
+    return rf"""if(regexp_matches({text}, '^$|["\r\n{separator}]'), {quoted}, {text})"""
+
 
+def _records(file_format: str, separator: str) -> str:
     time = "strftime(observation_date, '%Y-%m-%dT%H:%M:%S.%f')"
     between = f", '{separator}', "
-    fields = ["report_id", field("province_state"), field("country_region"), time]
+    place = [_field(name, separator) for name in ("province_state", "country_region")]
+    fields = ["report_id", *place, time]
     return f"""
         SELECT DISTINCT '{file_format}' AS file_format, report_id,
                concat({between.join([*fields, per_metric("@", between)])}) AS record
@@ -63,6 +65,13 @@ DAILY_FILE_LINES = f"""
           FROM location_totals GROUP BY 1)
 """
 
+LOCATION_BATCHES = f"""
+    SELECT printf('locations_%06d.csv', position // 1000 + 1) AS file_name,
+           position % 1000 + 2 AS line_no,
+           concat(loc_id, ',', {_field("province_state")}, ',', {_field("country_region")}) AS line
+    FROM (SELECT *, row_number() OVER (ORDER BY loc_id) - 1 AS position FROM locations)
+"""
+
 SHEET_RECORDS = per_metric(
     """
     SELECT '@' AS metric, loc_id,

@@ -17,7 +17,7 @@ from tallyline.plans import schema
 from tallyline.sinks.catalog import Store
 from tallyline.sinks.loading import append_new
 from tallyline.sources.archives import read_archives
-from tallyline.sources.csv_files import file_records, guess_types, read_by_header
+from tallyline.sources.csv_files import file_records, guess_types, read_by_header, read_inferred
 from tallyline.sources.documents import read_json_records, read_xml_records
 from tallyline.sources.files import file_lines
 from tallyline.sources.lines import LineOptions, read_delimited, read_fixed_width, read_lines
@@ -105,6 +105,11 @@ def guess_value_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     return guess_types(load_files(spark, sf_dir, "csv"))
 
 
+def import_typed_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All CSV bulletins as one table whose columns, and their types, are found in the files."""
+    return read_inferred(load_files(spark, sf_dir, "csv"))
+
+
 def group_outline_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per country block of bulletins that name the country only on a block's first line."""
     lines = file_records(load_files(spark, sf_dir, "outline"))

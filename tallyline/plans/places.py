@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from tallyline.functions.geo import is_located
 from tallyline.functions.text import lookup_key
 from tallyline.functions.times import utc_date
+from tallyline.functions.values import difference
 from tallyline.model import METRICS, PLACE, POINT, REPORT_VERSION, SERIES_KEY, TIME
 from tallyline.operators.buckets import first_last
 from tallyline.operators.columns import force_not_null
 from tallyline.operators.graph import connected_components
+from tallyline.operators.joins import join_previous
 from tallyline.operators.ordering import assign_ids
 from tallyline.operators.profile import rolling_distinct
-from tallyline.operators.series import by_day, derive_deltas, fill_gaps
+from tallyline.operators.series import ONE_DAY, by_day, derive_deltas, fill_gaps
 from tallyline.operators.skew import join_lookup, with_group_totals
 from tallyline.operators.versions import latest_versions
 from tallyline.plans.staging import load_reports
@@ -144,6 +146,13 @@ def reconcile_reports_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reconcile(load_reports(spark, sf_dir), locations, totals)
 
 
+def same_time_increments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each observation's increase in cases since the place's one exactly 24 hours before, if any."""
+    series = _as_series(load_reports(spark, sf_dir), ["confirmed"]).drop(*REPORT_VERSION)
+    paired = join_previous(series, PLACE, TIME, {"confirmed": "confirmed_day_before"}, ONE_DAY)
+    return paired.withColumn("increase", difference("confirmed", "confirmed_day_before"))
+
+
 def extend_location_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ids for the reported places that the location table lacks, leaving all others unchanged."""
     reports = load_table(spark, sf_dir, "daily_reports")

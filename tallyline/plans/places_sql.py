@@ -49,6 +49,15 @@ DISAGREEMENTS = f"""
     WHERE NOT coalesce(confirmed = confirmed_total, false)
 """
 
+SAME_TIME_INCREMENTS = f"""
+    SELECT province_state, country_region, observation_date, confirmed,
+           max(confirmed) OVER day_before AS confirmed_day_before,
+           confirmed::BIGINT - confirmed_day_before AS increase
+    FROM {SERIES}
+    WINDOW day_before AS (PARTITION BY province_state, country_region ORDER BY observation_date
+                          RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 24 HOUR PRECEDING)
+"""
+
 EXTENDED_IDS = f"""
     SELECT province_state, country_region,
            coalesce(known.loc_id, (SELECT coalesce(max(loc_id), 0) FROM locations)

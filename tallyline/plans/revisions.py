@@ -58,7 +58,7 @@ def append_days(revisions: DataFrame, store: Store) -> Table:
 
     Stored rows stay as they are, and the new ones get the table's defaults for their increments.
     """
-    staging = store.table(schema.FACTS.like("facts_staging"))
+    staging = store.table(schema.FACTS_STAGING)
     facts = store.table(schema.FACTS)
     run_together(
         store.spark,

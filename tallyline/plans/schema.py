@@ -20,14 +20,20 @@ _OBSERVATION = {**_PLACE, TIME: "timestamp", **dict.fromkeys(METRICS, "int")}
 _DAY_TOTALS = {"loc_id": "bigint", TIME: "date", **dict.fromkeys(TOTALS, "int")}
 _REPORT_LINE = {"file_name": "string", "file_date": "date", "line_no": "bigint"}
 
+# The rows of the two feeds. A redelivery repeats a whole row, id included.
+
+REPORT_FEED = {
+    "report_id": "bigint",
+    "file_date": "date",
+    "arrived_at": "timestamp",
+    **_OBSERVATION,
+    **_POINT,
+}
+REVISION_FEED = {"revision_id": "bigint", "received_at": "timestamp", **_DAY_TOTALS}
+
 # Reports, as they come in and once merged.
 
-STAGED_REPORTS = TableSpec(
-    "staged_reports",
-    {"report_id": "bigint", "file_date": "date", "arrived_at": "timestamp"} | _OBSERVATION | _POINT,
-    chunk_by="file_date",
-    sort_by=("country_region", "province_state", TIME),
-)
+STAGED_REPORTS = TableSpec("staged_reports", REPORT_FEED, chunk_by="file_date", sort_by=SERIES_KEY)
 REPORT_ROWS = TableSpec(
     "report_rows", _REPORT_LINE | _OBSERVATION, keys=("file_name", "line_no"), chunk_by="file_date"
 )
@@ -105,6 +111,7 @@ FACTS = TableSpec(
     chunk_by=TIME,
     defaults={**dict.fromkeys(DAILIES, 0), "revision_id": None},
 )
+FACTS_STAGING = FACTS.like("facts_staging")
 
 # Quarantines: what a job has set aside, and why.
 
@@ -128,12 +135,10 @@ UNLOADED_LINES = TableSpec(
 )
 REJECTED_SNAPSHOT_LINES = UNLOADED_LINES.like("rejected_snapshot_lines")
 REJECTED_REPORTS = TableSpec(
-    "rejected_reports", STAGED_REPORTS.columns | {"reason": "string"}, keys=("report_id",)
+    "rejected_reports", REPORT_FEED | {"reason": "string"}, keys=("report_id",)
 )
 REJECTED_REVISIONS = TableSpec(
-    "rejected_revisions",
-    {"revision_id": "bigint", "received_at": "timestamp"} | _DAY_TOTALS | {"reason": "string"},
-    keys=("revision_id",),
+    "rejected_revisions", REVISION_FEED | {"reason": "string"}, keys=("revision_id",)
 )
 REJECTED_LOCATIONS = TableSpec(
     "rejected_locations",
@@ -231,3 +236,8 @@ def _metric_rollup(period: str, width_days: int) -> Rollup:
 
 
 METRIC_ROLLUPS = {"3days": _metric_rollup("3days", 3), "weekly": _metric_rollup("weekly", 7)}
+
+TABLES = (
+    *[value for value in list(globals().values()) if isinstance(value, TableSpec)],
+    *[rollup.spec for rollup in (DAILY_CHANGE, WEEKLY_REPORTS, *METRIC_ROLLUPS.values())],
+)

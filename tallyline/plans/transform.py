@@ -13,8 +13,9 @@ from tallyline.folders import require_empty
 from tallyline.functions.delimited import join_fields
 from tallyline.functions.text import strip_extension
 from tallyline.functions.values import quote_name
-from tallyline.model import PLACE
+from tallyline.model import PLACE, POINT, TIME
 from tallyline.operators.columns import cast_columns
+from tallyline.operators.ordering import assign_ids
 from tallyline.operators.recipes import DATASET, POSITION, Step, apply_recipe, visible_columns
 from tallyline.operators.reshape import union_inputs
 from tallyline.operators.skew import join_lookup, with_group_totals
@@ -23,25 +24,39 @@ from tallyline.session import materialize, scratch_folder
 from tallyline.sinks.text import Template, safe_file_name, write_split
 from tallyline.sources.csv_files import csv_headers, read_by_header
 from tallyline.sources.files import read_files
+from tallyline.sources.sheets import SHEET_TABLES
 from tallyline.sources.tables import load_table
 
+_LOOK_UP_LOCATION = {
+    "op": "lookup",
+    "dimension": "locations",
+    "on": PLACE,
+    "values": ["loc_id"],
+    "order": ["loc_id"],
+    "null_as_empty": True,
+}
+
 FATALITY_RECIPE = (
     {"op": "number_rows", "name": "row_no"},
     {"op": "rename", "mapping": PLACE_NAMES},
-    {
-        "op": "lookup",
-        "dimension": "locations",
-        "on": PLACE,
-        "values": ["loc_id"],
-        "order": ["loc_id"],
-        "null_as_empty": True,
-    },
+    _LOOK_UP_LOCATION,
     {"op": "cast", "types": {"confirmed": "int", "deaths": "int"}},
     {"op": "add", "name": "fatality", "expression": "try_divide(deaths, confirmed)"},
     {"op": "select", "names": ["row_no", *PLACE, "loc_id", "fatality"]},
     {"op": "move", "name": "loc_id", "index": 1},
 )
 
+# Turns a wide sheet into a row per location and day. The lookup comes before the unpivot, so it
+# runs once per row instead of once per cell.
+SHEET_RECIPE = (
+    _LOOK_UP_LOCATION,
+    {"op": "remove", "names": [*PLACE, *POINT]},
+    {"op": "move", "name": "loc_id", "index": 0},
+    {"op": "unpivot", "start": "d_1_22_20", "key": TIME, "value": "observation_count"},
+    {"op": "update", "name": TIME, "expression": f"to_date(substr({TIME}, 3), 'M_d_yy')"},
+    {"op": "cast", "types": {"observation_count": "int"}},
+)
+
 
 def transform_folder(
     spark: SparkSession,
@@ -103,6 +118,18 @@ def batch_transform_export(
     return tagged.select("file_name", "dataset", *names)
 
 
+def reshape_sheet_by_recipe(spark: SparkSession, sf_dir: str, metric: str = "deaths") -> DataFrame:
+    """One sheet as a row per filled cell, by recipe, with ids from the confirmed sheet.
+
+    The id of an unknown place and the count of an unreadable cell are null.
+    """
+    confirmed = load_table(spark, sf_dir, SHEET_TABLES["confirmed"]).select("row_pos", *PLACE)
+    lookups = {"locations": assign_ids(confirmed, ["row_pos"], "loc_id")}
+    sheet = load_table(spark, sf_dir, SHEET_TABLES[metric])
+    dataset = sheet.withColumns({DATASET: F.lit(metric), POSITION: F.col("row_pos")})
+    return apply_recipe(dataset, SHEET_RECIPE, lookups).drop(DATASET, POSITION)
+
+
 def _export_names(files: DataFrame) -> DataFrame:
     """Files that differ only in their extension are told apart by a hash of their name."""
     datasets = files.select("file_name", strip_extension("file_name").alias("dataset"))

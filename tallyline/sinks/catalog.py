@@ -79,6 +79,11 @@ class Store:
             table.create()
         return table
 
+    def existing(self, specs: Iterable[TableSpec]) -> list[Table]:
+        """Those of the declared tables that this store has."""
+        tables = [Table(self, spec) for spec in specs]
+        return [table for table in tables if self.spark.catalog.tableExists(table.name)]
+
     def define_view(self, name: str, query: str) -> None:
         """Give a SQL query a name in this store."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{_identifier(name)} AS {query}")
@@ -161,7 +166,7 @@ class Table:
             self._alter(f"SET LOCATION {_text(self._new_load())}")
         # A micro-batch has a session of its own, and each session caches its view of the table.
         df.sparkSession.catalog.refreshTable(self.name)
-        (self._laid_out(df) if rebalance else self._chunked(df)).write.insertInto(self.name)
+        self._laid_out(df, rebalance).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def write_load(self, df: DataFrame) -> str:
@@ -234,18 +239,17 @@ class Table:
         else:
             self._alter(f"SET TBLPROPERTIES ({_text(key)} = {_text(value)})")
 
-    def _chunked(self, df: DataFrame) -> DataFrame:
-        rows = self.conform(df)
-        return rows.withColumn(CHUNK, self._chunk(rows)) if self.spec.chunk_by else rows
-
     def _chunk(self, df: DataFrame) -> Column:
         return day_bucket(CHUNK_DAYS, day_of(df, self.spec.chunk_by))
 
-    def _laid_out(self, df: DataFrame) -> DataFrame:
+    def _laid_out(self, df: DataFrame, rebalance: bool = True) -> DataFrame:
         """Rows arranged for few, sorted files; rebalancing splits a chunk that is too large."""
-        parts = [CHUNK] if self.spec.chunk_by else []
+        rows, parts = self.conform(df), []
+        if self.spec.chunk_by:
+            rows, parts = rows.withColumn(CHUNK, self._chunk(rows)), [CHUNK]
+        if rebalance:
+            rows = rows.hint("rebalance", *parts)
         order = [*parts, *(self.spec.sort_by or self.spec.keys)]
-        rows = self._chunked(df).hint("rebalance", *parts)
         return rows.sortWithinPartitions(*order) if order else rows
 
     def _new_load(self) -> str:

@@ -15,7 +15,7 @@ from tallyline.operators.columns import compute_once
 from tallyline.operators.constraints import Screened
 from tallyline.operators.skew import join_lookup
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -116,14 +116,14 @@ def field_at(position: int) -> Column:
     return unquote(F.get("fields", position - 1))
 
 
-def clean_csv(lines: DataFrame, columns: Sequence[str]) -> Screened:
+def clean_csv(lines: DataFrame, columns: Sequence[str], order: str = "line_no") -> Screened:
     """Bind the lines that fit their file's header to text columns, and set the others aside."""
-    split = with_fields(lines)
+    split = with_fields(lines, order)
     cells = [field_at(position).alias(name) for position, name in enumerate(columns, 1)]
     ragged = split.filter("fields IS NULL").withColumn("reason", F.lit("ragged"))
     return Screened(
-        split.filter("fields IS NOT NULL").select("file_name", "line_no", *cells),
-        ragged.select("file_name", "line_no", "line", "reason"),
+        split.filter("fields IS NOT NULL").select("file_name", order, *cells),
+        ragged.select("file_name", order, "line", "reason"),
     )
 
 

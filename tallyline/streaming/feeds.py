@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tallyline.functions.times import bucket_window
+from tallyline.functions.values import quote_name
 from tallyline.session import scratch_folder
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
@@ -21,10 +21,11 @@ StreamJob = Callable[[DataFrame, str], StreamingQuery]
 
 
 def stream_files(
-    spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet"
+    spark: SparkSession, folder: str, columns: Mapping[str, str], file_format: str = "parquet"
 ) -> DataFrame:
     """The rows of the files that appear under a folder, each file once, however old it looks."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=FOREVER)
+    schema = ", ".join(f"{quote_name(name)} {kind}" for name, kind in columns.items())
     return reader.load(folder, file_format, schema)
 
 
@@ -82,5 +83,5 @@ def replay(rows: DataFrame, arrival: str, job: StreamJob, deliveries: int = 2) -
     turn = sum(((arrived > int(cut)).cast("int") for cut in cuts), F.lit(0))
     for delivery in range(deliveries):
         rows.filter(turn == delivery).write.parquet(f"{folder}/feed/{delivery}")
-        stream = stream_files(spark, f"{folder}/feed", rows.schema)
+        stream = stream_files(spark, f"{folder}/feed", dict(rows.dtypes))
         job(stream, f"{folder}/progress").awaitTermination()

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -35,6 +38,30 @@ def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def ddl(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame that lives in the JVM, so that using it starts no Python worker."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def write_tables(folder: Path, **tables: DataFrame) -> str:
+    for name, table in tables.items():
+        pq.write_table(table.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in the frame's order, with timestamps in UTC."""
     return list(zip(*[column.to_pylist() for column in df.toArrow().columns]))
