@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from tallyline.session import unique_name
-
 
 class FolderSize(NamedTuple):
     """How many files lie under a folder, and their length in all."""
@@ -26,6 +23,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def modification_times(spark: SparkSession, folder: str) -> dict[str, datetime]:
+    """When each entry of an existing folder last changed."""
+    system, path = _locate(spark, folder)
+    return {
+        status.getPath().getName(): datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+        for status in system.listStatus(path)
+    }
+
+
 def is_empty(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` is absent or holds nothing."""
     system, path = _locate(spark, folder)
@@ -59,25 +65,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
-def move_file(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new path on the same file system, where nothing may exist yet."""
-    system, path = _locate(spark, target)
-    if system.exists(path) or not system.rename(_locate(spark, source)[1], path):
-        raise OSError(f"cannot move {source} to {target}")
-
-
-@contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A hidden folder with a new, random name inside ``parent``, which is removed after use."""
-    make_folder(spark, parent)
-    staging = f"{parent}/{unique_name('_staging')}"
-    try:
-        yield staging
-    finally:
-        system, path = _locate(spark, staging)
-        system.delete(path, True)
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave the empty ``_SUCCESS`` file by which Spark's writers say that a folder is whole."""
+    system, path = _locate(spark, f"{folder}/_SUCCESS")
+    system.createNewFile(path)
 
 
 def _locate(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

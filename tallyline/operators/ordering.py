@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -10,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import is_blank
-from tallyline.functions.values import ColumnOrName, as_column, quote_name
-from tallyline.operators.skew import find_crowding
+from tallyline.functions.values import ColumnOrName, quote_name
+from tallyline.operators.skew import Lookup, find_crowding
 from tallyline.session import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
@@ -20,84 +21,92 @@ _SLICE = "_slice"
 _CARRIED = "_carried"
 
 
-class OrderedGroups:
-    """Window calculations over groups that may be too large for one task.
+class Groups:
+    """Calculations along the ordered rows of each group, with one window per group."""
 
-    Ordinary groups get a plain window. A crowded group is cut into consecutive slices at
-    quantiles of its last ``order`` column, which must be numeric and not null; any columns before
-    that should have few values, such as dates. Each slice gets its own window, and a table with
-    one row per slice carries the result from slice to slice.
+    def __init__(self, keys: Sequence[str], order: Sequence[str]):
+        self._window = Window.partitionBy(*keys).orderBy(*order)
 
-    ``df`` is only probed. The methods take it, or any frame with the same key and order columns.
-    """
-
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys = list(keys)
-        self._order = list(order)
-        self._crowded = None
-        crowding = find_crowding(df, keys)
-        if crowding is not None:
-            self._crowded = crowding.pieces(keys) > 1
-            slices = crowding.crowded_pieces
-            shares = [index / slices for index in range(1, slices)]
-            cuts = df.filter(self._crowded).approxQuantile(order[-1], shares, 0.1 / slices)
-            self._cuts = [float("-inf"), *sorted(set(cuts)), float("inf")]
-
-    def number(self, df: DataFrame, name: str) -> DataFrame:
-        """Add each row's 1-based position in its group."""
-        return self.running_total(df, F.lit(1), name)
-
-    def running_total(self, df: DataFrame, value: ColumnOrName, name: str) -> DataFrame:
+    def running_total(self, df: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of ``value`` from the start of the group through each row; nulls add 0."""
-        total = F.sum(F.coalesce(as_column(value), F.lit(0)))
-        so_far = total.over(self._window().rowsBetween(Window.unboundedPreceding, 0))
-        if self._crowded is None:
-            return df.withColumn(name, so_far)
-        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._carry(df, total, F.sum(_CARRIED).over(earlier))
-        result = so_far + F.coalesce(_CARRIED, F.lit(0))
-        return carried.withColumn(name, result).drop(_SLICE, _CARRIED)
-
-    def previous(self, df: DataFrame, value: ColumnOrName, name: str) -> DataFrame:
-        """Add ``value`` of the row before in the group; null for the first row."""
-        return self._neighbour(df, value, name, -1)
-
-    def following(self, df: DataFrame, value: ColumnOrName, name: str) -> DataFrame:
-        """Add ``value`` of the row after in the group; null for the last row."""
-        return self._neighbour(df, value, name, 1)
-
-    def _neighbour(self, df: DataFrame, value: ColumnOrName, name: str, step: int) -> DataFrame:
-        if self._crowded is None:
-            return df.withColumn(name, F.lead(value, step).over(self._window()))
-        # The box tells a neighbour whose value is null from the edge of a slice.
-        boxed = F.struct(as_column(value).alias("value"))
-        at_edge = (F.max_by if step < 0 else F.min_by)(boxed, F.struct(*self._order))
-        carried = self._carry(df, at_edge, F.lead(_CARRIED, step).over(self._across_slices()))
-        result = F.coalesce(F.lead(boxed, step).over(self._window()), _CARRIED)["value"]
-        return carried.withColumn(name, result).drop(_SLICE, _CARRIED)
+        so_far = self._window.rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(name, F.coalesce(F.sum(value).over(so_far), F.lit(0)))
+
+    def neighbour(self, df: DataFrame, value: Column, name: str, after: bool) -> DataFrame:
+        """Add ``value`` of the row just after, or else just before; null at the group's edge."""
+        return df.withColumn(name, (F.lead if after else F.lag)(value).over(self._window))
+
+
+class _SlicedGroups(Groups):
+    """The same with one window per slice, and a table that carries results between slices."""
+
+    def __init__(self, order: Sequence[str]):
+        super().__init__([_SLICE], order)
+        self._position = F.struct(*order)
+        self._slices = Window.partitionBy(f"{_SLICE}.group").orderBy(f"{_SLICE}.start")
 
-    def _window(self) -> WindowSpec:
-        groups = self._keys if self._crowded is None else [_SLICE]
-        return Window.partitionBy(*groups).orderBy(*self._order)
+    def running_total(self, df: DataFrame, value: Column, name: str) -> DataFrame:
+        earlier = F.sum(F.sum(value)).over(self._slices.rowsBetween(Window.unboundedPreceding, -1))
+        rows = self._carry(df, earlier).join(super().running_total(df, value, name))
+        return rows.withColumn(name, F.col(name) + F.coalesce(_CARRIED, F.lit(0))).drop(_CARRIED)
+
+    def neighbour(self, df: DataFrame, value: Column, name: str, after: bool) -> DataFrame:
+        # The box tells a neighbour whose value is null from the edge of a slice.
+        boxed = F.struct(value.alias("value"))
+        adjoining, nearest = (F.lead, F.min_by) if after else (F.lag, F.max_by)
+        across_edge = adjoining(nearest(boxed, self._position)).over(self._slices)
+        rows = self._carry(df, across_edge).join(super().neighbour(df, boxed, name, after))
+        return rows.withColumn(name, F.coalesce(name, _CARRIED)["value"]).drop(_CARRIED)
 
     @staticmethod
-    def _across_slices() -> WindowSpec:
-        return Window.partitionBy(f"{_SLICE}.group").orderBy(f"{_SLICE}.start")
+    def _carry(df: DataFrame, from_other_slices: Column) -> Lookup:
+        return Lookup(df.groupBy(_SLICE).agg(from_other_slices.alias(_CARRIED)), [_SLICE])
+
+
+def along_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    calculate: Callable[[DataFrame, Groups], DataFrame],
+    ignore_copies: bool = False,
+) -> DataFrame:
+    """Run ``calculate(rows, groups)`` over groups that may be too large for one task.
 
-    def _carry(self, df: DataFrame, summary: Column, handed_over: Column) -> DataFrame:
-        """Add each row's slice, and what the summaries of the other slices hand over to it."""
-        binned = Bucketizer(splits=self._cuts, inputCol=self._order[-1], outputCol=_SLICE)
-        start = F.when(self._crowded, F.struct(*self._order[:-1], _SLICE))
-        sliced = binned.transform(df).withColumn(
-            _SLICE, F.struct(F.struct(*self._keys).alias("group"), start.alias("start"))
-        )
-        summaries = sliced.filter(self._crowded).groupBy(_SLICE).agg(summary.alias(_CARRIED))
-        return sliced.join(materialize(summaries.withColumn(_CARRIED, handed_over)), _SLICE, "left")
+    Ordinary groups get a plain window. A crowded group is cut into consecutive slices at
+    quantiles of its last ``order`` column, which must be numeric and not null; any columns before
+    that should have few values, such as dates. If repeated rows make no difference to the
+    calculation, ``ignore_copies`` removes them from crowded groups, as no cut can part them.
+    """
+    whole = Groups(keys, order)
+    crowding = find_crowding(df, keys)
+    if crowding is None:
+        return calculate(df, whole)
+
+    is_crowded = crowding.pieces(keys) > 1
+    crowded = df.filter(is_crowded)
+    if ignore_copies:
+        crowded = materialize(crowded.distinct())
+    slices = crowding.crowded_pieces
+    cuts = crowded.approxQuantile(order[-1], [n / slices for n in range(1, slices)], 0.1 / slices)
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    binned = Bucketizer(splits=splits, inputCol=order[-1], outputCol=_SLICE).transform(crowded)
+    start = F.struct(*order[:-1], _SLICE).alias("start")
+    sliced = binned.withColumn(_SLICE, F.struct(F.struct(*keys).alias("group"), start))
+    return calculate(df.filter(~is_crowded), whole).unionByName(
+        calculate(sliced, _SlicedGroups(order)).drop(_SLICE)
+    )
+
+
+def running_total(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` from the start of each group, of any size, through each row."""
+    return along_groups(df, keys, order, lambda rows, by: by.running_total(rows, value, name))
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add each row's 1-based position in its group."""
-    return OrderedGroups(df, keys, order).number(df, name)
+    """Add each row's 1-based position in its group, of any size."""
+    return running_total(df, keys, order, F.lit(1), name)
 
 
 def assign_ids(df: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
@@ -122,7 +131,7 @@ def group_records(
     Numbering restarts for each value of ``within``. Rows before the first start form record 0.
     """
     starts = (~is_blank(F.col(quote_name(key)).cast("string"))).cast("int")
-    return OrderedGroups(df, within, order).running_total(df, starts, name)
+    return running_total(df, within, order, starts, name)
 
 
 def sort_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -141,7 +150,7 @@ def first_rows(
     """The first ``limit`` rows of each group, numbered from 1; all rows if ``limit`` is -1.
 
     Spark applies a small limit in every task before the shuffle, so large groups do no harm.
-    Beyond that, the rows are numbered as ``OrderedGroups`` does it.
+    Beyond that, ``number_rows`` numbers them.
     """
     if limit < -1:
         raise ValueError(f"a limit is -1 or a number of rows, not {limit}")

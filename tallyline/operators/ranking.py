@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.ordering import OrderedGroups, first_rows
-from tallyline.operators.skew import join_lookup, with_group_totals
+from tallyline.operators.ordering import first_rows, running_total
+from tallyline.operators.skew import join_lookup
 from tallyline.session import materialize
 
 
@@ -36,8 +36,9 @@ def group_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     The middle positions are located in the running count of each group's distinct values.
     """
     frequencies = materialize(_frequencies(df, keys, value))
-    sized = with_group_totals(frequencies, keys, F.sum("_frequency").alias("size"))
-    counted = OrderedGroups(frequencies, keys, [value]).running_total(sized, "_frequency", "_through")
+    sizes = frequencies.groupBy(*keys).agg(F.sum("_frequency").alias("size"))
+    running = running_total(frequencies, keys, [value], F.col("_frequency"), "_through")
+    counted = join_lookup(running, sizes, keys)
     middle = counted.filter("2 * _through >= size AND 2 * (_through - _frequency) <= size")
     return middle.groupBy(*keys, "size").agg(F.avg(value).alias("median"))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.ordering import OrderedGroups
+from tallyline.operators.ordering import Groups, along_groups
 
 
 def latest_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,9 +29,14 @@ def version_history(
     ``version`` numbers the runs from 1. ``valid_from`` is the first ``order`` column of the row
     that starts a run, and ``valid_to`` that of the next run, or null for the current one.
     """
-    groups = OrderedGroups(df, keys, order)
-    state = F.struct(*values)
-    rows = groups.previous(df.select(*keys, *order, *values).distinct(), state, "_before")
-    starts = rows.filter(~state.eqNullSafe(F.col("_before"))).drop("_before")
-    versions = groups.following(groups.number(starts, "version"), order[0], "valid_to")
-    return versions.select(*keys, *values, "version", F.col(order[0]).alias("valid_from"), "valid_to")
+    state, day = F.struct(*values), F.col(order[0])
+
+    def versions(rows: DataFrame, groups: Groups) -> DataFrame:
+        compared = groups.neighbour(rows, state, "_before", after=False)
+        starts = compared.filter(~state.eqNullSafe(F.col("_before"))).drop("_before")
+        numbered = groups.running_total(starts, F.lit(1), "version")
+        return groups.neighbour(numbered, day, "valid_to", after=True)
+
+    rows = df.select(*keys, *order, *values)
+    history = along_groups(rows, keys, order, versions, ignore_copies=True)
+    return history.select(*keys, *values, "version", day.alias("valid_from"), "valid_to")

@@ -24,14 +24,17 @@ STATE_WEEKS_QUERY = """
 """
 
 REPORT_BUCKETS_QUERY = """
+    WITH projected AS (
+        SELECT report_id, observation_date, project_point(longitude, latitude) AS point
+        FROM (SELECT DISTINCT report_id, observation_date, latitude, longitude FROM {reports}))
     SELECT report_id,
            time_bucket(INTERVAL 2 DAYS, observation_date) AS bucket_2d,
            time_bucket(INTERVAL 3 DAYS, observation_date) AS bucket_3d,
            time_bucket(INTERVAL 7 DAYS, observation_date) AS bucket_7d,
            shift_time(observation_date, INTERVAL -24 HOURS) AS day_before,
-           project_point(longitude, latitude).x AS x,
-           project_point(longitude, latitude).y AS y
-    FROM (SELECT DISTINCT report_id, observation_date, latitude, longitude FROM {reports})
+           point.x,
+           point.y
+    FROM projected
 """
 
 

@@ -15,22 +15,21 @@ from tallyline.plans import schema
 from tallyline.plans.progress import read_last_run, save_last_run
 from tallyline.session import materialize
 from tallyline.sinks.catalog import Store
-from tallyline.sources.lines import clean_csv, file_headers
-from tallyline.sources.reports import dated_after, file_verdicts, parse_report_lines, report_date
+from tallyline.sources.lines import clean_csv
+from tallyline.sources.reports import dated_after, file_verdicts, parse_report_lines, report_headers
 from tallyline.sources.tables import load_table
 
 
 def audit_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Per listed report, its line counts by class, its verdict, and whether its header is new."""
     reports = listing.filter(dated_after(None)).select("file_name")
-    lines = lines.filter(dated_after(None))
-    headers = file_headers(lines, "line_pos").join(reports, "file_name", "left_semi")
-    in_order = assign_ids(headers.withColumn("day", report_date()), ["day"], "turn")
+    headers = report_headers(lines)
+    in_order = assign_ids(headers.join(reports, "file_name", "left_semi"), ["file_date"], "turn")
     earlier = in_order.select((F.col("turn") + 1).alias("turn"), F.col("header").alias("before"))
     layouts = in_order.join(earlier, "turn", "left").select(
         "file_name", "header_fields", (F.col("header") != F.col("before")).alias("layout_changed")
     )
-    verdicts = file_verdicts(parse_report_lines(lines))
+    verdicts = file_verdicts(parse_report_lines(lines, headers))
     counts = [name for name in verdicts.columns if name not in ("file_name", "accepted")]
     return (
         reports.join(layouts, "file_name", "left")
@@ -42,8 +41,7 @@ def audit_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """Every faulty report line with its ``line_no`` and ``reason``, repeated keys included."""
-    reports = lines.filter(dated_after(None))
-    parsed = materialize(parse_report_lines(reports))
+    parsed = materialize(parse_report_lines(lines, report_headers(lines)))
     key = ["file_name", *SERIES_KEY]
     repeats = (
         parsed.filter("fault IS NULL")
@@ -51,14 +49,16 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         .agg(F.min("line_pos").alias("first_pos"), F.count("*").alias("lines"))
         .filter("lines > 1")
     )
-    numbered = number_rows(parsed, ["file_name"], ["line_pos"], "data_line_no")
     reason = F.coalesce("fault", F.when(F.col("line_pos") > F.col("first_pos"), "repeated_key"))
-    return (
-        join_lookup(numbered, repeats, key, "left")
-        .withColumns({"line_no": F.col("data_line_no") + 1, "reason": reason})
-        .filter("reason != 'empty'")
-        .select(*schema.REJECTED_LINES.columns)
+    # Good lines have to be counted, but their text need not go through the shuffle.
+    judged = join_lookup(parsed, repeats, key, "left").select(
+        "file_name",
+        "line_pos",
+        F.when(reason != "empty", F.struct("file_date", reason.alias("reason"), "line")).alias("bad"),
     )
+    numbered = number_rows(judged, ["file_name"], ["line_pos"], "data_line_no")
+    line_no = (F.col("data_line_no") + 1).alias("line_no")
+    return numbered.filter("bad IS NOT NULL").select("file_name", line_no, "bad.*")
 
 
 def collect_modified(

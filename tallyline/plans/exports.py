@@ -110,7 +110,7 @@ def export_json_template(
     locations = load_table(spark, sf_dir, "locations")
     rendered = format_text(row, {name: json_encode(name) for name in locations.columns})
     folder = output_folder or scratch_folder(spark, "locations")
-    write_templated(locations, folder, Template(rendered, prefix, separator, suffix))
+    write_templated(locations, folder, Template(rendered, prefix, separator, suffix), "json")
     return locations.select("loc_id", rendered.alias("rendered"))
 
 
@@ -123,7 +123,7 @@ def export_html_table(
     locations = load_table(spark, sf_dir, "locations").select("loc_id", *PLACE)
     rows = materialize(locations.join(latest, "loc_id", "left"))
     template = html_table(rows.columns)
-    write_templated(rows, output_folder or scratch_folder(spark, "latest_totals"), template)
+    write_templated(rows, output_folder or scratch_folder(spark, "latest_totals"), template, "html")
     return rows.select("loc_id", template.row.alias("html"))
 
 
@@ -132,10 +132,10 @@ def export_split_by_day(
 ) -> DataFrame:
     """Export the totals as one file per day, and return the lines of those files."""
     folder = output_folder or scratch_folder(spark, "daily_totals")
-    template = Template(F.concat_ws(";", "loc_id", *TOTALS), prefix="BEGIN", suffix="END")
+    template = Template.of_lines(F.concat_ws(";", "loc_id", *TOTALS), first="BEGIN", last="END")
     name = format_text("totals_${observation_date}.txt")
     write_split(load_table(spark, sf_dir, "location_totals"), folder, template, name, ["loc_id"])
-    return read_text_lines(spark, folder).select("file_name", "line_no", "line")
+    return read_text_lines(spark, folder)
 
 
 def export_location_batches(
@@ -144,7 +144,7 @@ def export_location_batches(
     """Export the locations in id order as CSV files of a fixed size, and return their records."""
     folder = output_folder or scratch_folder(spark, "location_batches")
     columns = ["loc_id", *PLACE]
-    template = Template(join_fields(columns), prefix=",".join(columns))
+    template = Template.of_lines(join_fields(columns), first=",".join(columns))
     locations = load_table(spark, sf_dir, "locations").select(*columns)
     write_batches(locations, folder, template, ["loc_id"], rows_per_file, "locations_%06d.csv")
     return file_records(read_files(spark, folder)).filter("line_no > 1")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.model import DAILIES, METRICS, PLACE, TIME, TOTALS
+from tallyline.functions.values import value_if
+from tallyline.model import DAILIES, METRICS, PLACE, POINT, TIME, TOTALS
 from tallyline.operators.joins import join_dimension
 from tallyline.operators.series import derive_deltas
 from tallyline.plans import schema
@@ -37,7 +39,12 @@ def store_facts(totals: DataFrame, store: Store) -> Table:
 
 
 def publish(facts: DataFrame, locations: DataFrame, database: Database) -> dict[str, int]:
-    """Empty and reload ``locations`` and ``facts`` in a SQL database; return their row counts."""
+    """Empty and reload ``locations`` and ``facts`` in a SQL database; return their row counts.
+
+    Standard SQL has no NaN or infinity, so such coordinates are published as null.
+    """
+    finite = {name: value_if(F.abs(name) < math.inf, name) for name in POINT}
+    locations = locations.withColumns(finite)
     counts = {
         "locations": write_jdbc(locations, database, "locations", schema.LOCATIONS.keys),
         "facts": write_jdbc(facts.select(*FACT_COLUMNS), database, "facts", schema.FACTS.keys),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import is_blank, parse_latitude, parse_longitude
 from tallyline.model import METRICS, PLACE, POINT, SERIES_KEY
-from tallyline.operators.columns import project_points
+from tallyline.operators.columns import compute_once, project_points
 from tallyline.operators.constraints import Screened
 from tallyline.operators.skew import join_lookup
 from tallyline.plans import schema
@@ -26,8 +26,8 @@ from tallyline.sources.reports import (
     file_verdicts,
     parse_report_lines,
     read_new_files,
-    report_date,
     report_days,
+    report_headers,
     report_name,
 )
 from tallyline.sources.tables import load_table
@@ -58,12 +58,12 @@ def ingest_lines(lines: DataFrame, store: Store) -> IngestSummary:
     nothing is written.
     """
     series = store.table(schema.SERIES)
-    fresh = lines.filter(dated_after(read_marker(series)))
-    days = report_days(fresh)
+    headers = report_headers(lines, after=read_marker(series))
+    days = report_days(headers)
     if not days:
         return IngestSummary([], [], series.read().count())
 
-    parsed = materialize(parse_report_lines(fresh))
+    parsed = materialize(parse_report_lines(lines, headers))
     refusals = file_verdicts(parsed).filter("NOT accepted")
     refused = [report_name(day) for day in report_days(refusals)]
     in_refused_file = F.col("file_name").isin(refused)
@@ -84,7 +84,7 @@ def ingest_lines(lines: DataFrame, store: Store) -> IngestSummary:
         store.spark,
         update_series,
         lambda: replace_days(unloaded, store.table(schema.UNLOADED_LINES), days),
-        lambda: compact_table(_replace_snapshot(fresh, days[-1], store)),
+        lambda: compact_table(_replace_snapshot(lines, headers, days[-1], store)),
     )
     save_marker(series, days[-1])
     loaded = [name for name in map(report_name, days) if name not in refused]
@@ -93,16 +93,13 @@ def ingest_lines(lines: DataFrame, store: Store) -> IngestSummary:
     return summary
 
 
-def latest_locations(lines: DataFrame) -> Screened:
+def latest_locations(lines: DataFrame, headers: DataFrame) -> Screened:
     """The places of one report with their projected points; of a place's lines the last wins."""
-    placed = with_fields(lines, "line_pos").withColumns(
-        {
-            "file_date": report_date(),
-            "province_state": field_at(1),
-            "country_region": field_at(2),
-            "latitude": parse_latitude(field_at(7)),
-            "longitude": parse_longitude(field_at(8)),
-        }
+    texts = {name: field_at(at) for name, at in zip((*PLACE, *POINT), (1, 2, 7, 8))}
+    placed = compute_once(
+        compute_once(with_fields(lines, headers, "line_pos"), **texts),
+        latitude=parse_latitude("latitude"),
+        longitude=parse_longitude("longitude"),
     )
     fault = (
         F.when(F.col("fields").isNull(), "ragged")
@@ -122,10 +119,9 @@ def latest_locations(lines: DataFrame) -> Screened:
 def refresh_snapshot(lines: DataFrame, store: Store) -> Table:
     """Replace the location snapshot if there is a newer report than the one it came from."""
     snapshot = store.table(schema.LOCATION_SNAPSHOT)
-    marker = read_marker(snapshot)
-    newest = max(report_days(lines), default=None)
-    if newest and (marker is None or newest > marker):
-        _replace_snapshot(lines, newest, store)
+    headers = report_headers(lines, after=read_marker(snapshot))
+    if days := report_days(headers):
+        _replace_snapshot(lines, headers, days[-1], store)
     return snapshot
 
 
@@ -160,8 +156,9 @@ def resume_report_ingest(
     )
 
 
-def _replace_snapshot(lines: DataFrame, day: date, store: Store) -> Table:
-    places, rejected = latest_locations(lines.filter(F.col("file_name") == report_name(day)))
+def _replace_snapshot(lines: DataFrame, headers: DataFrame, day: date, store: Store) -> Table:
+    newest = lines.filter(F.col("file_name") == report_name(day))
+    places, rejected = latest_locations(newest, headers)
     snapshot, _ = run_together(
         store.spark,
         lambda: replace_table(places, store.table(schema.LOCATION_SNAPSHOT)),

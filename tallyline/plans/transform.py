@@ -98,7 +98,7 @@ def transform_files(
     )
     # The rows of ``exports`` have no record; they see to it that an empty dataset gets its file.
     lines = union_inputs([join_lookup(records, exports, ["file_name"]), exports])
-    template = Template(F.col("record"), prefix=_header(names))
+    template = Template.of_lines(F.col("record"), first=_header(names))
     write_split(lines, output_folder, template, F.col("export_name"), [POSITION])
     return exports
 

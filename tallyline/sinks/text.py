@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import html
+import re
+import uuid
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from urllib.parse import unquote
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.folders import list_names, move_file, require_empty, staging_folder
+from tallyline.folders import make_folder, mark_complete, qualified, require_empty
 from tallyline.functions.text import empty_if_null, html_escape
 from tallyline.functions.values import quote_name
 from tallyline.operators.ordering import assign_ids
@@ -20,21 +23,28 @@ from tallyline.sources.csv_files import CSV_DIALECT
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_RENAME_THREADS = 16
+# What a file name must not hold: path separators, control characters, or a start that hides it.
+_UNSAFE_IN_NAME = r"[/\\:\x00-\x1f]|^[._]|^$"
+_MAX_NAME_BYTES = 200
 
 
 @dataclass(frozen=True)
 class Template:
-    """How rows become a text file.
+    """A text file as ``prefix``, its rows joined by ``separator``, and ``suffix``.
 
-    ``row`` renders one row, and ``separator`` follows every row but the last. The rows, and
-    ``prefix`` and ``suffix`` if they are given, each end with a line feed.
+    ``row`` renders one row. A row that renders as null adds no text, not even a separator.
     """
 
     row: Column
-    prefix: str | None = None
+    prefix: str = ""
     separator: str = ""
-    suffix: str | None = None
+    suffix: str = ""
+
+    @classmethod
+    def of_lines(cls, line: Column, first: str | None = None, last: str | None = None) -> Template:
+        """A line per row, optionally between a first and a last line."""
+        prefix, suffix = ("" if text is None else f"{text}\n" for text in (first, last))
+        return cls(F.concat(line, F.lit("\n")), prefix, suffix=suffix)
 
 
 def html_table(columns: Sequence[str]) -> Template:
@@ -47,12 +57,15 @@ def html_table(columns: Sequence[str]) -> Template:
     page = '<!DOCTYPE html>\n<html><head><meta charset="utf-8"><title>Export</title></head><body>'
     return Template(
         row=F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")),
-        prefix=f"{page}\n<table>\n<tr>{headings}</tr>",
-        suffix="</table>\n</body></html>",
+        prefix=f"{page}\n<table>\n<tr>{headings}</tr>\n",
+        separator="\n",
+        suffix="\n</table>\n</body></html>\n",
     )
 
 
-def write_delimited(df: DataFrame, folder: str, separator: str = ",", rows_per_file: int = 0) -> None:
+def write_delimited(
+    df: DataFrame, folder: str, separator: str = ",", rows_per_file: int = 0
+) -> None:
     """Write UTF-8 CSV or TSV files, each with a header and at most ``rows_per_file`` rows if set.
 
     Null is written as nothing and ``''`` as two quotes; spaces and backslashes are left alone.
@@ -63,26 +76,10 @@ def write_delimited(df: DataFrame, folder: str, separator: str = ",", rows_per_f
     )
 
 
-def write_templated(df: DataFrame, folder: str, template: Template) -> None:
+def write_templated(df: DataFrame, folder: str, template: Template, extension: str = "txt") -> None:
     """Write each partition as one complete file, with its own prefix and suffix; no shuffle."""
-    prefix, separator, suffix = template.prefix, template.separator, template.suffix
-
-    def frame(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if prefix is not None:
-            yield pd.DataFrame({"text": [prefix]})
-        last_row = pd.DataFrame({"text": []}, dtype=object)
-        for batch in batches:
-            rows = pd.concat([last_row, batch])
-            last_row = rows.iloc[-1:]
-            yield rows.iloc[:-1] + separator
-        yield last_row
-        if suffix is not None:
-            yield pd.DataFrame({"text": [suffix]})
-
-    require_empty(df.sparkSession, folder)
-    rendered = df.select(empty_if_null(template.row).alias("text"))
-    lines = rendered.mapInPandas(frame, "text string")
-    lines.write.mode("append").option("maxRecordsPerFile", 0).text(folder)
+    name = F.format_string(f"part-%05d.{extension}", F.spark_partition_id())
+    _write_files(df.select(name.alias("file"), template.row.alias("text")), folder, template)
 
 
 def write_split(
@@ -90,45 +87,18 @@ def write_split(
 ) -> None:
     """Write one file per value of ``file_name``, with that name and its rows in ``order``.
 
-    A row that renders as null adds no text but still brings its file into being. Names that a
-    file system would refuse or hide are changed as ``safe_file_name`` says.
+    An unsafe name is an error, so pass names from the data through ``safe_file_name``.
 
-    A single file has a single writer, so each name's rows are sorted by one task, which spills
-    as needed. Where a name may hold much of a large table, use ``write_batches``.
+    A single file has a single writer: each name's rows are sorted, with spills as needed, and
+    streamed out by one task. Where a name may hold much of a large table, use ``write_batches``.
     """
-    spark = df.sparkSession
-    require_empty(spark, folder)
-    rendered = df.select(
-        safe_file_name(file_name).alias("file"),
-        F.struct(template.row.isNull(), *map(quote_name, order)).alias("position"),
-        template.row.alias("row"),
-    )
-    in_file = Window.partitionBy("file").orderBy("position")
-    separator = F.when(F.lead("row").over(in_file).isNull(), "").otherwise(template.separator)
-    lines = F.array(
-        F.when(F.lag("file").over(in_file).isNull(), template.prefix),
-        F.concat("row", separator),
-        F.when(F.lead("file").over(in_file).isNull(), template.suffix),
-    )
-    texts = (
-        rendered.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file")
-        .withColumn("lines", lines)
-        .select("file", "position", F.explode("lines").alias("line"))
-        .filter("line IS NOT NULL")
-        .sortWithinPartitions("file", "position")
+    rows = df.select(
+        empty_if_null(file_name.cast("string")).alias("file"),
+        F.struct(*map(quote_name, order)).alias("position"),
+        template.row.alias("text"),
     )
-    with staging_folder(spark, folder) as staging:
-        writer = texts.select("file", "line").write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("file").text(staging)
-
-        def publish(partition: str) -> None:
-            (part,) = list_names(spark, f"{staging}/{partition}")
-            name = unquote(partition.removeprefix("file="))
-            move_file(spark, f"{staging}/{partition}/{part}", f"{folder}/{name}")
-
-        partitions = [name for name in list_names(spark, staging) if name.startswith("file=")]
-        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-            list(pool.map(publish, partitions))
+    arranged = rows.repartition("file").sortWithinPartitions("file", "position")
+    _write_files(arranged.drop("position"), folder, template)
 
 
 def write_batches(
@@ -150,11 +120,45 @@ def write_batches(
 def safe_file_name(name: Column) -> Column:
     """A name from the data as a plain, visible file name.
 
-    Path separators, control characters and a leading dot or underscore are replaced. A name that
-    had to be changed or shortened starts with its hash, so that different names stay different.
+    A name that had to be changed or shortened starts with its hash, so that different names stay
+    different.
     """
-    name = empty_if_null(name.cast("string"))
-    cleaned = F.regexp_replace(name, r"[/\\:\p{Cntrl}]|\A[._]|\A\z", "-")
-    unchanged = (cleaned == name) & (F.octet_length(name) <= 200)
+    name = empty_if_null(name)
+    cleaned = F.regexp_replace(name, _UNSAFE_IN_NAME, "-")
+    unchanged = (cleaned == name) & (F.octet_length(name) <= _MAX_NAME_BYTES)
     marked = F.concat(F.md5(name), F.lit("-"), F.right(cleaned, F.lit(40)))
     return F.when(unchanged, name).otherwise(marked)
+
+
+def _write_files(rows: DataFrame, folder: str, template: Template) -> None:
+    """Write ``text`` into ``file``; the rows of each file must be adjacent in one partition.
+
+    Spark's own writers choose the file names and end every row alike. So the tasks write through
+    Arrow's file systems, under a hidden name that they change once a file is whole. A task that
+    is run again just writes its files again.
+    """
+    spark = rows.sparkSession
+    require_empty(spark, folder)
+    make_folder(spark, folder)
+    uri = re.sub("^s3[an]:", "s3:", qualified(spark, folder))
+    prefix, separator, suffix = template.prefix, template.separator, template.suffix
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, root = FileSystem.from_uri(uri)
+        runs = (run for batch in batches for run in batch.groupby("file", sort=False)["text"])
+        for name, runs_of_file in groupby(runs, key=itemgetter(0)):
+            if re.search(_UNSAFE_IN_NAME, name):
+                raise ValueError(f"not a safe file name: {name!r}")
+            draft, lead = f"{root}/.{uuid.uuid4().hex}", ""
+            with system.open_output_stream(draft) as file:
+                file.write(prefix.encode())
+                for _, texts in runs_of_file:
+                    if texts.count():
+                        file.write((lead + separator.join(texts.dropna())).encode())
+                        lead = separator
+                file.write(suffix.encode())
+            system.move(draft, f"{root}/{name}")
+        return iter(())
+
+    rows.mapInPandas(write, rows.schema).write.format("noop").mode("append").save()
+    mark_complete(spark, folder)

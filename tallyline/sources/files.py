@@ -10,6 +10,7 @@ have been packed into a table:
 from __future__ import annotations
 
 import codecs
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 import pandas as pd
@@ -70,61 +71,67 @@ def ordinal(index: str) -> Column:
 
 
 def read_text_lines(
-    spark: SparkSession, path: str, encoding: str = "UTF-8", where: Column | None = None
+    spark: SparkSession, folder: str, encoding: str = "UTF-8", names: Sequence[str] | None = None
 ) -> DataFrame:
-    """The lines of the text files in a folder, each file read by as many tasks as it needs.
-
-    ``where`` may test ``file_name`` and ``modified_at``; files that fail it are never opened.
-    """
-    scan = scan_text(spark, spark.read, path, encoding)
-    return number_scanned(scan if where is None else scan.filter(where), "line_no")
+    """The lines of a folder's text files, or of those in ``names``, however large they are."""
+    paths = folder if names is None else [f"{folder}/{name}" for name in names]
+    return number_scanned(scan_text(spark.read, paths, encoding), "line_no", folder)
 
 
 def scan_text(
-    spark: SparkSession,
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    encoding: str = "UTF-8",
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], encoding: str = "UTF-8"
 ) -> DataFrame:
-    """A batch or streaming scan of ``line``, ``file_name`` and ``modified_at``, not yet numbered.
+    """A batch or streaming scan of each ``line``, for ``number_scanned``.
 
-    A sub-folder counts as one file that is stored in parts, in the order of their names. Lines
-    end in LF or CRLF, and one that does not decode is null.
+    Lines end in LF or CRLF, and one that does not decode is null.
     """
     charset = _BUILT_IN_CHARSETS.get(codecs.lookup(encoding).name)
     if charset is None:
         raise ValueError(f"{encoding} cannot be split between tasks; use read_files")
-    depth = len([part for part in qualified(spark, path).split("/") if part])
-    parts = F.split("_metadata.file_path", "/+")
     line = decode_text(F.col("value").cast("binary"), F.lit(charset))
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        _unescape(F.coalesce(F.get(parts, depth), "_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
+    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
         *block_columns(),
     )
 
 
 def block_columns() -> list[Column]:
-    """What a scan must select, beside ``file_name``, for ``number_scanned`` to order its rows."""
+    """What a file scan must select for ``number_scanned`` to order its rows."""
     sources = ("_metadata.file_path", "_metadata.file_block_start")
     return [F.col(source).alias(name) for source, name in zip(sources, _BLOCK)]
 
 
-def number_scanned(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of each scanned file from 1, in file order, without sorting them.
+def number_scanned(scan: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Number scanned rows from 1 in file order, without sorting them.
 
+    With a ``folder``, numbering restarts for each ``file_name`` in it, and a sub-folder counts as
+    one file that is stored in parts. Without one, the scanned files are the parts of one file.
     A task reads a block of a file in order, so it is enough to count the rows of each block and
-    add up the counts of the blocks before it.
+    to add up the counts of the blocks before it.
     """
     rows = materialize(scan.withColumn(name, F.monotonically_increasing_id()))
-    blocks = rows.groupBy("file_name", *_BLOCK).agg(
-        F.count("*").alias("size"), F.max(name).alias("last")
-    )
+    blocks = rows.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    file_name = _entry_name(scan.sparkSession, folder) if folder else _parent(F.col("_path"))
     through = F.sum("size").over(Window.partitionBy("file_name").orderBy(*_BLOCK))
-    shifts = blocks.select(*_BLOCK, (through - F.col("last")).alias("_shift"))
-    shifted = join_lookup(rows, shifts, _BLOCK).withColumn(name, F.col(name) + F.col("_shift"))
-    return shifted.drop(*_BLOCK, "_shift")
+    shifts = blocks.withColumn("file_name", file_name).select(
+        *_BLOCK, "file_name", (through - F.col("last")).alias("_shift")
+    )
+    return join_lookup(rows, shifts, _BLOCK).select(
+        "file_name",
+        (F.col(name) + F.col("_shift")).alias(name),
+        *[column for column in scan.columns if column not in _BLOCK],
+    )
+
+
+def _entry_name(spark: SparkSession, folder: str) -> Column:
+    """The name of the entry of ``folder`` that ``_path`` is, or lies in."""
+    depth = len([part for part in qualified(spark, folder).split("/") if part])
+    parts = F.split("_path", "/+")
+    return _unescape(F.coalesce(F.get(parts, depth), F.element_at(parts, -1)))
+
+
+def _parent(path: Column) -> Column:
+    return F.regexp_replace(path, "/[^/]*$", "")
 
 
 def _unescape(path_part: Column) -> Column:

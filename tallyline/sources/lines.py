@@ -93,15 +93,14 @@ def file_headers(lines: DataFrame, order: str = "line_no") -> DataFrame:
     return headers.withColumn("header_fields", F.array_size(raw_fields("header")))
 
 
-def with_fields(lines: DataFrame, order: str = "line_no") -> DataFrame:
-    """The CSV lines after each header, with their ``fields``, which ``field_at`` reads.
+def with_fields(lines: DataFrame, headers: DataFrame, order: str = "line_no") -> DataFrame:
+    """The CSV lines after each of the given ``file_headers``, with ``fields`` for ``field_at``.
 
     ``fields`` is null for a ragged line: one that is malformed, or whose field count is not that
-    of its own file's header.
+    of its own file's header. Further columns of ``headers`` are passed on to the lines.
     """
-    headers = file_headers(lines, order).drop("header")
-    data = join_lookup(lines, headers, ["file_name"]).filter(F.col(order) > F.col("header_at"))
-    return with_checked_fields(data).drop("header_at")
+    joined = join_lookup(lines, headers.drop("header"), ["file_name"])
+    return with_checked_fields(joined.filter(F.col(order) > F.col("header_at"))).drop("header_at")
 
 
 def with_checked_fields(lines: DataFrame) -> DataFrame:
@@ -118,7 +117,7 @@ def field_at(position: int) -> Column:
 
 def clean_csv(lines: DataFrame, columns: Sequence[str], order: str = "line_no") -> Screened:
     """Bind the lines that fit their file's header to text columns, and set the others aside."""
-    split = with_fields(lines, order)
+    split = with_fields(lines, file_headers(lines, order), order)
     cells = [field_at(position).alias(name) for position, name in enumerate(columns, 1)]
     ragged = split.filter("fields IS NULL").withColumn("reason", F.lit("ragged"))
     return Screened(

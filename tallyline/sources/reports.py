@@ -7,18 +7,21 @@ bind by position: province, country, time, the three counts and, if present, the
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.folders import modification_times
 from tallyline.functions.text import is_blank, parse_count
 from tallyline.functions.times import parse_timestamp
 from tallyline.functions.values import ColumnOrName, all_of, any_of, as_column
 from tallyline.model import METRICS, SERIES_KEY, TIME
 from tallyline.operators.columns import compute_once
+from tallyline.session import materialize
 from tallyline.sources.files import read_text_lines
-from tallyline.sources.lines import field_at, with_fields
+from tallyline.sources.lines import field_at, file_headers, with_fields
 
 # Faults that make a whole file unfit to load. Ragged and empty lines are merely passed over.
 INVALID_FAULTS = ("missing_country", "missing_time", "bad_time", "bad_count")
@@ -45,23 +48,32 @@ def dated_after(day: date | None) -> Column:
 
 def read_new_files(spark: SparkSession, folder: str, after: date | None = None) -> DataFrame:
     """The lines of the reports dated after a given day; older files are not opened."""
-    return _read_reports(spark, folder, dated_after(after))
+    days = [day for day in _list_reports(spark, folder) if after is None or day > after]
+    return _read_reports(spark, folder, days)
 
 
 def read_if_modified(spark: SparkSession, folder: str, since: datetime) -> DataFrame:
     """The lines of the reports, of any date, that were modified at or after a given moment."""
-    return _read_reports(spark, folder, dated_after(None) & (F.col("modified_at") >= since))
+    days = [day for day, modified in _list_reports(spark, folder).items() if modified >= since]
+    return _read_reports(spark, folder, days)
 
 
-def parse_report_lines(lines: DataFrame) -> DataFrame:
-    """Type the lines after each header, adding ``file_date`` and the line's first ``fault``.
+def report_headers(lines: DataFrame, after: date | None = None) -> DataFrame:
+    """The ``file_headers`` of the reports dated after a given day, each with its ``file_date``."""
+    # Keeping the headers first stops the test of the name from being pushed down to every line.
+    headers = materialize(file_headers(lines, "line_pos"))
+    return headers.filter(dated_after(after)).withColumn("file_date", report_date())
+
+
+def parse_report_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Type the lines after the given ``report_headers``, and add each line's first ``fault``.
 
     The fault is ``ragged``, ``empty``, one of ``INVALID_FAULTS``, or null for a good line. Names
     are kept as written, a missing province is ``''`` and a blank count is null.
     """
     names = (*SERIES_KEY, *METRICS)
     texts = {name: field_at(position) for position, name in enumerate(names, 1)}
-    split = compute_once(with_fields(lines, "line_pos"), **texts)
+    split = compute_once(with_fields(lines, headers, "line_pos"), **texts)
     typed = compute_once(
         split,
         blank=F.struct(*[is_blank(name).alias(name) for name in names]),
@@ -77,7 +89,7 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
         .when(F.col(TIME).isNull(), "bad_time")
         .when(any_of(F.col(metric).isNull() & ~blank[metric] for metric in METRICS), "bad_count")
     )
-    return typed.select(*lines.columns, report_date().alias("file_date"), *names, fault.alias("fault"))
+    return typed.select(*lines.columns, "file_date", *names, fault.alias("fault"))
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
@@ -103,11 +115,21 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
     return verdicts.withColumn("accepted", F.expr("invalid_lines = 0 AND repeated_keys = 0"))
 
 
-def report_days(files: DataFrame) -> list[date]:
-    """The sorted days of the reports among ``file_name``; there is at most one per calendar day."""
-    days = files.select("file_name").distinct().select(report_date().alias("day")).dropna()
-    return sorted(row.day for row in days.collect())
+def report_days(reports: DataFrame) -> list[date]:
+    """The sorted days of a table with one row per report, which the calendar keeps short."""
+    return sorted(row[0] for row in reports.select(report_date()).collect())
+
+
+def _list_reports(spark: SparkSession, folder: str) -> dict[date, datetime]:
+    reports = {}
+    for name, modified in modification_times(spark, folder).items():
+        with suppress(ValueError):
+            day = datetime.strptime(name, "%m-%d-%Y.csv").date()
+            if name == report_name(day):
+                reports[day] = modified
+    return reports
 
 
-def _read_reports(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
-    return read_text_lines(spark, folder, where=wanted).withColumnRenamed("line_no", "line_pos")
+def _read_reports(spark: SparkSession, folder: str, days: list[date]) -> DataFrame:
+    lines = read_text_lines(spark, folder, names=[report_name(day) for day in days])
+    return lines.withColumnRenamed("line_no", "line_pos")

@@ -10,7 +10,6 @@ import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.model import METRICS, PLACE, POINT
 from tallyline.sources.csv_files import CSV_DIALECT
@@ -55,6 +54,6 @@ def read_wide(spark: SparkSession, path: str, multi_line: bool = False) -> DataF
     if strays or len(scan.columns) < len(leading):
         raise ValueError(f"{path} needs place, point and distinct M/d/yy headings: {scan.columns}")
     names = dict(zip(scan.columns, (*leading, *days.values())))
-    located = scan.select("*", F.lit(path).alias("file_name"), *block_columns())
+    located = scan.select("*", *block_columns())
     renamed = located.toDF(*[names.get(name, name) for name in located.columns])
     return number_scanned(renamed, "row_pos").select("row_pos", *names.values())

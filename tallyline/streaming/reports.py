@@ -24,7 +24,7 @@ from tallyline.sinks.catalog import Store, TableSpec
 from tallyline.sinks.loading import append_new, replace_days, upsert
 from tallyline.sinks.rollups import refresh_rollup
 from tallyline.sources.files import number_scanned, scan_text
-from tallyline.sources.reports import dated_after, parse_report_lines, report_days
+from tallyline.sources.reports import parse_report_lines, report_days, report_headers
 from tallyline.sources.tables import load_table
 from tallyline.streaming.feeds import FOREVER, for_each_batch, replay
 
@@ -38,12 +38,13 @@ def watch_report_folder(
     tables, so one that is run twice still loads each line once.
     """
     spark = store.spark
-    scan = scan_text(spark, spark.readStream.option("maxFileAge", FOREVER), folder)
+    scan = scan_text(spark.readStream.option("maxFileAge", FOREVER), folder)
 
     def load(batch: DataFrame) -> None:
-        lines = number_scanned(batch, "line_pos")
-        days = report_days(lines)
-        parsed = materialize(parse_report_lines(lines)).withColumnsRenamed(
+        lines = number_scanned(batch, "line_pos", folder)
+        headers = report_headers(lines)
+        days = report_days(headers)
+        parsed = materialize(parse_report_lines(lines, headers)).withColumnsRenamed(
             {"line_pos": "line_no", "fault": "reason"}
         )
         good, faulty = parsed.filter("reason IS NULL"), parsed.filter("reason != 'empty'")
@@ -53,7 +54,7 @@ def watch_report_folder(
             lambda: replace_days(faulty, store.table(schema.REJECTED_LINES), days),
         )
 
-    return for_each_batch(scan.filter(dated_after(None)), load, checkpoint, every)
+    return for_each_batch(scan, load, checkpoint, every)
 
 
 def keep_series(

@@ -13,6 +13,7 @@ from tallyline.sinks.jdbc import Database, read_jdbc, write_jdbc
 from tallyline.sinks.text import (
     Template,
     html_table,
+    safe_file_name,
     write_batches,
     write_delimited,
     write_split,
@@ -80,15 +81,18 @@ def test_split_export_names_and_orders_its_files(spark, tmp_path):
     rows = [("a b%.txt", 10, "late"), ("a b%.txt", 9, "early"), ("none", 1, None)]
     rows += [(name, 1, "x") for name in ("../up", "..", "_hidden", "", "n" * 300)]
     df = frame(spark, "name string, place int, text string", rows)
-    write_split(df, str(tmp_path / "out"), Template(F.col("text"), "<", ";", ">"), F.col("name"), ["place"])
-    files = contents(tmp_path / "out")
-    assert files.pop("a b%.txt") == "<\nearly;\nlate\n>\n" and files.pop("none") == "<\n>\n"
-    assert list(files.values()) == ["<\nx\n>\n"] * 5
-    assert [path.name for path in tmp_path.rglob("*") if path.is_dir()] == ["out"]
+    template = Template(F.col("text"), "<", ";", ">")
+    write_split(df, str(tmp_path / "o u%t"), template, safe_file_name(F.col("name")), ["place"])
+    files = contents(tmp_path / "o u%t")
+    assert files.pop("a b%.txt") == "<early;late>" and files.pop("none") == "<>"
+    assert list(files.values()) == ["<x>"] * 5
+    with pytest.raises(Exception, match="not a safe file name"):
+        write_split(df, str(tmp_path / "unsafe"), template, F.col("name"), ["place"])
+    assert not (tmp_path / "up").exists() and not (tmp_path / "unsafe" / "_SUCCESS").exists()
 
 
 def test_batches_split_by_row_number(spark, tmp_path):
-    write_batches(spark.range(5), str(tmp_path), Template(F.col("id").cast("string")), ["id"], 2, "%d")
+    write_batches(spark.range(5), str(tmp_path), Template.of_lines(F.col("id")), ["id"], 2, "%d")
     assert contents(tmp_path) == {"1": "0\n1\n", "2": "2\n3\n", "3": "4\n"}
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import lookup_first
-from tallyline.operators.ordering import OrderedGroups, assign_ids, first_rows, limit_rows
+from tallyline.operators.ordering import along_groups, assign_ids, first_rows, limit_rows
 from tallyline.operators.ranking import group_medians, top_ranked
 from tallyline.operators.skew import find_crowding, fits_broadcast, salted_join
 from tallyline.operators.versions import latest_versions, version_history
@@ -65,20 +65,17 @@ def test_salting_spreads_one_key_over_the_tasks(spark, at_scale):
 
 
 def test_ordered_calculations(spark, at_any_scale):
-    rows = skewed_rows()
-    df = frame(spark, COLUMNS, rows)
-    groups = OrderedGroups(df, ["key"], ["position"])
-    expected = defaultdict(list)
+    def calculate(df, groups):
+        df = groups.running_total(df, F.col("value"), "total")
+        df = groups.neighbour(df, F.col("value"), "before", after=False)
+        return groups.neighbour(df, F.col("value"), "after", after=True)
+
+    rows, expected = skewed_rows(), []
     for group in by_key(rows).values():
         values = [None, *[value for _, _, value in group], None]
         for n, row in enumerate(group, 1):
-            expected["number"].append((*row, n))
-            expected["running_total"].append((*row, sum(filter(None, values[: n + 1]))))
-            expected["previous"].append((*row, values[n - 1]))
-            expected["following"].append((*row, values[n + 1]))
-    assert_rows(groups.number(df, "result"), expected.pop("number"))
-    for method, wanted in expected.items():
-        assert_rows(getattr(groups, method)(df, "value", "result"), wanted)
+            expected.append((*row, sum(filter(None, values[: n + 1])), values[n - 1], values[n + 1]))
+    assert_rows(along_groups(frame(spark, COLUMNS, rows), ["key"], ["position"], calculate), expected)
 
 
 @pytest.mark.parametrize("limit", [0, 3, 5000, -1])
