@@ -18,6 +18,7 @@ from tallyline import plans, streaming
 from tallyline.functions.sql import register_functions
 from tallyline.model import METRICS
 from tallyline.plans import schema
+from tallyline.plans.audit import audit_files, faulty_lines
 from tallyline.plans.facts import publish
 from tallyline.plans.geocoding import fill_cache, gazetteer_resolver
 from tallyline.plans.ingest import ingest_reports
@@ -29,11 +30,14 @@ from tallyline.sinks.catalog import Store
 from tallyline.sinks.jdbc import Database
 from tallyline.sinks.loading import append_new, compact_table
 from tallyline.sinks.rollups import drop_before
+from tallyline.sources.reports import list_reports, read_new_files
 from tallyline.sources.sheets import read_wide
 from tallyline.streaming.feeds import stream_files
 from tallyline.streaming.reports import keep_change_view, watch_report_folder
 from tallyline.streaming.totals import keep_rollups
 
+_OUTPUT_HELP = "write the result here as Parquet instead of showing its start"
+
 _log = logging.getLogger(__name__)
 
 
@@ -65,6 +69,15 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     print(ingest_reports(options.reports, _store(spark, options)))
 
 
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """Tell which daily reports would load, or list their faulty lines; nothing is stored."""
+    lines = read_new_files(spark, options.reports)
+    if options.lines:
+        _deliver(faulty_lines(lines), options.output)
+    else:
+        _deliver(audit_files(list_reports(spark, options.reports), lines), options.output)
+
+
 def _marker(spark: SparkSession, options: Namespace) -> None:
     """Show, rewind or clear the date of the last report that was loaded."""
     series = _store(spark, options).table(schema.SERIES)
@@ -77,7 +90,8 @@ def _geocode(spark: SparkSession, options: Namespace) -> None:
     """Add the areas around a sheet's uncached points to the geocode cache."""
     cache = _store(spark, options).table(schema.GEOCODE_CACHE)
     resolver = gazetteer_resolver(spark.read.parquet(options.gazetteer))
-    print(fill_cache(read_wide(spark, options.sheet), cache, resolver).count(), "points asked about")
+    attempts = fill_cache(read_wide(spark, options.sheet), cache, resolver)
+    print(attempts.count(), "points asked about")
 
 
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
@@ -137,14 +151,14 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def _transform(spark: SparkSession, options: Namespace) -> None:
-    """Apply a recipe to every CSV file of a folder, and export each."""
+    """Apply a recipe to every file of a folder, and export each."""
     named_paths = (lookup.split("=", 1) for lookup in options.lookup)
     lookups = {name: spark.read.parquet(path) for name, path in named_paths}
-    steps = json.loads(options.recipe.read_text())
-    exports = transform_folder(
-        spark, options.input, steps, lookups, options.output, options.encoding, options.separator
-    )
-    print(exports.count(), "datasets exported")
+    recipe = json.loads(options.recipe.read_text())
+    steps = recipe.pop("steps", [])
+    exports = transform_folder(spark, options.input, steps, lookups, options.output, **recipe)
+    datasets, with_rows = exports.selectExpr("count(*)", "count(row_count)").first()
+    print(f"{datasets} datasets exported, {datasets - with_rows} of them without rows")
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -169,7 +183,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, uses_store: bool = True) -> Callable:
-        job = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.lstrip("_")
+        job = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
         if uses_store:
             job.add_argument("--store", required=True, help="shared folder for the store's files")
@@ -179,6 +194,11 @@ def _parser() -> ArgumentParser:
     option = command(_ingest)
     option("reports", help="folder of MM-dd-yyyy.csv files")
 
+    option = command(_audit, uses_store=False)
+    option("reports", help="folder of MM-dd-yyyy.csv files")
+    option("--lines", action="store_true", help="list the faulty lines instead of the files")
+    option("--output", help=_OUTPUT_HELP)
+
     option = command(_marker)
     option("--set", type=date.fromisoformat, metavar="DAY", help="replay the reports after this")
     option("--clear", action="store_true", help="replay all reports")
@@ -209,18 +229,16 @@ def _parser() -> ArgumentParser:
 
     option = command(_sql)
     option("text", help="the query")
-    option("--output", help="write the result here as Parquet instead of showing its start")
+    option("--output", help=_OUTPUT_HELP)
 
     option = command(_transform, uses_store=False)
-    option("input", help="folder of CSV files")
-    option("recipe", type=Path, help="JSON file with the list of steps")
+    option("input", help="folder of files in one format")
+    option("recipe", type=Path, help="JSON file with read options, steps and write options")
     option("output", help="empty folder for the exports")
     option("--lookup", action="append", default=[], metavar="NAME=PARQUET", help="may be repeated")
-    option("--encoding", default="UTF-8")
-    option("--separator", default=",")
 
     option = command(_query, uses_store=False)
     option("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
     option("tables", help="folder of Parquet tables")
-    option("--output", help="write the result here as Parquet instead of showing its start")
+    option("--output", help=_OUTPUT_HELP)
     return parser

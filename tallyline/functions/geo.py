@@ -76,7 +76,7 @@ def chord_length(distance: float) -> float:
 def space_position(
     latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude"
 ) -> Column:
-    """``struct<x, y, z>`` in metres from the sphere's centre, where no pole or meridian is a seam."""
+    """``struct<x, y, z>`` in metres from the sphere's centre, a frame without seams."""
     north, east = F.radians(latitude), F.radians(longitude)
     return F.struct(
         (SPHERE_RADIUS * F.cos(north) * F.cos(east)).alias("x"),

@@ -58,7 +58,8 @@ def _usable_boxes(gazetteer: DataFrame, cell_degrees: float) -> DataFrame:
 def _file_in_cells(boxes: DataFrame) -> DataFrame:
     west, east = (_cell(_clamp(F.col(edge), -180, 180)) for edge in ("west", "east"))
     south, north = (_cell(_clamp(F.col(edge), -90, 90)) for edge in ("south", "north"))
-    around = F.array_union(F.sequence(west, _cell(F.lit(180))), F.sequence(_cell(F.lit(-180)), east))
+    first, last = _cell(F.lit(-180)), _cell(F.lit(180))
+    around = F.array_union(F.sequence(west, last), F.sequence(first, east))
     columns = F.when(_wraps(), around).otherwise(F.sequence(west, east))
     in_rows = boxes.withColumn("_row", F.explode(F.sequence(south, north)))
     return in_rows.withColumn("_column", F.explode(columns))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.values import ColumnOrName, difference
@@ -96,8 +96,9 @@ def statistics_of(metric: str) -> list[str]:
 
 def stack_statistics(stats: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """The result of ``bucket_stats`` with one row per ``metric``, key and bucket."""
-    rows = [
-        F.struct(F.lit(metric).alias("metric"), *keys, "bucket", *map(F.expr, statistics_of(metric)))
-        for metric in metrics
-    ]
-    return stats.select(F.inline(F.array(*rows)))
+
+    def row(metric: str) -> Column:
+        statistics = map(F.expr, statistics_of(metric))
+        return F.struct(F.lit(metric).alias("metric"), *keys, "bucket", *statistics)
+
+    return stats.select(F.inline(F.array(*map(row, metrics))))

@@ -31,7 +31,9 @@ def screen_required(df: DataFrame, required: Sequence[str]) -> Screened:
     return Screened(df.filter(complete), df.filter(~complete).withColumn("reason", reason))
 
 
-def check_constraints(df: DataFrame, keys: Sequence[str], not_null: Sequence[str] = ()) -> DataFrame:
+def check_constraints(
+    df: DataFrame, keys: Sequence[str], not_null: Sequence[str] = ()
+) -> DataFrame:
     """List violations, one row per key value and rule, from a single aggregation.
 
     ``rule`` is ``repeated_key`` or ``<column>_null``, and ``row_count`` counts the offending rows.

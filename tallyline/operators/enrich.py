@@ -24,6 +24,8 @@ SUCCESS = 200
 
 Resolver = Callable[[DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 def cached_answers(cache: DataFrame, request: Sequence[str]) -> DataFrame:
     """``response_id`` and ``body`` of each request's latest successful attempt."""
@@ -63,7 +65,8 @@ def service_resolver(
         try:
             return ask(*request)
         except OSError as error:
-            logging.getLogger(__name__).warning("no answer to %s: %s", request, type(error).__name__)
+            # The message may quote a URL with a key in it, so only the kind of error is logged.
+            _log.warning("no answer to %s: %s", request, type(error).__name__)
             return None, None
         finally:
             time.sleep(pause_seconds)

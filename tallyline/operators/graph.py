@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.skew import max_group_rows, salted_join
+from tallyline.operators.skew import Lookup, join_lookup, max_group_rows, salted_join
 from tallyline.session import materialize
 
 
@@ -47,18 +47,21 @@ def ancestors(starts: DataFrame, parents: DataFrame) -> DataFrame:
     """
     parents = parents.toDF("ancestor", "above")
     known = parents.select(F.col("ancestor").alias("above"))
-    leaps = salted_join(parents.dropna(), known, ["above"], "left_semi").select("ancestor", "above")
-    reached = materialize(starts.toDF("node").withColumn("ancestor", F.col("node")))
-    pairs = reached.count()
-    while not (leaps := materialize(leaps)).isEmpty():
-        further = salted_join(reached, leaps, ["ancestor"]).select("node", "above")
-        reached = materialize(reached.union(further).distinct())
+    leaps = Lookup(join_lookup(parents, known, ["above"], "left_semi"), ["ancestor"])
+    reached, pairs = starts.toDF("node").withColumn("ancestor", F.col("node")), None
+
+    def after_leap(rows: DataFrame) -> DataFrame:
+        return leaps.join(rows.toDF("node", "ancestor")).select("node", "above")
+
+    while True:
+        reached = materialize(reached.union(after_leap(reached)).distinct())
         pairs, pairs_before = reached.count(), pairs
         if pairs == pairs_before:
-            break
-        doubled = salted_join(leaps, leaps.toDF("above", "beyond"), ["above"])
-        leaps = doubled.select("ancestor", F.col("beyond").alias("above"))
-    return reached
+            return reached
+        doubled = after_leap(leaps.rows.select("ancestor", "above"))
+        leaps = Lookup(doubled.toDF("ancestor", "above"), ["ancestor"])
+        if leaps.rows.isEmpty():
+            return reached
 
 
 def _simplify(edges: DataFrame) -> DataFrame:

@@ -50,9 +50,9 @@ def _cube_links(sites: DataFrame, side: float, reach: float, witnesses: int) ->
     pairs = _nearby_pairs(_summarize(sites, side, witnesses))
     links = []
     while True:
-        judged = materialize(_judge(pairs, reach))
-        links.append(judged.filter("linked").select(*_ROOTS))
-        unsettled = judged.filter("NOT linked")
+        examined = materialize(_examine(pairs, reach))
+        links.append(examined.filter("linked").select(*_ROOTS))
+        unsettled = examined.filter("NOT linked")
         if unsettled.isEmpty():
             return union_inputs(links)
         unsettled = unsettled.join(links[-1], _ROOTS, "left_anti")
@@ -73,14 +73,15 @@ def _summarize(sites: DataFrame, side: float, witnesses: int) -> DataFrame:
     )
     drawn = placed.withColumn("lot", F.xxhash64("position"))
     chosen = first_rows(drawn, ["cube"], ["lot"], witnesses, "place").groupBy("cube")
-    return materialize(boxes.join(chosen.agg(F.collect_list("position").alias("witnesses")), "cube"))
+    listed = chosen.agg(F.collect_list("position").alias("witnesses"))
+    return materialize(boxes.join(listed, "cube"))
 
 
 def _nearby_pairs(cubes: DataFrame) -> DataFrame:
     """Each pair of cubes at most two steps apart, once; any others are out of reach."""
     forward = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
     steps = F.from_json(F.lit(str([list(step) for step in forward])), "array<array<int>>")
-    beside = [(F.col("a.cube")[axis] + F.col("step")[i]).alias(axis) for i, axis in enumerate(_AXES)]
+    beside = [F.expr(f"a.cube.{axis} + step[{n}] AS {axis}") for n, axis in enumerate(_AXES)]
     seekers = cubes.select(F.struct("*").alias("a"), F.explode(steps).alias("step"))
     pairs = seekers.select("a", F.struct(*beside).alias("cube")).join(
         cubes.select("cube", F.struct("*").alias("b")), "cube"
@@ -97,7 +98,7 @@ def _part_pairs(unsettled: DataFrame, parts: DataFrame) -> DataFrame:
     return unsettled.select("a", "b", *_ROOTS)
 
 
-def _judge(pairs: DataFrame, reach: float) -> DataFrame:
+def _examine(pairs: DataFrame, reach: float) -> DataFrame:
     """Keep the pairs that are ``linked`` by their witnesses, and those that still may be."""
     a, b = F.col("a"), F.col("b")
     gaps = [
@@ -109,11 +110,9 @@ def _judge(pairs: DataFrame, reach: float) -> DataFrame:
         lambda p: F.exists(b["witnesses"], lambda q: _within([p[n] - q[n] for n in _AXES], reach)),
     )
     verdict = F.when(linked, True).when(~(a["complete"] & b["complete"]), False)
-    return (
-        pairs.filter(_within(gaps, reach))
-        .select(*_ROOTS, a["cube"].alias("a_cube"), b["cube"].alias("b_cube"), verdict.alias("linked"))
-        .dropna(subset="linked")
-    )
+    cubes = [a["cube"].alias("a_cube"), b["cube"].alias("b_cube")]
+    close = pairs.filter(_within(gaps, reach))
+    return close.select(*_ROOTS, *cubes, verdict.alias("linked")).dropna(subset="linked")
 
 
 def _within(offsets: list[Column], reach: float) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import is_blank
@@ -159,5 +159,6 @@ def first_rows(
     if limit > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         numbered = number_rows(df, keys, order, name)
     else:
-        numbered = df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        numbered = df.withColumn(name, F.row_number().over(in_order))
     return numbered.filter(F.col(name) <= limit)

@@ -56,7 +56,11 @@ def pivot_long(
 
 
 def collate_metrics(
-    df: DataFrame, keys: Sequence[str], value: str, columns: Mapping[str, str], complete: bool = True
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    columns: Mapping[str, str],
+    complete: bool = True,
 ) -> DataFrame:
     """Put the rows of several metrics side by side, one row per key.
 

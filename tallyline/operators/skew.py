@@ -77,8 +77,8 @@ def salted_join(
     crowding = find_crowding(rows, keys)
     if crowding is None:
         return rows.join(other, list(keys), how)
-    hashable = [quote_name(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
-    salt = F.pmod(F.xxhash64(*hashable), crowding.pieces(keys)).cast("int")
+    hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    salt = F.pmod(F.xxhash64(*map(quote_name, hashable)), crowding.pieces(keys)).cast("int")
     alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     salts = F.explode(F.sequence(F.lit(0), crowding.pieces(alike) - 1))
     joined = rows.withColumn(_SALT, salt).join(other.withColumn(_SALT, salts), [*keys, _SALT], how)

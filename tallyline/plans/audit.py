@@ -51,12 +51,10 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     )
     reason = F.coalesce("fault", F.when(F.col("line_pos") > F.col("first_pos"), "repeated_key"))
     # Good lines have to be counted, but their text need not go through the shuffle.
-    judged = join_lookup(parsed, repeats, key, "left").select(
-        "file_name",
-        "line_pos",
-        F.when(reason != "empty", F.struct("file_date", reason.alias("reason"), "line")).alias("bad"),
-    )
-    numbered = number_rows(judged, ["file_name"], ["line_pos"], "data_line_no")
+    bad = F.when(reason != "empty", F.struct("file_date", reason.alias("reason"), "line"))
+    checked = join_lookup(parsed, repeats, key, "left")
+    slim = materialize(checked.select("file_name", "line_pos", bad.alias("bad")))
+    numbered = number_rows(slim, ["file_name"], ["line_pos"], "data_line_no")
     line_no = (F.col("data_line_no") + 1).alias("line_no")
     return numbered.filter("bad IS NOT NULL").select("file_name", line_no, "bad.*")
 
@@ -78,7 +76,8 @@ def collect_modified(
         return target.read().limit(0)
     flagged = modified.withColumn("behind_marker", ~dated_after(marker))
     chosen = join_lookup(lines, flagged, ["file_name"])
-    target.replace(number_rows(chosen, ["file_name"], ["line_pos"], "line_no").filter("line_no > 1"))
+    numbered = number_rows(chosen, ["file_name"], ["line_pos"], "line_no")
+    target.replace(numbered.filter("line_no > 1"))
     save_last_run(target, started)
     return target.read()
 

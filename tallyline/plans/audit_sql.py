@@ -1,6 +1,12 @@
 """What the queries of ``audit`` return, in DuckDB SQL."""
 
-from tallyline.plans.common_sql import NUMBERED_LINES, PARSED_LINES, REPORT_DATE, REPORT_HEADERS, utc
+from tallyline.plans.common_sql import (
+    NUMBERED_LINES,
+    PARSED_LINES,
+    REPORT_DATE,
+    REPORT_HEADERS,
+    utc,
+)
 
 FILE_AUDIT = f"""
     WITH parsed AS {PARSED_LINES},

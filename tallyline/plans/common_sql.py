@@ -83,7 +83,8 @@ def rollup_of(facts: str, metric: str, days: int) -> str:
 def all_rollups_of(facts: str) -> str:
     """The six rollups as one table."""
     return " UNION ALL ".join(
-        f"SELECT '{metric}' AS metric, {days} AS width_days, * FROM {rollup_of(facts, metric, days)}"
+        f"SELECT '{metric}' AS metric, {days} AS width_days, * "
+        f"FROM {rollup_of(facts, metric, days)}"
         for metric in METRICS
         for days in (3, 7)
     )
@@ -124,7 +125,8 @@ LATEST_TOTALS = """(
 WINNING_REVISIONS = f"""(
     SELECT loc_id, observation_date, {per_metric("@_total")}
     FROM total_revisions WHERE COLUMNS(*) IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY loc_id, observation_date ORDER BY revision_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY loc_id, observation_date
+                               ORDER BY revision_id DESC) = 1)"""
 
 REVISED_FACTS = facts_of(f"""(
     FROM {WINNING_REVISIONS} UNION ALL

@@ -10,22 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.folders import require_empty
-from tallyline.functions.delimited import join_fields
-from tallyline.functions.documents import json_encode
 from tallyline.functions.text import format_text
 from tallyline.model import METRICS, PLACE, SERIES_KEY, TIME, TOTALS
 from tallyline.operators.buckets import last_values
 from tallyline.operators.filters import Facet, filter_facets, filter_regex
 from tallyline.operators.reshape import pivot_long, union_tagged
 from tallyline.session import materialize, run_together, scratch_folder
-from tallyline.sinks.text import (
-    Template,
-    html_table,
-    write_batches,
-    write_delimited,
-    write_split,
-    write_templated,
-)
+from tallyline.sinks.templates import Template, delimited_lines, html_table, json_cells
+from tallyline.sinks.text import write_batches, write_delimited, write_split, write_templated
 from tallyline.sources.csv_files import file_records
 from tallyline.sources.files import read_files, read_text_lines
 from tallyline.sources.sheets import day_heading
@@ -108,10 +100,10 @@ def export_json_template(
 ) -> DataFrame:
     """Export the locations through a text template whose ``${column}`` cells are JSON-encoded."""
     locations = load_table(spark, sf_dir, "locations")
-    rendered = format_text(row, {name: json_encode(name) for name in locations.columns})
+    template = json_cells(locations.columns, row, prefix=prefix, separator=separator, suffix=suffix)
     folder = output_folder or scratch_folder(spark, "locations")
-    write_templated(locations, folder, Template(rendered, prefix, separator, suffix), "json")
-    return locations.select("loc_id", rendered.alias("rendered"))
+    write_templated(locations, folder, template, "json")
+    return locations.select("loc_id", template.row.alias("rendered"))
 
 
 def export_html_table(
@@ -143,9 +135,8 @@ def export_location_batches(
 ) -> DataFrame:
     """Export the locations in id order as CSV files of a fixed size, and return their records."""
     folder = output_folder or scratch_folder(spark, "location_batches")
-    columns = ["loc_id", *PLACE]
-    template = Template.of_lines(join_fields(columns), first=",".join(columns))
-    locations = load_table(spark, sf_dir, "locations").select(*columns)
+    locations = load_table(spark, sf_dir, "locations").select("loc_id", *PLACE)
+    template = delimited_lines(locations.columns)
     write_batches(locations, folder, template, ["loc_id"], rows_per_file, "locations_%06d.csv")
     return file_records(read_files(spark, folder)).filter("line_no > 1")
 

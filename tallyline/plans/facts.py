@@ -84,5 +84,6 @@ def publish_to_database(
     database = database or Database.embedded()
     facts = with_dailies(load_table(spark, sf_dir, "location_totals"))
     publish(facts, load_table(spark, sf_dir, "locations"), database)
-    facts, locations = (read_jdbc(spark, database, name, "loc_id") for name in ("facts", "locations"))
+    facts = read_jdbc(spark, database, "facts", "loc_id")
+    locations = read_jdbc(spark, database, "locations", "loc_id")
     return join_dimension(facts, locations, "loc_id", PLACE, "left")

@@ -86,7 +86,9 @@ def curve_shapes(totals: DataFrame, days: list[date], min_peak: int) -> DataFram
     """Per location, its ``peak`` and its ``shape``: the share of the peak reached by each day."""
     total = F.col("confirmed_total")
     reached = [F.coalesce(F.max(F.when(F.col(TIME) <= day, total)), F.lit(0)) for day in days]
-    curves = totals.groupBy("loc_id").agg(F.max(total).alias("peak"), F.array(*reached).alias("curve"))
+    curves = totals.groupBy("loc_id").agg(
+        F.max(total).alias("peak"), F.array(*reached).alias("curve")
+    )
     shape = F.transform("curve", lambda level: level / F.col("peak"))
     return curves.filter(F.col("peak") >= min_peak).select("loc_id", "peak", shape.alias("shape"))
 
@@ -103,7 +105,8 @@ def cluster_shapes(shapes: DataFrame, clusters: int) -> DataFrame:
     mean = F.array(*[F.avg(F.col("shape")[index]) for index in range(sample[0])]).alias("mean")
     squares = F.zip_with("shape", "mean", lambda own, typical: (own - typical) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return with_group_totals(labelled, ["cluster"], mean).withColumn("distance", distance).drop("mean")
+    with_means = with_group_totals(labelled, ["cluster"], mean)
+    return with_means.withColumn("distance", distance).drop("mean")
 
 
 def cluster_curve_shapes(

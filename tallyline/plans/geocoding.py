@@ -56,7 +56,9 @@ def sheet_requests(sheet: DataFrame) -> DataFrame:
 def request_states(requests: DataFrame, cache: DataFrame) -> DataFrame:
     """Each distinct request with its latest answer and a state: ``hit``, ``failed`` or ``miss``."""
     success = F.when(F.col("status") == SUCCESS, F.struct("response_id", "body"))
-    tried = cache.groupBy(*POINT).agg(F.count("*").alias("attempts"), F.max(success).alias("answer"))
+    tried = cache.groupBy(*POINT).agg(
+        F.count("*").alias("attempts"), F.max(success).alias("answer")
+    )
     wanted = requests.groupBy(*POINT).agg(F.count("*").alias("sheet_rows"))
     state = (
         F.when(F.col("answer").isNotNull(), "hit")
@@ -103,7 +105,8 @@ def attach_cached_responses(
     spark: SparkSession, sf_dir: str, store: Store | None = None
 ) -> DataFrame:
     """Match the sheets' requests to their saved answers, and store the rest as a work list."""
-    requests = union_inputs([sheet_requests(sheet) for sheet in load_sheets(spark, sf_dir).values()])
+    sheets = load_sheets(spark, sf_dir).values()
+    requests = union_inputs([sheet_requests(sheet) for sheet in sheets])
     states = materialize(request_states(requests, load_table(spark, sf_dir, "geocode_responses")))
     work_list = (store or Store.scratch(spark)).table(schema.GEOCODE_WORK_LIST)
     work_list.replace(states.filter("state != 'hit'"))
@@ -132,7 +135,7 @@ def fetch_missing_geocodes(
 def validate_geocode_bodies(
     spark: SparkSession, sf_dir: str, store: Store | None = None
 ) -> DataFrame:
-    """Judge each saved answer; store the valid documents and quarantine the others."""
+    """Check each saved answer; store the valid documents and quarantine the others."""
     responses = with_documents(load_table(spark, sf_dir, "geocode_responses"))
     valid = F.col("document").isNotNull()
     features = F.coalesce(F.array_size(json_elements("document", "$.features")), F.lit(0))
@@ -143,24 +146,23 @@ def validate_geocode_bodies(
         .otherwise("ok")
     )
     counted = responses.withColumn("feature_count", F.when(valid, features))
-    judged = materialize(counted.withColumn("verdict", verdict))
-    rejected = judged.filter(~valid).withColumnRenamed("verdict", "reason")
+    checked = materialize(counted.withColumn("verdict", verdict))
+    rejected = checked.filter(~valid).withColumnRenamed("verdict", "reason")
     store = store or Store.scratch(spark)
     run_together(
         spark,
-        lambda: store.table(schema.GEOCODE_DOCUMENTS).replace(judged.filter(valid)),
+        lambda: store.table(schema.GEOCODE_DOCUMENTS).replace(checked.filter(valid)),
         lambda: store.table(schema.REJECTED_BODIES).replace(rejected),
     )
-    return judged.select("response_id", "status", "verdict", "feature_count")
+    return checked.select("response_id", "status", "verdict", "feature_count")
 
 
 def flatten_geocode_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One typed row per feature of each valid answer, for those who would rather not read JSON."""
-    features = with_documents(load_table(spark, sf_dir, "geocode_responses")).select(
-        "response_id", F.posexplode(json_elements("document", "$.features")).alias("index", "feature")
-    )
+    responses = with_documents(load_table(spark, sf_dir, "geocode_responses"))
+    feature = F.posexplode(json_elements("document", "$.features")).alias("index", "feature")
     names = ("layer", "name", *AREA_LAYERS)
-    return features.select(
+    return responses.select("response_id", feature).select(
         "response_id",
         (F.col("index") + 1).alias("feature_no"),
         *[json_field("feature", f"$.properties.{name}").alias(name) for name in names],

@@ -33,7 +33,8 @@ REQUEST_STATES = f"""
 
 BODY_VERDICTS = f"""
     SELECT response_id, status,
-           CASE WHEN coalesce(body, '') = '' THEN 'no_body' WHEN document IS NULL THEN 'invalid_json'
+           CASE WHEN coalesce(body, '') = '' THEN 'no_body'
+                WHEN document IS NULL THEN 'invalid_json'
                 WHEN features = 0 THEN 'no_features' ELSE 'ok' END AS verdict,
            if(document IS NULL, NULL, features)::INTEGER AS feature_count
     FROM (SELECT *, coalesce(json_array_length(document, '$.features'), 0) AS features

@@ -31,7 +31,7 @@ TSV_COLUMNS = (*PLACE, "observed", "confirmed", "deaths")
 TSV_LINES = LineOptions(ignore_lines=2, header_lines=1, skip_lines=1, keep_empty_rows=False)
 FIXED_WIDTHS = MappingProxyType(dict(zip(TSV_COLUMNS, (32, 20, 10, 9, 9))))
 RECORD_PATH = ("collection", "record")
-RECORD_MEMBERS = {"province": "string", "country": "string", "observed": "string", "confirmed": "int"}
+RECORD_MEMBERS = dict.fromkeys(("province", "country", "observed"), "string") | {"confirmed": "int"}
 
 
 def load_files(spark: SparkSession, folder: str, *formats: str) -> DataFrame:
@@ -89,7 +89,9 @@ def import_xml_records(
 
 def import_archives(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
     """The CSV members of all archives; damaged ones are listed in ``rejected_files``."""
-    members = read_archives(load_files(spark, sf_dir, "zip", "tgz"), (*PLACE, "observed", *METRICS))
+    files = load_files(spark, sf_dir, "zip", "tgz")
+    columns = (*PLACE, "observed", *METRICS)
+    members = read_archives(files, columns, is_zip=F.col("file_format") == "zip")
     return _with_counts(_after_reporting(members, store))
 
 

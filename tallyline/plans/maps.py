@@ -59,17 +59,20 @@ def area_hierarchy_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gazetteer.select(*_AREA).join(rolled_up, "area_id")
 
 
-def equal_area_grid_totals(spark: SparkSession, sf_dir: str, cell_metres: int = 100_000) -> DataFrame:
+def equal_area_grid_totals(
+    spark: SparkSession, sf_dir: str, cell_metres: int = 100_000
+) -> DataFrame:
     """Weekly running totals on a grid of equally large cells, so that a map compares fairly."""
     points = project_points(load_table(spark, sf_dir, "locations").filter(is_located()))
     cell = {f"cell_{axis}": F.floor(F.col(axis) / cell_metres).cast("int") for axis in "xy"}
+    cells = points.filter("x IS NOT NULL").withColumns(cell)
     weekly = (
         load_table(spark, sf_dir, "location_totals")
         .groupBy("loc_id", day_bucket(7, TIME).alias("bucket"))
         .agg(F.max("confirmed_total").alias("confirmed"), F.max("deaths_total").alias("deaths"))
     )
     return (
-        join_dimension(weekly, points.filter("x IS NOT NULL").withColumns(cell), "loc_id", list(cell))
+        join_dimension(weekly, cells, "loc_id", list(cell))
         .groupBy(*cell, "bucket")
         .agg(
             F.count("*").alias("location_count"),
@@ -91,8 +94,9 @@ def outbreak_clusters(
     spark: SparkSession, sf_dir: str, min_peak: int = 100, max_metres: float = NEARBY_METRES
 ) -> DataFrame:
     """Affected locations joined into contiguous outbreak areas, with each area's size and cases."""
-    totals = load_table(spark, sf_dir, "location_totals").filter(F.col("confirmed_total") >= min_peak)
-    peaks = totals.groupBy("loc_id").agg(F.max("confirmed_total").alias("peak"))
+    totals = load_table(spark, sf_dir, "location_totals")
+    high = totals.filter(F.col("confirmed_total") >= min_peak)
+    peaks = high.groupBy("loc_id").agg(F.max("confirmed_total").alias("peak"))
     locations = load_table(spark, sf_dir, "locations").filter(is_located())
     affected = materialize(join_dimension(peaks, locations, "loc_id", POINT))
     return with_group_totals(

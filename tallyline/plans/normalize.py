@@ -46,10 +46,11 @@ def sheet_rows(sheets: Sheets) -> DataFrame:
 
 def filled_cells(rows: DataFrame) -> DataFrame:
     """One row per non-blank ``cell`` of ``sheet_rows``, with its day and its count if readable."""
-    spread = rows.select("*", F.posexplode("cells").alias("index", "cell")).filter(~is_blank("cell"))
+    spread = rows.select("*", F.posexplode("cells").alias("index", "cell"))
+    filled = spread.filter(~is_blank("cell"))
     others = [name for name in rows.columns if name not in ("days", "cells")]
     day = F.get("days", F.col("index")).alias(TIME)
-    return spread.select(*others, day, "cell", parse_count("cell").alias("observation_count"))
+    return filled.select(*others, day, "cell", parse_count("cell").alias("observation_count"))
 
 
 def match_rows(sheets: Sheets) -> DataFrame:
@@ -78,7 +79,7 @@ def normalize_series(sheets: Sheets) -> Screened:
     usable = rows.filter("status = 'ok'")
     # The days of a sheet are distinct, so unique rows mean unique location-days in each metric.
     require_none(check_constraints(usable, ["metric", "loc_id"]), "the matched sheet rows")
-    bad_rows = rows.filter("status != 'ok'").withColumn("reason", F.concat("status", F.lit("_place")))
+    bad_rows = rows.filter("status != 'ok'").withColumn("reason", F.expr("status || '_place'"))
     bad_cells = filled_cells(usable).filter("observation_count IS NULL")
     rejected = union_inputs([bad_rows, bad_cells.withColumn("reason", F.lit("bad_count"))])
     return Screened(
@@ -115,8 +116,8 @@ def audit_wide_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
         blank_cells=cells_where(is_blank),
     )
     bad_cells = F.array_size("cells") - F.col("good_cells") - F.col("blank_cells")
-    return counted.select(
-        "metric", "row_pos", "loc_id", "status", "good_cells", "blank_cells", bad_cells.alias("bad_cells")
+    return counted.withColumn("bad_cells", bad_cells).select(
+        "metric", "row_pos", "loc_id", "status", "good_cells", "blank_cells", "bad_cells"
     )
 
 
@@ -125,8 +126,8 @@ def collation_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = force_not_null(sheet_rows(load_sheets(spark, sf_dir)), PLACE)
     firsts = _first_positions(rows).selectExpr("metric", "first_pos AS row_pos")
     counted = join_lookup(rows, firsts, ["metric", "row_pos"], "left_semi")
-    days = _collate(counted, PLACE, complete=False)
-    return days.filter(any_of(F.col(total).isNull() for total in TOTALS)).dropna("all", subset=TOTALS)
+    days = _collate(counted, PLACE, complete=False).dropna("all", subset=TOTALS)
+    return days.filter(any_of(F.col(total).isNull() for total in TOTALS))
 
 
 def _first_positions(rows: DataFrame) -> DataFrame:

@@ -55,8 +55,9 @@ def place_aliases(reports: DataFrame) -> DataFrame:
     sightings = materialize(sightings.withColumn("node", lookup_key(PLACE)))
 
     spot = ["country_region", *POINT]
-    hubs = sightings.dropna().groupBy(*spot).agg(F.min("node").alias("hub"), F.count("*").alias("n"))
-    links = join_lookup(sightings.dropna(), hubs.filter("n > 1"), spot).select("node", "hub")
+    located = sightings.dropna()
+    hubs = located.groupBy(*spot).agg(F.min("node").alias("hub"), F.count("*").alias("places"))
+    links = join_lookup(located, hubs.filter("places > 1"), spot).select("node", "hub")
 
     places = sightings.groupBy(*PLACE, "node").agg(F.min("earliest").alias("earliest"))
     grouped = places.join(connected_components(links), "node", "left")
@@ -119,9 +120,11 @@ def reconcile(reports: DataFrame, locations: DataFrame, totals: DataFrame) -> Da
         .when(F.col("has_report").isNull(), "only_totals")
         .when(~F.col("reported").eqNullSafe(F.col("collated")), "differs")
     )
-    return both.select(
-        "loc_id", F.col("day").alias("observation_day"), "reported", "collated", status.alias("status")
-    ).filter("status IS NOT NULL")
+    return (
+        both.withColumn("status", status)
+        .filter("status IS NOT NULL")
+        .select("loc_id", F.col("day").alias("observation_day"), "reported", "collated", "status")
+    )
 
 
 def first_last_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -147,7 +150,7 @@ def reconcile_reports_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def same_time_increments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each observation's increase in cases since the place's one exactly 24 hours before, if any."""
+    """Each observation's new cases, where its place was also observed exactly 24 hours before."""
     series = _as_series(load_reports(spark, sf_dir), ["confirmed"]).drop(*REPORT_VERSION)
     paired = join_previous(series, PLACE, TIME, {"confirmed": "confirmed_day_before"}, ONE_DAY)
     return paired.withColumn("increase", difference("confirmed", "confirmed_day_before"))

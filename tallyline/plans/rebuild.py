@@ -106,8 +106,8 @@ def rebuild_store(
     spark = store.spark
     started = datetime.now(UTC)
     facts = store.table(schema.FACTS)
-    last_run = read_last_run(facts)
-    if last_run and not force and (last_modified(spark, list(paths.values())) or started) < last_run:
+    last_run = None if force else read_last_run(facts)
+    if last_run and (last_modified(spark, list(paths.values())) or started) < last_run:
         _log.info("the sheets have not changed since %s", last_run)
         return None
 

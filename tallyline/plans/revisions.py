@@ -95,13 +95,14 @@ def refresh_touched_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     revisions = load_table(spark, sf_dir, "total_revisions")
     revise_facts(revisions, store)
-    after = metric_rollup(refresh_rollup(facts, weekly, affected_days(revisions)).read(), "confirmed")
+    refreshed = refresh_rollup(facts, weekly, affected_days(revisions))
+    both = metric_rollup(refreshed.read(), "confirmed").join(before, ["loc_id", "bucket"], "left")
     state = (
         F.when(F.col("before").isNull(), "new")
         .when(F.col("before") != statistics, "changed")
         .otherwise("same")
     )
-    return after.join(before, ["loc_id", "bucket"], "left").withColumn("state", state).drop("before")
+    return both.withColumn("state", state).drop("before")
 
 
 def _updated_facts(revisions: DataFrame, facts: Table) -> DataFrame:

@@ -1,6 +1,12 @@
 """What the queries of ``revisions`` return, in DuckDB SQL."""
 
-from tallyline.plans.common_sql import FACTS, REVISED_FACTS, WINNING_REVISIONS, per_metric, rollup_of
+from tallyline.plans.common_sql import (
+    FACTS,
+    REVISED_FACTS,
+    WINNING_REVISIONS,
+    per_metric,
+    rollup_of,
+)
 
 APPENDED_FACTS = f"""
     SELECT *, {per_metric("0::BIGINT AS @_daily")}, false AS appended FROM location_totals

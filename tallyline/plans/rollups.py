@@ -36,23 +36,22 @@ def named_rollups(facts: DataFrame) -> dict[str, DataFrame]:
 def store_rollup(facts: DataFrame, store: Store, period: str) -> Table:
     """Replace the stored rollups of one period, which SQL then finds as ``<metric>_<period>``."""
     rollup = METRIC_ROLLUPS[period]
-    table = store.table(rollup.spec).replace(rollup.aggregate(facts))
-    for metric in METRICS:
-        columns = ", ".join(["loc_id", "bucket", *statistics_of(metric)])
-        store.define_view(f"{metric}_{period}", f"SELECT {columns} FROM {table.name}")
-    return table
+    return _with_views(store.table(rollup.spec).replace(rollup.aggregate(facts)), period)
 
 
 def rebuild_metric_rollups(facts: Table) -> None:
     """Replace all six stored rollups from the stored facts."""
-    rebuilds = [partial(store_rollup, facts.read(), facts.store, period) for period in METRIC_ROLLUPS]
-    run_together(facts.spark, *rebuilds)
+    rebuild = partial(store_rollup, facts.read(), facts.store)
+    run_together(facts.spark, *[partial(rebuild, period) for period in METRIC_ROLLUPS])
 
 
 def refresh_metric_rollups(facts: Table, changed: DataFrame) -> None:
     """Repair the buckets of all six stored rollups that hold the ``changed`` location-days."""
-    repairs = [partial(refresh_rollup, facts, rollup, changed) for rollup in METRIC_ROLLUPS.values()]
-    run_together(facts.spark, *repairs)
+
+    def refresh(period: str) -> None:
+        _with_views(refresh_rollup(facts, METRIC_ROLLUPS[period], changed), period)
+
+    run_together(facts.spark, *[partial(refresh, period) for period in METRIC_ROLLUPS])
 
 
 def read_all_rollups(store: Store) -> DataFrame:
@@ -103,5 +102,12 @@ def expire_old_chunks(
     return metric_rollup(rollup.read(), "confirmed")
 
 
+def _with_views(rollup: Table, period: str) -> Table:
+    for metric in METRICS:
+        columns = ", ".join(["loc_id", "bucket", *statistics_of(metric)])
+        rollup.store.define_view(f"{metric}_{period}", f"SELECT {columns} FROM {rollup.name}")
+    return rollup
+
+
 def _stacked(rollup: Table) -> DataFrame:
     return stack_statistics(rollup.read(), ["loc_id"], METRICS)

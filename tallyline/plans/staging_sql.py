@@ -48,7 +48,8 @@ STAGED_CHUNK_CHECKSUMS = f"""
     SELECT {bucket(7, "file_date")} AS chunk, count(*) AS row_count,
            count(DISTINCT report_id) AS report_count,
            count(*) FILTER (observation_date IS NULL) AS null_times,
-           {utc("min(observation_date)")} AS first_time, {utc("max(observation_date)")} AS last_time,
+           {utc("min(observation_date)")} AS first_time,
+           {utc("max(observation_date)")} AS last_time,
            sum(confirmed)::BIGINT AS confirmed_checksum
     FROM daily_reports GROUP BY 1
 """

@@ -1,17 +1,15 @@
-"""The batch transform: one recipe applied to every CSV file of a folder, each exported on its own."""
+"""The batch transform: one recipe applied to every file of a folder, each exported on its own."""
 
 from __future__ import annotations
 
-import csv
-import io
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.folders import require_empty
-from tallyline.functions.delimited import join_fields
-from tallyline.functions.text import strip_extension
+from tallyline.functions.text import format_text, strip_extension
 from tallyline.functions.values import quote_name
 from tallyline.model import PLACE, POINT, TIME
 from tallyline.operators.columns import cast_columns
@@ -21,9 +19,11 @@ from tallyline.operators.reshape import union_inputs
 from tallyline.operators.skew import join_lookup, with_group_totals
 from tallyline.plans.imports import CSV_COLUMNS, PLACE_NAMES, load_files
 from tallyline.session import materialize, scratch_folder
-from tallyline.sinks.text import Template, safe_file_name, write_split
-from tallyline.sources.csv_files import csv_headers, read_by_header
+from tallyline.sinks.templates import template_for
+from tallyline.sinks.text import safe_file_name, write_split
+from tallyline.sources.csv_files import read_by_header
 from tallyline.sources.files import read_files
+from tallyline.sources.formats import import_rows
 from tallyline.sources.sheets import SHEET_TABLES
 from tallyline.sources.tables import load_table
 
@@ -65,11 +65,11 @@ def transform_folder(
     lookups: Mapping[str, DataFrame],
     output_folder: str,
     encoding: str = "UTF-8",
-    separator: str = ",",
+    **options: object,
 ) -> DataFrame:
-    """Run ``transform_files`` on the files of a folder."""
+    """Run ``transform_files``, with its ``options``, on the files of a folder."""
     files = read_files(spark, input_folder, encoding)
-    return transform_files(files, steps, lookups, output_folder, separator=separator)
+    return transform_files(files, steps, lookups, output_folder, **options)
 
 
 def transform_files(
@@ -77,30 +77,41 @@ def transform_files(
     steps: Sequence[Step],
     lookups: Mapping[str, DataFrame],
     output_folder: str,
-    columns: Sequence[str] | None = None,
-    separator: str = ",",
+    read: Mapping[str, object] | None = None,
+    write: Mapping[str, str] | None = None,
+    split_by: str | None = None,
 ) -> DataFrame:
-    """Treat each readable file as a dataset, apply the steps, and write ``<dataset>.csv``.
+    """Treat each file as a dataset, apply the steps, and export it as ``<dataset>.<format>``.
 
-    All datasets go through one plan, so a million small files cost no more jobs than one. The
-    steps see ``columns``, by default those of all headers together. Returns the ``file_name``,
-    ``dataset`` and ``export_name`` of each file.
+    ``read`` holds the arguments of ``import_rows`` and ``write`` those of ``template_for``; both
+    default to CSV. With ``split_by``, a dataset gets a file per value of that column instead.
+
+    All datasets go through one plan, so a million small files cost no more jobs than one. Returns
+    each file's ``dataset`` and ``export_name``, and its ``row_count``, null if it gave no rows.
     """
     require_empty(files.sparkSession, output_folder)
-    exports = materialize(_export_names(csv_headers(files, separator)))
-    rows = read_by_header(files, columns, separator)
+    write = {"format": "csv", **(write or {})}
+    rows = import_rows(files, **(read or {}))
     result = apply_recipe(rows.toDF(DATASET, POSITION, *rows.columns[2:]), steps, lookups)
-    names = visible_columns(result)
+    template = template_for(visible_columns(result), **write)
+    part = format_text("_${part}", {"part": F.col(quote_name(split_by))}) if split_by else F.lit("")
     records = result.select(
-        F.col(DATASET).alias("file_name"),
-        POSITION,
-        join_fields([quote_name(name) for name in names]).alias("record"),
+        F.col(DATASET).alias("file_name"), POSITION, template.row.alias("text"), part.alias("part")
     )
-    # The rows of ``exports`` have no record; they see to it that an empty dataset gets its file.
-    lines = union_inputs([join_lookup(records, exports, ["file_name"]), exports])
-    template = Template.of_lines(F.col("record"), first=_header(names))
-    write_split(lines, output_folder, template, F.col("export_name"), [POSITION])
-    return exports
+
+    def export_name(*pieces: str) -> Column:
+        return safe_file_name(F.concat(*pieces, F.lit(f".{write['format']}"))).alias("export_name")
+
+    datasets = materialize(_name_datasets(files))
+    texts = join_lookup(records, datasets, ["file_name"])
+    if not split_by:
+        # These rows have no text; they see to it that a dataset without rows gets its file.
+        texts = union_inputs([texts, datasets.withColumn("part", part)])
+    rendered = replace(template, row=F.col("text"))
+    write_split(texts, output_folder, rendered, export_name("stem", "part"), ["stem", POSITION])
+    counts = records.groupBy("file_name").agg(F.count("*").alias("row_count"))
+    exports = datasets.select("file_name", "dataset", export_name("stem"))
+    return exports.join(counts, "file_name", "left")
 
 
 def batch_transform_export(
@@ -110,11 +121,12 @@ def batch_transform_export(
     folder = output_folder or scratch_folder(spark, "transformed")
     lookups = {"locations": load_table(spark, sf_dir, "locations")}
     files = load_files(spark, sf_dir, "csv")
-    exports = transform_files(files, FATALITY_RECIPE, lookups, folder, CSV_COLUMNS)
+    exports = transform_files(files, FATALITY_RECIPE, lookups, folder, {"columns": CSV_COLUMNS})
     names = ["row_no", "loc_id", *PLACE, "fatality"]
     written = read_by_header(read_files(spark, folder), names)
     typed = cast_columns(written, {"row_no": "bigint", "loc_id": "bigint", "fatality": "double"})
-    tagged = join_lookup(typed.withColumnRenamed("file_name", "export_name"), exports, ["export_name"])
+    typed = typed.withColumnRenamed("file_name", "export_name")
+    tagged = join_lookup(typed, exports.drop("row_count"), ["export_name"])
     return tagged.select("file_name", "dataset", *names)
 
 
@@ -130,16 +142,9 @@ def reshape_sheet_by_recipe(spark: SparkSession, sf_dir: str, metric: str = "dea
     return apply_recipe(dataset, SHEET_RECIPE, lookups).drop(DATASET, POSITION)
 
 
-def _export_names(files: DataFrame) -> DataFrame:
-    """Files that differ only in their extension are told apart by a hash of their name."""
+def _name_datasets(files: DataFrame) -> DataFrame:
+    """Each file's ``dataset``, and a ``stem`` that adds a hash where several files share one."""
     datasets = files.select("file_name", strip_extension("file_name").alias("dataset"))
-    counted = with_group_totals(materialize(datasets), ["dataset"], F.count("*").alias("namesakes"))
+    counted = with_group_totals(datasets, ["dataset"], F.count("*").alias("namesakes"))
     stem = F.concat_ws("-", "dataset", F.when(F.col("namesakes") > 1, F.md5("file_name")))
-    name = safe_file_name(F.concat(stem, F.lit(".csv")))
-    return counted.select("file_name", "dataset", name.alias("export_name"))
-
-
-def _header(names: Sequence[str]) -> str:
-    line = io.StringIO()
-    csv.writer(line).writerow(names)
-    return line.getvalue().removesuffix("\r\n")
+    return counted.select("file_name", "dataset", stem.alias("stem"))

@@ -144,7 +144,8 @@ class Table:
 
     def conform(self, df: DataFrame) -> DataFrame:
         """``df`` with exactly the declared columns and types."""
-        typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()]
+        columns = self.spec.columns.items()
+        typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns]
         return with_defaults(df, self.spec.defaults).selectExpr(*typed)
 
     def replace(self, df: DataFrame) -> Table:

@@ -1,4 +1,4 @@
-"""Ways to get rows into a stored table. Each can be run again after a stop, with the same result."""
+"""Ways to get rows into a stored table. Each can safely be run again after a stop."""
 
 from __future__ import annotations
 
@@ -29,7 +29,8 @@ def replace_table(df: DataFrame, target: Table) -> Table:
     spec = target.spec
     load = target.write_load(df)
     if spec.keys or spec.required:
-        require_none(check_constraints(target.read_load(load), spec.keys, spec.required), target.name)
+        violations = check_constraints(target.read_load(load), spec.keys, spec.required)
+        require_none(violations, target.name)
     target.publish(load, instead_of=target.chunks())
     return target
 
@@ -68,7 +69,7 @@ def replace_days(df: DataFrame, target: Table, days: Collection[date]) -> None:
 
 
 def compact_table(target: Table) -> None:
-    """Rewrite the chunks that consist of small files as few sorted ones; then collect statistics."""
+    """Rewrite each chunk of many small files as few sorted ones; then collect statistics."""
     if not target.spec.chunk_by:
         # The table's folder also holds the marker of a successful write.
         if _is_fragmented(target, None, other_files=1):

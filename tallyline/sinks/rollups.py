@@ -51,7 +51,8 @@ def refresh_rollup(source: Table, rollup: Rollup, changed: DataFrame) -> Table:
     starts = [row[0] for row in first_days]
     if starts:
         days = {start + timedelta(days=n) for start in starts for n in range(rollup.width_days)}
-        inputs = touched.join(with_bucket(source.read({chunk_of(day) for day in days})), "left_semi")
+        nearby = source.read({chunk_of(day) for day in days})
+        inputs = touched.join(with_bucket(nearby), "left_semi")
         chunks = {chunk_of(start) for start in starts}
         kept = touched.join(target.read(chunks), "left_anti")
         target.replace_chunks(kept.unionByName(rollup.aggregate(inputs.drop("bucket"))), chunks)

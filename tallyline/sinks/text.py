@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import html
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.folders import make_folder, mark_complete, qualified, require_empty
-from tallyline.functions.text import empty_if_null, html_escape
+from tallyline.functions.text import empty_if_null
 from tallyline.functions.values import quote_name
 from tallyline.operators.ordering import assign_ids
+from tallyline.sinks.templates import Template
 from tallyline.sources.csv_files import CSV_DIALECT
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -28,41 +27,6 @@ _UNSAFE_IN_NAME = r"[/\\:\x00-\x1f]|^[._]|^$"
 _MAX_NAME_BYTES = 200
 
 
-@dataclass(frozen=True)
-class Template:
-    """A text file as ``prefix``, its rows joined by ``separator``, and ``suffix``.
-
-    ``row`` renders one row. A row that renders as null adds no text, not even a separator.
-    """
-
-    row: Column
-    prefix: str = ""
-    separator: str = ""
-    suffix: str = ""
-
-    @classmethod
-    def of_lines(cls, line: Column, first: str | None = None, last: str | None = None) -> Template:
-        """A line per row, optionally between a first and a last line."""
-        prefix, suffix = ("" if text is None else f"{text}\n" for text in (first, last))
-        return cls(F.concat(line, F.lit("\n")), prefix, suffix=suffix)
-
-
-def html_table(columns: Sequence[str]) -> Template:
-    """The template of an HTML page with one table, headed by the column names."""
-    cells = [
-        F.concat(F.lit("<td>"), empty_if_null(html_escape(quote_name(name))), F.lit("</td>"))
-        for name in columns
-    ]
-    headings = "".join(f"<th>{html.escape(name)}</th>" for name in columns)
-    page = '<!DOCTYPE html>\n<html><head><meta charset="utf-8"><title>Export</title></head><body>'
-    return Template(
-        row=F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")),
-        prefix=f"{page}\n<table>\n<tr>{headings}</tr>\n",
-        separator="\n",
-        suffix="\n</table>\n</body></html>\n",
-    )
-
-
 def write_delimited(
     df: DataFrame, folder: str, separator: str = ",", rows_per_file: int = 0
 ) -> None:

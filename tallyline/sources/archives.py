@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.delimited import raw_fields, split_lines
@@ -22,8 +22,6 @@ from tallyline.session import materialize
 from tallyline.sources.files import ordinal
 from tallyline.sources.lines import field_at, with_checked_fields
 
-_GZIP_SIGNATURE = b"\x1f\x8b"
-
 # What the standard library raises for cut, corrupt, encrypted and unsupported archives.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -37,23 +35,24 @@ _DAMAGE = (
 )
 
 
-def unpack_archives(files: DataFrame, suffix: str = "") -> Screened:
+def unpack_archives(files: DataFrame, suffix: str = "", is_zip: Column | None = None) -> Screened:
     """``file_name``, ``member`` and ``content`` of each member whose path ends in ``suffix``.
 
-    Of members with the same path the last counts. An archive that is damaged anywhere is
-    rejected whole. Python only decompresses; all parsing is left to Spark.
+    ``is_zip`` tells zip from tar.gz, by default by the file's name. Of members with the same path
+    the last counts. An archive that is damaged anywhere is rejected whole. Python only
+    decompresses; all parsing is left to Spark.
     """
 
-    def unpack(content: bytes) -> dict[str, bytes]:
-        if content.startswith(_GZIP_SIGNATURE):
+    def unpack(content: bytes, zipped: bool) -> dict[str, bytes]:
+        if not zipped:
             with tarfile.open(fileobj=io.BytesIO(gzip.decompress(content)), mode="r:") as archive:
                 return {m.name: archive.extractfile(m).read() for m in archive if m.isfile()}
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             return {m.filename: archive.read(m) for m in archive.infolist() if not m.is_dir()}
 
-    def wanted_members(content: bytes) -> list[dict] | None:
+    def wanted_members(content: bytes, zipped: bool) -> list[dict] | None:
         try:
-            members = unpack(content)
+            members = unpack(content, zipped)
         except _DAMAGE:
             return None
         return [
@@ -63,28 +62,34 @@ def unpack_archives(files: DataFrame, suffix: str = "") -> Screened:
         ]
 
     @F.pandas_udf("array<struct<member: string, content: binary>>")
-    def unpack_all(contents: pd.Series) -> pd.Series:
-        return contents.map(wanted_members)
+    def unpack_all(contents: pd.Series, zipped: pd.Series) -> pd.Series:
+        return pd.Series(map(wanted_members, contents, zipped), dtype=object)
 
-    unpacked = materialize(files.select("file_name", unpack_all("content").alias("members")))
+    if is_zip is None:
+        is_zip = F.lower("file_name").endswith(".zip")
+    members = unpack_all("content", is_zip).alias("members")
+    unpacked = materialize(files.select("file_name", members))
     return Screened(
         unpacked.select("file_name", F.inline("members")),
         unpacked.filter("members IS NULL").select("file_name", F.lit("damaged").alias("reason")),
     )
 
 
-def read_archives(files: DataFrame, columns: Sequence[str], suffix: str = ".csv") -> Screened:
+def read_archives(
+    files: DataFrame, columns: Sequence[str], suffix: str = ".csv", is_zip: Column | None = None
+) -> Screened:
     """The data lines of all UTF-8 CSV members, bound by position to text columns.
 
     Rows carry ``file_name``, ``member`` and ``line_no``. Headers and ragged lines are left out,
     and empty fields are null.
     """
-    members, rejected = unpack_archives(files, suffix)
+    members, rejected = unpack_archives(files, suffix, is_zip)
     texts = compute_once(members, text=decode_text("content", F.lit("UTF-8")))
+    line = F.posexplode("lines").alias("index", "line")
     lines = (
         compute_once(texts, lines=split_lines("text"))
         .withColumn("header_fields", F.array_size(raw_fields(F.get("lines", 0))))
-        .select("file_name", "member", "header_fields", F.posexplode("lines").alias("index", "line"))
+        .select("file_name", "member", "header_fields", line)
         .filter("index > 0")
     )
     cells = [null_if_empty(field_at(n)).alias(name) for n, name in enumerate(columns, 1)]

@@ -41,11 +41,6 @@ def file_records(files: DataFrame, separator: str = ",", ignore_lines: int = 0)
     )
 
 
-def csv_headers(files: DataFrame, separator: str = ",") -> DataFrame:
-    """``file_name`` and the ``header`` names of each well-formed file that is not empty."""
-    return _with_header(files, separator).select("file_name", "header")
-
-
 def read_by_header(
     files: DataFrame, columns: Sequence[str] | None = None, separator: str = ","
 ) -> DataFrame:
@@ -60,7 +55,8 @@ def read_by_header(
         null_if_empty(F.get("fields", F.array_position("header", name).cast("int") - 1)).alias(name)
         for name in columns
     ]
-    return _records(files, separator).filter("record_no > 0").select("file_name", "record_no", *cells)
+    data_records = _records(files, separator).filter("record_no > 0")
+    return data_records.select("file_name", "record_no", *cells)
 
 
 def guess_types(files: DataFrame, separator: str = ",") -> DataFrame:
@@ -97,7 +93,7 @@ def _narrowest_type() -> Column:
 
 
 def _header_names(files: DataFrame, separator: str) -> list[str]:
-    names = csv_headers(files, separator).select(F.posexplode("header").alias("index", "name"))
+    names = _with_header(files, separator).select(F.posexplode("header").alias("index", "name"))
     first_seen = names.groupBy("name").agg(F.min("index").alias("index")).orderBy("index", "name")
     found = [row.name for row in first_seen.take(MAX_COLUMNS + 1)]
     if len(found) > MAX_COLUMNS:

@@ -89,7 +89,9 @@ def file_headers(lines: DataFrame, order: str = "line_no") -> DataFrame:
     A byte order mark is dropped. The field count is null if the header is malformed.
     """
     header = F.regexp_replace(F.min_by("line", order), rf"\A{BYTE_ORDER_MARK}", "")
-    headers = lines.groupBy("file_name").agg(F.min(order).alias("header_at"), header.alias("header"))
+    headers = lines.groupBy("file_name").agg(
+        F.min(order).alias("header_at"), header.alias("header")
+    )
     return headers.withColumn("header_fields", F.array_size(raw_fields("header")))
 
 

@@ -46,15 +46,21 @@ def dated_after(day: date | None) -> Column:
     return report_date().isNotNull() if day is None else report_date() > day
 
 
+def list_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``modified_at`` of each report in a folder, empty ones included."""
+    listed = [(report_name(day), time) for day, time in _modification_times(spark, folder).items()]
+    return spark.createDataFrame(listed, "file_name string, modified_at timestamp")
+
+
 def read_new_files(spark: SparkSession, folder: str, after: date | None = None) -> DataFrame:
     """The lines of the reports dated after a given day; older files are not opened."""
-    days = [day for day in _list_reports(spark, folder) if after is None or day > after]
+    days = [day for day in _modification_times(spark, folder) if after is None or day > after]
     return _read_reports(spark, folder, days)
 
 
 def read_if_modified(spark: SparkSession, folder: str, since: datetime) -> DataFrame:
     """The lines of the reports, of any date, that were modified at or after a given moment."""
-    days = [day for day, modified in _list_reports(spark, folder).items() if modified >= since]
+    days = [day for day, time in _modification_times(spark, folder).items() if time >= since]
     return _read_reports(spark, folder, days)
 
 
@@ -120,7 +126,7 @@ def report_days(reports: DataFrame) -> list[date]:
     return sorted(row[0] for row in reports.select(report_date()).collect())
 
 
-def _list_reports(spark: SparkSession, folder: str) -> dict[date, datetime]:
+def _modification_times(spark: SparkSession, folder: str) -> dict[date, datetime]:
     reports = {}
     for name, modified in modification_times(spark, folder).items():
         with suppress(ValueError):

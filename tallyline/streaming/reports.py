@@ -11,7 +11,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.model import METRICS, PLACE, REPORT_VERSION, TIME
@@ -90,11 +89,16 @@ def keep_weekly_buckets(
 
 
 def keep_latest_by_place(
-    reports: DataFrame, checkpoint: str, store: Store, locations: DataFrame, every: str | None = None
+    reports: DataFrame,
+    checkpoint: str,
+    store: Store,
+    locations: DataFrame,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``latest_by_place`` current. The streaming state is one report per place."""
     order = [TIME, *REPORT_VERSION]
-    latest = latest_versions(screen_reports(reports).rows.select(*PLACE, *order, *METRICS), PLACE, order)
+    counts = screen_reports(reports).rows.select(*PLACE, *order, *METRICS)
+    latest = latest_versions(counts, PLACE, order)
     known = locations_by_place(locations, "continent")
 
     def publish(updated: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """The jobs, end to end, from the command line. All files are made up for the tests."""
 
 import json
+import zipfile
 from datetime import date
 
 import pytest
@@ -12,7 +13,8 @@ from tests.support import assert_rows, data_folder, frame, write_files, write_ta
 HEADER = "Province/State,Country/Region,Lat,Long,1/22/20,1/23/20,1/24/20,1/25/20,1/26/20,1/27/20\n"
 SHEETS = {
     "confirmed.csv": HEADER + "North,US,45,-100,1,3,6,10,9,12\n,Borland,30,120,2,4,n/a,7,8,8\n",
-    "deaths.csv": HEADER + ",Borland,30,120,0,0,0,0,1,1\nNorth,US,45,-100,0,0,1,1,1,2\nNorth,US,,,9\n",
+    "deaths.csv": HEADER
+    + ",Borland,30,120,0,0,0,0,1,1\nNorth,US,45,-100,0,0,1,1,1,2\nNorth,US,,,9\n",
     "recovered.csv": HEADER + "North,US,,,0,0,0,1,2,2\n,Borland,,,0,1,1,1,1,3\n,borland,,,1\n",
 }
 AREAS = "area_id bigint, parent_id bigint, layer string, area_name string"
@@ -31,13 +33,18 @@ def run(store, capsys):
 def test_from_sheets_to_answers(spark, store, run, tmp_path):
     write_files(tmp_path, SHEETS)
     sheets = [tmp_path / name for name in SHEETS]
-    areas = [(1, None, "continent", "West", *[None] * 4), (2, 1, "region", "Plains", -101.0, 44.0, -99.0, 46.0)]
+    areas = [
+        (1, None, "continent", "West", None, None, None, None),
+        (2, 1, "region", "Plains", -101.0, 44.0, -99.0, 46.0),
+    ]
     write_tables(tmp_path, areas=frame(spark, f"{AREAS}, {BOX}", areas))
 
     assert run("geocode", sheets[0], tmp_path / "areas.parquet") == "2 points asked about\n"
     assert run("rebuild", *sheets) == "RebuildSummary(facts=11, locations=2)\n"
     assert run("rebuild", *sheets) == "nothing has changed\n"
-    question = "SELECT w.*, us_state, continent FROM confirmed_weekly w JOIN locations USING (loc_id)"
+    question = """
+        SELECT w.*, us_state, continent FROM confirmed_weekly w JOIN locations USING (loc_id)
+    """
     try:
         spark.catalog.dropTempView("locations")
         spark.catalog.dropTempView("confirmed_weekly")
@@ -71,17 +78,61 @@ def test_marker_can_be_set_and_cleared(run):
     assert run("marker", "--clear") == "None\n"
 
 
-def test_transform_exports_each_dataset_under_its_name(spark, tmp_path):
-    files = {"a.tsv": "place\tn\nNorth, East\t2\n", "empty.tsv": "place\n", "b.1": "n\n3\n", "b.2": "n\n4\n"}
-    steps = [{"op": "lookup", "dimension": "ids", "on": ["place"], "values": ["id"], "order": ["id"]}]
-    write_files(tmp_path, {"recipe.json": json.dumps(steps)})
-    write_tables(tmp_path, ids=frame(spark, "place string, id int", [("North, East", 7)]))
-    paths = [write_files(tmp_path / "in", files), f"{tmp_path}/recipe.json", f"{tmp_path}/out"]
-    main(["transform", *paths, "--lookup", f"ids={tmp_path}/ids.parquet", "--separator", "\t"])
-    exports = {path.name: path.read_text() for path in (tmp_path / "out").glob("*.csv")}
+def test_audit_covers_empty_files_too(spark, tmp_path):
+    reports = {"01-01-2021.csv": "", "01-02-2021.csv": "p,c,t\n,A,never\n"}
+    main(["audit", write_files(tmp_path / "in", reports), "--output", f"{tmp_path}/out"])
+    audit = spark.read.parquet(f"{tmp_path}/out").select("file_name", "accepted")
+    assert_rows(audit, [("01-01-2021.csv", True), ("01-02-2021.csv", False)])
+
+
+@pytest.fixture
+def transform(spark, tmp_path):
+    def run_recipe(files, **recipe):
+        write_files(tmp_path, {"recipe.json": json.dumps(recipe)})
+        write_tables(tmp_path, ids=frame(spark, "place string, id int", [("North, East", 7)]))
+        paths = [write_files(tmp_path / "in", files), f"{tmp_path}/recipe.json", f"{tmp_path}/out"]
+        main(["transform", *paths, "--lookup", f"ids={tmp_path}/ids.parquet"])
+        return {path.name: path.read_text() for path in (tmp_path / "out").glob("[!._]*")}
+
+    return run_recipe
+
+
+def test_transform_exports_each_dataset_under_its_name(transform, capsys):
+    files = {"a.tsv": "place\tn\nNorth, East\t2\n", "none.tsv": "n", "b.1": "n\n3", "b.2": "n\n4"}
+    step = {"op": "lookup", "dimension": "ids", "on": ["place"], "values": ["id"], "order": ["id"]}
+    exports = transform(files, read={"separator": "\t"}, steps=[step])
     assert exports.pop("a.csv") == 'n,place,id\n2,"North, East",7\n'
-    assert exports.pop("empty.csv") == "n,place,id\n"
+    assert exports.pop("none.csv") == "n,place,id\n"
     assert sorted(exports.values()) == ["n,place,id\n3,,\n", "n,place,id\n4,,\n"]
+    assert capsys.readouterr().out == "4 datasets exported, 1 of them without rows\n"
+
+
+@pytest.mark.parametrize(
+    "text, read, write, expected",
+    [
+        ("ab 1\ncd 2", {"format": "fixed", "widths": {"k": 3}}, {"format": "tsv"}, "k\nab\ncd\n"),
+        ("h\na,b", {"format": "delimited", "columns": ["k"]}, {}, "k\na\n"),
+        ("a\nb", {"format": "lines"}, {"format": "txt", "row": "<${line_1}>"}, "<a><b>"),
+        ("n,k\n1,a", {"format": "typed_csv"}, {"format": "json", "row": "[${n},${k}]"}, '[1,"a"]'),
+        ('[{"n":1}]', {"format": "json", "record_path": [], "members": {"n": "int"}}, {}, "n\n1\n"),
+    ],
+)
+def test_transform_between_formats(transform, text, read, write, expected):
+    assert list(transform({"a": text}, read=read, write=write).values()) == [expected]
+
+
+def test_transform_splits_an_archive_into_a_file_per_record(transform, tmp_path):
+    (tmp_path / "in").mkdir()
+    with zipfile.ZipFile(tmp_path / "in" / "all.zip", "w") as archive:
+        archive.writestr("2.csv", "k,v\nB,3\n")
+        archive.writestr("1.csv", "k,v\nA,1\n,2\n")
+    assert transform(
+        {},
+        read={"format": "archive", "columns": ["k", "v"]},
+        steps=[{"op": "number_records", "name": "record", "key": "k"}],
+        write={"format": "txt", "row": "${v}", "separator": "+"},
+        split_by="record",
+    ) == {"all_1.txt": "1+2", "all_2.txt": "3"}
 
 
 def test_ready_made_queries_run_by_name(spark, capsys):

@@ -28,21 +28,24 @@ def test_column_statistics(spark):
     statistics = rows_of(approx_column_statistics(spark, folder))
     assert [row[0] for row in statistics] == list(schema.REPORT_FEED)
     for name, rows, nulls, estimate in statistics:
-        exact = f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}) FROM daily_reports"
-        *counts, distinct = duck(folder).execute(exact).fetchone()
+        exact = f"count(*), count(*) - count({name}), count(DISTINCT {name})"
+        *counts, distinct = duck(folder).execute(f"SELECT {exact} FROM daily_reports").fetchone()
         assert [rows, nulls] == counts and is_near(estimate, distinct)
 
 
 def test_daily_quantiles(spark):
     folder = data_folder("sf0.1")
-    sql = f"SELECT observation_date, list(rise ORDER BY rise) FROM {FACTS} WHERE rise NOT NULL GROUP BY 1"
+    sql = f"""
+        SELECT observation_date, list(rise ORDER BY rise)
+        FROM {FACTS} WHERE rise IS NOT NULL GROUP BY 1
+    """
     rises = dict(duck(folder).execute(sql).fetchall())
     for day, size, *estimates in rows_of(approx_daily_quantiles(spark, folder)):
         ordered = rises.pop(day)
         assert size == len(ordered) and estimates == sorted(estimates)
         for share, estimate in zip(QUANTILES.values(), estimates):
-            positions = range(bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate) + 1)
-            assert any(abs(position - share * size) <= 0.005 * size + 1 for position in positions)
+            indexes = range(bisect_left(ordered, estimate), bisect_right(ordered, estimate))
+            assert any(abs(index + 1 - share * size) <= 0.005 * size + 1 for index in indexes)
     assert not rises
 
 
@@ -58,8 +61,10 @@ def test_reporting_places(spark):
         WINDOW days AS (PARTITION BY country_region ORDER BY file_date)
     """
     exact = sorted(duck(folder).execute(sql).fetchall())
-    for got, wanted in zip(sorted(rows_of(approx_reporting_places(spark, folder))), exact, strict=True):
-        assert got[:3] == wanted[:3] and min(got[3:]) >= 1 and all(map(is_near, got[3:], wanted[3:]))
+    estimated = sorted(rows_of(approx_reporting_places(spark, folder)))
+    for got, wanted in zip(estimated, exact, strict=True):
+        assert got[:3] == wanted[:3]
+        assert min(got[3:]) >= 1 and all(map(is_near, got[3:], wanted[3:]))
 
 
 def test_forecast_beats_no_change_without_seeing_the_future(spark):
@@ -89,8 +94,10 @@ def test_curve_clusters_are_tight_and_settled(spark):
         reached = (row["observation_date"] <= days) * row["confirmed_total"]
         curves[row["loc_id"]] = np.maximum(curves.get(row["loc_id"], 0), reached)
 
-    ids, peaks, labels, distances = map(np.array, zip(*rows_of(cluster_curve_shapes(spark, folder))))
-    assert dict(zip(ids, peaks)) == {key: curve[-1] for key, curve in curves.items() if curve[-1] >= 100}
+    clustered = rows_of(cluster_curve_shapes(spark, folder))
+    ids, peaks, labels, distances = map(np.array, zip(*clustered))
+    high_peaks = {key: curve[-1] for key, curve in curves.items() if curve[-1] >= 100}
+    assert dict(zip(ids, peaks)) == high_peaks
     shapes = np.array([curves[key][:-1] / curves[key][-1] for key in ids])
     means = np.array([shapes[labels == label].mean(axis=0) for label in range(4)])
     to_means = np.linalg.norm(shapes[:, None] - means, axis=2)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tallyline.functions.delimited import join_fields
 from tallyline.plans.exports import export_json_template, export_wide_sheet
 from tallyline.sinks.jdbc import Database, read_jdbc, write_jdbc
+from tallyline.sinks.templates import Template, html_table
 from tallyline.sinks.text import (
-    Template,
-    html_table,
     safe_file_name,
     write_batches,
     write_delimited,

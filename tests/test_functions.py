@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.functions import delimited, documents, geo, text, times, values
+from tallyline.functions import delimited, documents, text, times, values
 from tallyline.functions.sql import register_functions
 from tallyline.operators.columns import project_points
 from tests import plain
@@ -31,7 +31,8 @@ def test_counts_are_plain_integers_of_32_bits(spark):
 
 def test_coordinates_are_plain_decimals_within_range(spark):
     unreadable = ["90.01", ".5", "5.", "1e1", "NaN", "4d", "", None]
-    check(spark, text.parse_latitude("v"), {" -90 ": -90.0, "+1.50": 1.5} | dict.fromkeys(unreadable))
+    readable = {" -90 ": -90.0, "+1.50": 1.5}
+    check(spark, text.parse_latitude("v"), readable | dict.fromkeys(unreadable))
     check(spark, text.parse_longitude("v"), {"180": 180.0, "-180.1": None})
 
 
@@ -52,7 +53,8 @@ def test_buckets_are_aligned_to_the_same_monday(spark, width, start):
     day, first = date(2020, 1, 22), date(2020, 1, start)
     before_origin = date(2000, 1, 3) - timedelta(days=width)
     assert times.bucket_start(width, day) == first
-    check(spark, times.day_bucket(width, "v"), {day: first, date(2000, 1, 2): before_origin}, "date")
+    days = {day: first, date(2000, 1, 2): before_origin}
+    check(spark, times.day_bucket(width, "v"), days, "date")
     instants = {
         utc("2020-01-22 23:59:59"): times.midnight(first),
         utc("2000-01-02 23:59:59.999999"): times.midnight(before_origin),
@@ -71,7 +73,8 @@ def test_days_and_times_ignore_the_session_zone(spark):
 def test_every_short_text_is_split_like_a_character_by_character_reader(spark):
     texts = all_texts('a,"\r\n', 5)
     parsed = F.transform(delimited.split_records("v"), lambda r: delimited.split_fields(r))
-    check(spark, F.when(delimited.is_well_formed("v"), parsed), {t: plain.records(t) for t in texts})
+    records = F.when(delimited.is_well_formed("v"), parsed)
+    check(spark, records, {t: plain.records(t) for t in texts})
     check(spark, delimited.split_lines("v"), {t: plain.lines(t) for t in texts})
     check(spark, delimited.split_fields("v"), {t: plain.fields(t) for t in all_texts('a ,"', 5)})
 

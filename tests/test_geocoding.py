@@ -2,21 +2,26 @@
 
 import json
 
+from tallyline.model import PLACE, POINT
 from tallyline.operators.enrich import service_resolver
 from tallyline.plans import schema
 from tallyline.plans.geocoding import fetch_missing_geocodes
 from tallyline.plans.rebuild import build_locations
 from tests.support import assert_rows, ddl, frame, utc, write_tables
 
-SHEET = "row_pos bigint, province_state string, country_region string, latitude string, longitude string"
+SHEET = ddl({"row_pos": "bigint"} | dict.fromkeys((*PLACE, *POINT), "string"))
 
 
 def answer(**properties):
-    return json.dumps({"features": [{"properties": properties}, {"properties": {"county": "Next"}}]})
+    features = [{"properties": properties}, {"properties": {"county": "Next"}}]
+    return json.dumps({"features": features})
 
 
 def cache_of(spark, *attempts):
-    rows = [(n, lat, "0", utc("2020-03-01"), status, body) for n, (lat, status, body) in enumerate(attempts)]
+    rows = [
+        (number, latitude, "0", utc("2020-03-01"), status, body)
+        for number, (latitude, status, body) in enumerate(attempts)
+    ]
     return frame(spark, ddl(schema.GEOCODE_CACHE.columns), rows)
 
 
@@ -39,8 +44,9 @@ def test_a_service_is_asked_once_per_point_and_again_only_after_a_failure(spark,
     resolver = service_resolver(ask, connections=2, pause_seconds=0)
     failures = [("4", None, "failed"), ("5", None, "failed")]
     for source in ("service", "cache"):
+        answers = fetch_missing_geocodes(spark, folder, store, resolver)
         assert_rows(
-            fetch_missing_geocodes(spark, folder, store, resolver).select("latitude", "body", "source"),
+            answers.select("latitude", "body", "source"),
             [("1", "old", "cache"), ("2", "new 2", source), ("3", "new 3", source), *failures],
         )
     assert sorted(calls.read_text().split()) == [*"234455"]
@@ -58,7 +64,7 @@ def test_locations_take_their_names_from_the_first_feature(spark, at_any_scale):
         ("2", 200, answer(continent="", region=7, locality="Town")),
         ("3", 200, whole[:-2]),
     )
-    places = [("US", "1"), (" ", "1"), ("A", "1"), ("US", "2"), ("US", "3"), ("US", "1.0"), ("A", "")]
+    places = zip(["US", " ", "A", "US", "US", "US", "A"], ["1", "1", "1", "2", "3", "1.0", ""])
     sheet = frame(spark, SHEET, [(10 * n, "", *place, "0") for n, place in enumerate(places)])
     locations, rejected = build_locations(sheet, cache)
     assert_rows(
@@ -71,4 +77,5 @@ def test_locations_take_their_names_from_the_first_feature(spark, at_any_scale):
             (6, None, None, None, None),
         ],
     )
-    assert_rows(rejected.select("row_pos", "reason"), [(10, "missing_country"), (60, "missing_point")])
+    reasons = rejected.select("row_pos", "reason")
+    assert_rows(reasons, [(10, "missing_country"), (60, "missing_point")])

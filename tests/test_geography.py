@@ -22,8 +22,8 @@ def awkward_points():
     chance = random.Random(2)
 
     def clump(size, latitude, longitude, spread):
-        offsets = [(chance.uniform(-1, 1), chance.uniform(-1, 1)) for _ in range(size)]
-        return [(latitude + a * spread, (longitude + b * spread + 180) % 360 - 180) for a, b in offsets]
+        offsets = [[chance.uniform(-1, 1) * spread for _ in "ab"] for _ in range(size)]
+        return [(latitude + a, (longitude + b + 180) % 360 - 180) for a, b in offsets]
 
     points = clump(120, 10, 20, 1.2) + clump(60, 10.1, 20.1, 0.01) + clump(30, 10.1, 20.1, 1e-6)
     points += clump(40, -30, 180, 0.5) + [(10.3, 20.3)] * 25 + [(50.0, 50.0)]
@@ -81,7 +81,10 @@ def test_spatial_operators_accept_no_points(spark):
 
 def test_smallest_box_around_each_point(spark, at_any_scale):
     chance = random.Random(3)
-    corners = [(chance.uniform(18, 21), chance.uniform(8, 11), 3 ** -chance.uniform(0, 4)) for _ in range(80)]
+    corners = [
+        (chance.uniform(18, 21), chance.uniform(8, 11), 3 ** -chance.uniform(0, 4))
+        for _ in range(80)
+    ]
     boxes = [(west, south, west + side, south + side) for west, south, side in corners]
     boxes += boxes[:10] + [
         (179.8, -31.0, -179.8, -29.0),

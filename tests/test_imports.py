@@ -49,7 +49,8 @@ def tarred(members):
 # Made up for these tests, and deliberately odd or damaged.
 ODD_FILES = {
     "csv": [
-        b'note,country,country,confirmed,deaths\r\n"two\r\nlines, ""quoted""",A,B,4,1\r\n\r\nx,C,,0,1,more',
+        b'note,country,country,confirmed,deaths\r\n'
+        b'"two\r\nlines, ""quoted""",A,B,4,1\r\n\r\nx,C,,0,1,more',
         b"province,country\n",
         b'province,country\nfine,row\nstray"quote,row\n',
         b"\n\n",
@@ -73,7 +74,11 @@ ODD_FILES = {
         b"<collection><record/><record>",
         b"<other><record/></other>",
     ],
-    "zip": [zipped(MEMBERS[1:]), zipped(MEMBERS[1:])[:-5], zipped(MEMBERS[1:]).replace(b"P,C", b"P;C")],
+    "zip": [
+        zipped(MEMBERS[1:]),
+        zipped(MEMBERS[1:])[:-5],
+        zipped(MEMBERS[1:]).replace(b"P,C", b"P;C"),
+    ],
     "tgz": [tarred(MEMBERS), tarred(MEMBERS)[:-3]],
 }
 
@@ -153,8 +158,8 @@ def test_json_records(spark, folder, store):
         for document in plain.document(text):
             records = member(member(document, "collection", dict), "record", list) or []
             for number, record in enumerate(records, 1):
-                strings = [member(record, key, str) or "" for key in ("province", "country", "observed")]
-                trimmed = [string.strip(" ") or None for string in strings]
+                strings = [member(record, key, str) for key in ("province", "country", "observed")]
+                trimmed = [(string or "").strip(" ") or None for string in strings]
                 confirmed = plain.count(str(member(record, "confirmed", int)))
                 expected.append((name, number, *trimmed, confirmed))
     assert_rows(imports.import_json_records(spark, folder, store), expected)
@@ -166,6 +171,9 @@ def test_xml_records(spark, folder, store):
     def children(node, name):
         return [child for child in node.childNodes if child.nodeName == name]
 
+    def text_of(element):
+        return "".join(piece.data for piece in element.childNodes)
+
     expected, unreadable = [], []
     for name, text in texts(folder, "xml"):
         try:
@@ -175,7 +183,7 @@ def test_xml_records(spark, folder, store):
             continue
         for number, record in enumerate(children(roots[0], "record") if roots else [], 1):
             found = [children(record, key) for key in imports.RECORD_MEMBERS]
-            values = ["".join(t.data for t in each[0].childNodes) if each else None for each in found]
+            values = [text_of(each[0]) if each else None for each in found]
             expected.append((name, number, *with_counts(values)))
     assert_rows(imports.import_xml_records(spark, folder, store), expected)
     assert_rows(store.table(REJECTED_FILES).read().select("file_name"), unreadable)
@@ -187,7 +195,8 @@ def test_archives(spark, folder, store):
             archive = zipfile.ZipFile(io.BytesIO(row["content"]))
             return {name: archive.read(name) for name in archive.namelist()}
         archive = tarfile.open(fileobj=io.BytesIO(gzip.decompress(row["content"])))
-        return {entry.name: archive.extractfile(entry).read() for entry in archive if entry.isfile()}
+        entries = filter(tarfile.TarInfo.isfile, archive)
+        return {entry.name: archive.extractfile(entry).read() for entry in entries}
 
     expected, damaged = [], []
     for row in table_rows(folder, "import_files"):
@@ -219,7 +228,7 @@ def test_guessed_types(spark, folder):
     expected = []
     for name, header, records in csv_files(folder):
         for index, column in enumerate(header):
-            cells = [(plain.padded(record, index + 1)[index] or "").strip(" ") for record in records]
+            cells = ["".join(record[index : index + 1]).strip(" ") for record in records]
             blank, integer, decimal = (
                 sum(bool(re.fullmatch(form, cell)) for cell in cells)
                 for form in ("", r"[+-]?[0-9]{1,18}", r"[+-]?[0-9]+\.[0-9]+")
@@ -257,14 +266,14 @@ def test_outline_records(spark, folder):
         for number, (country, members) in enumerate(records):
             counts = [count for _, count in members if count is not None]
             total = sum(counts) if counts else None
-            if members:
-                expected.append((name, number, country, len(members), [p for p, _ in members], total))
+            if provinces := [province for province, _ in members]:
+                expected.append((name, number, country, len(members), provinces, total))
     assert_rows(imports.group_outline_records(spark, folder), expected)
 
 
 def test_transformed_exports(spark, folder, tmp_path):
     locations = sorted(table_rows(folder, "locations"), key=lambda row: -row["loc_id"])
-    ids = {(row["province_state"] or None, row["country_region"]): row["loc_id"] for row in locations}
+    ids = {(r["province_state"] or None, r["country_region"]): r["loc_id"] for r in locations}
     expected = []
     for name, number, record in named_records(folder):
         place = (record.get("province"), record.get("country"))
@@ -272,4 +281,4 @@ def test_transformed_exports(spark, folder, tmp_path):
         fatality = deaths / confirmed if confirmed and deaths is not None else None
         expected.append((name, name.rpartition(".")[0], number, ids.get(place), *place, fatality))
     assert_rows(rows_of(batch_transform_export(spark, folder, str(tmp_path))), expected)
-    assert len(list(tmp_path.glob("[!.]*"))) == len(list(csv_files(folder)))
+    assert len(list(tmp_path.glob("*.csv"))) == len(list(texts(folder, "csv")))

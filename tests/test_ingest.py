@@ -19,7 +19,7 @@ REPORTS = {
     "12-30-2020.csv": SIX
     + "North,Aland,2020-12-29T10:00:00,10,1,0\n,Borland,12/29/20 09:00,4,7,1\nbroken,row\n,,,,,\n",
     "12-31-2020.csv": SIX + "North,Aland,2020-12-29T10:00:00,99,9,9\nSouth,Aland,12/29/20,many,,\n",
-    "01-01-2021.csv": "﻿"
+    "01-01-2021.csv": "\ufeff"
     + EIGHT
     + "North,Aland,2020-12-30T10:00:00,15,2,3,45,-100\r\n,Borland,12/29/2020 9:00,5,,1,,\r\n",
     "notes.txt": "not a report\n",
@@ -32,7 +32,11 @@ SERIES = [
 
 
 def lines_of(spark, files):
-    rows = [(name, 7 * n, line) for name in files for n, line in enumerate(files[name].splitlines())]
+    rows = [
+        (name, 7 * number, line)
+        for name, text in files.items()
+        for number, line in enumerate(text.splitlines())
+    ]
     return frame(spark, "file_name string, line_pos bigint, line string", rows)
 
 
@@ -102,7 +106,7 @@ def test_each_fault_is_found_and_counted(spark, at_scale):
     lines += [",A,1/1/21,1,,", *[",A,2021-01-01T00:00:00,2,,"] * 20]
     files = {
         "01-01-2021.csv": SIX + "\n".join(lines),
-        "12-31-2020.csv": "﻿" + SIX,
+        "12-31-2020.csv": "\ufeff" + SIX,
         "01-03-2021.csv": 'bad"header\nline',
     }
     reasons = ["missing_country", "missing_time", "bad_time", "bad_count"]
@@ -110,7 +114,7 @@ def test_each_fault_is_found_and_counted(spark, at_scale):
         faulty_lines(lines_of(spark, files)).select("line_no", "reason"),
         [(2, "ragged")] * 2 + [*enumerate(reasons, 4), *enumerate(["repeated_key"] * 20, 9)],
     )
-    listing = frame(spark, "file_name string", [(name,) for name in [*files, "01-02-2021.csv", "x"]])
+    listing = frame(spark, "file_name string", zip([*files, "01-02-2021.csv", "x"]))
     assert_rows(
         audit_files(listing, lines_of(spark, files)),
         [

@@ -4,7 +4,16 @@ import re
 
 import pytest
 
-from tallyline.plans import comparisons, exports, fits, geocoding, imports, normalize, rollups, trends
+from tallyline.plans import (
+    comparisons,
+    exports,
+    fits,
+    geocoding,
+    imports,
+    normalize,
+    rollups,
+    trends,
+)
 from tests.support import data_folder
 
 SHUFFLES = {

@@ -29,7 +29,8 @@ def test_a_recipe_reshapes_and_numbers_each_dataset_on_its_own(spark, sheets):
         {"op": "force_not_null", "names": ["place"]},
         {"op": "defaults", "defaults": {"total": 0, "deaths": 0}},
     ]
-    result = apply_recipe(sheets, steps, {"ids": frame(spark, "place string, id int", [("South", 2)])})
+    ids = frame(spark, "place string, id int", [("South", 2)])
+    result = apply_recipe(sheets, steps, {"ids": ids})
     assert visible_columns(result) == "half record place day total id row deaths".split()
     assert_rows(
         result.drop(POSITION),

@@ -27,7 +27,8 @@ def revisions(spark, *rows):
 @pytest.fixture
 def facts(spark, store):
     """Ten new cases a day from Monday, 2 March, to Sunday, 22 March; the 12th is missing."""
-    rows = [(loc, march(day), 10 * day, 0, 0) for loc in (1, 2) for day in range(2, 23) if day != 12]
+    days = [day for day in range(2, 23) if day != 12]
+    rows = [(location, march(day), 10 * day, 0, 0) for location in (1, 2) for day in days]
     return store_facts(frame(spark, ddl(schema.DAY_TOTALS.columns), rows), store)
 
 

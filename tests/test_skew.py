@@ -74,8 +74,10 @@ def test_ordered_calculations(spark, at_any_scale):
     for group in by_key(rows).values():
         values = [None, *[value for _, _, value in group], None]
         for n, row in enumerate(group, 1):
-            expected.append((*row, sum(filter(None, values[: n + 1])), values[n - 1], values[n + 1]))
-    assert_rows(along_groups(frame(spark, COLUMNS, rows), ["key"], ["position"], calculate), expected)
+            total = sum(filter(None, values[: n + 1]))
+            expected.append((*row, total, values[n - 1], values[n + 1]))
+    df = frame(spark, COLUMNS, rows)
+    assert_rows(along_groups(df, ["key"], ["position"], calculate), expected)
 
 
 @pytest.mark.parametrize("limit", [0, 3, 5000, -1])
@@ -136,7 +138,8 @@ def test_versions_of_a_much_restated_key(spark, at_any_scale):
 def test_lookup_takes_the_first_match_and_keeps_every_row(spark, at_any_scale):
     places = [(None, "c")] * 20 + [("", "c"), ("ab", "c"), ("a", "bc")]
     df = frame(spark, "a string, b string", places)
-    known = frame(spark, "a string, b string, id int", [(None, "c", 9), (None, "c", 4), ("ab", "c", 5)])
+    ids = [(None, "c", 9), (None, "c", 4), ("ab", "c", 5)]
+    known = frame(spark, "a string, b string, id int", ids)
     for null_as_empty, id_of_empty in ((False, None), (True, 4)):
         assert_rows(
             lookup_first(df, known, ["a", "b"], ["id"], ["id"], null_as_empty),

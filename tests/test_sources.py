@@ -78,7 +78,8 @@ def test_folder_of_differing_layouts_is_one_table(spark, tmp_path):
 
 
 def test_line_options(spark, tmp_path):
-    files = read_files(spark, write_files(tmp_path, {"f": 'odd " title\nh;h\nunits\n"a\n;b";\n;\n'}))
+    text = 'odd " title\nh;h\nunits\n"a\n;b";\n;\n'
+    files = read_files(spark, write_files(tmp_path, {"f": text}))
     records = file_records(files, ";", ignore_lines=1)
     options = LineOptions(1, 1, 1, keep_empty_rows=False, empty_as_null=False)
     assert_rows(read_delimited(records, ["x", "y"], ";", options=options), [("f", 4, "a\n;b", "")])

@@ -33,7 +33,8 @@ def deliver(spark, store, tmp_path):
         feed = str(tmp_path / "feed")
         if rows:
             frame(spark, ddl(columns), rows).write.mode("append").parquet(feed)
-        job(stream_files(spark, feed, columns), str(tmp_path / "progress"), store).awaitTermination()
+        stream = stream_files(spark, feed, columns)
+        job(stream, str(tmp_path / "progress"), store).awaitTermination()
 
     return deliver_rows
 
@@ -57,7 +58,8 @@ def test_weekly_buckets_count_a_report_once(store, deliver, stop_at):
         deliver(streams.keep_weekly_buckets, SECOND)
     deliver(streams.keep_weekly_buckets, [])
     weeks = store.table(schema.WEEKLY_REPORTS.spec).read()
-    assert_rows(weeks.select("bucket", "report_count", "confirmed_max"), [(utc("2020-03-02"), 4, 999)])
+    counted = weeks.select("bucket", "report_count", "confirmed_max")
+    assert_rows(counted, [(utc("2020-03-02"), 4, 999)])
 
 
 def test_latest_counts_are_not_undone_by_late_reports(spark, store, deliver):
@@ -73,7 +75,8 @@ def test_latest_counts_are_not_undone_by_late_reports(spark, store, deliver):
 def test_only_a_watermark_drops_late_totals(store, deliver, watermark, days_in_first_week):
     job = partial(keep_weekly_peaks, watermark=watermark)
     for days in ([2, 30], [3]):
-        deliver(job, [(1, date(2020, 3, day), day, 0, 0) for day in days], schema.DAY_TOTALS.columns)
+        totals = [(1, date(2020, 3, day), day, 0, 0) for day in days]
+        deliver(job, totals, schema.DAY_TOTALS.columns)
     assert_rows(
         store.table(schema.WEEKLY_PEAKS).read().select("bucket", "day_count"),
         [(date(2020, 3, 2), days_in_first_week), (date(2020, 3, 30), 1)],
@@ -89,4 +92,5 @@ def test_watched_reports_load_once_even_if_all_progress_is_lost(store, tmp_path)
     watch("new progress", {"01-01-2021.csv": "p,c,t\n,,\n,B,1/1/21\n"})
     rows = store.table(schema.REPORT_ROWS).read().select("file_name", "line_no", "country_region")
     assert_rows(rows, [("01-02-2021.csv", 2, "A"), ("01-01-2021.csv", 3, "B")])
-    assert_rows(store.table(schema.REJECTED_LINES).read().select("line_no", "reason"), [(3, "bad_time")])
+    rejected = store.table(schema.REJECTED_LINES).read()
+    assert_rows(rejected.select("line_no", "reason"), [(3, "bad_time")])
