@@ -32,15 +32,10 @@ def modification_times(spark: SparkSession, folder: str) -> dict[str, datetime]:
     }
 
 
-def is_empty(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` is absent or holds nothing."""
-    system, path = _locate(spark, folder)
-    return not system.exists(path) or len(system.listStatus(path)) == 0
-
-
 def require_empty(spark: SparkSession, folder: str) -> None:
     """Raise ``FileExistsError`` rather than let an export mix with or replace other files."""
-    if not is_empty(spark, folder):
+    system, path = _locate(spark, folder)
+    if system.exists(path) and len(system.listStatus(path)):
         raise FileExistsError(f"output folder is not empty: {folder}")
 
 

@@ -55,7 +55,7 @@ def ingest_lines(lines: DataFrame, store: Store) -> IngestSummary:
 
     Ragged lines and refused files go to ``unloaded_lines``. The marker is saved last and every
     step can be repeated, so a run that stops anywhere is simply run again. Without new reports
-    nothing is written.
+    nothing is written, and otherwise only the weeks that they touch are read.
     """
     series = store.table(schema.SERIES)
     headers = report_headers(lines, after=read_marker(series))
@@ -77,7 +77,7 @@ def ingest_lines(lines: DataFrame, store: Store) -> IngestSummary:
         run_together(
             store.spark,
             lambda: refresh_rollup(series, schema.DAILY_CHANGE, good),
-            lambda: compact_table(series),
+            lambda: compact_table(series, column_statistics=False),
         )
 
     run_together(

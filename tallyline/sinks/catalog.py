@@ -12,12 +12,12 @@ import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.folders import is_empty, list_names, qualified
+from tallyline.folders import folder_size, list_names, make_folder, qualified
 from tallyline.functions.times import bucket_start, day_bucket, midnight
 from tallyline.operators.columns import with_defaults
 from tallyline.operators.constraints import ConstraintError
@@ -64,8 +64,12 @@ class Store:
     def __init__(self, spark: SparkSession, name: str, folder: str):
         self.spark = configure(spark)
         self.name = _identifier(name)
-        self.folder = unquote(qualified(spark, folder)).rstrip("/")
+        uri = qualified(spark, folder)
+        self.folder = unquote(uri)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_text(self.folder)}")
+        known_folder = spark.catalog.getDatabase(self.name).locationUri
+        if unquote(urlsplit(known_folder).path) != unquote(urlsplit(uri).path):
+            raise ValueError(f"database {self.name} belongs to {known_folder}, not to {folder}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -101,16 +105,18 @@ class Table:
 
     def create(self) -> None:
         """Enter the table in the catalog, with no rows."""
-        if not is_empty(self.spark, self.folder):
+        if folder_size(self.spark, self.folder).files:
             raise FileExistsError(
                 f"{self.folder} holds files, but the catalog does not know {self.name}; "
                 "a store that outlives its session needs a persistent catalog"
             )
         columns = ", ".join(f"`{name}` {kind}" for name, kind in self.spec.columns.items())
         chunked = f"PARTITIONED BY ({CHUNK} DATE)" if self.spec.chunk_by else ""
+        first_load = self._new_load()
+        make_folder(self.spark, first_load)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {chunked} "
-            f"LOCATION {_text(self._new_load())}"
+            f"LOCATION {_text(first_load)}"
         )
 
     def read(self, chunks: Iterable[date] | None = None) -> DataFrame:
@@ -225,9 +231,14 @@ class Table:
         used = {location[location.rindex(f"/{_LOAD}_") + 1 :] for location in live}
         return [f"{self.folder}/{folder}" for folder in folders if folder not in used]
 
-    def analyze(self) -> None:
-        """Record row counts and column statistics in the catalog, for the optimizer."""
-        self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    def analyze(self, columns: bool = True) -> None:
+        """Record the table's size and row count in the catalog, for the optimizer.
+
+        Those come from file metadata. Statistics of the ``columns`` take a scan of all the data.
+        """
+        names = [f"`{name}`" for name, kind in self.spec.columns.items() if kind != "variant"]
+        extent = f"FOR COLUMNS {', '.join(names)}" if columns else ""
+        self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS {extent}")
 
     def get_property(self, key: str) -> str | None:
         """A value that a job has saved with the table."""

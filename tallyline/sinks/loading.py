@@ -68,7 +68,7 @@ def replace_days(df: DataFrame, target: Table, days: Collection[date]) -> None:
     target.replace_chunks(other_days.unionByName(target.conform(df)), chunks)
 
 
-def compact_table(target: Table) -> None:
+def compact_table(target: Table, column_statistics: bool = True) -> None:
     """Rewrite each chunk of many small files as few sorted ones; then collect statistics."""
     if not target.spec.chunk_by:
         # The table's folder also holds the marker of a successful write.
@@ -76,7 +76,7 @@ def compact_table(target: Table) -> None:
             target.replace(target.read())
     elif chunks := [chunk for chunk in target.chunks() if _is_fragmented(target, chunk)]:
         target.replace_chunks(target.read(chunks), chunks)
-    target.analyze()
+    target.analyze(column_statistics)
 
 
 def chunk_files(target: Table, name: str = "files") -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from tallyline.operators.constraints import ConstraintError, check_constraints
+from tallyline.plans import schema
 from tallyline.sinks.catalog import Store, Table, TableSpec
 from tallyline.sinks.loading import append_new, compact_table, replace_table, upsert
 from tallyline.sinks.rollups import drop_before
@@ -124,6 +125,23 @@ def test_properties_are_kept_with_the_table(store, table):
     assert table.get_property("note") is None
 
 
+def test_a_store_is_found_again_only_in_its_own_folder(spark, store, tmp_path):
+    name, folder = f"{store.name}_odd", f"{tmp_path}/it's 100% é"
+    Store(spark, name, folder).table(SPEC).replace(frame(spark, COLUMNS, ROWS))
+    table = Store(spark, name, f"{folder}/").table(SPEC)
+    table.append(frame(spark, COLUMNS, ROWS[:1]))
+    compact_table(table)
+    assert_rows(table.read(), ROWS + ROWS[:1])
+    assert len(files(table, WEEKS[0])) == 1
+    with pytest.raises(ValueError, match="belongs to"):
+        Store(spark, name, str(tmp_path))
+
+
+def test_every_declared_table_can_be_created_and_compacted(store):
+    for spec in schema.TABLES:
+        compact_table(store.table(spec))
+
+
 def test_files_that_the_catalog_does_not_know_are_not_taken_for_an_empty_table(spark, store, table):
     with pytest.raises(FileExistsError, match="persistent catalog"):
         Store(spark, f"{store.name}_again", store.folder).table(SPEC)
