@@ -43,7 +43,8 @@ def resolve_missing(
 ) -> DataFrame:
     """New cache rows for the requests of ``df`` that have never succeeded.
 
-    The answers are kept as soon as they arrive, so no later step asks the service again.
+    The answers are kept as soon as they arrive, so no later step asks the service again. Only a
+    task that is lost midway repeats its own requests.
     """
     answered = cache.filter(F.col("status") == SUCCESS).select(*request).distinct()
     missing = df.select(*request).distinct().join(answered, list(request), "left_anti")

@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.skew import Lookup, join_lookup, max_group_rows, salted_join
-from tallyline.session import materialize
+from tallyline.operators.skew import Lookup, max_group_rows, salted_join
+from tallyline.session import materialize, materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,8 +46,8 @@ def ancestors(starts: DataFrame, parents: DataFrame) -> DataFrame:
     that has been covered.
     """
     parents = parents.toDF("ancestor", "above")
-    known = parents.select(F.col("ancestor").alias("above"))
-    leaps = Lookup(join_lookup(parents, known, ["above"], "left_semi"), ["ancestor"])
+    known = Lookup(parents.select(F.col("ancestor").alias("above")), ["above"])
+    leaps = Lookup(known.join(parents, "left_semi"), ["ancestor"])
     reached, pairs = starts.toDF("node").withColumn("ancestor", F.col("node")), None
 
     def after_leap(rows: DataFrame) -> DataFrame:
@@ -58,15 +58,15 @@ def ancestors(starts: DataFrame, parents: DataFrame) -> DataFrame:
         pairs, pairs_before = reached.count(), pairs
         if pairs == pairs_before:
             return reached
-        doubled = after_leap(leaps.rows.select("ancestor", "above"))
-        leaps = Lookup(doubled.toDF("ancestor", "above"), ["ancestor"])
-        if leaps.rows.isEmpty():
+        doubled = materialize_as_table(after_leap(leaps.rows.select("ancestor", "above")))
+        if doubled.isEmpty():
             return reached
+        leaps = Lookup(doubled.toDF("ancestor", "above"), ["ancestor"], stored=True)
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ends.filter("a != b").distinct())
+    return materialize_as_table(ends.filter("a != b").distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

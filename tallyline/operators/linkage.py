@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.geo import chord_length, space_position
+from tallyline.functions.geo import SPHERE_RADIUS, chord_length, space_position
 from tallyline.model import POINT
 from tallyline.operators.graph import connected_components
 from tallyline.operators.ordering import first_rows
@@ -47,7 +47,7 @@ def link_nearby(points: DataFrame, max_distance: float, witnesses: int = 16) ->
 
 def _cube_links(sites: DataFrame, side: float, reach: float, witnesses: int) -> DataFrame:
     """The names of all pairs of cubes with a link between them."""
-    pairs = _nearby_pairs(_summarize(sites, side, witnesses))
+    pairs = _nearby_pairs(_summarize(sites, side, witnesses), side, reach)
     links = []
     while True:
         examined = materialize(_examine(pairs, reach))
@@ -77,16 +77,26 @@ def _summarize(sites: DataFrame, side: float, witnesses: int) -> DataFrame:
     return materialize(boxes.join(listed, "cube"))
 
 
-def _nearby_pairs(cubes: DataFrame) -> DataFrame:
-    """Each pair of cubes at most two steps apart, once; any others are out of reach."""
+def _nearby_pairs(cubes: DataFrame, side: float, reach: float) -> DataFrame:
+    """Each pair of cubes that may be within reach, once; they are at most two steps apart."""
     forward = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
     steps = F.from_json(F.lit(str([list(step) for step in forward])), "array<array<int>>")
     beside = [F.expr(f"a.cube.{axis} + step[{n}] AS {axis}") for n, axis in enumerate(_AXES)]
     seekers = cubes.select(F.struct("*").alias("a"), F.explode(steps).alias("step"))
-    pairs = seekers.select("a", F.struct(*beside).alias("cube")).join(
-        cubes.select("cube", F.struct("*").alias("b")), "cube"
+
+    def inside_cube(share: float) -> dict[str, Column]:
+        return {axis: (F.col("cube")[axis] + share) * side for axis in _AXES}
+
+    # Most of the cubes around one lie off the surface or too far away, and need not be shuffled.
+    radius = F.sqrt(sum(along * along for along in inside_cube(0.5).values()))
+    bounds = {"low": inside_cube(-0.001), "high": inside_cube(1.001)}
+    possible = (F.abs(radius - SPHERE_RADIUS) <= side) & _boxes_within(F.col("a"), bounds, reach)
+    return (
+        seekers.select("a", F.struct(*beside).alias("cube"))
+        .filter(possible)
+        .join(cubes.select("cube", F.struct("*").alias("b")), "cube")
+        .select("a", "b", *[_name(F.col(f"{end}.cube")).alias(f"{end}_root") for end in "ab"])
     )
-    return pairs.select("a", "b", *[_name(F.col(f"{e}.cube")).alias(f"{e}_root") for e in "ab"])
 
 
 def _part_pairs(unsettled: DataFrame, parts: DataFrame) -> DataFrame:
@@ -101,20 +111,24 @@ def _part_pairs(unsettled: DataFrame, parts: DataFrame) -> DataFrame:
 def _examine(pairs: DataFrame, reach: float) -> DataFrame:
     """Keep the pairs that are ``linked`` by their witnesses, and those that still may be."""
     a, b = F.col("a"), F.col("b")
-    gaps = [
-        F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0))
-        for axis in _AXES
-    ]
     linked = F.exists(
         a["witnesses"],
         lambda p: F.exists(b["witnesses"], lambda q: _within([p[n] - q[n] for n in _AXES], reach)),
     )
     verdict = F.when(linked, True).when(~(a["complete"] & b["complete"]), False)
     cubes = [a["cube"].alias("a_cube"), b["cube"].alias("b_cube")]
-    close = pairs.filter(_within(gaps, reach))
+    close = pairs.filter(_boxes_within(a, b, reach))
     return close.select(*_ROOTS, *cubes, verdict.alias("linked")).dropna(subset="linked")
 
 
+def _boxes_within(a: Column, b: Column | dict, reach: float) -> Column:
+    gaps = [
+        F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0))
+        for axis in _AXES
+    ]
+    return _within(gaps, reach)
+
+
 def _within(offsets: list[Column], reach: float) -> Column:
     return sum(offset * offset for offset in offsets) <= reach * reach
 

@@ -17,6 +17,8 @@ from tallyline.session import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _ROWS_PER_PARTITION = 2**33
+# Bounds the size of the quantile sketch from which slices are cut.
+_MAX_SLICES = 20_000
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
@@ -86,8 +88,8 @@ def along_groups(
     crowded = df.filter(is_crowded)
     if ignore_copies:
         crowded = materialize(crowded.distinct())
-    slices = crowding.crowded_pieces
-    cuts = crowded.approxQuantile(order[-1], [n / slices for n in range(1, slices)], 0.1 / slices)
+    slices = min(crowding.crowded_pieces, _MAX_SLICES)
+    cuts = crowded.approxQuantile(order[-1], [n / slices for n in range(1, slices)], 0.2 / slices)
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     binned = Bucketizer(splits=splits, inputCol=order[-1], outputCol=_SLICE).transform(crowded)
     start = F.struct(*order[:-1], _SLICE).alias("start")

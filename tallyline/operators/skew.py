@@ -79,7 +79,8 @@ def salted_join(
         return rows.join(other, list(keys), how)
     hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
     salt = F.pmod(F.xxhash64(*map(quote_name, hashable)), crowding.pieces(keys)).cast("int")
-    alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    # Equal keys only hash alike if they have the same type.
+    alike = [F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in keys]
     salts = F.explode(F.sequence(F.lit(0), crowding.pieces(alike) - 1))
     joined = rows.withColumn(_SALT, salt).join(other.withColumn(_SALT, salts), [*keys, _SALT], how)
     return joined.drop(_SALT)
@@ -88,12 +89,12 @@ def salted_join(
 class Lookup:
     """A table with few rows per key, ready to be joined to rows whose keys may be skewed.
 
-    It is computed once and measured. Within Spark's broadcast threshold it is broadcast, and the
-    other side is not shuffled at all; beyond it each join is salted.
+    It is computed once, unless it is ``stored`` already, and measured. Within Spark's broadcast
+    threshold it is broadcast, and the other side is not shuffled; beyond it each join is salted.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows = materialize(rows)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], stored: bool = False):
+        self.rows = rows if stored else materialize(rows)
         self._keys = list(keys)
         self._small = fits_broadcast(self.rows)
 

@@ -13,12 +13,10 @@ STATE_WEEKS_QUERY = """
     SELECT coalesce(us_state, '') AS us_state,
            bucket,
            count(*) AS location_count,
-           sum(confirmed.sum) AS new_confirmed,
-           sum(deaths.sum) AS new_deaths,
-           sum(confirmed.running_total) AS running_confirmed
-    FROM confirmed_weekly AS confirmed
-    JOIN locations USING (loc_id)
-    JOIN deaths_weekly AS deaths USING (loc_id, bucket)
+           sum(confirmed_sum) AS new_confirmed,
+           sum(deaths_sum) AS new_deaths,
+           sum(confirmed_running_total) AS running_confirmed
+    FROM rollup_weekly JOIN locations USING (loc_id)
     WHERE country_region = 'US'
     GROUP BY 1, 2
 """
@@ -39,7 +37,7 @@ REPORT_BUCKETS_QUERY = """
 
 
 def ask_sql(spark: SparkSession, sf_dir: str, query: str) -> DataFrame:
-    """Answer SQL over ``locations``, ``facts`` and the six rollups, such as ``deaths_weekly``."""
+    """Answer SQL over ``locations``, ``facts`` and the ``named_rollups`` of those facts."""
     facts = with_dailies(load_table(spark, sf_dir, "location_totals"))
     locations = load_table(spark, sf_dir, "locations")
     register_views({"locations": locations, "facts": facts, **named_rollups(facts)})

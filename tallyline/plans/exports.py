@@ -149,9 +149,9 @@ def export_wide_sheet(
     require_empty(spark, folder)
     totals = load_table(spark, sf_dir, "location_totals")
     days = sorted(row[0] for row in totals.select(TIME).distinct().collect())
-    long = totals.unpivot(
-        ["loc_id", TIME], [F.col(t).alias(m) for m, t in zip(METRICS, TOTALS)], "metric", "total"
-    )
+    # Unlike unpivot, a generator keeps the partitioning, so the pivot needs no further shuffle.
+    by_metric = F.explode(F.map_from_arrays(F.lit(list(METRICS)), F.array(*TOTALS)))
+    long = totals.repartition("loc_id").select("loc_id", TIME, by_metric.alias("metric", "total"))
     headings = {day: day_heading(day) for day in days}
     sheets = materialize(pivot_long(long, ["metric", "loc_id"], TIME, "total", headings))
 

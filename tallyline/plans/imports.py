@@ -14,6 +14,7 @@ from tallyline.operators.columns import cast_columns, rename_columns
 from tallyline.operators.constraints import Screened
 from tallyline.operators.ordering import group_records
 from tallyline.plans import schema
+from tallyline.session import materialize
 from tallyline.sinks.catalog import Store
 from tallyline.sinks.loading import append_new
 from tallyline.sources.archives import read_archives
@@ -115,7 +116,7 @@ def import_typed_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_outline_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per country block of bulletins that name the country only on a block's first line."""
     lines = file_records(load_files(spark, sf_dir, "outline"))
-    rows = read_delimited(lines, ["country", "province", "confirmed"])
+    rows = materialize(read_delimited(lines, ["country", "province", "confirmed"]))
     provinces = F.collect_list(F.struct("line_no", empty_if_null("province").alias("name")))
     return (
         group_records(rows, "country", ["line_no"], ["file_name"])

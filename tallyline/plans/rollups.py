@@ -28,9 +28,16 @@ def metric_rollup(stats: DataFrame, metric: str) -> DataFrame:
 
 
 def named_rollups(facts: DataFrame) -> dict[str, DataFrame]:
-    """The six rollups of some facts, from ``confirmed_3days`` to ``recovered_weekly``."""
-    stats = {period: rollup.aggregate(facts) for period, rollup in METRIC_ROLLUPS.items()}
-    return {f"{m}_{period}": metric_rollup(stats[period], m) for period in stats for m in METRICS}
+    """The rollups of some facts, under the names that a store gives them.
+
+    There are six of one metric, from ``confirmed_3days`` to ``recovered_weekly``, and
+    ``rollup_3days`` and ``rollup_weekly`` with the metrics side by side.
+    """
+    named = {}
+    for period, rollup in METRIC_ROLLUPS.items():
+        named[rollup.spec.name] = stats = rollup.aggregate(facts)
+        named |= {f"{metric}_{period}": metric_rollup(stats, metric) for metric in METRICS}
+    return named
 
 
 def store_rollup(facts: DataFrame, store: Store, period: str) -> Table:

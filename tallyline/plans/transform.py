@@ -91,7 +91,7 @@ def transform_files(
     """
     require_empty(files.sparkSession, output_folder)
     write = {"format": "csv", **(write or {})}
-    rows = import_rows(files, **(read or {}))
+    rows = materialize(import_rows(files, **(read or {})))
     result = apply_recipe(rows.toDF(DATASET, POSITION, *rows.columns[2:]), steps, lookups)
     template = template_for(visible_columns(result), **write)
     part = format_text("_${part}", {"part": F.col(quote_name(split_by))}) if split_by else F.lit("")

@@ -83,6 +83,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """``materialize`` for the state of a loop, by way of a Parquet table.
+
+    A checkpoint inherits the size estimate of its plan, and every join multiplies estimates. In
+    a loop those numbers soon have millions of digits; a table starts again from its real size.
+    """
+    folder = scratch_folder(df.sparkSession, "state")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

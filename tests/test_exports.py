@@ -5,6 +5,7 @@ import json
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyline.functions.delimited import join_fields
@@ -109,6 +110,18 @@ def test_wide_export_reshapes_back_to_its_input(spark, tmp_path):
     )
 
 
+def test_a_load_that_runs_into_its_own_rows_starts_over(spark, monkeypatch):
+    load = DataFrameWriter.jdbc
+
+    def load_twice(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        load(writer, url, table, mode, properties)
+        load(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", load_twice)
+    assert write_jdbc(spark.range(20), Database.embedded(), "numbers", ["id"]) == 20
+
+
 def test_database_tables_are_reloaded_and_keep_their_key(spark):
     database = Database.embedded()
     rows = [(1, None), (2, ""), (3, " é𠀋'\"\\ "), (2**40, "long " * 10_000)]

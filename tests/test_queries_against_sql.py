@@ -38,6 +38,7 @@ from tallyline.plans import (
     trends,
     trends_sql,
 )
+from tallyline.plans.common_sql import FACTS, all_rollups_of, per_metric
 from tallyline.streaming import reports, reports_sql, totals, totals_sql
 from tests.support import assert_matches_sql, data_folder
 
@@ -131,3 +132,12 @@ def test_compaction_keeps_every_row_in_fewer_files(spark):
     contents = chunks.drop("files_before", "files_after")
     assert_matches_sql(contents, staging_sql.STAGED_CHUNK_CHECKSUMS, folder)
     assert all(1 == row.files_after < row.files_before for row in chunks.collect())
+
+
+def test_a_callers_sql_finds_each_rollup_by_name(spark):
+    folder = data_folder("sf0.001")
+    query = " UNION ALL ".join(
+        per_metric(f"SELECT '@' AS metric, {days} AS width_days, * FROM @_{period}", " UNION ALL ")
+        for period, days in (("3days", 3), ("weekly", 7))
+    )
+    assert_matches_sql(adhoc.ask_sql(spark, folder, query), all_rollups_of(FACTS), folder)
