@@ -40,7 +40,7 @@ def revise_facts(revisions: DataFrame, store: Store) -> DataFrame:
 
     ``change`` is ``inserted``, ``revised``, or ``knock_on`` if only increments moved. A fact
     remembers its revision, so feeds may come in any order, and one that comes again writes
-    nothing. Chunks without a change are left alone.
+    nothing. Chunks that no new revision affects are left alone.
     """
     facts = store.table(schema.FACTS)
 

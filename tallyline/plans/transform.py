@@ -19,8 +19,9 @@ from tallyline.operators.reshape import union_inputs
 from tallyline.operators.skew import join_lookup, with_group_totals
 from tallyline.plans.imports import CSV_COLUMNS, PLACE_NAMES, load_files
 from tallyline.session import materialize, scratch_folder
+from tallyline.sinks.files import safe_file_name
 from tallyline.sinks.templates import template_for
-from tallyline.sinks.text import safe_file_name, write_split
+from tallyline.sinks.text import write_split
 from tallyline.sources.csv_files import read_by_header
 from tallyline.sources.files import read_files
 from tallyline.sources.formats import import_rows

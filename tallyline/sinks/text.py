@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
-
-import pandas as pd
-from pyarrow.fs import FileSystem
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.folders import make_folder, mark_complete, qualified, require_empty
+from tallyline.folders import mark_complete, require_empty
 from tallyline.functions.text import empty_if_null
 from tallyline.functions.values import quote_name
 from tallyline.operators.ordering import assign_ids
+from tallyline.operators.skew import find_crowding
+from tallyline.session import scratch_folder
+from tallyline.sinks.files import write_files
 from tallyline.sinks.templates import Template
 from tallyline.sources.csv_files import CSV_DIALECT
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# What a file name must not hold: path separators, control characters, or a start that hides it.
-_UNSAFE_IN_NAME = r"[/\\:\x00-\x1f]|^[._]|^$"
-_MAX_NAME_BYTES = 200
+_PIECE_DIGITS = 9
 
 
 def write_delimited(
@@ -43,7 +39,9 @@ def write_delimited(
 def write_templated(df: DataFrame, folder: str, template: Template, extension: str = "txt") -> None:
     """Write each partition as one complete file, with its own prefix and suffix; no shuffle."""
     name = F.format_string(f"part-%05d.{extension}", F.spark_partition_id())
-    _write_files(df.select(name.alias("file"), template.row.alias("text")), folder, template)
+    require_empty(df.sparkSession, folder)
+    write_files(df.select(name.alias("file"), template.row.alias("text")), folder, template)
+    mark_complete(df.sparkSession, folder)
 
 
 def write_split(
@@ -51,18 +49,23 @@ def write_split(
 ) -> None:
     """Write one file per value of ``file_name``, with that name and its rows in ``order``.
 
-    An unsafe name is an error, so pass names from the data through ``safe_file_name``.
+    An unsafe name is an error, so pass names from the data through ``files.safe_file_name``.
 
-    A single file has a single writer: each name's rows are sorted, with spills as needed, and
-    streamed out by one task. Where a name may hold much of a large table, use ``write_batches``.
+    If a file has too many rows for one task, the rows are sorted and written as pieces by many
+    tasks. All that is then left to a single one is to copy the bytes of a file's pieces together.
     """
+    spark = df.sparkSession
+    require_empty(spark, folder)
     rows = df.select(
         empty_if_null(file_name.cast("string")).alias("file"),
         F.struct(*map(quote_name, order)).alias("position"),
         template.row.alias("text"),
     )
-    arranged = rows.repartition("file").sortWithinPartitions("file", "position")
-    _write_files(arranged.drop("position"), folder, template)
+    pieces = scratch_folder(spark, "pieces") if find_crowding(rows, ["file"]) else None
+    by_file = _write_pieces(rows, pieces, template) if pieces else rows.repartition("file")
+    arranged = by_file.sortWithinPartitions("file", "position")
+    write_files(arranged.drop("position"), folder, template, copy_from=pieces)
+    mark_complete(spark, folder)
 
 
 def write_batches(
@@ -81,48 +84,15 @@ def write_batches(
     write_split(numbered, folder, template, F.format_string(name_format, file_no), ["_row_no"])
 
 
-def safe_file_name(name: Column) -> Column:
-    """A name from the data as a plain, visible file name.
-
-    A name that had to be changed or shortened starts with its hash, so that different names stay
-    different.
-    """
-    name = empty_if_null(name)
-    cleaned = F.regexp_replace(name, _UNSAFE_IN_NAME, "-")
-    unchanged = (cleaned == name) & (F.octet_length(name) <= _MAX_NAME_BYTES)
-    marked = F.concat(F.md5(name), F.lit("-"), F.right(cleaned, F.lit(40)))
-    return F.when(unchanged, name).otherwise(marked)
-
-
-def _write_files(rows: DataFrame, folder: str, template: Template) -> None:
-    """Write ``text`` into ``file``; the rows of each file must be adjacent in one partition.
-
-    Spark's own writers choose the file names and end every row alike. So the tasks write through
-    Arrow's file systems, under a hidden name that they change once a file is whole. A task that
-    is run again just writes its files again.
-    """
-    spark = rows.sparkSession
-    require_empty(spark, folder)
-    make_folder(spark, folder)
-    uri = re.sub("^s3[an]:", "s3:", qualified(spark, folder))
-    prefix, separator, suffix = template.prefix, template.separator, template.suffix
-
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, root = FileSystem.from_uri(uri)
-        runs = (run for batch in batches for run in batch.groupby("file", sort=False)["text"])
-        for name, runs_of_file in groupby(runs, key=itemgetter(0)):
-            if re.search(_UNSAFE_IN_NAME, name):
-                raise ValueError(f"not a safe file name: {name!r}")
-            draft, lead = f"{root}/.{uuid.uuid4().hex}", ""
-            with system.open_output_stream(draft) as file:
-                file.write(prefix.encode())
-                for _, texts in runs_of_file:
-                    if texts.count():
-                        file.write((lead + separator.join(texts.dropna())).encode())
-                        lead = separator
-                file.write(suffix.encode())
-            system.move(draft, f"{root}/{name}")
-        return iter(())
-
-    rows.mapInPandas(write, rows.schema).write.format("noop").mode("append").save()
-    mark_complete(spark, folder)
+def _write_pieces(rows: DataFrame, folder: str, template: Template) -> DataFrame:
+    """Write consecutive runs of rows, and return a row per piece, partitioned by file."""
+    piece = F.concat(F.lpad(F.spark_partition_id(), _PIECE_DIGITS, "0"), "file")
+    runs = rows.orderBy("file", "position").select(piece.alias("file"), "text")
+    pieces = write_files(runs, folder, replace(template, prefix="", suffix="")).select(
+        F.substr("file", F.lit(_PIECE_DIGITS + 1)).alias("file"),
+        F.col("file").alias("position"),
+        F.when(F.col("has_rows"), F.col("file")).alias("text"),
+    )
+    # These few rows stand for all the bytes, so Spark must not merge their partitions as small.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pieces.repartitionByRange(tasks, "file")

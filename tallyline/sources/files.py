@@ -43,10 +43,17 @@ def last_modified(spark: SparkSession, paths: list[str]) -> datetime | None:
 
 
 def read_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Each non-empty file of a folder or glob as one row. Any encoding Python knows will do."""
+    """Each non-empty file of a folder or glob as one row, without its byte order mark.
+
+    Any encoding that Python knows will do; UTF-8 and ISO-8859-1 are decoded without Python.
+    """
     scan = with_source_file(spark.read.format("binaryFile").load(path))
     charset = _BUILT_IN_CHARSETS.get(codecs.lookup(encoding).name)
     content = F.col("content") if charset else _as_utf8(F.col("content"), encoding)
+    if charset == "UTF-8":
+        after_mark = F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))
+        has_mark = F.startswith(content, F.lit(codecs.BOM_UTF8))
+        content = F.when(has_mark, after_mark).otherwise(content)
     return scan.select(
         "file_name", F.lit(charset or "UTF-8").alias("charset"), content.alias("content")
     )

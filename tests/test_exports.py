@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.delimited import join_fields
 from tallyline.plans.exports import export_json_template, export_wide_sheet
+from tallyline.sinks.files import safe_file_name
 from tallyline.sinks.jdbc import Database, read_jdbc, write_jdbc
 from tallyline.sinks.templates import Template, html_table
-from tallyline.sinks.text import (
-    safe_file_name,
-    write_batches,
-    write_delimited,
-    write_split,
-    write_templated,
-)
+from tallyline.sinks.text import write_batches, write_delimited, write_split, write_templated
 from tallyline.sources.csv_files import file_records
 from tallyline.sources.files import read_files
 from tallyline.sources.sheets import day_heading
@@ -91,6 +86,17 @@ def test_split_export_names_and_orders_its_files(spark, tmp_path):
     assert not (tmp_path / "up").exists() and not (tmp_path / "unsafe" / "_SUCCESS").exists()
 
 
+def test_a_file_with_most_of_the_rows_is_put_together_from_pieces(spark, tmp_path):
+    numbers = spark.range(600_000).selectExpr("id * 7919 % 600000 AS id")
+    text = F.when(~F.col("id").between(100_000, 399_999), F.col("id").cast("string"))
+    name = F.when(F.col("id") < 3, "few.gz").otherwise("many")
+    write_split(numbers, str(tmp_path), Template(text, "[", ",", "]"), name, ["id"])
+    assert {name: json.loads(text) for name, text in contents(tmp_path).items()} == {
+        "few.gz": [0, 1, 2],
+        "many": [*range(3, 100_000), *range(400_000, 600_000)],
+    }
+
+
 def test_batches_split_by_row_number(spark, tmp_path):
     write_batches(spark.range(5), str(tmp_path), Template.of_lines(F.col("id")), ["id"], 2, "%d")
     assert contents(tmp_path) == {"1": "0\n1\n", "2": "2\n3\n", "3": "4\n"}

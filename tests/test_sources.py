@@ -71,7 +71,7 @@ def test_typed_load_fails_on_a_bad_line(spark, tmp_path, line, error):
 
 
 def test_folder_of_differing_layouts_is_one_table(spark, tmp_path):
-    folder = write_files(tmp_path, {"1.csv": "a,b.c\n1,2\n", "2.csv": "a,d,b.c\n3,4,5\n"})
+    folder = write_files(tmp_path, {"1.csv": "\ufeffa,b.c\n1,2\n", "2.csv": "a,d,b.c\n3,4,5\n"})
     table = read_csv_dir(spark, f"{folder}/*.csv")
     assert table.columns == ["file_name", "record_no", "a", "b.c", "d"]
     assert_rows(table, [("1.csv", 1, "1", "2", None), ("2.csv", 1, "3", "5", "4")])

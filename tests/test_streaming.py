@@ -9,7 +9,7 @@ from tallyline.plans import schema
 from tallyline.streaming import reports as streams
 from tallyline.streaming.feeds import stream_files
 from tallyline.streaming.totals import keep_weekly_peaks
-from tests.support import assert_rows, ddl, frame, utc, write_files
+from tests.support import assert_rows, ddl, frame, utc, write_files, write_tables
 
 
 def report(number, file_day, observed, confirmed):
@@ -52,6 +52,21 @@ def test_change_view_is_repaired_after_a_stop_between_the_writes(store, deliver,
     assert_rows(view(), [(12, 20)])
 
 
+def test_a_polling_job_takes_each_delivery_as_it_comes(spark, store, tmp_path):
+    feed = write_files(tmp_path / "feed", {})
+    stream = stream_files(spark, feed, schema.REPORT_FEED)
+    query = streams.keep_series(stream, str(tmp_path / "progress"), store, every="1 second")
+    try:
+        for rows, counts in ((FIRST, [(10,), (20,)]), (SECOND, [(12,), (20,)])):
+            delivery = frame(spark, ddl(schema.REPORT_FEED), rows)
+            write_tables(tmp_path, delivery=delivery)
+            (tmp_path / "delivery.parquet").rename(f"{feed}/{len(rows)}.parquet")
+            query.processAllAvailable()
+            assert_rows(store.table(schema.SERIES).read().select("confirmed"), counts)
+    finally:
+        query.stop()
+
+
 def test_weekly_buckets_count_a_report_once(store, deliver, stop_at):
     deliver(streams.keep_weekly_buckets, FIRST * 2)
     with stop_at(streams, "refresh_rollup"):
