@@ -96,11 +96,11 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str], stored: bool = False):
         self.rows = rows if stored else materialize(rows)
         self._keys = list(keys)
-        self._small = fits_broadcast(self.rows)
+        self.is_small = fits_broadcast(self.rows)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``rows`` on the left and the lookup on the right."""
-        if self._small:
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), self._keys, how)
         return salted_join(rows, self.rows, self._keys, how)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.model import DAILIES, FACT_KEY, TIME, TOTALS
 from tallyline.operators.buckets import STATISTICS
 from tallyline.operators.constraints import screen_required
+from tallyline.operators.skew import Lookup
 from tallyline.plans import schema
 from tallyline.plans.facts import FACT_COLUMNS, store_facts, with_dailies
 from tallyline.plans.rollups import metric_rollup
@@ -109,17 +110,19 @@ def _updated_facts(revisions: DataFrame, facts: Table) -> DataFrame:
     """The facts to write. Only each revised day and its two neighbours are looked at."""
     nearby = revisions.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
     revision = F.when(F.col("offset") == 0, F.struct("revision_id", *TOTALS))
-    scope = nearby.groupBy("loc_id", F.date_add(TIME, "offset").alias(TIME)).agg(
+    days = nearby.groupBy("loc_id", F.date_add(TIME, "offset").alias(TIME)).agg(
         F.max(revision).alias("revision"), F.max(F.col("offset") >= 0).alias("affected")
     )
-    chunks = facts.chunks_of(nearby.select(F.date_add(TIME, "offset").alias(TIME)))
-    stored = facts.read(chunks).select(
+    scope = Lookup(days, FACT_KEY)
+    stored = facts.read(facts.chunks_of(scope.rows)).select(
         *FACT_KEY,
         F.struct("revision_id", *TOTALS).alias("stored"),
         F.struct(*DAILIES).alias("stored_dailies"),
     )
+    if scope.is_small:
+        stored = scope.join(stored, "left_semi")
     current = (
-        scope.join(stored, list(FACT_KEY), "left")
+        scope.rows.join(stored, list(FACT_KEY), "left")
         .withColumn("newest", F.greatest("revision", "stored"))
         .filter("newest IS NOT NULL")
         .select("*", "newest.*")

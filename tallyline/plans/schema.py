@@ -237,7 +237,31 @@ def _metric_rollup(period: str, width_days: int) -> Rollup:
 
 METRIC_ROLLUPS = {"3days": _metric_rollup("3days", 3), "weekly": _metric_rollup("weekly", 7)}
 
+# Every table above, for the commands that look after a whole store.
 TABLES = (
-    *[value for value in list(globals().values()) if isinstance(value, TableSpec)],
+    STAGED_REPORTS,
+    REPORT_ROWS,
+    MODIFIED_LINES,
+    DISTINCT_REPORTS,
+    SERIES,
+    LATEST_BY_PLACE,
+    LOCATION_SNAPSHOT,
+    LOCATIONS,
+    GEOCODE_CACHE,
+    GEOCODE_WORK_LIST,
+    GEOCODE_DOCUMENTS,
+    DAY_TOTALS,
+    FACTS,
+    FACTS_STAGING,
+    REJECTED_LINES,
+    UNLOADED_LINES,
+    REJECTED_SNAPSHOT_LINES,
+    REJECTED_REPORTS,
+    REJECTED_REVISIONS,
+    REJECTED_LOCATIONS,
+    REJECTED_CELLS,
+    REJECTED_BODIES,
+    REJECTED_FILES,
+    WEEKLY_PEAKS,
     *[rollup.spec for rollup in (DAILY_CHANGE, WEEKLY_REPORTS, *METRIC_ROLLUPS.values())],
 )

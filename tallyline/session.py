@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyline-")
-    if not context.getCheckpointDir():
+    if posixpath.normpath(urlsplit(folder).path) not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -159,9 +159,11 @@ class Table:
         self.publish(self.write_load(df), instead_of=self.chunks())
         return self
 
-    def replace_chunks(self, df: DataFrame, chunks: Iterable[date]) -> None:
-        """Make ``df`` the content of the given chunks, leaving all others as they are."""
-        self.publish(self.write_load(df), instead_of=chunks)
+    def replace_chunks(
+        self, df: DataFrame, chunks: Iterable[date], kept: DataFrame | None = None
+    ) -> None:
+        """Make ``df`` and ``kept`` the content of the given chunks, and leave all others alone."""
+        self.publish(self.write_load(df, kept), instead_of=chunks)
 
     def append(self, df: DataFrame, rebalance: bool = True) -> None:
         """Add the rows of ``df`` as new files, without reading or rewriting stored ones.
@@ -173,13 +175,20 @@ class Table:
             self._alter(f"SET LOCATION {_text(self._new_load())}")
         # A micro-batch has a session of its own, and each session caches its view of the table.
         df.sparkSession.catalog.refreshTable(self.name)
-        self._laid_out(df, rebalance).write.insertInto(self.name)
+        self._sorted(self._chunked(df, rebalance)).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
-    def write_load(self, df: DataFrame) -> str:
-        """Write ``df`` to a new folder, which stays invisible until it is published."""
+    def write_load(self, df: DataFrame, kept: DataFrame | None = None) -> str:
+        """Write ``df`` to a new folder, which stays invisible until it is published.
+
+        ``kept`` are rows straight from a scan of this table. They lie well already, so they are
+        copied along without a shuffle.
+        """
         load = self._new_load()
-        writer = self._laid_out(df).write
+        rows = self._chunked(df, rebalance=True)
+        if kept is not None:
+            rows = rows.unionByName(self._chunked(kept, rebalance=False))
+        writer = self._sorted(rows).write
         (writer.partitionBy(CHUNK) if self.spec.chunk_by else writer).parquet(load)
         return load
 
@@ -254,13 +263,15 @@ class Table:
     def _chunk(self, df: DataFrame) -> Column:
         return day_bucket(CHUNK_DAYS, day_of(df, self.spec.chunk_by))
 
-    def _laid_out(self, df: DataFrame, rebalance: bool = True) -> DataFrame:
-        """Rows arranged for few, sorted files; rebalancing splits a chunk that is too large."""
+    def _chunked(self, df: DataFrame, rebalance: bool) -> DataFrame:
+        """Rows as stored. Rebalancing gathers each chunk in few tasks, yet splits a large one."""
         rows, parts = self.conform(df), []
         if self.spec.chunk_by:
             rows, parts = rows.withColumn(CHUNK, self._chunk(rows)), [CHUNK]
-        if rebalance:
-            rows = rows.hint("rebalance", *parts)
+        return rows.hint("rebalance", *parts) if rebalance else rows
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        parts = [CHUNK] if self.spec.chunk_by else []
         order = [*parts, *(self.spec.sort_by or self.spec.keys)]
         return rows.sortWithinPartitions(*order) if order else rows
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyline.folders import folder_size
 from tallyline.operators.constraints import check_constraints, require_none
+from tallyline.operators.reshape import union_tagged
+from tallyline.operators.skew import fits_broadcast
 from tallyline.operators.versions import latest_versions
 from tallyline.sinks.catalog import CHUNK, Table, chunk_of
 
@@ -40,17 +42,23 @@ def upsert(batch: DataFrame, target: Table, order: Sequence[str] = ()) -> None:
 
     Of several rows for a key the greatest in ``order`` wins, and the batch on a tie, so late and
     replayed rows cannot undo newer ones. The chunk column must be part of the key; only the
-    chunks that the batch touches are then read and rewritten.
+    chunks that the batch touches are then read and rewritten. If the batch's keys are few enough
+    to broadcast, the other rows of those chunks are not even shuffled.
     """
-    spec = target.spec
-    if spec.chunk_by and spec.chunk_by not in spec.keys:
+    spec, keys = target.spec, list(target.spec.keys)
+    if spec.chunk_by and spec.chunk_by not in keys:
         raise ValueError(f"a key of {target.name} could move between chunks")
+    batch = target.conform(batch)
     chunks = target.chunks_of(batch) if spec.chunk_by else None
     if chunks == set():
         return
-    stored = target.read(chunks).withColumn(_INCOMING, F.lit(False))
-    rows = stored.unionByName(target.conform(batch).withColumn(_INCOMING, F.lit(True)))
-    target.publish(target.write_load(latest_versions(rows, spec.keys, [*order, _INCOMING])))
+    contested, kept = target.read(chunks), None
+    if chunks and chunks & target.chunks() and fits_broadcast(batch.select(keys)):
+        batch_keys = F.broadcast(batch.select(keys))
+        kept = contested.join(batch_keys, keys, "left_anti")
+        contested = contested.join(batch_keys, keys, "left_semi")
+    rows = union_tagged({False: contested, True: batch}, _INCOMING)
+    target.publish(target.write_load(latest_versions(rows, keys, [*order, _INCOMING]), kept))
 
 
 def append_new(batch: DataFrame, target: Table, order: Sequence[str] = ()) -> None:
@@ -65,7 +73,7 @@ def replace_days(df: DataFrame, target: Table, days: Collection[date]) -> None:
     """Make ``df`` the rows of the given days in a table that is chunked by a date column."""
     chunks = {chunk_of(day) for day in days}
     other_days = target.read(chunks).filter(~F.col(target.spec.chunk_by).isin(*days))
-    target.replace_chunks(other_days.unionByName(target.conform(df)), chunks)
+    target.replace_chunks(df, chunks, kept=other_days)
 
 
 def compact_table(target: Table, column_statistics: bool = True) -> None:

@@ -55,7 +55,11 @@ def refresh_rollup(source: Table, rollup: Rollup, changed: DataFrame) -> Table:
         inputs = touched.join(with_bucket(nearby), "left_semi")
         chunks = {chunk_of(start) for start in starts}
         kept = touched.join(target.read(chunks), "left_anti")
-        target.replace_chunks(kept.unionByName(rollup.aggregate(inputs.drop("bucket"))), chunks)
+        fresh = rollup.aggregate(inputs.drop("bucket"))
+        if touched.is_small:
+            target.replace_chunks(fresh, chunks, kept)
+        else:
+            target.replace_chunks(fresh.unionByName(kept), chunks)
     return target
 
 

@@ -44,6 +44,23 @@ def test_a_recipe_reshapes_and_numbers_each_dataset_on_its_own(spark, sheets):
     )
 
 
+def test_a_location_table_can_be_built_by_recipe(spark):
+    columns = f"Country string, Lat string, `1/22/20` string, {DATASET} string, {POSITION} int"
+    sheet = frame(spark, columns, [("US", "1", "0", "s", 4), ("Aland", "1", "0", "s", 9)])
+    body = '{"features": [{"properties": {"region": "Plains"}}]}'
+    answers = frame(spark, "latitude string, body string, id int", [("1", body, 1)])
+    region = "get_json_object(body, '$.features[0].properties.region')"
+    steps = [
+        {"op": "select", "names": ["Country", "Lat"]},
+        {"op": "number_rows", "name": "loc_id"},
+        {"op": "rename", "mapping": {"Country": "country", "Lat": "latitude"}},
+        {"op": "lookup", "dimension": "a", "on": ["latitude"], "values": ["body"], "order": ["id"]},
+        {"op": "add", "name": "us_state", "expression": f"if(country = 'US', {region}, NULL)"},
+    ]
+    locations = apply_recipe(sheet, steps, {"a": answers})
+    assert_rows(locations.select("loc_id", "us_state"), [(1, "Plains"), (2, None)])
+
+
 def test_positions_and_limits_count_within_the_dataset(sheets):
     steps = [{"op": "select_positions", "positions": [3, 1]}, {"op": "limit", "rows": 1}]
     assert_rows(apply_recipe(sheets, steps), [("3", "North", "a", 5), ("x", "South", "b", 1)])

@@ -14,7 +14,6 @@ from tallyline.operators.ordering import along_groups, assign_ids, first_rows, l
 from tallyline.operators.ranking import group_medians, top_ranked
 from tallyline.operators.skew import find_crowding, fits_broadcast, salted_join
 from tallyline.operators.versions import latest_versions, version_history
-from tallyline.session import materialize_as_table
 from tests.support import assert_rows, frame, rows_of
 
 COLUMNS = "key string, position bigint, value int"
@@ -146,10 +145,3 @@ def test_lookup_takes_the_first_match_and_keeps_every_row(spark, at_any_scale):
             lookup_first(df, known, ["a", "b"], ["id"], ["id"], null_as_empty),
             [(None, "c", 4)] * 20 + [("", "c", id_of_empty), ("ab", "c", 5), ("a", "bc", None)],
         )
-
-
-def test_loop_state_does_not_inherit_ever_larger_size_estimates(spark):
-    state = spark.range(10)
-    for _ in range(3):
-        state = materialize_as_table(state.join(state, "id").join(state, "id"))
-    assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20

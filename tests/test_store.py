@@ -56,7 +56,7 @@ def test_violations_are_listed_per_key_and_rule(spark):
     )
 
 
-def test_upsert_overwrites_by_version_and_leaves_other_chunks_alone(spark, table):
+def test_upsert_overwrites_by_version_and_leaves_other_chunks_alone(spark, table, at_any_scale):
     untouched = files(table, WEEKS[2])
     batch = [(1, WEEKS[0], None, 2), (1, WEEKS[1], 99, 1), (2, WEEKS[1], 5, 1), (2, WEEKS[1], 4, 3)]
     upsert(frame(spark, COLUMNS, batch), table, ["version"])
@@ -64,6 +64,13 @@ def test_upsert_overwrites_by_version_and_leaves_other_chunks_alone(spark, table
     assert files(table, WEEKS[2]) == untouched
 
 
+def test_many_small_upserts_do_not_pile_up_files(spark, table):
+    for number in range(2, 14):
+        upsert(frame(spark, COLUMNS, [(number, WEEKS[0], 0, 1)]), table)
+    assert table.read().count() == 15
+    assert len(files(table, WEEKS[0])) <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_an_upsert_that_stops_between_chunks_loses_nothing(spark, table, monkeypatch):
     revised = [(1, monday, 11, 3) for monday in WEEKS]
     alter = Table._alter
