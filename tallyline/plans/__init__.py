@@ -1,7 +1,7 @@
 """Batch jobs and reports over case counts.
 
 A function whose first arguments are ``(spark, sf_dir)`` is a ready-made query over the Parquet
-tables in the folder ``sf_dir``. If it stores anything, it takes an optional ``store`` or output
-folder and otherwise works in a fresh scratch one. The ``*_sql`` modules state the same results
-in DuckDB SQL, and the tests hold the two against each other.
+tables in the folder ``sf_dir``. Whatever it writes goes to a fresh scratch place, unless it takes
+a ``store`` or an output folder and is given one. The ``*_sql`` modules state the same results in
+DuckDB SQL, and the tests hold the two against each other.
 """
