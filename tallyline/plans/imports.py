@@ -108,9 +108,11 @@ def guess_value_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     return guess_types(load_files(spark, sf_dir, "csv"))
 
 
-def import_typed_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All CSV bulletins as one table whose columns, and their types, are found in the files."""
-    return read_inferred(load_files(spark, sf_dir, "csv"))
+def import_typed_columns(
+    spark: SparkSession, sf_dir: str, columns: Sequence[str] = CSV_COLUMNS
+) -> DataFrame:
+    """All CSV bulletins as one table, with each column in the type that its cells suggest."""
+    return read_inferred(load_files(spark, sf_dir, "csv"), columns)
 
 
 def group_outline_records(spark: SparkSession, sf_dir: str) -> DataFrame:

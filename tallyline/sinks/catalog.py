@@ -112,11 +112,9 @@ class Table:
             )
         columns = ", ".join(f"`{name}` {kind}" for name, kind in self.spec.columns.items())
         chunked = f"PARTITIONED BY ({CHUNK} DATE)" if self.spec.chunk_by else ""
-        first_load = self._new_load()
-        make_folder(self.spark, first_load)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {chunked} "
-            f"LOCATION {_text(first_load)}"
+            f"LOCATION {_text(self._empty_load())}"
         )
 
     def read(self, chunks: Iterable[date] | None = None) -> DataFrame:
@@ -172,7 +170,7 @@ class Table:
         """
         if self.spec.chunk_by:
             # New chunks are made under the table's location, where no dropped one may linger.
-            self._alter(f"SET LOCATION {_text(self._new_load())}")
+            self._alter(f"SET LOCATION {_text(self._empty_load())}")
         # A micro-batch has a session of its own, and each session caches its view of the table.
         df.sparkSession.catalog.refreshTable(self.name)
         self._sorted(self._chunked(df, rebalance)).write.insertInto(self.name)
@@ -278,6 +276,11 @@ class Table:
     def _new_load(self) -> str:
         return f"{self.folder}/{unique_name(_LOAD)}"
 
+    def _empty_load(self) -> str:
+        load = self._new_load()
+        make_folder(self.spark, load)
+        return load
+
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 

@@ -74,11 +74,15 @@ def guess_types(files: DataFrame, separator: str = ",") -> DataFrame:
     )
 
 
-def read_inferred(files: DataFrame, separator: str = ",") -> DataFrame:
+def read_inferred(
+    files: DataFrame, columns: Sequence[str] | None = None, separator: str = ","
+) -> DataFrame:
     """``read_by_header``, with each column cast to the type that holds its cells in all files."""
-    columns = _header_names(files, separator)
+    if columns is None:
+        columns = _header_names(files, separator)
+    per_file = guess_types(files, separator).filter(F.col("column_name").isin(*columns))
     counts = [F.sum(f"{kind}_cells").alias(f"{kind}_cells") for kind in CELL_KINDS]
-    overall = guess_types(files, separator).groupBy("column_name").agg(*counts)
+    overall = per_file.groupBy("column_name").agg(*counts)
     types = dict(overall.select("column_name", _narrowest_type()).collect())
     return cast_columns(read_by_header(files, columns, separator), types)
 

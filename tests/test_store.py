@@ -1,6 +1,9 @@
 """Stored tables: loading, merging, expiry, compaction and stops in between."""
 
+from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -105,6 +108,24 @@ def test_appending_does_not_bring_back_a_dropped_chunk(spark, store):
     assert_rows(table.read(), [(7, WEEKS[0], 1, 1), *ROWS[1:]])
 
 
+@pytest.mark.parametrize("spec", [SPEC, replace(SPEC, chunk_by=None)], ids=["chunked", "plain"])
+def test_retired_folders_hold_exactly_the_files_that_are_not_read(spark, store, spec):
+    table, rows = store.table(spec), frame(spark, COLUMNS, ROWS)
+    table.append(rows)
+    table.replace(rows.limit(2))
+    upsert(rows.limit(1), table)
+    table.append(rows)
+
+    def paths(uris):
+        return {Path(urlsplit(uri).path) for uri in uris}
+
+    def files_under(folders):
+        return {file for folder in paths(folders) for file in folder.rglob("*.parquet")}
+
+    live = paths(table.scan().inputFiles())
+    assert live and files_under(table.retired_folders()) == files_under([table.folder]) - live
+
+
 def test_a_range_read_opens_only_its_chunks(table):
     rows = table.read_between(WEEKS[1], WEEKS[2])
     assert [tuple(row) for row in rows.collect()] == [ROWS[1]]
