@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -22,6 +23,11 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal_array(values: Iterable[object], element_type: str) -> Column:
+    """A constant array of any length, which unlike ``lit`` takes no call to the JVM per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The AND of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

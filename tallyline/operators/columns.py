@@ -101,7 +101,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False)
     return df.withColumns(typed)
 
 
-def compute_once(df: DataFrame, **expressions: Column) -> DataFrame:
+def compute_once(df: DataFrame, /, **expressions: Column) -> DataFrame:
     """Add costly columns so that they are evaluated once per row.
 
     Catalyst copies a projected expression into every later filter on it. It cannot move a filter

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.geo import SPHERE_RADIUS, chord_length, space_position
+from tallyline.functions.values import literal_array
 from tallyline.model import POINT
 from tallyline.operators.graph import connected_components
 from tallyline.operators.ordering import first_rows
@@ -80,7 +81,7 @@ def _summarize(sites: DataFrame, side: float, witnesses: int) -> DataFrame:
 def _nearby_pairs(cubes: DataFrame, side: float, reach: float) -> DataFrame:
     """Each pair of cubes that may be within reach, once; they are at most two steps apart."""
     forward = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    steps = F.from_json(F.lit(str([list(step) for step in forward])), "array<array<int>>")
+    steps = literal_array(forward, "array<int>")
     beside = [F.expr(f"a.cube.{axis} + step[{n}] AS {axis}") for n, axis in enumerate(_AXES)]
     seekers = cubes.select(F.struct("*").alias("a"), F.explode(steps).alias("step"))
 

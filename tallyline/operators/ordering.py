@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import is_blank
-from tallyline.functions.values import ColumnOrName, quote_name
+from tallyline.functions.values import ColumnOrName, literal_array, quote_name
 from tallyline.operators.skew import Lookup, find_crowding
 from tallyline.session import materialize
 
@@ -121,7 +121,7 @@ def assign_ids(df: DataFrame, order: Sequence[str], name: str, first: int = 1) -
     ordered = materialize(df.orderBy(*order).withColumns(marked))
     sizes = dict(ordered.groupBy("_partition").count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=first)
-    start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), "_partition")
+    start = F.get(literal_array(starts, "bigint"), "_partition")
     return ordered.withColumn(name, start + F.col("_row") % _ROWS_PER_PARTITION).drop(*marked)
 
 

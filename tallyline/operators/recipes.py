@@ -1,7 +1,8 @@
 """Recipes: ordered column steps, written as plain data and applied to many datasets at once.
 
 A step is a mapping with an ``op`` and that operation's arguments, so a recipe can live in a JSON
-file. Expressions are Spark SQL. ``STEPS`` lists the operations.
+file. Expressions are Spark SQL, in which ``_dataset`` names a row's source. ``STEPS`` lists the
+operations.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.values import quote_name
 from tallyline.operators import columns, filters
 from tallyline.operators.joins import lookup_first
 from tallyline.operators.ordering import first_rows, group_records, number_rows
@@ -72,6 +74,16 @@ def _number_records(df: DataFrame, name: str, key: str | None = None) -> DataFra
     return group_records(df, key or df.columns[0], [POSITION], [DATASET], name)
 
 
+def _merge_records(df: DataFrame, key: str | None = None) -> DataFrame:
+    """One row per record: its ``key``, and each other column as an array in row order."""
+    key = key or df.columns[0]
+    names = visible_columns(df)
+    rows = F.sort_array(F.collect_list(F.struct(POSITION, *map(quote_name, names))))
+    cells = [(rows[name][0] if name == key else rows[name]).alias(name) for name in names]
+    records = _number_records(df, "_record", key).groupBy(DATASET, "_record")
+    return records.agg(*cells).withColumnRenamed("_record", POSITION)
+
+
 def _limit(df: DataFrame, rows: int) -> DataFrame:
     return first_rows(df, [DATASET], [POSITION], rows, "_row").drop("_row")
 
@@ -101,6 +113,7 @@ STEPS = {
     "limit": _limit,
     "number_rows": _number_rows,
     "number_records": _number_records,
+    "merge_records": _merge_records,
     "lookup": lookup_first,
     "unpivot": _unpivot,
 }

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 import re
 from collections.abc import Sequence
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from tallyline.functions.values import ColumnOrName, quote_name
+from tallyline.functions.values import ColumnOrName, literal_array, quote_name
 from tallyline.session import materialize
 
 GROUP_ROWS_SETTING = "spark.tallyline.maxGroupRows"
@@ -38,7 +37,7 @@ class Crowding:
 
     def pieces(self, keys: Sequence[ColumnOrName]) -> Column:
         """The number of pieces for a row's key; 1 unless the key is crowded."""
-        table = F.from_json(F.lit(json.dumps(self.shard_pieces)), "array<int>")
+        table = literal_array(self.shard_pieces, "int")
         return F.get(table, _shard(keys, len(self.shard_pieces)))
 
     @property

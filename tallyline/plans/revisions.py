@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.model import DAILIES, FACT_KEY, TIME, TOTALS
 from tallyline.operators.buckets import STATISTICS
-from tallyline.operators.constraints import screen_required
+from tallyline.operators.constraints import Screened, screen_required
 from tallyline.operators.skew import Lookup
 from tallyline.plans import schema
 from tallyline.plans.facts import FACT_COLUMNS, store_facts, with_dailies
@@ -15,25 +17,23 @@ from tallyline.plans.rollups import metric_rollup
 from tallyline.session import materialize, run_together
 from tallyline.sinks.catalog import Store, Table
 from tallyline.sinks.loading import append_new, upsert
-from tallyline.sinks.rollups import rebuild_rollup, refresh_rollup
+from tallyline.sinks.rollups import kept_from, rebuild_rollup, refresh_rollup
 from tallyline.sources.tables import load_table
 
 
-def complete_revisions(revisions: DataFrame) -> DataFrame:
-    """The revisions that have a location, a day and all three totals."""
-    return screen_required(revisions, [*FACT_KEY, *TOTALS]).rows
-
-
-def quarantine_revisions(revisions: DataFrame, store: Store) -> None:
-    """Keep the other revisions, each once, in ``rejected_revisions``."""
-    rejected = screen_required(revisions, [*FACT_KEY, *TOTALS]).rejected
-    append_new(rejected, store.table(schema.REJECTED_REVISIONS))
+def screen_revisions(revisions: DataFrame, first_day: date | None = None) -> Screened:
+    """Set aside the revisions that hold a null, and those of days before ``first_day``."""
+    rows, rejected = screen_required(revisions, [*FACT_KEY, *TOTALS])
+    if first_day is None:
+        return Screened(rows, rejected)
+    expired = rows.filter(F.col(TIME) < first_day).withColumn("reason", F.lit("expired"))
+    return Screened(rows.filter(F.col(TIME) >= first_day), rejected.unionByName(expired))
 
 
 def affected_days(revisions: DataFrame) -> DataFrame:
     """The location-days whose increments revisions can alter: each revised day and the next."""
     days = F.explode(F.array(TIME, F.date_add(TIME, 1))).alias(TIME)
-    return complete_revisions(revisions).select("loc_id", days)
+    return screen_revisions(revisions).rows.select("loc_id", days)
 
 
 def revise_facts(revisions: DataFrame, store: Store) -> DataFrame:
@@ -41,16 +41,20 @@ def revise_facts(revisions: DataFrame, store: Store) -> DataFrame:
 
     ``change`` is ``inserted``, ``revised``, or ``knock_on`` if only increments moved. A fact
     remembers its revision, so feeds may come in any order, and one that comes again writes
-    nothing. Chunks that no new revision affects are left alone.
+    nothing. Chunks that no new revision affects are left alone, and expired days stay expired.
     """
     facts = store.table(schema.FACTS)
+    first_day = kept_from(facts)
+    rows, rejected = screen_revisions(revisions, first_day)
 
     def merge() -> DataFrame:
-        updates = materialize(_updated_facts(complete_revisions(revisions), facts))
+        updates = materialize(_updated_facts(rows, facts, first_day))
         upsert(updates, facts)
         return updates
 
-    updates, _ = run_together(store.spark, merge, lambda: quarantine_revisions(revisions, store))
+    updates, _ = run_together(
+        store.spark, merge, lambda: append_new(rejected, store.table(schema.REJECTED_REVISIONS))
+    )
     return updates.filter("change IS NOT NULL").select(*FACT_COLUMNS, "change")
 
 
@@ -61,10 +65,11 @@ def append_days(revisions: DataFrame, store: Store) -> Table:
     """
     staging = store.table(schema.FACTS_STAGING)
     facts = store.table(schema.FACTS)
+    rows, rejected = screen_revisions(revisions, kept_from(facts))
     run_together(
         store.spark,
-        lambda: staging.replace(complete_revisions(revisions)),
-        lambda: quarantine_revisions(revisions, store),
+        lambda: staging.replace(rows),
+        lambda: append_new(rejected, store.table(schema.REJECTED_REVISIONS)),
     )
     append_new(staging.read(), facts, order=["revision_id"])
     return facts
@@ -106,7 +111,7 @@ def refresh_touched_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return both.withColumn("state", state).drop("before")
 
 
-def _updated_facts(revisions: DataFrame, facts: Table) -> DataFrame:
+def _updated_facts(revisions: DataFrame, facts: Table, first_day: date | None) -> DataFrame:
     """The facts to write. Only each revised day and its two neighbours are looked at."""
     nearby = revisions.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
     revision = F.when(F.col("offset") == 0, F.struct("revision_id", *TOTALS))
@@ -127,14 +132,26 @@ def _updated_facts(revisions: DataFrame, facts: Table) -> DataFrame:
         .filter("newest IS NOT NULL")
         .select("*", "newest.*")
     )
+    derived = with_dailies(current)
+    if first_day:
+        derived = derived.withColumns(_dailies_after_expiry(first_day))
     change = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored").dropFields("revision_id") != F.struct(*TOTALS), "revised")
         .when(F.col("stored_dailies") != F.struct(*DAILIES), "knock_on")
     )
     return (
-        with_dailies(current)
-        .withColumn("change", change)
+        derived.withColumn("change", change)
         .filter("affected AND (change IS NOT NULL OR newest != stored)")
         .select(*FACT_COLUMNS, "revision_id", "change")
     )
+
+
+def _dailies_after_expiry(first_day: date) -> dict[str, Column]:
+    """The day before ``first_day`` is gone, but the stored increments still imply its totals."""
+    dailies = {}
+    for total, daily in zip(TOTALS, DAILIES):
+        implied = F.col("stored")[total] - F.col("stored_dailies")[daily]
+        before = F.coalesce(F.when(F.col(TIME) == first_day, implied), F.lit(0))
+        dailies[daily] = F.col(daily) - before
+    return dailies

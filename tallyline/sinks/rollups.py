@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from tallyline.functions.times import bucket_start
 from tallyline.operators.series import bucket_of, day_of
 from tallyline.operators.skew import Lookup
-from tallyline.sinks.catalog import Table, TableSpec, chunk_of
+from tallyline.sinks.catalog import CHUNK_DAYS, Table, TableSpec, chunk_of
+
+_KEPT_FROM = "tallyline.kept_from"
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,9 @@ def drop_before(source: Table, cutoff: date, cascade: Sequence[Rollup] = ()) ->
     remaining day is recomputed.
     """
     first_kept = chunk_of(cutoff)
-    source.drop_chunks(chunk for chunk in source.chunks() if chunk < first_kept)
+    if expired := [chunk for chunk in source.chunks() if chunk < first_kept]:
+        source.set_property(_KEPT_FROM, (max(expired) + timedelta(CHUNK_DAYS)).isoformat())
+        source.drop_chunks(expired)
     for rollup in cascade:
         target = source.store.table(rollup.spec)
         straddling = bucket_start(rollup.width_days, first_kept)
@@ -79,3 +83,10 @@ def drop_before(source: Table, cutoff: date, cascade: Sequence[Rollup] = ()) ->
         if edge < first_kept:
             remaining = source.read_between(first_kept, straddling + timedelta(rollup.width_days))
             target.replace_chunks(rollup.aggregate(remaining), [edge])
+
+
+def kept_from(source: Table) -> date | None:
+    """The day after the last that ``drop_before`` took; ``None`` if that past has been reloaded."""
+    saved = source.get_property(_KEPT_FROM)
+    day = date.fromisoformat(saved) if saved else None
+    return day if day and all(chunk >= day for chunk in source.chunks()) else None

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.delimited import raw_fields, split_fields, split_plain, unquote
 from tallyline.functions.text import null_if_empty
-from tallyline.operators.columns import compute_once
+from tallyline.operators.columns import compute_once, select_columns
 from tallyline.operators.constraints import Screened
 from tallyline.operators.skew import join_lookup
 
@@ -120,10 +120,11 @@ def field_at(position: int) -> Column:
 def clean_csv(lines: DataFrame, columns: Sequence[str], order: str = "line_no") -> Screened:
     """Bind the lines that fit their file's header to text columns, and set the others aside."""
     split = with_fields(lines, file_headers(lines, order), order)
-    cells = [field_at(position).alias(name) for position, name in enumerate(columns, 1)]
+    cells = {name: field_at(position) for position, name in enumerate(columns, 1)}
+    bound = compute_once(split.filter("fields IS NOT NULL"), **cells)
     ragged = split.filter("fields IS NULL").withColumn("reason", F.lit("ragged"))
     return Screened(
-        split.filter("fields IS NOT NULL").select("file_name", order, *cells),
+        select_columns(bound, ["file_name", order, *columns]),
         ragged.select("file_name", order, "line", "reason"),
     )
 

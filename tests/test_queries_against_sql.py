@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that statement in DuckDB."""
 
+from datetime import date
+
 import pytest
 
 from tallyline.plans import (
@@ -40,7 +42,7 @@ from tallyline.plans import (
 )
 from tallyline.plans.common_sql import FACTS, all_rollups_of, per_metric
 from tallyline.streaming import reports, reports_sql, totals, totals_sql
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, assert_rows, data_folder, rows_of
 
 STATEMENTS = {
     ingest.resume_report_ingest: ingest_sql.RESUMED_WRITES,
@@ -141,3 +143,17 @@ def test_a_callers_sql_finds_each_rollup_by_name(spark):
         for period, days in (("3days", 3), ("weekly", 7))
     )
     assert_matches_sql(adhoc.ask_sql(spark, folder, query), all_rollups_of(FACTS), folder)
+
+
+def test_weekly_report_of_another_country_comes_in_order(spark):
+    rows = rows_of(rollups.weekly_country_report(spark, data_folder("sf0.01"), "Korvath, South"))
+    assert rows == sorted(rows) and {row[-1] for row in rows} == {"Korvath, South"}
+
+
+def test_totals_of_adjacent_ranges_add_up(spark):
+    def totals_of(start, end):
+        return trends.range_totals(spark, data_folder("sf0.001"), start, end)
+
+    first, middle, last = date(2020, 1, 1), date(2020, 3, 10), date(2020, 5, 1)
+    both = totals_of(first, middle).union(totals_of(middle, last))
+    assert_rows(both.groupBy("loc_id").sum(*both.columns[1:]), totals_of(first, last))

@@ -5,6 +5,7 @@ import pytest
 from tallyline.operators.columns import drop_columns, rename_columns, select_positions
 from tallyline.operators.filters import filter_equal, filter_facets, filter_regex
 from tallyline.operators.recipes import DATASET, POSITION, apply_recipe, visible_columns
+from tallyline.sinks.templates import json_cells
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -61,6 +62,12 @@ def test_a_location_table_can_be_built_by_recipe(spark):
     assert_rows(locations.select("loc_id", "us_state"), [(1, "Plains"), (2, None)])
 
 
+def test_merged_records_render_as_one_entry_each(sheets):
+    records = apply_recipe(sheets, [{"op": "merge_records"}])
+    template = json_cells(visible_columns(records), "${Place/Name}: ${1.23}")
+    assert_rows(records.select(template.row), [('"North": ["3","","4"]',), ('"South": ["x"]',)])
+
+
 def test_positions_and_limits_count_within_the_dataset(sheets):
     steps = [{"op": "select_positions", "positions": [3, 1]}, {"op": "limit", "rows": 1}]
     assert_rows(apply_recipe(sheets, steps), [("3", "North", "a", 5), ("x", "South", "b", 1)])

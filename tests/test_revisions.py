@@ -8,6 +8,7 @@ from tallyline.plans import schema
 from tallyline.plans.facts import store_facts
 from tallyline.plans.revisions import revise_facts
 from tallyline.plans.rollups import rebuild_metric_rollups
+from tallyline.session import materialize
 from tallyline.sinks.rollups import drop_before
 from tallyline.streaming import totals as streams
 from tallyline.streaming.feeds import stream_files
@@ -84,3 +85,15 @@ def test_expiry_cascades_to_the_rollups(facts):
     drop_before(facts, date(2021, 1, 1), list(schema.METRIC_ROLLUPS.values()))
     assert facts.read().isEmpty()
     assert_rollups_match(facts)
+
+
+def test_revisions_neither_revive_expired_days_nor_recount_them(spark, store, facts):
+    whole = materialize(facts.read())
+    feed = revisions(spark, (1, 8, 1), (2, 9, 93))
+    drop_before(facts, march(10))
+    changes = revise_facts(feed, store).select("observation_date", "confirmed_daily")
+    assert_rows(changes, [(march(9), 13), (march(10), 7)])
+    rejected = store.table(schema.REJECTED_REVISIONS).read().select("revision_id", "reason")
+    assert_rows(rejected, [(1, "expired")])
+    facts.replace(whole)
+    assert revise_facts(feed, store).count() == 3
