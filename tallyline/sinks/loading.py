@@ -65,6 +65,8 @@ def append_new(batch: DataFrame, target: Table, order: Sequence[str] = ()) -> No
     """Append one row, the greatest in ``order``, for each key that the table lacks."""
     keys = list(target.spec.keys)
     chunks = target.chunks_of(batch) if target.spec.chunk_by else None
+    if not chunks and batch.isEmpty():
+        return
     rows = latest_versions(target.conform(batch), keys, order)
     target.append(rows.join(target.read(chunks), keys, "left_anti"))
 

@@ -1,4 +1,4 @@
-"""What the exporters leave on disk and in a database."""
+"""What the exporters leave on disk and in a database. The odd texts are made up for the tests."""
 
 import csv
 import json

@@ -1,18 +1,19 @@
 """Stored facts and rollups stay equal to a rebuild through revisions and expiry."""
 
+import random
 from datetime import date, timedelta
 
 import pytest
 
 from tallyline.plans import schema
-from tallyline.plans.facts import store_facts
-from tallyline.plans.revisions import revise_facts
-from tallyline.plans.rollups import rebuild_metric_rollups
+from tallyline.plans.facts import store_facts, with_dailies
+from tallyline.plans.revisions import affected_days, revise_facts
+from tallyline.plans.rollups import rebuild_metric_rollups, refresh_metric_rollups
 from tallyline.session import materialize
 from tallyline.sinks.rollups import drop_before
 from tallyline.streaming import totals as streams
 from tallyline.streaming.feeds import stream_files
-from tests.support import assert_rows, ddl, frame, utc
+from tests.support import assert_rows, ddl, frame, rows_of, utc
 
 
 def march(day):
@@ -75,6 +76,22 @@ def test_a_stream_stopped_between_facts_and_rollups_repairs_them(
     assert_rollups_match(facts)
 
 
+def test_batches_in_any_order_give_the_facts_and_rollups_of_a_rebuild(spark, store, facts):
+    chance = random.Random(4)
+    feed = [(number, chance.randint(-2, 27), chance.randint(0, 3) * 50) for number in range(30)]
+    totals = {(loc, day): total for loc, day, total, *_ in rows_of(facts.read())}
+    totals |= {(1, march(day)): total for _, day, total in feed}
+    chance.shuffle(feed)
+    for rows in (feed[:12], feed[10:22], feed[20:]):
+        batch = revisions(spark, *rows)
+        revise_facts(batch, store)
+        refresh_metric_rollups(facts, affected_days(batch))
+    final = [(*key, total, 0, 0) for key, total in totals.items()]
+    rebuilt = with_dailies(frame(spark, ddl(schema.DAY_TOTALS.columns), final))
+    assert_rows(facts.read().drop("revision_id"), rebuilt)
+    assert_rollups_match(facts)
+
+
 def test_expiry_cascades_to_the_rollups(facts):
     rebuild_metric_rollups(facts)
     last_week = facts.location(march(16))

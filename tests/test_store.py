@@ -100,6 +100,12 @@ def test_appending_adds_new_keys_once_with_defaults(spark, table):
     assert stored < files(table, WEEKS[0])
 
 
+def test_appending_nothing_writes_no_file(spark, store):
+    table = store.table(replace(SPEC, chunk_by=None))
+    append_new(frame(spark, COLUMNS, []), table)
+    assert not table.scan().inputFiles()
+
+
 def test_appending_does_not_bring_back_a_dropped_chunk(spark, store):
     table = store.table(SPEC)
     table.append(frame(spark, COLUMNS, ROWS))
