@@ -28,9 +28,10 @@ _WIDE_SYMBOLS = ((0xC2, 2), (0xE2, 3))
 
 
 class Tokens(NamedTuple):
-    """Byte ranges of ``data``. Text ``i`` has the tokens from ``offsets[i]`` to the next offset."""
+    """Byte ranges of ``data``. Each text has its ``bounds`` in bytes and ``offsets`` in tokens."""
 
     data: bytes
+    bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
@@ -47,6 +48,14 @@ class Tokens(NamedTuple):
         running = np.cumulative_sum(mix(parts), include_initial=True)
         return np.diff(running.take(offsets_of(counts)))
 
+    def code_points(self, text: int) -> np.ndarray:
+        """The starts and the ends of one text's tokens, in code points from its beginning."""
+        first, last = self.bounds[text : text + 2]
+        own = slice(*self.offsets[text : text + 2])
+        continuations = np.flatnonzero(np.frombuffer(self.data[first:last], np.uint8) >> 6 == 0b10)
+        positions = np.stack([self.starts[own], self.ends[own]]) - first
+        return positions - np.searchsorted(continuations, positions)
+
 
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of texts that are not null, end to end, and the offsets of the texts in them."""
@@ -105,4 +114,4 @@ def _runs(data: bytes, bounds: np.ndarray, kinds: np.ndarray) -> Tokens:
     cuts = np.flatnonzero(changes)
     kept = np.flatnonzero(kinds.take(cuts[:-1]) != _GAP)
     starts = cuts.take(kept)
-    return Tokens(data, starts, cuts.take(kept + 1), np.searchsorted(starts, bounds))
+    return Tokens(data, bounds, starts, cuts.take(kept + 1), np.searchsorted(starts, bounds))
