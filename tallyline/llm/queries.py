@@ -9,14 +9,26 @@ from tallyline.llm.decontamination import find_contamination
 from tallyline.llm.mentions import FORMATS
 from tallyline.llm.mixing import mix_sources
 from tallyline.llm.personal_data import find_personal_data
+from tallyline.llm.pseudo_likelihood import score_documents, train_masked_model
 from tallyline.llm.quality import score_quality
+from tallyline.llm.segmentation import count_words
 from tallyline.llm.simhash import near_duplicate_groups
 from tallyline.llm.top_k import quantize, top_inner_products
+from tallyline.llm.toxicity import score_toxicity
+from tallyline.llm.urls import BLOCKED_WORDS, HOST_WORDS, judge_urls, visible_text
 from tallyline.sources.tables import load_table
 
 SIMHASH = {"shingle_words": 4, "max_distance": 4}
 MIX = {"weights": (5, 2, 1), "volume": 1.5, "max_copies": 2}
 QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.7
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def is_held_out() -> Column:
@@ -51,6 +63,17 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select(*_prediction(QUALITY_THRESHOLD))
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block each page, by ``URL_RULES`` or else by the words of its URL.
+
+    Host names are split into the words that the pages themselves use.
+    """
+    pages = load_table(spark, sf_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    word_counts = count_words(pages, visible_text("html"), BLOCKED_WORDS + HOST_WORDS)
+    return judge_urls(pages, rules, word_counts)
+
+
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: counts and a digest of the spans of known formats, then all spans as text.
 
@@ -73,12 +96,26 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a masked language model trained on all of them."""
+    documents = load_table(spark, sf_dir, "documents")
+    return score_documents(documents, train_masked_model(documents))
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with each benchmark item of which it holds 80% of the five-word shingles."""
     documents = load_table(spark, sf_dir, "documents")
     return find_contamination(documents, load_table(spark, sf_dir, "benchmark"))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, whether its label was held out, and its passages."""
+    scored = score_toxicity(load_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    spans = F.transform("passages", lambda one: F.concat_ws(":", one["start"], one["end"]))
+    passages = F.array_join(spans, ",").alias("passages")
+    return scored.select(*_prediction(TOXICITY_THRESHOLD), "evidence", passages)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words ``taken`` from each document when sources weigh 5, 2 and 1 in turn."""
     mix = mix_sources(load_table(spark, sf_dir, "documents"), **MIX)
