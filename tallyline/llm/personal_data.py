@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.mentions import REFUTED, SECRET, scan
 from tallyline.llm.tasks import map_texts, text_column
-from tallyline.operators.skew import Lookup, salted_join
+from tallyline.operators.skew import Lookup, join_lookup, salted_join
 from tallyline.session import materialize_as_table, unique_name
 
 _SCANNED = """
@@ -38,11 +38,11 @@ def find_personal_data(
 
     - ``format``: an e-mail address, an IPv4 address, a card number that passes the Luhn check or
       an international phone number. Spans of different formats may overlap.
-    - ``cue``: a credential, known by its prefix or by the word that assigns it.
+    - ``seed``: a credential, known by its prefix or the word that assigns it, or one of ``seeds``.
     - ``pattern``: another string with a digit, where it fits a learned pattern.
 
-    ``seeds`` may add known entities, as columns ``value`` and ``kind``. See ``learn_patterns`` for
-    the other arguments. The texts are read once and never shuffled, and no value is stored.
+    ``seeds`` may add known identifiers, as columns ``value`` and ``kind``. See ``learn_patterns``
+    for the other arguments. The texts are read once and never shuffled, and no value is stored.
 
     A null text counts as empty and has no spans. Repeated rows and null keys are treated like any
     other, but a value is evidence only once however often it is copied. No rows give no rows.
@@ -50,30 +50,31 @@ def find_personal_data(
     texts = docs.select(F.col(key).alias("id"), _text_hash(text), text_column(text))
     rows = materialize_as_table(map_texts(texts, _scan_texts, _SCANNED))
     mentions = rows.select("id", "text_hash", F.inline("mentions"))
-    patterns = learn_patterns(mentions, seeds, min_confidence, generations)
-
-    unknown = mentions.filter("seed IS NULL").withColumn("pattern", F.explode("patterns"))
-    fitting = Lookup(patterns, ["pattern"], stored=True).join(unknown.drop("patterns"))
-    learned = (
-        fitting.groupBy("id", "text_hash", "start", "end")
-        .agg(F.max(F.struct("confidence", "kind"))["kind"].alias("kind"))
-        .groupBy(F.col("id").alias("same_id"), F.col("text_hash").alias("same_hash"))
-        .agg(F.collect_list(F.struct("kind", "start", "end")).alias("learned"))
-    )
-    same = F.expr("id <=> same_id AND text_hash = same_hash")
-    secrets = F.filter("mentions", lambda mention: mention["seed"] == SECRET)
-    spans = F.concat(
-        _spans(F.col("formats"), "kind", "format"),
-        _spans(secrets, "seed", "cue"),
-        _spans(F.coalesce("learned", F.array()), "kind", "pattern"),
+    mentions = mentions.withColumn("has_format", F.expr(f"nvl(seed != '{SECRET}', false)"))
+    if seeds is not None:
+        given = seeds.dropna(subset="value").groupBy(F.xxhash64("value").alias("instance"))
+        mentions = join_lookup(mentions, given.agg(F.min("kind").alias("given")), ["instance"], "left")
+        mentions = mentions.withColumn("seed", F.coalesce("seed", "given"))
+    patterns = learn_patterns(mentions, min_confidence, generations)
+
+    place = ["id", "text_hash", "start", "end"]
+    unknown = mentions.filter("seed IS NULL").select(*place, F.explode("patterns").alias("pattern"))
+    fitting = _most_confident(Lookup(patterns, ["pattern"], stored=True).join(unknown), *place)
+    seeded = mentions.filter("seed IS NOT NULL AND NOT has_format")
+    added = fitting.select(*place, "kind", F.lit("pattern").alias("origin")).union(
+        seeded.select(*place, "seed", F.lit("seed"))
     )
+    per_text = added.groupBy(F.col("id").alias("same_id"), F.col("text_hash").alias("same_hash"))
+    per_text = per_text.agg(F.collect_set(F.struct("kind", "start", "end", "origin")).alias("added"))
+
+    formats = F.transform("formats", lambda span: span.withField("origin", F.lit("format")))
+    spans = F.concat(formats, F.coalesce("added", F.array()))
     in_order = F.array_sort(spans, lambda one, other: one["start"] - other["start"]).alias("spans")
-    return rows.join(learned, same, "left").select(F.col("id").alias(key), "text_hash", in_order)
+    same = F.expr("id <=> same_id AND text_hash = same_hash")
+    return rows.join(per_text, same, "left").select(F.col("id").alias(key), "text_hash", in_order)
 
 
-def learn_patterns(
-    mentions: DataFrame, seeds: DataFrame | None, min_confidence: float, generations: int
-) -> DataFrame:
+def learn_patterns(mentions: DataFrame, min_confidence: float, generations: int) -> DataFrame:
     """Each trusted ``pattern``, with the ``kind`` that it marks and its ``confidence``.
 
     Seeds score 1. A pattern's confidence is a lower bound on the mean score of its distinct values,
@@ -81,12 +82,9 @@ def learn_patterns(
     values, which vouch for further patterns in the next generation. This ends when no pattern is
     added, or after ``generations``, which keeps the meaning from drifting away from the seeds.
     """
-    known = mentions.filter("seed IS NOT NULL").select("instance", F.col("seed").alias("kind"))
-    if seeds is not None:
-        given = seeds.select("value", "kind").dropna()
-        known = known.union(given.select(F.xxhash64("value"), "kind"))
-    kind = F.min(F.nullif("kind", F.lit(REFUTED))).alias("kind")
-    settled = materialize_as_table(known.groupBy("instance").agg(kind, F.lit(1.0).alias("score")))
+    known = mentions.filter("seed IS NOT NULL").groupBy("instance")
+    kind = F.min(F.nullif("seed", F.lit(REFUTED))).alias("kind")
+    settled = materialize_as_table(known.agg(kind, F.lit(1.0).alias("score")))
 
     edges = mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct()
     edges = materialize_as_table(edges)
@@ -136,9 +134,9 @@ def _trusted_patterns(edges: DataFrame, instances: DataFrame, min_confidence: fl
     return _most_confident(scored.filter(F.col("confidence") >= min_confidence), "pattern")
 
 
-def _most_confident(rows: DataFrame, key: str) -> DataFrame:
-    best = rows.groupBy(key).agg(F.max(F.struct("confidence", "kind")).alias("best"))
-    return best.select(key, "best.kind", "best.confidence")
+def _most_confident(rows: DataFrame, *keys: str) -> DataFrame:
+    best = rows.groupBy(*keys).agg(F.max(F.struct("confidence", "kind")).alias("best"))
+    return best.select(*keys, "best.kind", "best.confidence")
 
 
 def _lower_bound(successes: Column, trials: Column) -> Column:
@@ -148,14 +146,6 @@ def _lower_bound(successes: Column, trials: Column) -> Column:
     return (successes + z * z / 2 - spread) / (trials + z * z)
 
 
-def _spans(found: Column, kind: str, origin: str) -> Column:
-    def span(one: Column) -> Column:
-        ends = (one[end].alias(end) for end in ("start", "end"))
-        return F.struct(one[kind].alias("kind"), *ends, F.lit(origin).alias("origin"))
-
-    return F.transform(found, span)
-
-
 def _text_hash(text: str) -> Column:
     return F.xxhash64(text).alias("text_hash")
 
