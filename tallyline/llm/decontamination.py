@@ -109,8 +109,8 @@ class ContainmentIndex:
         filled = np.flatnonzero(self.sizes)
         classes = 1 << np.ceil(np.log2(self.sizes[filled])).astype(np.int64)
         self._functions = {
-            int(size): self._functions_for(self.sizes[filled][classes == size].min(), size, miss_rate)
-            for size in np.unique(classes)
+            size: self._functions_for(self.sizes[filled][classes == size].min(), size, miss_rate)
+            for size in np.unique(classes).tolist()
         }
         self._multipliers = odd_multipliers(max(self._functions.values(), default=0))
 

@@ -1,4 +1,4 @@
-"""The licence of each file: that of its own notice, or else of the nearest licence file above it."""
+"""The licence of each file: that of its own notice, or of the nearest licence file above it."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] | None = None,
     min_similarity: float = 0.75,
 ) -> DataFrame:
-    """Give each file its ``license`` and the ``origin`` of that: itself or a ``licensed_by`` folder.
+    """Give each file its ``license`` and its ``origin``: the file, or a ``licensed_by`` folder.
 
     Passages in the templates' wording are cut from the whole text, be they headers or footers, and
     a licence file is also a passage as a whole. Each is compared with the ``templates``, which are
@@ -47,19 +47,21 @@ def scan_licenses(
     frequencies come from all files. Of a file's matches with ``min_similarity`` or more, the
     weightiest wins, ties going to the greater name; its cosine is ``similarity``.
 
-    ``origin`` is ``notice``, ``license_file`` or ``inherited``. A file without a match inherits from
-    the nearest folder above it that has licence files, several being joined by AND. A licence file
-    that matches nothing is ``NOASSERTION``, and hides the folders above it like any other.
+    ``origin`` is ``notice``, ``license_file`` or ``inherited``. A file without a match inherits
+    from the nearest folder above it that has licence files, several being joined by AND. A licence
+    file that matches nothing is ``NOASSERTION``, and hides the folders above it like any other.
 
     Without any licence the new columns are null. A null text counts as empty, and a null path
     inherits nothing. Repeated rows and null keys are treated like any other. No rows give no rows.
     """
     parts = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
+    folders = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
+    name = F.coalesce(F.try_element_at(parts, F.lit(-1)), F.lit(""))
     rows = files.select(
         F.col(key).alias("id"),
         F.col(path).alias("path"),
-        F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/").alias("folder"),
-        F.coalesce(F.try_element_at(parts, F.lit(-1)), F.lit("")).rlike(_LICENSE_FILE).alias("whole"),
+        F.array_join(folders, "/").alias("folder"),
+        name.rlike(_LICENSE_FILE).alias("whole"),
         text_column(text),
     )
     wording = Wording(standard_templates() if templates is None else templates)
@@ -70,7 +72,8 @@ def scan_licenses(
 
     rows = map_slices(rows, read, f"{rows.drop('text').schema.toDDL()}, {_TERMS}")
     rows = materialize_as_table(rows.withColumn("row", F.monotonically_increasing_id()))
-    matched = rows.drop("terms", "passages").join(_matches(rows, wording, min_similarity), "row", "left")
+    matches = _matches(rows, wording, min_similarity)
+    matched = rows.drop("terms", "passages").join(matches, "row", "left")
     own = F.coalesce("license", F.when(F.col("whole"), UNRECOGNISED))
     matched = materialize_as_table(matched.withColumn("license", own))
 
@@ -108,8 +111,8 @@ class Wording:
         if _has_cue(text):
             passages.update(one for one in self._passages(text) if _has_cue(" ".join(one)))
         vectors = [
-            [(self._numbers.get(term, _FOREIGN), uses) for term, uses in Counter(_terms(one)).items()]
-            for one in sorted(passages)
+            [(self._numbers.get(term, _FOREIGN), uses) for term, uses in bag.items()]
+            for bag in map(Counter, map(_terms, sorted(passages)))
         ]
         return [self._numbers[term] for term in self._numbers.keys() & _terms(words)], vectors
 
@@ -166,7 +169,7 @@ def _matches(rows: DataFrame, wording: Wording, min_similarity: float) -> DataFr
 
 
 def _inherited(files: DataFrame) -> DataFrame:
-    """For each ``folder``, the nearest ``ancestor`` with licence files and what is ``inherited``."""
+    """Each ``folder``, its nearest ``ancestor`` with licence files, and what is ``inherited``."""
     names = F.array_join(F.sort_array(F.collect_set("license")), " AND ").alias("inherited")
     licensed = files.filter("whole").groupBy(F.col("folder").alias("ancestor")).agg(names)
     depths = F.explode(F.sequence(F.lit(0), F.size(F.split("folder", "/"))))

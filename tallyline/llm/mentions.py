@@ -88,16 +88,18 @@ def _other_candidates(text: str, matches: list[tuple]) -> list[tuple[str | None,
     found = []
     for match in _CANDIDATE.finditer(text):
         (start, end), value = match.span(), match[0]
-        if len(value) >= _MIN_CANDIDATE_LENGTH and _DIGIT.search(value) and not any(taken[start:end]):
+        looks_like_code = len(value) >= _MIN_CANDIDATE_LENGTH and _DIGIT.search(value)
+        if looks_like_code and not any(taken[start:end]):
             cued = _SECRET_CUE.search(text, max(start - _CONTEXT_LENGTH, 0), start)
             found.append((SECRET if cued or _ACCESS_KEY.fullmatch(value) else None, start, end))
     return found
 
 
 def _mention(text: str, seed: str | None, start: int, end: int) -> dict:
-    """Patterns are the word before, the word after and both, around the value's sort; and its form."""
+    """Its patterns are its form, and its sort with the word before, the word after and both."""
     value = text[start:end]
-    sort = "<address>" if "@" in value else "<number>" if value.lower() == value.upper() else "<code>"
+    has_letters = value.lower() != value.upper()
+    sort = "<address>" if "@" in value else "<code>" if has_letters else "<number>"
     before = _neighbour(text[max(start - _CONTEXT_LENGTH, 0) : start][::-1])[::-1].lower()
     after = _neighbour(text[end : end + _CONTEXT_LENGTH]).lower()
     contexts = {before + sort, sort + after, before + sort + after} - {sort}

@@ -134,7 +134,8 @@ def _with_scale(sources: DataFrame, sizes: DataFrame, measure: Column) -> DataFr
     longer = F.col("source_size") - F.sum("words").over(up_to)
     scale = (remaining - longer) / F.sum(F.col("words") * measure).over(up_to)
     scales = sizes.join(sources, "source").withColumn("scale", scale)
-    return sources.join(scales.groupBy("source").agg(F.max("scale").alias("scale")), "source", "left")
+    greatest = scales.groupBy("source").agg(F.max("scale").alias("scale"))
+    return sources.join(greatest, "source", "left")
 
 
 def _sample_sizes(sizes: DataFrame) -> DataFrame:

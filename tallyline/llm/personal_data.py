@@ -53,7 +53,8 @@ def find_personal_data(
     mentions = mentions.withColumn("has_format", F.expr(f"nvl(seed != '{SECRET}', false)"))
     if seeds is not None:
         given = seeds.dropna(subset="value").groupBy(F.xxhash64("value").alias("instance"))
-        mentions = join_lookup(mentions, given.agg(F.min("kind").alias("given")), ["instance"], "left")
+        given = given.agg(F.min("kind").alias("given"))
+        mentions = join_lookup(mentions, given, ["instance"], "left")
         mentions = mentions.withColumn("seed", F.coalesce("seed", "given"))
     patterns = learn_patterns(mentions, min_confidence, generations)
 
@@ -65,9 +66,10 @@ def find_personal_data(
         seeded.select(*place, "seed", F.lit("seed"))
     )
     per_text = added.groupBy(F.col("id").alias("same_id"), F.col("text_hash").alias("same_hash"))
-    per_text = per_text.agg(F.collect_set(F.struct("kind", "start", "end", "origin")).alias("added"))
+    span = F.struct("kind", "start", "end", "origin")
+    per_text = per_text.agg(F.collect_set(span).alias("added"))
 
-    formats = F.transform("formats", lambda span: span.withField("origin", F.lit("format")))
+    formats = F.transform("formats", lambda one: one.withField("origin", F.lit("format")))
     spans = F.concat(formats, F.coalesce("added", F.array()))
     in_order = F.array_sort(spans, lambda one, other: one["start"] - other["start"]).alias("spans")
     same = F.expr("id <=> same_id AND text_hash = same_hash")

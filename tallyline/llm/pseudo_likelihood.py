@@ -1,8 +1,8 @@
 """Scoring documents with a masked language model that is trained on the corpus.
 
-A document's pseudo-log-likelihood is the sum of each token's log-probability given its neighbours on
-both sides (Salazar, Liang, Nguyen and Kirchhoff, "Masked language model scoring", 2020). Tokens are
-lower-cased words and runs of punctuation.
+A document's pseudo-log-likelihood is the sum of each token's log-probability given its neighbours
+on both sides (Salazar, Liang, Nguyen and Kirchhoff, "Masked language model scoring", 2020). Tokens
+are lower-cased words and runs of punctuation.
 """
 
 from __future__ import annotations
@@ -98,7 +98,8 @@ def train_masked_model(
     for done, (part, size) in enumerate(sizes * epochs):
         examples = masked.filter(F.col("part") == part)
         shares, rate = math.ceil(size / share_examples), learning_rate / math.sqrt(1 + done)
-        weights = (_train_copies(examples, shares, network, weights, rate) / size).astype(np.float32)
+        summed = _train_copies(examples, shares, network, weights, rate)
+        weights = (summed / size).astype(np.float32)
     return MaskedModel(vocabulary, network, weights, counts, rare_tokens)
 
 
@@ -125,7 +126,8 @@ def score_documents(
 
     rows = map_texts(docs.select(F.col(key).alias("id"), text_column(text)), predict, _SCORED)
     rows = materialize_as_table(rows.withColumn("row", F.monotonically_increasing_id()))
-    rare = salted_join(rows.select("row", F.explode("rare").alias("token")), counts, ["token"], "left")
+    rare = rows.select("row", F.explode("rare").alias("token"))
+    rare = salted_join(rare, counts, ["token"], "left")
     within_class = F.log(F.coalesce("count", F.lit(1)) / rare_tokens)
     sums = rare.groupBy("row").agg(F.sum(within_class).alias("rare_sum"))
     total = F.col("network_sum") + F.coalesce("rare_sum", F.lit(0.0))
@@ -145,7 +147,7 @@ def _count_tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _masked_examples(
     texts: DataFrame, vocabulary: Vocabulary, mask_rate: float, parts: int, seed: int
 ) -> DataFrame:
-    """Packs of the windows around masked tokens, stored so that each ``part`` is read on its own."""
+    """Packs of the windows around masked tokens, stored so that a ``part`` is read on its own."""
 
     def mask(batch: pa.RecordBatch) -> list:
         tokens = plain_words(batch["text"], symbols=True)
@@ -177,4 +179,5 @@ def _train_copies(
         batch_size = min(max(len(examples) // _MIN_STEPS, _MIN_BATCH), _MAX_BATCH)
         return network.train(weights, shuffled, batch_size, learning_rate) * len(examples)
 
-    return sum_shares(packs.withColumn("share", F.pmod(F.xxhash64("windows"), shares)), shares, train)
+    dealt = packs.withColumn("share", F.pmod(F.xxhash64("windows"), shares))
+    return sum_shares(dealt, shares, train)

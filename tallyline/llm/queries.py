@@ -77,7 +77,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: counts and a digest of the spans of known formats, then all spans as text.
 
-    A span is written ``kind:start:end``. One that only a learned pattern found is an ``identifier``.
+    A span is written ``kind:start:end``. One that only a learned pattern found is an
+    ``identifier``.
     """
 
     def written(span: Column) -> Column:

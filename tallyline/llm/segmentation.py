@@ -28,7 +28,8 @@ def count_words(texts: DataFrame, text: ColumnOrName, listed: Sequence[str] = ()
     words = texts.select(F.explode(letter_runs(text)).alias("word"))
     counts = materialize_as_table(words.groupBy("word").count())
     extra = math.ceil(max(_total(counts), 1) * _LISTED_WORD_SHARE)
-    added = texts.sparkSession.range(1).select(F.explode(literal_array(listed, "string")), F.lit(extra))
+    word = F.explode(literal_array(listed, "string"))
+    added = texts.sparkSession.range(1).select(word, F.lit(extra))
     return counts.union(added)
 
 
@@ -48,7 +49,8 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
     pieces = pieces.withColumn("end", F.explode(F.sequence(F.col("start") + 1, length)))
     pieces = pieces.withColumn("word", F.expr("substring(name, start + 1, end - start)"))
     cost = F.log(total / F.col("count")).alias("cost")
-    known = F.collect_list(F.when(F.col("count") > 0, F.struct("start", "end", cost))).alias("known")
+    edge = F.when(F.col("count") > 0, F.struct("start", "end", cost))
+    known = F.collect_list(edge).alias("known")
     lattices = salted_join(pieces, counts, ["word"], "left").groupBy("name").agg(known)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,8 +19,9 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """Start, exclusive end and sum of the best segment, and so on to its left and its right."""
     totals = np.cumulative_sum(scores, include_initial=True)
     gains = np.flatnonzero(scores > 0)
+    steps = zip(gains.tolist(), totals[gains].tolist(), totals[gains + 1].tolist())
     found: list[_Segment] = []
-    for at, before, after in zip(gains.tolist(), totals[gains].tolist(), totals[gains + 1].tolist()):
+    for at, before, after in steps:
         start, lower = at, len(found) - 1
         while True:
             while lower >= 0 and found[lower].total_before >= before:

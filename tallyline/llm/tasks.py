@@ -76,7 +76,8 @@ def sum_shares(
 
     def add(pieces: pa.Table) -> pa.Table:
         total = as_matrix(pieces.sort_by("share")["numbers"]).sum(axis=0)
-        return pa.table({"share": pieces["up"][:1], "piece": pieces["piece"][:1], "numbers": [total]})
+        first = pieces[:1]
+        return pa.table({"share": first["up"], "piece": first["piece"], "numbers": [total]})
 
     sums = rows.groupBy("share").applyInArrow(start, _PIECES)
     while shares > 1:

@@ -102,7 +102,8 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
 def tally(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct values, how often it has each, and the texts' new offsets."""
     encoded = pc.dictionary_encode(pa.array(values))
-    pairs, counts = np.unique(owners(offsets) << 32 | encoded.indices.to_numpy(), return_counts=True)
+    packed = owners(offsets) << 32 | encoded.indices.to_numpy()
+    pairs, counts = np.unique(packed, return_counts=True)
     distinct = encoded.dictionary.to_numpy().take(pairs & 0xFFFFFFFF)
     return distinct, counts, np.searchsorted(pairs, np.arange(len(offsets)) << 32)
 

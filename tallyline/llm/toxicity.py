@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.arrays import HashIndex, mix, odd_multipliers, owners
+from tallyline.llm.arrays import HashIndex, odd_multipliers, owners
 from tallyline.llm.calibration import fit_isotonic
 from tallyline.llm.labels import usable_labels
 from tallyline.llm.segments import maximal_segments
@@ -50,12 +50,12 @@ def score_toxicity(
 
     A passage has a ``start`` and an exclusive ``end`` in code points, its ``log_odds``, and the
     ``p_value``, at most ``significance``, that a clean text as long has one as strong. ``evidence``
-    sums minus the log p-values of all segments. Isotonic regression on out-of-fold evidence makes it
-    the probability of label 1.
+    sums minus the log p-values of all segments. Isotonic regression on out-of-fold evidence makes
+    it the probability of label 1.
 
     The model is fitted on at most ``max_examples`` labelled documents, chosen by hash, among which
-    copies and near copies count once. It holds the ``max_markers`` most significant words and stems,
-    with log-odds smoothed by a Dirichlet ``prior``. Every word of every text is scored.
+    copies and near copies count once. It holds the ``max_markers`` most significant words and
+    stems, with log-odds smoothed by a Dirichlet ``prior``. Every word of every text is scored.
 
     A score depends on the text alone. A null text counts as empty and has no passages. Repeated
     rows and null keys are scored like any other. Null and contradictory labels are ignored; without

@@ -45,19 +45,19 @@ def judge_urls(
 ) -> DataFrame:
     """Give each page its ``host``, ``path``, the ``rule`` that fits and a ``verdict``.
 
-    ``rules`` has a ``host``, a ``path`` and a ``verdict`` of allow or block. A rule fits its host and
-    all subdomains if the URL's path starts with its own. The longest wins; of equally long ones,
-    that with the longer host, and then the one that blocks.
+    ``rules`` has a ``host``, a ``path`` and a ``verdict`` of allow or block. A rule fits its host
+    and all subdomains if the URL's path starts with its own. The longest wins; of equally long
+    ones, that with the longer host, and then the one that blocks.
 
     Without a rule, a page is blocked if its ``log_odds`` are positive. They come from a multinomial
-    naive Bayes model of the path's words and the host's ``words``, which ``segment_names`` splits by
-    ``word_counts``. The model learns from ``examples``, a table of ``url`` and ``blocked``. Without
-    them it learns from all the pages, as if those with ``blocked_words`` in the host were blocked,
-    and so picks up the words that go with these.
-
-    A URL that is null or lacks ``://`` has an empty host and path, and gets the prior odds. Rules and
-    examples with nulls are ignored. Repeated rows and null keys are judged like any other, but an
-    address trains the model only once. No pages give no rows.
+    naive Bayes model of the path's words and the host's ``words``, which ``segment_names`` splits
+    by ``word_counts``. The model learns from ``examples``, a table of ``url`` and ``blocked``.
+    Without them it learns from all the pages, as if those with ``blocked_words`` in the host were
+    blocked, and so picks up the words that go with these.
+
+    A URL that is null or lacks ``://`` has an empty host and path, and gets the prior odds. Rules
+    and examples with nulls are ignored. Repeated rows and null keys are judged like any other, but
+    an address trains the model only once. No pages give no rows.
     """
     rows = materialize_as_table(pages.select(F.col(key).alias("id"), *split_url(url)))
     addresses = rows.select(*_ADDRESS, F.lit(None).cast("boolean").alias("blocked"))
@@ -71,7 +71,8 @@ def judge_urls(
         addresses = addresses.withColumn("blocked", marked)
     addresses = materialize_as_table(addresses)
 
-    judged = _with_log_odds(addresses, smoothing).join(_best_rules(addresses, rules), _ADDRESS, "left")
+    ruled = _best_rules(addresses, rules)
+    judged = _with_log_odds(addresses, smoothing).join(ruled, _ADDRESS, "left")
     verdict = F.coalesce("verdict", F.when(F.col("log_odds") > 0, "block").otherwise("allow"))
     return salted_join(rows, judged, _ADDRESS).select(
         F.col("id").alias(key), *_ADDRESS, "rule", verdict.alias("verdict"), "words", "log_odds"

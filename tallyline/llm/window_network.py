@@ -40,7 +40,8 @@ class WindowNetwork:
         mass = np.cumulative_sum(np.sqrt(self._counts), include_initial=True)
         bins = (mass[:-1] / mass[-1] * _CLASSES).astype(np.uint8)
         _, firsts, classes = np.unique(bins, return_index=True, return_inverse=True)
-        self._class_of, self._class_starts = classes.astype(np.uint8), np.append(firsts, len(counts))
+        self._class_of = classes.astype(np.uint8)
+        self._class_starts = np.append(firsts, len(counts))
         self._shapes = [
             (len(counts) + 1, embedding),
             (hidden, 2 * window * embedding + 1),
@@ -86,7 +87,8 @@ class WindowNetwork:
         slopes.hidden[:, :-1], slopes.hidden[:, -1] = sum_slope.T @ inputs, sum_slope.sum(axis=0)
         width = layers.embeddings.shape[1]
         cells = neighbours.reshape(-1, 1).astype(np.intp) * width + np.arange(width)
-        np.add.at(slopes.embeddings.ravel(), cells.ravel(), (sum_slope @ layers.hidden[:, :-1]).ravel())
+        input_slope = sum_slope @ layers.hidden[:, :-1]
+        np.add.at(slopes.embeddings.ravel(), cells.ravel(), input_slope.ravel())
         return gradient
 
     def train(
@@ -113,7 +115,7 @@ class WindowNetwork:
         return neighbours, inputs, state
 
     def _choices(self, examples: np.ndarray) -> Iterator[tuple]:
-        """Each softmax: its layer, its outputs, the examples that use it and their right answers."""
+        """Each softmax: its layer, its outputs, the examples that use it and their answers."""
         words = examples[:, self.window]
         classes = self._class_of.take(words)
         yield "classes", slice(None), slice(None), classes

@@ -39,7 +39,8 @@ def test_items_of_every_size_are_found_anywhere_in_long_documents(spark, thresho
         words = rng.choice(items)[1].split()
         planted = words[: round(len(words) * rng.choice([0.5, 0.75, 0.85, 1]))]
         passage = rng.choice([" ", ",\n", " | "]).join(planted).upper()
-        docs.append((key, f"{prose(key, rng.randrange(5000))} {passage} {prose(2 * key, key % 50)}"))
+        before, after = prose(key, rng.randrange(5000)), prose(2 * key, key % 50)
+        docs.append((key, f"{before} {passage} {after}"))
     expected = plain_leaks(docs, items, threshold)
     assert len({row[1] for row in expected}) == len(items) and len(expected) < len(docs)
     options = {"min_containment": threshold, "index_bytes": index_bytes}
@@ -62,7 +63,9 @@ def test_odd_rows(spark):
     assert_rows(found.select("doc_id", "item_id"), pairs)
 
 
-@pytest.mark.parametrize("docs, items", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "a")])])
+@pytest.mark.parametrize(
+    "docs, items", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "a")])]
+)
 def test_nothing_to_compare(spark, docs, items):
     assert find_contamination(documents(spark, docs), benchmark(spark, items)).isEmpty()
 

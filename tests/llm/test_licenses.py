@@ -16,7 +16,7 @@ def files(spark, rows):
 
 
 def as_header(text):
-    comment = textwrap.fill(" ".join(text.split()), 60, initial_indent=" * ", subsequent_indent=" * ")
+    comment = textwrap.indent(textwrap.fill(text, 60), " * ")
     return f"/* Copyright 2019 Ana Okoro. All rights reserved.\n *\n{comment}\n */\nint main() {{}}"
 
 

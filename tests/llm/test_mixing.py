@@ -24,7 +24,8 @@ def plain_targets(sizes):
     targets = {}
     while True:
         level = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        full = {name: 2 * sizes[name] for name in weights if level * weights[name] > 2 * sizes[name]}
+        limits = {name: 2 * sizes[name] for name in weights}
+        full = {name: limit for name, limit in limits.items() if level * weights[name] > limit}
         if not full:
             return targets | {name: level * weight for name, weight in weights.items()}
         targets |= full

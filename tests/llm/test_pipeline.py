@@ -42,7 +42,8 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path):
     assert after[400]["text"].endswith("Ba [EMAIL] ba.") and docs.count() == 101
 
     mixed = STAGES[-1][1](spark, docs, folder)
-    kept, taken = (rows.agg(F.sum(F.size(F.split("text", " ")))).first()[0] for rows in (docs, mixed))
+    words = F.sum(F.size(F.split("text", " ")))
+    kept, taken = (rows.agg(words).first()[0] for rows in (docs, mixed))
     assert taken == pytest.approx(1.5 * kept, rel=0.03)
 
 

@@ -39,7 +39,8 @@ def test_the_gradient_matches_finite_differences():
     examples = RANDOM.integers(400, size=(300, 5))
     gradient = NETWORK.gradient(WEIGHTS, examples)
     for step in RANDOM.normal(0, 1e-6, (5, len(WEIGHTS))):
-        low, high = (NETWORK.log_probabilities(WEIGHTS + way, examples).sum() for way in (-step, step))
+        low = NETWORK.log_probabilities(WEIGHTS - step, examples).sum()
+        high = NETWORK.log_probabilities(WEIGHTS + step, examples).sum()
         assert gradient @ step == pytest.approx((low - high) / 2, rel=1e-4)
 
 

@@ -68,7 +68,8 @@ def test_query_is_accurate_on_held_out_labels_and_blind_to_them(spark, tmp_path)
     folder = data_folder("sf0.01")
     scores = by_id(quality_scores(spark, folder))
     held_out = [row for row in table_rows(folder, "labels") if scores[row["doc_id"]]["held_out"]]
-    assert np.mean([scores[row["doc_id"]]["predicted"] == row["quality"] for row in held_out]) > 0.97
+    right = [scores[row["doc_id"]]["predicted"] == row["quality"] for row in held_out]
+    assert np.mean(right) > 0.97
 
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     altered = write_tables(

@@ -62,7 +62,8 @@ def test_odd_vectors(spark):
 
 def test_no_vectors_or_no_queries(spark):
     some, none = table(spark, [(1, [1])]), table(spark, [])
-    assert top_inner_products(some, none, 5).isEmpty() and top_inner_products(none, some, 5).isEmpty()
+    assert top_inner_products(some, none, 5).isEmpty()
+    assert top_inner_products(none, some, 5).isEmpty()
     assert_rows(top_inner_products(some, some, 5, skip_own=False), [(1, 1, 1, 1)])
 
 

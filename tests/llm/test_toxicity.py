@@ -17,7 +17,8 @@ INSULTS = ("gruzzok", "vexwit", "zörgling", "quaffle")
 
 
 def abusive(seed):
-    return " ".join(f"{prose(f'{seed}{word}', 30)} {word}" for word in random.Random(seed).sample(INSULTS, 3))
+    insults = random.Random(seed).sample(INSULTS, 3)
+    return " ".join(f"{prose(f'{seed}{word}', 30)} {word}" for word in insults)
 
 
 ROWS = [(key, prose(key, 90) if key % 5 else abusive(key)) for key in range(300)]
@@ -30,7 +31,8 @@ def labels(spark, rows):
 
 def plain_segments(scores, start, end):
     spans = [(first, last) for first in range(start, end) for last in range(first + 1, end + 1)]
-    best = max(((sum(scores[first:last]), first - last, first) for first, last in spans), default=(0,))
+    rated = [(sum(scores[first:last]), first - last, first) for first, last in spans]
+    best = max(rated, default=(0,))
     if best[0] <= 0:
         return []
     total, first, last = best[0], best[2], best[2] - best[1]
