@@ -38,6 +38,11 @@ class Groups:
         """Add ``value`` of the row just after, or else just before; null at the group's edge."""
         return df.withColumn(name, (F.lead if after else F.lag)(value).over(self._window))
 
+    def number_and_next(self, df: DataFrame, number: str, value: Column, name: str) -> DataFrame:
+        """Add each row's 1-based ``number`` in its group, and ``value`` of the row just after."""
+        position = F.row_number().over(self._window).cast("bigint")
+        return df.withColumns({number: position, name: F.lead(value).over(self._window)})
+
 
 class _SlicedGroups(Groups):
     """The same with one window per slice, and a table that carries results between slices."""
@@ -60,6 +65,20 @@ class _SlicedGroups(Groups):
         rows = self._carry(df, across_edge).join(super().neighbour(df, boxed, name, after))
         return rows.withColumn(name, F.coalesce(name, _CARRIED)["value"]).drop(_CARRIED)
 
+    def number_and_next(self, df: DataFrame, number: str, value: Column, name: str) -> DataFrame:
+        df, boxed = materialize(df), F.struct(value.alias("value"))
+        so_far = self._slices.rowsBetween(Window.unboundedPreceding, 0)
+        summary = F.struct(
+            (F.sum(F.count("*")).over(so_far) - F.count("*")).alias("earlier"),
+            F.lead(F.min_by(boxed, self._position)).over(self._slices).alias("next"),
+        )
+        rows = self._carry(df, summary).join(super().number_and_next(df, number, boxed, name))
+        completed = {
+            number: F.col(number) + F.col(f"{_CARRIED}.earlier"),
+            name: F.coalesce(name, f"{_CARRIED}.next")["value"],
+        }
+        return rows.withColumns(completed).drop(_CARRIED)
+
     @staticmethod
     def _carry(df: DataFrame, from_other_slices: Column) -> Lookup:
         return Lookup(df.groupBy(_SLICE).agg(from_other_slices.alias(_CARRIED)), [_SLICE])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from tallyline.functions.values import ColumnOrName, literal_array, quote_name
-from tallyline.session import materialize
+from tallyline.session import materialize_with_summary
 
 GROUP_ROWS_SETTING = "spark.tallyline.maxGroupRows"
 DEFAULT_GROUP_ROWS = 50_000
@@ -90,12 +90,20 @@ class Lookup:
 
     It is computed once, unless it is ``stored`` already, and measured. Within Spark's broadcast
     threshold it is broadcast, and the other side is not shuffled; beyond it each join is salted.
+    Further ``aggregates`` of its rows are taken in the same pass, and kept in ``summary``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], stored: bool = False):
-        self.rows = rows if stored else materialize(rows)
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], stored: bool = False, **aggregates: Column
+    ):
+        aggregates["size"] = total_bytes(rows)
+        if stored:
+            named = [value.alias(name) for name, value in aggregates.items()]
+            self.rows, self.summary = rows, rows.agg(*named).first().asDict()
+        else:
+            self.rows, self.summary = materialize_with_summary(rows, **aggregates)
         self._keys = list(keys)
-        self.is_small = fits_broadcast(self.rows)
+        self.is_small = fits_broadcast(rows.sparkSession, self.summary["size"])
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``rows`` on the left and the lookup on the right."""
@@ -116,23 +124,27 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], *aggregates: Column) -
     return join_lookup(df, df.groupBy(*keys).agg(*aggregates), keys)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the measured, uncompressed size of ``df`` is within Spark's broadcast threshold."""
-    threshold = _as_bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    if threshold < 0:
-        return False
+def total_bytes(df: DataFrame) -> Column:
+    """An aggregate that measures the uncompressed size of the columns of ``df``."""
     row_bytes = F.lit(_SLOT_BYTES * (len(df.columns) + 1)).cast("bigint")
     for field in df.schema:
         if not isinstance(field.dataType, _FIXED_WIDTH):
             text = F.col(quote_name(field.name)).cast("string")
             row_bytes += F.coalesce(F.octet_length(text), F.lit(0))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= threshold
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
-def _shard(keys: Sequence[ColumnOrName], shards: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), shards).cast("int")
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether so many ``total_bytes`` are within Spark's broadcast threshold."""
+    return size <= setting_in_bytes(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def _as_bytes(size: str) -> int:
-    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", size.strip().lower()).groups()
+def setting_in_bytes(spark: SparkSession, name: str) -> int:
+    """The value of a session setting that is written like ``10m``."""
+    size = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", size).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
+def _shard(keys: Sequence[ColumnOrName], shards: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), shards).cast("int")

@@ -34,8 +34,7 @@ def version_history(
     def versions(rows: DataFrame, groups: Groups) -> DataFrame:
         compared = groups.neighbour(rows, state, "_before", after=False)
         starts = compared.filter(~state.eqNullSafe(F.col("_before"))).drop("_before")
-        numbered = groups.running_total(starts, F.lit(1), "version")
-        return groups.neighbour(numbered, day, "valid_to", after=True)
+        return groups.number_and_next(starts, "version", day, "valid_to")
 
     rows = df.select(*keys, *order, *values)
     history = along_groups(rows, keys, order, versions, ignore_copies=True)

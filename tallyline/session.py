@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 import tempfile
 import uuid
@@ -10,7 +11,8 @@ from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -85,8 +87,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_with_summary(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and take aggregates of all rows in the same pass, as JSON values."""
+    name = unique_name("summary")
+    values = F.struct(*[value.alias(label) for label, value in aggregates.items()])
+    as_json = F.to_json(values, {"ignoreNullFields": "false"}).alias(name)
+    observed = df.observe(name, as_json)
+    rows = materialize(observed)
+    # An Observation would wait for an event, which a busy cluster may drop; the plan has the values
+    # at once. It lacks them only where Spark has optimised an empty result away.
+    found = observed._jdf.queryExecution().observedMetrics().get(name)
+    text = found.get().getString(0) if found.isDefined() else rows.agg(as_json).first()[0]
+    return rows, json.loads(text)
+
+
 def materialize_as_table(df: DataFrame) -> DataFrame:
-    """``materialize`` for the state of a loop, by way of a Parquet table.
+    """``materialize`` by way of a Parquet table, for large results and the state of a loop.
 
     A checkpoint inherits the size estimate of its plan, and every join multiplies estimates. In
     a loop those numbers soon have millions of digits; a table starts again from its real size.

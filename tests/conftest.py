@@ -42,6 +42,20 @@ def at_any_scale(request):
         request.getfixturevalue("at_scale")
 
 
+@pytest.fixture
+def setting(spark):
+    """Sets a session option for one test."""
+    names = []
+
+    def apply(name, value):
+        names.append(name)
+        spark.conf.set(name, value)
+
+    yield apply
+    for name in names:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """Within ``with stop_at(owner, name)``, a job stops where it would call that function."""

@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,6 +68,18 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in df.toArrow().columns]))
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that grows by one whenever any job computes one of them."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), reads
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in Path(folder).glob("*.parquet"):

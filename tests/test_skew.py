@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.joins import lookup_first
 from tallyline.operators.ordering import along_groups, assign_ids, first_rows, limit_rows
 from tallyline.operators.ranking import group_medians, top_ranked
-from tallyline.operators.skew import find_crowding, fits_broadcast, salted_join
+from tallyline.operators.skew import Lookup, find_crowding, salted_join
 from tallyline.operators.versions import latest_versions, version_history
 from tests.support import assert_rows, frame, rows_of
 
@@ -40,10 +40,15 @@ def test_only_crowded_keys_are_split(spark, at_scale):
     assert find_crowding(df, ["key", "position"]) is None
 
 
-def test_broadcasts_are_decided_by_measured_size(spark):
-    assert fits_broadcast(spark.range(1000).selectExpr("repeat('x', 100) AS text"))
-    assert not fits_broadcast(spark.range(1000).selectExpr("array(repeat('x', 100000)) AS texts"))
-    assert fits_broadcast(spark.range(0))
+@pytest.mark.parametrize("stored", [False, True])
+def test_broadcasts_are_decided_by_measured_size(spark, stored):
+    def is_small(rows):
+        return Lookup(rows, rows.columns, stored).is_small
+
+    assert is_small(spark.range(1000).selectExpr("repeat('x', 100) AS text"))
+    assert not is_small(spark.range(1000).selectExpr("array(repeat('x', 100000)) AS texts"))
+    assert is_small(spark.range(0))
+    assert is_small(spark.range(9).join(spark.range(9).distinct().filter("hash(id) = 0"), "id"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -135,6 +140,13 @@ def test_versions_of_a_much_restated_key(spark, at_any_scale):
     assert_rows(latest_versions(df, ["key"], ["day", "position"]), latest)
 
 
+def test_the_version_starts_of_a_crowded_key_are_found_only_once(spark, at_scale):
+    rows = spark.range(100).selectExpr("'hot' AS key", "DATE '2020-01-01' AS day", "id", "-id AS n")
+    history = version_history(rows, ["key"], ["day", "id"], ["n"])
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and plan.count("lag(") <= 1
+
+
 def test_lookup_takes_the_first_match_and_keeps_every_row(spark, at_any_scale):
     places = [(None, "c")] * 20 + [("", "c"), ("ab", "c"), ("a", "bc")]
     df = frame(spark, "a string, b string", places)
