@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from tallyline.plans import schema
 from tallyline.session import materialize, run_together
 from tallyline.sinks.catalog import CHUNK, Store, Table
 from tallyline.sinks.loading import append_new, chunk_files, compact_table, upsert
+from tallyline.sinks.rollups import Rollup, refresh_rollup
 from tallyline.sources.tables import load_table
 
 
@@ -32,8 +34,10 @@ def load_reports(spark: SparkSession, folder: str) -> DataFrame:
     return screen_reports(load_table(spark, folder, "daily_reports")).rows
 
 
-def merge_reports(batch: DataFrame, store: Store, strict: bool = False) -> Table:
-    """Upsert a batch of staged reports into the series, and return the series.
+def merge_reports(
+    batch: DataFrame, store: Store, strict: bool = False, rollups: Sequence[Rollup] = ()
+) -> Table:
+    """Upsert a batch of staged reports into the series, refresh its ``rollups`` and return it.
 
     Reports without a country or a time are quarantined. With ``strict``, any of the
     ``report_violations`` raises ``ConstraintError`` instead, before anything is written.
@@ -42,10 +46,14 @@ def merge_reports(batch: DataFrame, store: Store, strict: bool = False) -> Table
         require_none(report_violations(batch), "the batch of reports")
     rows, rejected = screen_reports(batch)
     series = store.table(schema.SERIES)
+
+    def merge() -> None:
+        merged = upsert(rows, series, REPORT_VERSION)
+        for rollup in rollups:
+            refresh_rollup(series, rollup, merged.rows)
+
     run_together(
-        store.spark,
-        lambda: upsert(rows, series, REPORT_VERSION),
-        lambda: append_new(rejected, store.table(schema.REJECTED_REPORTS)),
+        store.spark, merge, lambda: append_new(rejected, store.table(schema.REJECTED_REPORTS))
     )
     return series
 

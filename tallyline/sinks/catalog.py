@@ -141,10 +141,11 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return _chunks_named(row[0] for row in listed)
 
-    def chunks_of(self, df: DataFrame) -> set[date]:
-        """The chunks into which the rows of ``df`` fall."""
-        chunks = df.select(self._chunk(df).alias(CHUNK)).dropna().distinct()
-        return {row[0] for row in chunks.collect()}
+    def chunk_column(self, df: DataFrame) -> Column:
+        """The chunk into which a row of ``df`` falls; null if the table has no chunks."""
+        if not self.spec.chunk_by:
+            return F.lit(None).cast("date")
+        return day_bucket(CHUNK_DAYS, day_of(df, self.spec.chunk_by))
 
     def conform(self, df: DataFrame) -> DataFrame:
         """``df`` with exactly the declared columns and types."""
@@ -182,11 +183,15 @@ class Table:
         ``kept`` are rows straight from a scan of this table. They lie well already, so they are
         copied along without a shuffle.
         """
-        load = self._new_load()
         rows = self._chunked(df, rebalance=True)
         if kept is not None:
             rows = rows.unionByName(self._chunked(kept, rebalance=False))
-        writer = self._sorted(rows).write
+        return self.write_as_partitioned(rows)
+
+    def write_as_partitioned(self, rows: DataFrame) -> str:
+        """``write_load`` for rows of ``scan``: each partition gives a sorted file per chunk."""
+        load = self._new_load()
+        writer = self._sorted(rows).write.option("maxRecordsPerFile", 0)
         (writer.partitionBy(CHUNK) if self.spec.chunk_by else writer).parquet(load)
         return load
 
@@ -247,25 +252,31 @@ class Table:
         extent = f"FOR COLUMNS {', '.join(names)}" if columns else ""
         self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS {extent}")
 
+    def properties(self) -> dict[str, str]:
+        """The values that jobs have saved with the table."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
     def get_property(self, key: str) -> str | None:
-        """A value that a job has saved with the table."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
+        """One of the ``properties``."""
+        return self.properties().get(key)
+
+    def set_properties(self, values: Mapping[str, str]) -> None:
+        """Save one or more values with the table."""
+        pairs = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in values.items())
+        self._alter(f"SET TBLPROPERTIES ({pairs})")
 
     def set_property(self, key: str, value: str | None) -> None:
         """Save a value with the table; ``None`` removes it."""
         if value is None:
             self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({_text(key)})")
         else:
-            self._alter(f"SET TBLPROPERTIES ({_text(key)} = {_text(value)})")
-
-    def _chunk(self, df: DataFrame) -> Column:
-        return day_bucket(CHUNK_DAYS, day_of(df, self.spec.chunk_by))
+            self.set_properties({key: value})
 
     def _chunked(self, df: DataFrame, rebalance: bool) -> DataFrame:
         """Rows as stored. Rebalancing gathers each chunk in few tasks, yet splits a large one."""
         rows, parts = self.conform(df), []
         if self.spec.chunk_by:
-            rows, parts = rows.withColumn(CHUNK, self._chunk(rows)), [CHUNK]
+            rows, parts = rows.withColumn(CHUNK, self.chunk_column(rows)), [CHUNK]
         return rows.hint("rebalance", *parts) if rebalance else rows
 
     def _sorted(self, rows: DataFrame) -> DataFrame:

@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.folders import folder_size
+from tallyline.folders import FolderSize, folder_size
 from tallyline.operators.constraints import check_constraints, require_none
 from tallyline.operators.reshape import union_tagged
-from tallyline.operators.skew import fits_broadcast
+from tallyline.operators.skew import fits_broadcast, setting_in_bytes, total_bytes
 from tallyline.operators.versions import latest_versions
+from tallyline.session import materialize_with_summary
 from tallyline.sinks.catalog import CHUNK, Table, chunk_of
 
-SMALL_FILE_BYTES = 8 * 2**20
-
+_COMPACTED = "tallyline.compacted"
 _INCOMING = "_incoming"
 
 
+class Batch(NamedTuple):
+    """A batch reduced to one row per key, with the chunks and the size of those keys."""
+
+    rows: DataFrame
+    chunks: set[date]
+    key_bytes: int
+
+
 def replace_table(df: DataFrame, target: Table) -> Table:
     """Replace a table's rows, unless they break its key or required columns.
 
@@ -37,38 +47,42 @@ def replace_table(df: DataFrame, target: Table) -> Table:
     return target
 
 
-def upsert(batch: DataFrame, target: Table, order: Sequence[str] = ()) -> None:
-    """Insert new keys and overwrite stored ones whole, nulls included.
+def upsert(batch: DataFrame, target: Table, order: Sequence[str] = ()) -> Batch:
+    """Insert new keys and overwrite stored ones whole, nulls included; return the reduced batch.
 
     Of several rows for a key the greatest in ``order`` wins, and the batch on a tie, so late and
-    replayed rows cannot undo newer ones. The chunk column must be part of the key; only the
-    chunks that the batch touches are then read and rewritten. If the batch's keys are few enough
-    to broadcast, the other rows of those chunks are not even shuffled.
+    replayed rows cannot undo newer ones. The batch is read once. The chunk column must be part of
+    the key; only the chunks that the batch touches are then read and rewritten. If the batch's keys
+    are few enough to broadcast, the other rows of those chunks are not even shuffled.
     """
     spec, keys = target.spec, list(target.spec.keys)
     if spec.chunk_by and spec.chunk_by not in keys:
         raise ValueError(f"a key of {target.name} could move between chunks")
-    batch = target.conform(batch)
-    chunks = target.chunks_of(batch) if spec.chunk_by else None
-    if chunks == set():
-        return
-    contested, kept = target.read(chunks), None
-    if chunks and chunks & target.chunks() and fits_broadcast(batch.select(keys)):
-        batch_keys = F.broadcast(batch.select(keys))
-        kept = contested.join(batch_keys, keys, "left_anti")
-        contested = contested.join(batch_keys, keys, "left_semi")
-    rows = union_tagged({False: contested, True: batch}, _INCOMING)
-    target.publish(target.write_load(latest_versions(rows, keys, [*order, _INCOMING]), kept))
+    rows, chunks, key_bytes = reduced = _reduce(batch, target, order)
+    if not key_bytes:
+        return reduced
+    kept = None
+    if not spec.chunk_by or chunks & target.chunks():
+        contested = target.read(chunks if spec.chunk_by else None)
+        if spec.chunk_by and fits_broadcast(target.spark, key_bytes):
+            batch_keys = F.broadcast(rows.select(keys))
+            kept = contested.join(batch_keys, keys, "left_anti")
+            contested = contested.join(batch_keys, keys, "left_semi")
+        both = union_tagged({False: contested, True: rows}, _INCOMING)
+        rows = latest_versions(both, keys, [*order, _INCOMING])
+    target.publish(target.write_load(rows, kept))
+    return reduced
 
 
 def append_new(batch: DataFrame, target: Table, order: Sequence[str] = ()) -> None:
-    """Append one row, the greatest in ``order``, for each key that the table lacks."""
-    keys = list(target.spec.keys)
-    chunks = target.chunks_of(batch) if target.spec.chunk_by else None
-    if not chunks and batch.isEmpty():
-        return
-    rows = latest_versions(target.conform(batch), keys, order)
-    target.append(rows.join(target.read(chunks), keys, "left_anti"))
+    """Append one row, the greatest in ``order``, for each key that the table lacks.
+
+    The batch is read once, and of the table only the keys in the batch's chunks.
+    """
+    rows, chunks, key_bytes = _reduce(batch, target, order)
+    if key_bytes:
+        stored = target.read(chunks if target.spec.chunk_by else None)
+        target.append(rows.join(stored, list(target.spec.keys), "left_anti"))
 
 
 def replace_days(df: DataFrame, target: Table, days: Collection[date]) -> None:
@@ -78,14 +92,27 @@ def replace_days(df: DataFrame, target: Table, days: Collection[date]) -> None:
     target.replace_chunks(df, chunks, kept=other_days)
 
 
-def compact_table(target: Table, column_statistics: bool = True) -> None:
-    """Rewrite each chunk of many small files as few sorted ones; then collect statistics."""
-    if not target.spec.chunk_by:
-        # The table's folder also holds the marker of a successful write.
-        if _is_fragmented(target, None, other_files=1):
-            target.replace(target.read())
-    elif chunks := [chunk for chunk in target.chunks() if _is_fragmented(target, chunk)]:
-        target.replace_chunks(target.read(chunks), chunks)
+def compact_table(
+    target: Table, chunks: Collection[date] | None = None, column_statistics: bool = True
+) -> None:
+    """Rewrite the given chunks, or all, as sorted files with disjoint ranges; collect statistics.
+
+    Files aim at ``spark.sql.files.maxPartitionBytes``, but a chunk never gets more than it had.
+    Only a chunk that is in this state already is passed over: one that is a single file, as every
+    file is written sorted, or one that has not changed since it was compacted.
+    """
+    parts = (target.chunks() if chunks is None else chunks) if target.spec.chunk_by else [None]
+    compacted = target.properties()
+    file_bytes = setting_in_bytes(target.spark, "spark.sql.files.maxPartitionBytes")
+    file_counts = {}
+    for part in parts:
+        state, size = _stored_state(target, part)
+        if size.files > 1 and compacted.get(f"{_COMPACTED}.{part}") != state:
+            file_counts[part] = min(size.files, math.ceil(size.bytes / file_bytes))
+    if file_counts:
+        target.publish(target.write_as_partitioned(_in_ranges(target, file_counts)))
+        states = {f"{_COMPACTED}.{part}": _stored_state(target, part)[0] for part in file_counts}
+        target.set_properties(states)
     target.analyze(column_statistics)
 
 
@@ -97,6 +124,34 @@ def chunk_files(target: Table, name: str = "files") -> DataFrame:
     return target.spark.createDataFrame(pa.table({CHUNK: chunks, name: files}))
 
 
-def _is_fragmented(target: Table, chunk: date | None, other_files: int = 0) -> bool:
-    size = folder_size(target.spark, target.location(chunk))
-    return size.files - other_files > math.ceil(size.bytes / SMALL_FILE_BYTES)
+def _reduce(batch: DataFrame, target: Table, order: Sequence[str]) -> Batch:
+    keys = list(target.spec.keys)
+    rows = latest_versions(target.conform(batch), keys, order)
+    rows, summary = materialize_with_summary(
+        rows, chunks=F.collect_set(target.chunk_column(rows)), size=total_bytes(rows.select(keys))
+    )
+    return Batch(rows, set(map(date.fromisoformat, summary["chunks"])), summary["size"])
+
+
+def _stored_state(target: Table, chunk: date | None) -> tuple[str, FolderSize]:
+    """A text that changes with every write to a chunk, and the size of its data files."""
+    location = target.location(chunk)
+    size = folder_size(target.spark, location)
+    # The folder of a table without chunks also holds the marker of a successful write.
+    return f"{location} {size.files}", size._replace(files=size.files - (chunk is None))
+
+
+def _in_ranges(target: Table, file_counts: Mapping[date | None, int]) -> DataFrame:
+    """The rows of each chunk, cut along the table's sort order into a partition per file."""
+    rows, order = target.scan(), target.spec.sort_by or target.spec.keys
+
+    def cut(part: DataFrame, count: int) -> DataFrame:
+        return part.repartitionByRange(count, *order) if order else part.repartition(count)
+
+    if not target.spec.chunk_by:
+        return cut(rows, file_counts[None])
+    chunk = F.col(CHUNK)
+    parts = [cut(rows.filter(chunk == day), n) for day, n in file_counts.items() if n > 1]
+    if single := [day for day, count in file_counts.items() if count == 1]:
+        parts.append(rows.filter(chunk.isin(single)).repartition(CHUNK))
+    return reduce(DataFrame.union, parts)

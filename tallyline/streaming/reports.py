@@ -41,8 +41,7 @@ def watch_report_folder(
 
     def load(batch: DataFrame) -> None:
         lines = number_scanned(batch, "line_pos", folder)
-        headers = report_headers(lines)
-        days = report_days(headers)
+        days, headers = report_days(lines), report_headers(lines)
         parsed = materialize(parse_report_lines(lines, headers)).withColumnsRenamed(
             {"line_pos": "line_no", "fault": "reason"}
         )
@@ -67,11 +66,7 @@ def keep_change_view(
     reports: DataFrame, checkpoint: str, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``series`` current, and after each batch repair its buckets of ``daily_change``."""
-
-    def merge(batch: DataFrame) -> None:
-        series = merge_reports(batch, store)
-        refresh_rollup(series, schema.DAILY_CHANGE, screen_reports(batch).rows)
-
+    merge = partial(merge_reports, store=store, rollups=[schema.DAILY_CHANGE])
     return for_each_batch(reports, merge, checkpoint, every)
 
 

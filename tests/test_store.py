@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyline.operators.constraints import ConstraintError, check_constraints
@@ -12,7 +13,7 @@ from tallyline.plans import schema
 from tallyline.sinks.catalog import Store, Table, TableSpec
 from tallyline.sinks.loading import append_new, compact_table, replace_table, upsert
 from tallyline.sinks.rollups import drop_before
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, counting_reads, frame
 
 COLUMNS = "id int, day date, value int, version int"
 SPEC = TableSpec(
@@ -139,7 +140,7 @@ def test_a_range_read_opens_only_its_chunks(table):
     assert scan.metrics().apply("numFiles").value() == 1
 
 
-def test_compaction_rewrites_only_fragmented_chunks(spark, table, stop_at):
+def test_compaction_survives_a_stop_and_passes_over_a_single_sorted_file(spark, table, stop_at):
     table.append(frame(spark, COLUMNS, [(0, WEEKS[0], 1, 1)]))
     expected, compact = [(0, WEEKS[0], 1, 1), *ROWS], files(table, WEEKS[1])
     with stop_at(Table, "publish"):
@@ -152,6 +153,36 @@ def test_compaction_rewrites_only_fragmented_chunks(spark, table, stop_at):
     assert (statistics["min"], statistics["max"]) == ("1", "10")
 
 
+@pytest.mark.parametrize("file_size, expected_files", [("128m", 1), ("1m", 3)])
+def test_compaction_sorts_large_files_into_disjoint_ranges_once(
+    spark, store, setting, file_size, expected_files
+):
+    table = store.table(replace(SPEC, columns={**SPEC.columns, "filler": "binary"}))
+    filler = "unhex(sha2(string(id), 512)) AS filler"
+    columns = [f"DATE '{WEEKS[0]}' AS day", "1 AS version", filler]
+    for load in range(3):
+        table.append(spark.range(load, 420_000, 3, 1).selectExpr("id", *columns), rebalance=False)
+
+    def paths():
+        return [Path(urlsplit(uri).path) for uri in files(table, WEEKS[0])]
+
+    assert [path.stat().st_size > 8 * 2**20 for path in paths()] == [True] * 3
+    setting("spark.sql.files.maxPartitionBytes", file_size)
+    compact_table(table)
+    ids = sorted(pq.ParquetFile(path).read(["id"])["id"].to_pylist() for path in paths())
+    assert len(ids) == expected_files and sum(ids, []) == list(range(420_000))
+    compacted = files(table, WEEKS[0])
+    compact_table(table)
+    assert files(table, WEEKS[0]) == compacted
+
+
+@pytest.mark.parametrize("load", [upsert, append_new])
+def test_a_batch_is_read_once(spark, table, load, at_any_scale):
+    batch, reads = counting_reads(frame(spark, COLUMNS, [ROWS[0], (2, WEEKS[1], 5, 1)]))
+    load(batch, table, ["version"])
+    assert reads.value == 2 and table.read().count() == 4
+
+
 def test_properties_are_kept_with_the_table(store, table):
     table.set_property("note", "it's a \\ note")
     assert store.table(SPEC).get_property("note") == "it's a \\ note"
