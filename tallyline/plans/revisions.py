@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.model import DAILIES, FACT_KEY, TIME, TOTALS
 from tallyline.operators.buckets import STATISTICS
 from tallyline.operators.constraints import Screened, screen_required
+from tallyline.operators.series import ONE_DAY
 from tallyline.operators.skew import Lookup
 from tallyline.plans import schema
 from tallyline.plans.facts import FACT_COLUMNS, store_facts, with_dailies
@@ -17,7 +18,7 @@ from tallyline.plans.rollups import metric_rollup
 from tallyline.session import materialize, run_together
 from tallyline.sinks.catalog import Store, Table
 from tallyline.sinks.loading import append_new, upsert
-from tallyline.sinks.rollups import kept_from, rebuild_rollup, refresh_rollup
+from tallyline.sinks.rollups import drop_before, kept_from, rebuild_rollup, refresh_rollup
 from tallyline.sources.tables import load_table
 
 
@@ -82,6 +83,21 @@ def apply_total_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return revise_facts(load_table(spark, sf_dir, "total_revisions"), store)
 
 
+def revise_after_expiry(
+    spark: SparkSession, sf_dir: str, cutoff: date = date(2020, 3, 5), store: Store | None = None
+) -> DataFrame:
+    """Store the facts, expire the weeks before ``cutoff``, apply the feed, and return what remains.
+
+    The result is the same as if the feed had come first: expired days do not come back, and the
+    first day that remains is still counted from the day before it.
+    """
+    store = store or Store.scratch(spark)
+    facts = store_facts(load_table(spark, sf_dir, "location_totals"), store)
+    drop_before(facts, cutoff, cascade=list(schema.METRIC_ROLLUPS.values()))
+    revise_facts(load_table(spark, sf_dir, "total_revisions"), store)
+    return facts.read().select(*FACT_COLUMNS)
+
+
 def append_new_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the bare totals, add just the feed's new days, and show which rows were appended."""
     store = Store.scratch(spark)
@@ -118,8 +134,12 @@ def _updated_facts(revisions: DataFrame, facts: Table, first_day: date | None) -
     days = nearby.groupBy("loc_id", F.date_add(TIME, "offset").alias(TIME)).agg(
         F.max(revision).alias("revision"), F.max(F.col("offset") >= 0).alias("affected")
     )
-    scope = Lookup(days, FACT_KEY)
-    stored = facts.read(facts.chunks_of(scope.rows)).select(
+    scope = Lookup(days, FACT_KEY, chunks=F.collect_set(facts.chunk_column(days)))
+    stored = facts.read(map(date.fromisoformat, scope.summary["chunks"]))
+    if first_day:
+        expired = facts.store.table(schema.EXPIRED_FACTS)
+        stored = stored.union(expired.read_between(first_day - ONE_DAY, first_day))
+    stored = stored.select(
         *FACT_KEY,
         F.struct("revision_id", *TOTALS).alias("stored"),
         F.struct(*DAILIES).alias("stored_dailies"),
@@ -132,26 +152,14 @@ def _updated_facts(revisions: DataFrame, facts: Table, first_day: date | None) -
         .filter("newest IS NOT NULL")
         .select("*", "newest.*")
     )
-    derived = with_dailies(current)
-    if first_day:
-        derived = derived.withColumns(_dailies_after_expiry(first_day))
     change = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored").dropFields("revision_id") != F.struct(*TOTALS), "revised")
         .when(F.col("stored_dailies") != F.struct(*DAILIES), "knock_on")
     )
     return (
-        derived.withColumn("change", change)
+        with_dailies(current)
+        .withColumn("change", change)
         .filter("affected AND (change IS NOT NULL OR newest != stored)")
         .select(*FACT_COLUMNS, "revision_id", "change")
     )
-
-
-def _dailies_after_expiry(first_day: date) -> dict[str, Column]:
-    """The day before ``first_day`` is gone, but the stored increments still imply its totals."""
-    dailies = {}
-    for total, daily in zip(TOTALS, DAILIES):
-        implied = F.col("stored")[total] - F.col("stored_dailies")[daily]
-        before = F.coalesce(F.when(F.col(TIME) == first_day, implied), F.lit(0))
-        dailies[daily] = F.col(daily) - before
-    return dailies

@@ -4,6 +4,7 @@ from tallyline.plans.common_sql import (
     FACTS,
     REVISED_FACTS,
     WINNING_REVISIONS,
+    facts_of,
     per_metric,
     rollup_of,
 )
@@ -33,3 +34,12 @@ REFRESHED_ROLLUP = f"""
     FROM {rollup_of(REVISED_FACTS, "confirmed", 7)} n
     LEFT JOIN {rollup_of(FACTS, "confirmed", 7)} o ON o.loc_id = n.loc_id AND o.bucket = n.bucket
 """
+
+FACTS_AFTER_EXPIRY = f"""
+    WITH accepted AS (FROM {WINNING_REVISIONS} WHERE observation_date >= DATE '2020-03-02'),
+    totals AS (
+        FROM accepted
+        UNION ALL
+        FROM location_totals ANTI JOIN accepted USING (loc_id, observation_date))
+    SELECT * EXCLUDE (rise) FROM {facts_of("totals")} WHERE observation_date >= DATE '2020-03-02'
+"""

@@ -18,7 +18,7 @@ from tallyline.plans.facts import store_facts, with_dailies
 from tallyline.plans.schema import METRIC_ROLLUPS
 from tallyline.session import run_together
 from tallyline.sinks.catalog import Store, Table
-from tallyline.sinks.rollups import drop_before, refresh_rollup
+from tallyline.sinks.rollups import drop_before, refresh_rollup, replace_rollup
 from tallyline.sources.tables import load_table
 
 
@@ -42,8 +42,7 @@ def named_rollups(facts: DataFrame) -> dict[str, DataFrame]:
 
 def store_rollup(facts: DataFrame, store: Store, period: str) -> Table:
     """Replace the stored rollups of one period, which SQL then finds as ``<metric>_<period>``."""
-    rollup = METRIC_ROLLUPS[period]
-    return _with_views(store.table(rollup.spec).replace(rollup.aggregate(facts)), period)
+    return _with_views(replace_rollup(facts, store, METRIC_ROLLUPS[period]), period)
 
 
 def rebuild_metric_rollups(facts: Table) -> None:

@@ -11,7 +11,7 @@ from tallyline.model import DAILIES, FACT_KEY, METRICS, PLACE, POINT, SERIES_KEY
 from tallyline.operators.buckets import STATISTICS, bucket_change, bucket_stats
 from tallyline.operators.series import bucket_of
 from tallyline.sinks.catalog import TableSpec
-from tallyline.sinks.rollups import Rollup
+from tallyline.sinks.rollups import Rollup, expired_days
 
 _PLACE = dict.fromkeys(PLACE, "string")
 _POINT = dict.fromkeys(POINT, "double")
@@ -112,6 +112,16 @@ FACTS = TableSpec(
     defaults={**dict.fromkeys(DAILIES, 0), "revision_id": None},
 )
 FACTS_STAGING = FACTS.like("facts_staging")
+EXPIRED_FACTS = expired_days(FACTS)
+STAGED_COUNTS = {
+    metric: TableSpec(
+        f"staged_{metric}",
+        {"loc_id": "bigint", TIME: "date", "observation_count": "int"},
+        keys=FACT_KEY,
+        required=("observation_count",),
+    )
+    for metric in METRICS
+}
 
 # Quarantines: what a job has set aside, and why.
 
@@ -164,6 +174,7 @@ REJECTED_BODIES = TableSpec(
 REJECTED_FILES = TableSpec(
     "rejected_files", {"file_name": "string", "reason": "string"}, keys=("file_name",)
 )
+REJECTED_ROWS = TableSpec("rejected_rows", dict.fromkeys(("dataset", "reason", "row"), "string"))
 
 # Rollups.
 
@@ -253,6 +264,8 @@ TABLES = (
     DAY_TOTALS,
     FACTS,
     FACTS_STAGING,
+    EXPIRED_FACTS,
+    *STAGED_COUNTS.values(),
     REJECTED_LINES,
     UNLOADED_LINES,
     REJECTED_SNAPSHOT_LINES,
@@ -262,6 +275,7 @@ TABLES = (
     REJECTED_CELLS,
     REJECTED_BODIES,
     REJECTED_FILES,
+    REJECTED_ROWS,
     WEEKLY_PEAKS,
     *[rollup.spec for rollup in (DAILY_CHANGE, WEEKLY_REPORTS, *METRIC_ROLLUPS.values())],
 )

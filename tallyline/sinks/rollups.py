@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyline.functions.times import bucket_start
-from tallyline.operators.series import bucket_of, day_of
+from tallyline.operators.series import ONE_DAY, bucket_of, day_of
 from tallyline.operators.skew import Lookup
-from tallyline.sinks.catalog import CHUNK_DAYS, Table, TableSpec, chunk_of
+from tallyline.sinks.catalog import Store, Table, TableSpec, chunk_of
 
+_BUILT = "tallyline.built"
 _KEPT_FROM = "tallyline.kept_from"
 
 
@@ -29,9 +31,17 @@ class Rollup:
     aggregate: Callable[[DataFrame], DataFrame]
 
 
+def replace_rollup(rows: DataFrame, store: Store, rollup: Rollup) -> Table:
+    """Replace a stored rollup by that of all its source's ``rows``, and mark it as built."""
+    target = store.table(rollup.spec)
+    target.set_property(_BUILT, None)
+    target.replace(rollup.aggregate(rows)).set_property(_BUILT, "true")
+    return target
+
+
 def rebuild_rollup(source: Table, rollup: Rollup) -> Table:
     """Compute a rollup from the whole source, replace the stored one and return it."""
-    return source.store.table(rollup.spec).replace(rollup.aggregate(source.read()))
+    return replace_rollup(source.read(), source.store, rollup)
 
 
 def refresh_rollup(source: Table, rollup: Rollup, changed: DataFrame) -> Table:
@@ -39,18 +49,18 @@ def refresh_rollup(source: Table, rollup: Rollup, changed: DataFrame) -> Table:
 
     ``changed`` gives the keys and times of source rows that were added, altered or removed. It
     may list too many, so after a stop the same batch can simply be passed again. A rollup that
-    is still empty is built whole.
+    has never been built to the end is built whole.
     """
     target = source.store.table(rollup.spec)
-    if not target.chunks():
+    if not target.get_property(_BUILT):
         return rebuild_rollup(source, rollup)
 
     def with_bucket(rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", bucket_of(rows, source.spec.chunk_by, rollup.width_days))
 
-    touched = Lookup(with_bucket(changed).select(*rollup.spec.keys).distinct(), rollup.spec.keys)
-    first_days = touched.rows.select(day_of(touched.rows, "bucket")).distinct().collect()
-    starts = [row[0] for row in first_days]
+    buckets = with_bucket(changed).select(*rollup.spec.keys).distinct()
+    touched = Lookup(buckets, rollup.spec.keys, starts=F.collect_set(day_of(buckets, "bucket")))
+    starts = list(map(date.fromisoformat, touched.summary["starts"]))
     if starts:
         days = {start + timedelta(days=n) for start in starts for n in range(rollup.width_days)}
         nearby = source.read({chunk_of(day) for day in days})
@@ -69,24 +79,35 @@ def drop_before(source: Table, cutoff: date, cascade: Sequence[Rollup] = ()) ->
     """Drop the chunks that lie wholly before ``cutoff``, and their share of the given rollups.
 
     No remaining source chunk is rewritten. In a rollup, only the bucket that straddles the first
-    remaining day is recomputed.
+    remaining day is recomputed; rollups that the store lacks are not made. The table remembers the
+    expiry, and keeps the rows of the last expired day aside; see ``kept_from``.
     """
     first_kept = chunk_of(cutoff)
-    if expired := [chunk for chunk in source.chunks() if chunk < first_kept]:
-        source.set_property(_KEPT_FROM, (max(expired) + timedelta(CHUNK_DAYS)).isoformat())
-        source.drop_chunks(expired)
+    if first_kept > (kept_from(source) or date.min):
+        last_day = first_kept - ONE_DAY
+        rows = source.read_between(last_day, first_kept)
+        source.store.table(expired_days(source.spec)).replace_chunks(rows, [chunk_of(last_day)])
+        source.set_property(_KEPT_FROM, first_kept.isoformat())
+        source.drop_chunks(chunk for chunk in source.chunks() if chunk < first_kept)
     for rollup in cascade:
+        if not source.store.existing([rollup.spec]):
+            continue
         target = source.store.table(rollup.spec)
         straddling = bucket_start(rollup.width_days, first_kept)
         edge = chunk_of(straddling)
         target.drop_chunks(chunk for chunk in target.chunks() if chunk < edge)
-        if edge < first_kept:
+        if edge < first_kept and target.get_property(_BUILT):
             remaining = source.read_between(first_kept, straddling + timedelta(rollup.width_days))
             target.replace_chunks(rollup.aggregate(remaining), [edge])
 
 
 def kept_from(source: Table) -> date | None:
-    """The day after the last that ``drop_before`` took; ``None`` if that past has been reloaded."""
+    """The first day that ``drop_before`` has left; ``None`` if the past has been reloaded."""
     saved = source.get_property(_KEPT_FROM)
     day = date.fromisoformat(saved) if saved else None
     return day if day and all(chunk >= day for chunk in source.chunks()) else None
+
+
+def expired_days(source: TableSpec) -> TableSpec:
+    """The table with the day before ``kept_from``, from which the next one's changes count."""
+    return source.like(f"{source.name}_expired_days")

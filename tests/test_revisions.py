@@ -114,3 +114,22 @@ def test_revisions_neither_revive_expired_days_nor_recount_them(spark, store, fa
     assert_rows(rejected, [(1, "expired")])
     facts.replace(whole)
     assert revise_facts(feed, store).count() == 3
+
+
+def test_expiry_before_any_rollup_exists_then_a_refresh_equals_a_rebuild(spark, facts):
+    facts.store.table(schema.METRIC_ROLLUPS["3days"].spec)
+    drop_before(facts, march(10), list(schema.METRIC_ROLLUPS.values()))
+    refresh_metric_rollups(facts, affected_days(revisions(spark, (1, 17, 1))))
+    assert_rollups_match(facts)
+
+
+def test_a_day_added_right_after_the_expired_ones_is_counted_from_them(spark, store):
+    totals = frame(spark, ddl(schema.DAY_TOTALS.columns), [(1, march(8), 80, 0, 0)])
+    facts = store_facts(totals, store)
+    for cutoff in (march(10), march(10), march(3)):
+        drop_before(facts, cutoff)
+    feed = revisions(spark, (1, 8, 1), (2, 9, 93))
+    revise_facts(feed, store)
+    assert_rows(facts.read().select("observation_date", "confirmed_daily"), [(march(9), 13)])
+    stored = facts.scan().inputFiles()
+    assert revise_facts(feed, store).isEmpty() and facts.scan().inputFiles() == stored
