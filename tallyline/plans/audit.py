@@ -23,7 +23,7 @@ from tallyline.sources.tables import load_table
 def audit_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Per listed report, its line counts by class, its verdict, and whether its header is new."""
     reports = listing.filter(dated_after(None)).select("file_name")
-    headers = report_headers(lines)
+    headers = materialize(report_headers(lines))
     in_order = assign_ids(headers.join(reports, "file_name", "left_semi"), ["file_date"], "turn")
     earlier = in_order.select((F.col("turn") + 1).alias("turn"), F.col("header").alias("before"))
     layouts = in_order.join(earlier, "turn", "left").select(

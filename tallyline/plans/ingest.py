@@ -13,7 +13,6 @@ from tallyline.functions.text import is_blank, parse_latitude, parse_longitude
 from tallyline.model import METRICS, PLACE, POINT, SERIES_KEY
 from tallyline.operators.columns import compute_once, project_points
 from tallyline.operators.constraints import Screened
-from tallyline.operators.skew import join_lookup
 from tallyline.plans import schema
 from tallyline.plans.progress import read_marker, save_marker
 from tallyline.session import materialize, run_together
@@ -22,8 +21,8 @@ from tallyline.sinks.loading import compact_table, replace_days, replace_table,
 from tallyline.sinks.rollups import refresh_rollup
 from tallyline.sources.lines import field_at, with_fields
 from tallyline.sources.reports import (
-    dated_after,
     file_verdicts,
+    lines_of_days,
     parse_report_lines,
     read_new_files,
     report_days,
@@ -42,6 +41,8 @@ class IngestSummary:
     loaded_files: list[str]
     refused_files: list[str]
     series_rows: int
+    # The snapshot always comes from the newest report, so it deserves a look if that was refused.
+    snapshot_from_refused_file: bool = False
 
 
 def ingest_reports(folder: str, store: Store) -> IngestSummary:
@@ -58,12 +59,12 @@ def ingest_lines(lines: DataFrame, store: Store) -> IngestSummary:
     nothing is written, and otherwise only the weeks that they touch are read.
     """
     series = store.table(schema.SERIES)
-    headers = report_headers(lines, after=read_marker(series))
-    days = report_days(headers)
+    days = report_days(lines, after=read_marker(series))
     if not days:
         return IngestSummary([], [], series.read().count())
 
-    parsed = materialize(parse_report_lines(lines, headers))
+    lines = lines_of_days(lines, days)
+    parsed = materialize(parse_report_lines(lines, report_headers(lines)))
     refusals = file_verdicts(parsed).filter("NOT accepted")
     refused = [report_name(day) for day in report_days(refusals)]
     in_refused_file = F.col("file_name").isin(refused)
@@ -73,22 +74,23 @@ def ingest_lines(lines: DataFrame, store: Store) -> IngestSummary:
     )
 
     def update_series() -> None:
-        upsert(good, series, order=["file_date"])
+        merged = upsert(good, series, order=["file_date"])
         run_together(
             store.spark,
-            lambda: refresh_rollup(series, schema.DAILY_CHANGE, good),
-            lambda: compact_table(series, column_statistics=False),
+            lambda: refresh_rollup(series, schema.DAILY_CHANGE, merged.rows),
+            lambda: compact_table(series, merged.chunks, column_statistics=False),
         )
 
     run_together(
         store.spark,
         update_series,
         lambda: replace_days(unloaded, store.table(schema.UNLOADED_LINES), days),
-        lambda: compact_table(_replace_snapshot(lines, headers, days[-1], store)),
+        lambda: compact_table(_replace_snapshot(lines, days[-1], store)),
     )
     save_marker(series, days[-1])
     loaded = [name for name in map(report_name, days) if name not in refused]
-    summary = IngestSummary(loaded, refused, series.read().count())
+    newest_refused = report_name(days[-1]) in refused
+    summary = IngestSummary(loaded, refused, series.read().count(), newest_refused)
     _log.info("loaded %d files, refused %s; %d rows", len(loaded), refused, summary.series_rows)
     return summary
 
@@ -109,7 +111,7 @@ def latest_locations(lines: DataFrame, headers: DataFrame) -> Screened:
     placed = materialize(placed.withColumn("fault", fault).drop("fields"))
     last = F.max(F.struct("line_pos", *POINT)).alias("last")
     winners = placed.filter("fault IS NULL").groupBy(*PLACE).agg(last).select(*PLACE, "last.*")
-    losers = join_lookup(placed, winners.select("line_pos"), ["line_pos"], "left_anti")
+    losers = placed.join(winners.select("line_pos"), "line_pos", "left_anti")
     return Screened(
         project_points(winners.drop("line_pos")),
         losers.withColumn("reason", F.coalesce("fault", F.lit("repeated_place"))),
@@ -119,9 +121,8 @@ def latest_locations(lines: DataFrame, headers: DataFrame) -> Screened:
 def refresh_snapshot(lines: DataFrame, store: Store) -> Table:
     """Replace the location snapshot if there is a newer report than the one it came from."""
     snapshot = store.table(schema.LOCATION_SNAPSHOT)
-    headers = report_headers(lines, after=read_marker(snapshot))
-    if days := report_days(headers):
-        _replace_snapshot(lines, headers, days[-1], store)
+    if days := report_days(lines, after=read_marker(snapshot)):
+        _replace_snapshot(lines, days[-1], store)
     return snapshot
 
 
@@ -144,7 +145,7 @@ def resume_report_ingest(
     lines = load_table(spark, sf_dir, "report_lines")
     store = Store.scratch(spark)
     series = store.table(schema.SERIES)
-    ingest_lines(lines.filter(~dated_after(stop_after)), store)
+    ingest_lines(lines_of_days(lines, (d for d in report_days(lines) if d <= stop_after)), store)
     known = materialize(series.read().select(*SERIES_KEY, F.lit("updated").alias("action")))
     ingest_lines(lines, store)
     written = series.read().filter(F.col("file_date") > stop_after)
@@ -156,9 +157,9 @@ def resume_report_ingest(
     )
 
 
-def _replace_snapshot(lines: DataFrame, headers: DataFrame, day: date, store: Store) -> Table:
-    newest = lines.filter(F.col("file_name") == report_name(day))
-    places, rejected = latest_locations(newest, headers)
+def _replace_snapshot(lines: DataFrame, day: date, store: Store) -> Table:
+    newest = lines_of_days(lines, [day])
+    places, rejected = latest_locations(newest, report_headers(newest))
     snapshot, _ = run_together(
         store.spark,
         lambda: replace_table(places, store.table(schema.LOCATION_SNAPSHOT)),

@@ -7,6 +7,7 @@ bind by position: province, country, time, the three counts and, if present, the
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import suppress
 from datetime import date, datetime
 
@@ -19,7 +20,6 @@ from tallyline.functions.times import parse_timestamp
 from tallyline.functions.values import ColumnOrName, all_of, any_of, as_column
 from tallyline.model import METRICS, SERIES_KEY, TIME
 from tallyline.operators.columns import compute_once
-from tallyline.session import materialize
 from tallyline.sources.files import read_text_lines
 from tallyline.sources.lines import field_at, file_headers, with_fields
 
@@ -64,11 +64,16 @@ def read_if_modified(spark: SparkSession, folder: str, since: datetime) -> DataF
     return _read_reports(spark, folder, days)
 
 
-def report_headers(lines: DataFrame, after: date | None = None) -> DataFrame:
-    """The ``file_headers`` of the reports dated after a given day, each with its ``file_date``."""
-    # Keeping the headers first stops the test of the name from being pushed down to every line.
-    headers = materialize(file_headers(lines, "line_pos"))
-    return headers.filter(dated_after(after)).withColumn("file_date", report_date())
+def report_headers(lines: DataFrame) -> DataFrame:
+    """The ``file_headers`` of the files that are reports, each with its ``file_date``."""
+    # Computing the date once per file stops its test from being pushed down to every line.
+    dated = compute_once(file_headers(lines, "line_pos"), file_date=report_date())
+    return dated.filter("file_date IS NOT NULL")
+
+
+def lines_of_days(lines: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The lines of some days' reports, by a filter that lets a scan skip the other files."""
+    return lines.filter(F.col("file_name").isin(*map(report_name, days)))
 
 
 def parse_report_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -121,9 +126,10 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
     return verdicts.withColumn("accepted", F.expr("invalid_lines = 0 AND repeated_keys = 0"))
 
 
-def report_days(reports: DataFrame) -> list[date]:
-    """The sorted days of a table with one row per report, which the calendar keeps short."""
-    return sorted(row[0] for row in reports.select(report_date()).collect())
+def report_days(rows: DataFrame, after: date | None = None) -> list[date]:
+    """The sorted days of the reports that ``file_name`` names, which the calendar keeps few."""
+    [days] = rows.select("file_name").distinct().agg(F.collect_set(report_date())).first()
+    return sorted(day for day in days if after is None or day > after)
 
 
 def _modification_times(spark: SparkSession, folder: str) -> dict[date, datetime]:

@@ -11,7 +11,15 @@ from tallyline.plans.ingest import IngestSummary, ingest_reports, refresh_snapsh
 from tallyline.plans.progress import read_marker, save_marker
 from tallyline.plans.staging import merge_reports
 from tallyline.sources.tables import load_table
-from tests.support import assert_rows, data_folder, frame, utc, write_files
+from tests.support import (
+    assert_rows,
+    counting_reads,
+    data_folder,
+    frame,
+    utc,
+    write_files,
+    write_tables,
+)
 
 SIX = "province,country,updated,confirmed,deaths,recovered\n"
 EIGHT = SIX.replace("\n", ",lat,lon\n")
@@ -86,6 +94,27 @@ def test_scheduled_runs_survive_a_stop_and_then_change_nothing(store, tmp_path,
     assert store.table(schema.UNLOADED_LINES).read().count() == 1
 
 
+def test_the_summary_warns_of_a_snapshot_from_a_refused_report(store, tmp_path):
+    folder = write_files(tmp_path, {"12-31-2020.csv": REPORTS["12-31-2020.csv"]})
+    assert ingest_reports(folder, store).snapshot_from_refused_file
+
+
+def test_the_text_of_older_reports_is_not_read_for_the_snapshot(spark, store, tmp_path):
+    reports = {"01-01-2021.csv": EIGHT, "01-02-2021.csv": EIGHT + ",A,,,,,45,-100"}
+    lines = load_table(spark, write_tables(tmp_path, lines=lines_of(spark, reports)), "lines")
+    guarded = "if(file_name = '01-01-2021.csv', raise_error('read in vain'), line) AS line"
+    snapshot = refresh_snapshot(lines.selectExpr("file_name", "line_pos", guarded), store)
+    assert snapshot.read().count() == 1
+
+
+def test_a_batch_of_reports_is_read_twice_even_to_refresh_a_rollup(spark, store):
+    reports = load_table(spark, data_folder("sf0.001"), "daily_reports")
+    merge_reports(reports, store, rollups=[schema.DAILY_CHANGE])
+    batch, reads = counting_reads(reports)
+    merge_reports(batch, store, rollups=[schema.DAILY_CHANGE])
+    assert reads.value == 2 * reports.count()
+
+
 def test_an_empty_folder_loads_nothing(store, tmp_path):
     assert ingest_reports(str(tmp_path), store) == IngestSummary([], [], 0)
 
