@@ -2,12 +2,14 @@
 
 The coming week's new cases are a weighted sum of a location's recent paces. A pace is a median
 daily rise, so that backlog dumps and corrections do not move it, and some are scaled by how fast
-the pace itself has been changing. The weights minimise the absolute error on recent weeks.
+the pace itself has been changing. The weights minimise the absolute error over all history, in
+which a day counts half as much for every fortnight of its age.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
@@ -21,33 +23,33 @@ from tallyline.model import TIME
 from tallyline.operators.columns import compute_once
 from tallyline.operators.series import days_around
 from tallyline.plans.facts import with_rise
-from tallyline.session import materialize
+from tallyline.session import materialize, materialize_as_table
 from tallyline.sources.tables import load_table
 
 HORIZON = timedelta(days=7)
 FEATURES = ("week", "days", "week_before", "week_onward", "days_onward")
 
-_TRAINING_SPAN = timedelta(days=21)
-_LOOKBACK = timedelta(days=14)
 # First and last day of each pace, counted from the day of the forecast.
 _PACES = {"week": (-6, 0), "days": (-2, 0), "week_before": (-13, -7)}
 _MOMENTUM_BOUNDS = (0.2, 3.0)
-_FITTING_PASSES = 5
 # Without anything to learn from, last week's pace goes on.
 _UNTRAINED_WEIGHTS = (1.0, 0.0, 0.0, 0.0, 0.0)
 
 _log = logging.getLogger(__name__)
 
 
-def forecast_totals(totals: DataFrame, today: date) -> DataFrame:
+def forecast_totals(
+    totals: DataFrame, today: date, half_life_days: float = 14, tolerance: float = 1e-3
+) -> DataFrame:
     """Per location with a row ``today``, its ``last_total`` and ``predicted_total`` a week on.
 
-    Rows after ``today`` are filtered out first, so they cannot affect the forecast.
+    The model is trained on all rows through ``today``; later ones cannot affect it. Fitting goes on
+    until a pass lowers the error by less than the share ``tolerance``.
     """
-    first_day = today - _TRAINING_SPAN
-    history = totals.filter(F.col(TIME).between(first_day - _LOOKBACK, today))
-    examples = materialize(_with_features(history).filter(F.col(TIME) >= first_day))
-    weights = _fit_least_absolute(examples.filter("increase IS NOT NULL"))
+    recency = F.pow(0.5, F.datediff(F.lit(today), TIME) / half_life_days)
+    history = _with_features(totals.filter(F.col(TIME) <= today))
+    examples = materialize_as_table(history.withColumn("recency", recency))
+    weights = _fit_least_absolute(examples.filter("increase IS NOT NULL"), tolerance)
     increase = F.greatest(_weighted_sum(weights), F.lit(0.0))
     return examples.filter(F.col(TIME) == today).select(
         "loc_id",
@@ -100,22 +102,23 @@ def _with_features(history: DataFrame) -> DataFrame:
     )
 
 
-def _fit_least_absolute(examples: DataFrame) -> Sequence[float]:
+def _fit_least_absolute(examples: DataFrame, tolerance: float) -> Sequence[float]:
     """Iteratively reweighted least squares; each pass collects only its normal equations."""
-    weights = _UNTRAINED_WEIGHTS
-    spread = 1 + F.col("week") + F.col("days")
+    weights, last_error = _UNTRAINED_WEIGHTS, math.inf
     terms = [*FEATURES, "increase"]
-    sums = [f"sum({row} * {column} / spread)" for row in FEATURES for column in terms]
-    for _ in range(_FITTING_PASSES):
-        summed = examples.withColumn("spread", spread).selectExpr(*sums).first()
-        if not any(summed):
-            break
+    # Below one case the error is rounded off into a parabola; that is what every pass lowers.
+    sums = ["sum(recency * (spread + miss * miss / spread))"]
+    sums += [f"sum(recency * {row} * {column} / spread)" for row in FEATURES for column in terms]
+    while True:
+        miss = F.abs(F.col("increase") - _weighted_sum(weights))
+        reweighted = examples.withColumns({"miss": miss, "spread": F.greatest(miss, F.lit(1.0))})
+        error, *summed = reweighted.selectExpr(*sums).first()
+        if not any(summed) or last_error - error <= tolerance * error:
+            return weights
         system = np.reshape(summed, (len(FEATURES), len(terms)))
         solution = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-9)[0]
         # Six decimals hide the order in which the tasks' sums were added up.
-        weights = solution.round(6).tolist()
-        spread = F.greatest(F.abs(F.col("increase") - _weighted_sum(weights)), F.lit(1.0))
-    return weights
+        weights, last_error = solution.round(6).tolist(), error
 
 
 def _weighted_sum(weights: Sequence[float]) -> Column:

@@ -80,6 +80,16 @@ def test_forecast_beats_no_change_without_seeing_the_future(spark):
     assert sorted(rows_of(again)) == sorted(rows_of(forecast.drop("actual_total")))
 
 
+def test_forecast_learns_from_weeks_long_past(spark):
+    totals = [0, *[100] * 5, 101, 102, 103, *[103] * 12]
+    february = [(1, date(2020, 2, day), total, 0, 0) for day, total in enumerate(totals, 1)]
+    recent = [(2, TODAY - timedelta(1), 0, 0, 0), (2, TODAY, 100, 0, 0)]
+    columns = ddl(schema.DAY_TOTALS.columns)
+    [(*_, untaught)] = rows_of(forecast_totals(frame(spark, columns, recent), TODAY))
+    [(*_, taught)] = rows_of(forecast_totals(frame(spark, columns, february + recent), TODAY))
+    assert untaught == 800 and taught < 150
+
+
 def test_forecast_with_nothing_to_learn_from_goes_on_at_the_recent_pace(spark):
     rows = [(1, TODAY, 5, 0, 0), (2, TODAY - timedelta(1), 1, 0, 0), (2, TODAY, 3, 0, 0)]
     totals = frame(spark, ddl(schema.DAY_TOTALS.columns), rows)
