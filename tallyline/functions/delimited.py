@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.values import ColumnOrName, as_column
 
-_QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+_QUOTED_FIELD = f'"{_QUOTED_TEXT}"'
 
 
 def split_lines(text: ColumnOrName) -> Column:
@@ -40,6 +41,25 @@ def is_well_formed(text: ColumnOrName, separator: str = ",") -> Column:
     return as_column(text).rlike(rf"\A{field}(?:(?:{mark}|\r?\n){field})*+\z")
 
 
+def opens_quote(line: ColumnOrName, separator: str = ",") -> Column:
+    """Whether a line can start a record, and then ends inside a quoted field."""
+    mark, line = _literal(separator), as_column(line)
+    form = rf'\A(?:(?>{_QUOTED_FIELD}|[^"{mark}]*+){mark})*+"{_QUOTED_TEXT}\z'
+    return line.contains('"') & line.rlike(form)
+
+
+def closes_quote(line: ColumnOrName, separator: str = ",") -> Column:
+    """Whether a line can end a record that has a quoted field open."""
+    mark, line = _literal(separator), as_column(line)
+    form = rf'\A{_QUOTED_TEXT}"(?:{mark}(?>{_QUOTED_FIELD}|[^"{mark}]*+))*+\r?\z'
+    return line.contains('"') & line.rlike(form)
+
+
+def without_carriage_return(line: Column) -> Column:
+    """A line that was cut at LF, without the CR of a CRLF."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def raw_fields(record: ColumnOrName, separator: str = ",") -> Column:
     """The fields of one record with their quotes still on; null if it is malformed."""
     record = as_column(record)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import is_blank, parse_count
 from tallyline.functions.values import any_of
-from tallyline.model import METRICS, PLACE, TIME, TOTALS
+from tallyline.model import METRICS, PLACE, POINT, TIME, TOTALS
 from tallyline.operators.columns import compute_once, force_not_null
 from tallyline.operators.constraints import Screened, check_constraints, require_none
 from tallyline.operators.ordering import assign_ids
@@ -23,7 +23,8 @@ from tallyline.plans import schema
 from tallyline.plans.facts import with_dailies
 from tallyline.session import materialize, run_together
 from tallyline.sinks.catalog import Store, Table
-from tallyline.sources.sheets import load_sheets, sheet_days
+from tallyline.sources.csv_parts import RAGGED
+from tallyline.sources.sheets import load_sheets, sheet_days, with_ragged
 
 Sheets = Mapping[str, DataFrame]
 
@@ -34,9 +35,10 @@ def sheet_rows(sheets: Sheets) -> DataFrame:
     def compact(sheet: DataFrame) -> DataFrame:
         days = sheet_days(sheet)
         dates = ", ".join(f"DATE '{day}'" for day in days.values())
-        return sheet.selectExpr(
+        return with_ragged(sheet).selectExpr(
             "row_pos",
             *PLACE,
+            RAGGED,
             f"CAST(array({dates}) AS array<date>) AS days",
             f"CAST(array({', '.join(days)}) AS array<string>) AS cells",
         )
@@ -48,24 +50,34 @@ def filled_cells(rows: DataFrame) -> DataFrame:
     """One row per non-blank ``cell`` of ``sheet_rows``, with its day and its count if readable."""
     spread = rows.select("*", F.posexplode("cells").alias("index", "cell"))
     filled = spread.filter(~is_blank("cell"))
-    others = [name for name in rows.columns if name not in ("days", "cells")]
+    others = [name for name in rows.columns if name not in ("days", "cells", RAGGED)]
     day = F.get("days", F.col("index")).alias(TIME)
     return filled.select(*others, day, "cell", parse_count("cell").alias("observation_count"))
 
 
-def match_rows(sheets: Sheets) -> DataFrame:
-    """``sheet_rows`` with a ``loc_id`` and a ``status``: ``ok``, ``repeated`` or ``unknown``.
+def number_locations(sheet: DataFrame) -> DataFrame:
+    """The rows of the confirmed sheet without their days, each with its position as ``loc_id``."""
+    places = with_ragged(sheet).select("row_pos", *PLACE, *POINT, RAGGED)
+    return assign_ids(places, ["row_pos"], "loc_id")
 
-    A place's id is the position of its first row in the confirmed sheet. Of its rows in any one
-    sheet, only the first is ``ok``.
+
+def match_rows(sheets: Sheets, numbered: DataFrame | None = None) -> DataFrame:
+    """``sheet_rows`` with a ``loc_id`` and a ``status``: ok, repeated, unknown or ragged.
+
+    A place's id is the position of its first row in the confirmed sheet; a caller that has the
+    result of ``number_locations`` passes it as ``numbered``. Of a place's rows in any one sheet,
+    only the first is ``ok``. A ragged row uses up its position, but stands for no place.
     """
-    confirmed = force_not_null(sheets["confirmed"].select("row_pos", *PLACE), PLACE)
-    numbered = assign_ids(confirmed, ["row_pos"], "loc_id")
-    ids = numbered.groupBy(*PLACE).agg(F.min("loc_id").alias("loc_id"))
+    if numbered is None:
+        numbered = number_locations(sheets["confirmed"])
+    is_whole = F.col(RAGGED).isNull()
+    places = force_not_null(numbered.filter(is_whole), PLACE)
+    ids = places.groupBy(*PLACE).agg(F.min("loc_id").alias("loc_id"))
     rows = force_not_null(sheet_rows(sheets), PLACE)
-    known = _first_positions(rows).join(ids, list(PLACE))
+    known = _first_positions(rows.filter(is_whole)).join(ids, list(PLACE))
     status = (
-        F.when(F.col("loc_id").isNull(), "unknown")
+        F.when(~is_whole, "ragged")
+        .when(F.col("loc_id").isNull(), "unknown")
         .when(F.col("row_pos") > F.col("first_pos"), "repeated")
         .otherwise("ok")
     )
@@ -73,13 +85,14 @@ def match_rows(sheets: Sheets) -> DataFrame:
     return matched.withColumn("status", status).drop("first_pos")
 
 
-def normalize_series(sheets: Sheets) -> Screened:
+def normalize_series(sheets: Sheets, numbered: DataFrame | None = None) -> Screened:
     """The facts of the location-days that all three sheets have, and what had to be left out."""
-    rows = materialize(match_rows(sheets))
+    rows = materialize(match_rows(sheets, numbered))
     usable = rows.filter("status = 'ok'")
     # The days of a sheet are distinct, so unique rows mean unique location-days in each metric.
     require_none(check_constraints(usable, ["metric", "loc_id"]), "the matched sheet rows")
-    bad_rows = rows.filter("status != 'ok'").withColumn("reason", F.expr("status || '_place'"))
+    reason = F.expr("status || if(status = 'ragged', '_row', '_place')")
+    bad_rows = rows.filter("status != 'ok'").withColumns({"reason": reason, "cell": F.col(RAGGED)})
     bad_cells = filled_cells(usable).filter("observation_count IS NULL")
     rejected = union_inputs([bad_rows, bad_cells.withColumn("reason", F.lit("bad_count"))])
     return Screened(
@@ -88,9 +101,9 @@ def normalize_series(sheets: Sheets) -> Screened:
     )
 
 
-def store_normalized(sheets: Sheets, store: Store) -> Table:
+def store_normalized(sheets: Sheets, store: Store, numbered: DataFrame | None = None) -> Table:
     """Replace the fact table, and its quarantine, with what the sheets hold."""
-    facts, rejected = normalize_series(sheets)
+    facts, rejected = normalize_series(sheets, numbered)
     stored, _ = run_together(
         store.spark,
         lambda: store.table(schema.FACTS).replace(facts),
@@ -125,7 +138,7 @@ def collation_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place-days that never become facts, because one or two of the sheets lack them."""
     rows = force_not_null(sheet_rows(load_sheets(spark, sf_dir)), PLACE)
     firsts = _first_positions(rows).selectExpr("metric", "first_pos AS row_pos")
-    counted = join_lookup(rows, firsts, ["metric", "row_pos"], "left_semi")
+    counted = rows.join(firsts, ["metric", "row_pos"], "left_semi")
     days = _collate(counted, PLACE, complete=False).dropna("all", subset=TOTALS)
     return days.filter(any_of(F.col(total).isNull() for total in TOTALS))
 

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +14,22 @@ from pyspark.sql import functions as F
 from tallyline.functions.documents import json_field
 from tallyline.functions.text import is_blank, null_if_empty, parse_latitude, parse_longitude
 from tallyline.functions.values import value_if
-from tallyline.model import PLACE, POINT
+from tallyline.model import POINT
 from tallyline.operators.columns import project_points
 from tallyline.operators.constraints import Screened
 from tallyline.operators.enrich import cached_answers
-from tallyline.operators.ordering import assign_ids
 from tallyline.operators.profile import table_counts
 from tallyline.operators.skew import join_lookup
 from tallyline.plans import schema
 from tallyline.plans.geocoding import with_documents
-from tallyline.plans.normalize import store_normalized
+from tallyline.plans.normalize import number_locations, store_normalized
 from tallyline.plans.progress import read_last_run, save_last_run
 from tallyline.plans.rollups import read_all_rollups, rebuild_metric_rollups
 from tallyline.session import run_together, scratch_folder
 from tallyline.sinks.catalog import Store, Table
 from tallyline.sinks.loading import compact_table
 from tallyline.sinks.text import write_delimited
+from tallyline.sources.csv_parts import RAGGED
 from tallyline.sources.files import last_modified
 from tallyline.sources.sheets import SHEET_TABLES, read_wide
 from tallyline.sources.tables import load_table, table_path
@@ -47,19 +48,20 @@ class RebuildSummary:
     locations: int
 
 
-def build_locations(sheet: DataFrame, cache: DataFrame) -> Screened:
-    """Number the rows of the confirmed sheet, and add area names and a projected point.
+def build_locations(numbered: DataFrame, cache: DataFrame) -> Screened:
+    """Add area names and a projected point to the rows of ``number_locations``.
 
-    Rows without a country or a point are rejected after numbering, so the ids of the others
-    still match those of the facts. Each cached answer is parsed once, however many rows share it.
+    Ragged rows and those without a country or a point are rejected after numbering, so the ids of
+    the others still match those of the facts. Each cached answer is parsed once, however many rows
+    share it.
     """
     latitude, longitude = parse_latitude("latitude"), parse_longitude("longitude")
-    reason = F.when(is_blank("country_region"), "missing_country").when(
-        latitude.isNull() | longitude.isNull(), "missing_point"
-    )
-    rows = assign_ids(
-        sheet.select("row_pos", *PLACE, *POINT, reason.alias("reason")), ["row_pos"], "loc_id"
+    reason = (
+        F.when(F.col(RAGGED).isNotNull(), "ragged_row")
+        .when(is_blank("country_region"), "missing_country")
+        .when(latitude.isNull() | longitude.isNull(), "missing_point")
     )
+    rows = numbered.withColumn("reason", reason)
     answers = with_documents(cached_answers(cache, POINT)).filter("document IS NOT NULL")
     attributes = answers.select(
         *POINT,
@@ -80,9 +82,9 @@ def build_locations(sheet: DataFrame, cache: DataFrame) -> Screened:
     )
 
 
-def store_locations(sheet: DataFrame, cache: DataFrame, store: Store) -> Table:
+def store_locations(numbered: DataFrame, cache: DataFrame, store: Store) -> Table:
     """Replace the location table, and its quarantine, with what the confirmed sheet holds."""
-    locations, rejected = build_locations(sheet, cache)
+    locations, rejected = build_locations(numbered, cache)
     stored, _ = run_together(
         store.spark,
         lambda: store.table(schema.LOCATIONS).replace(locations),
@@ -112,14 +114,16 @@ def rebuild_store(
         return None
 
     save_last_run(facts, None)
-    sheets = {metric: read_sheet(spark, path) for metric, path in paths.items()}
+    readers = [partial(read_sheet, spark, path) for path in paths.values()]
+    sheets = dict(zip(paths, run_together(spark, *readers)))
+    numbered = number_locations(sheets["confirmed"])
 
     def rebuild_facts() -> None:
-        store_normalized(sheets, store)
+        store_normalized(sheets, store, numbered)
         run_together(spark, lambda: compact_table(facts), lambda: rebuild_metric_rollups(facts))
 
     def rebuild_locations() -> None:
-        compact_table(store_locations(sheets["confirmed"], cache, store))
+        compact_table(store_locations(numbered, cache, store))
 
     run_together(spark, rebuild_facts, rebuild_locations)
     tables = {"facts": facts.read(), "locations": store.table(schema.LOCATIONS).read()}
@@ -133,9 +137,9 @@ def build_location_lookup(
     spark: SparkSession, sf_dir: str, store: Store | None = None, export_folder: str | None = None
 ) -> DataFrame:
     """Replace the location table from the confirmed sheet and saved answers; export it as CSV."""
-    sheet = load_table(spark, sf_dir, "wide_confirmed")
+    numbered = number_locations(load_table(spark, sf_dir, "wide_confirmed"))
     cache = load_table(spark, sf_dir, "geocode_responses")
-    locations = store_locations(sheet, cache, store or Store.scratch(spark)).read()
+    locations = store_locations(numbered, cache, store or Store.scratch(spark)).read()
     write_delimited(locations, export_folder or scratch_folder(spark, "location_lookup"))
     _log.info("stored %d locations", locations.count())
     return locations

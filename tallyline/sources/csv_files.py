@@ -16,7 +16,6 @@ from tallyline.sources.files import file_texts, ordinal, read_files
 # Options under which Spark's own CSV reader and writer double quotes and keep spaces.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CELL_KINDS = ("blank", "integer", "decimal", "text")
-MAX_COLUMNS = 10_000
 
 
 def load_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -31,6 +30,14 @@ def read_csv_dir(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Dat
     return read_by_header(read_files(spark, path, encoding))
 
 
+def strict_records(text: str, separator: str = ",", ignore_lines: int = 0) -> Column:
+    """The records that follow a text's preamble; null unless they are all well-formed."""
+    rest = F.col(text)
+    if ignore_lines:
+        rest = F.regexp_replace(text, rf"\A(?:[^\n]*+\n?){{{ignore_lines}}}+", "")
+    return F.when(is_well_formed(rest, separator), split_records(rest))
+
+
 def file_records(files: DataFrame, separator: str = ",", ignore_lines: int = 0) -> DataFrame:
     """The files that are well-formed after their preamble, as *lines* of one record each."""
     record = F.posexplode("records").alias("index", "line")
@@ -99,17 +106,11 @@ def _narrowest_type() -> Column:
 def _header_names(files: DataFrame, separator: str) -> list[str]:
     names = _with_header(files, separator).select(F.posexplode("header").alias("index", "name"))
     first_seen = names.groupBy("name").agg(F.min("index").alias("index")).orderBy("index", "name")
-    found = [row.name for row in first_seen.take(MAX_COLUMNS + 1)]
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the headers hold over {MAX_COLUMNS} names; list the wanted columns")
-    return found
+    return [row.name for row in first_seen.collect()]
 
 
 def _split_files(files: DataFrame, separator: str, ignore_lines: int = 0) -> DataFrame:
-    text = F.col("text")
-    if ignore_lines:
-        text = F.regexp_replace(text, rf"\A(?:[^\n]*+\n?){{{ignore_lines}}}+", "")
-    records = F.when(is_well_formed(text, separator), split_records(text))
+    records = strict_records("text", separator, ignore_lines)
     return compute_once(file_texts(files), records=records).drop("text")
 
 

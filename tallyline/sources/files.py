@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyline.folders import qualified
-from tallyline.functions.delimited import split_lines
+from tallyline.functions.delimited import split_lines, without_carriage_return
 from tallyline.functions.text import decode_text
 from tallyline.operators.columns import compute_once
 from tallyline.operators.skew import join_lookup
@@ -64,6 +64,11 @@ def file_texts(files: DataFrame) -> DataFrame:
     return compute_once(files, text=decode_text("content", "charset")).select("file_name", "text")
 
 
+def why_unreadable(malformed: Column) -> Column:
+    """The reason to reject a row of ``file_texts``; null if there is none."""
+    return F.when(F.col("text").isNull(), "undecodable").when(malformed, "malformed")
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """The lines of the files that decode."""
     lines = F.posexplode(split_lines("text")).alias("index", "line")
@@ -86,7 +91,10 @@ def read_text_lines(
 
 
 def scan_text(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], encoding: str = "UTF-8"
+    reader: DataFrameReader | DataStreamReader,
+    paths: str | list[str],
+    encoding: str = "UTF-8",
+    keep_carriage_returns: bool = False,
 ) -> DataFrame:
     """A batch or streaming scan of each ``line``, for ``number_scanned``.
 
@@ -97,7 +105,7 @@ def scan_text(
         raise ValueError(f"{encoding} cannot be split between tasks; use read_files")
     line = decode_text(F.col("value").cast("binary"), F.lit(charset))
     return reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+        (line if keep_carriage_returns else without_carriage_return(line)).alias("line"),
         *block_columns(),
     )
 
@@ -118,7 +126,7 @@ def number_scanned(scan: DataFrame, name: str, folder: str | None = None) -> Dat
     """
     rows = materialize(scan.withColumn(name, F.monotonically_increasing_id()))
     blocks = rows.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.max(name).alias("last"))
-    file_name = _entry_name(scan.sparkSession, folder) if folder else _parent(F.col("_path"))
+    file_name = _entry_name(scan.sparkSession, folder) if folder else F.lit("")
     through = F.sum("size").over(Window.partitionBy("file_name").orderBy(*_BLOCK))
     shifts = blocks.withColumn("file_name", file_name).select(
         *_BLOCK, "file_name", (through - F.col("last")).alias("_shift")
@@ -137,10 +145,6 @@ def _entry_name(spark: SparkSession, folder: str) -> Column:
     return _unescape(F.coalesce(F.get(parts, depth), F.element_at(parts, -1)))
 
 
-def _parent(path: Column) -> Column:
-    return F.regexp_replace(path, "/[^/]*$", "")
-
-
 def _unescape(path_part: Column) -> Column:
     return F.url_decode(F.replace(path_part, F.lit("+"), F.lit("%2B")))
 

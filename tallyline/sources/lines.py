@@ -59,14 +59,19 @@ def read_fixed_width(
     lines: DataFrame, widths: Mapping[str, int], options: LineOptions = LineOptions()
 ) -> DataFrame:
     """Cut lines into trimmed text columns; ``widths`` gives each one's width in characters."""
-    if not widths or min(widths.values()) < 1:
-        raise ValueError(f"every column needs a positive width: {dict(widths)}")
-    starts = accumulate(widths.values(), initial=1)
-    cells = [F.trim(F.substring("line", at, width)) for at, width in zip(starts, widths.values())]
-    rows = _data_lines(lines, options).withColumn("fields", F.array(*cells))
+    cells = cut_to_widths(F.col("line"), list(widths.values()))
+    rows = _data_lines(lines, options).withColumn("fields", cells)
     return _bind(rows, "line_no", list(widths), options)
 
 
+def cut_to_widths(line: Column, widths: Sequence[int]) -> Column:
+    """The trimmed cells of a line whose columns have the given widths in characters."""
+    if not widths or min(widths) < 1:
+        raise ValueError(f"every column needs a positive width: {widths}")
+    starts = accumulate(widths, initial=1)
+    return F.array(*[F.trim(F.substring(line, at, width)) for at, width in zip(starts, widths)])
+
+
 def read_lines(
     lines: DataFrame, lines_per_row: int = 1, options: LineOptions = LineOptions()
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Wide sheets: one per metric, with a row per place and a column of running totals per day.
 
 A *sheet* has ``row_pos``, which orders its rows, the place and its point, and the day columns,
-named like ``d_1_22_20``. Apart from ``row_pos`` every cell is raw text.
+named like ``d_1_22_20``. Apart from ``row_pos`` every cell is raw text. A sheet that comes from CSV
+also has ``ragged``, the text of a row that could not be split into cells.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.model import METRICS, PLACE, POINT
-from tallyline.sources.csv_files import CSV_DIALECT
-from tallyline.sources.files import block_columns, number_scanned
+from tallyline.sources.csv_parts import RAGGED, read_csv_parts
 from tallyline.sources.tables import load_table
 
 SHEET_TABLES = {metric: f"wide_{metric}" for metric in METRICS}
@@ -40,20 +41,27 @@ def load_sheets(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {metric: load_table(spark, folder, name) for metric, name in SHEET_TABLES.items()}
 
 
-def read_wide(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a sheet from a CSV file, or from a folder of parts that each start with the header.
+def read_wide(spark: SparkSession, path: str) -> DataFrame:
+    """Read a sheet from a CSV file, or from a folder of parts that each start with a header.
 
     The first four columns are the place and its point, whatever they are called. All other
-    headings must be days, so a new day in the file needs no change here. ``multi_line`` allows
-    line ends inside quotes, at the price of one task per part.
+    headings must be days, so a new day in the file needs no change here. Each part is read under
+    its own days, quoted fields may span lines, and a ragged row keeps its position.
     """
-    scan = spark.read.options(header=True, multiLine=multi_line, **CSV_DIALECT).csv(path)
     leading = (*PLACE, *POINT)
-    days = {text: "d_" + text.replace("/", "_") for text in scan.columns[len(leading) :]}
-    strays = [text for text, name in days.items() if not _DAY_COLUMN.fullmatch(name)]
-    if strays or len(scan.columns) < len(leading):
-        raise ValueError(f"{path} needs place, point and distinct M/d/yy headings: {scan.columns}")
-    names = dict(zip(scan.columns, (*leading, *days.values())))
-    located = scan.select("*", *block_columns())
-    renamed = located.toDF(*[names.get(name, name) for name in located.columns])
-    return number_scanned(renamed, "row_pos").select("row_pos", *names.values())
+
+    def name_columns(headings: list[str]) -> list[str]:
+        days = ["d_" + text.replace("/", "_") for text in headings[len(leading) :]]
+        distinct_days = set(filter(_DAY_COLUMN.fullmatch, days))
+        if len(headings) != len(leading) + len(distinct_days):
+            raise ValueError(f"{path} needs place, point and distinct M/d/yy headings: {headings}")
+        return [*leading, *days]
+
+    return read_csv_parts(spark, path, name_columns)
+
+
+def with_ragged(sheet: DataFrame) -> DataFrame:
+    """The sheet with a ``ragged`` column, wherever it comes from."""
+    if RAGGED in sheet.columns:
+        return sheet
+    return sheet.withColumn(RAGGED, F.lit(None).cast("string"))
