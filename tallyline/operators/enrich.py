@@ -7,6 +7,7 @@ row per attempt. A *resolver* takes distinct requests and adds ``status`` and ``
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from tallyline.operators.ordering import assign_ids
 from tallyline.operators.skew import join_lookup
 from tallyline.operators.versions import latest_versions
-from tallyline.session import materialize
+from tallyline.session import materialize, materialize_with_summary
 
 SUCCESS = 200
 
@@ -39,33 +40,44 @@ def enrich_cached(df: DataFrame, request: Sequence[str], cache: DataFrame) -> Da
 
 
 def resolve_missing(
-    df: DataFrame, request: Sequence[str], cache: DataFrame, resolver: Resolver
-) -> DataFrame:
-    """New cache rows for the requests of ``df`` that have never succeeded.
-
-    The answers are kept as soon as they arrive, so no later step asks the service again. Only a
-    task that is lost midway repeats its own requests.
+    df: DataFrame,
+    request: Sequence[str],
+    cache: DataFrame,
+    resolver: Resolver,
+    batch_requests: int | None = None,
+) -> Iterator[DataFrame]:
+    """New cache rows for the requests of ``df`` that have never succeeded, in one or more batches.
+
+    A batch of about ``batch_requests`` is asked for only when the one before has been taken, so a
+    caller that stores each loses no more than one batch to a stop. Its answers are kept as soon as
+    they arrive; only a task that is lost midway repeats its own requests.
     """
     answered = cache.filter(F.col("status") == SUCCESS).select(*request).distinct()
-    missing = df.select(*request).distinct().join(answered, list(request), "left_anti")
-    answers = materialize(resolver(missing).withColumn("fetched_at", F.current_timestamp()))
-    highest = cache.agg(F.max("response_id")).first()[0] or 0
-    return assign_ids(answers, request, "response_id", highest + 1).select(*cache.columns)
+    missing = df.select(*request).dropna().distinct().join(answered, list(request), "left_anti")
+    missing, total = materialize_with_summary(missing, rows=F.count("*"))
+    batches = max(math.ceil(total["rows"] / (batch_requests or math.inf)), 1)
+    next_id = (cache.agg(F.max("response_id")).first()[0] or 0) + 1
+    for number in range(batches):
+        asked = resolver(missing.filter(F.pmod(F.xxhash64(*request), batches) == number))
+        answers = materialize(asked.withColumn("fetched_at", F.current_timestamp()))
+        yield assign_ids(answers, request, "response_id", next_id).select(*cache.columns)
+        next_id += answers.count()
 
 
 def service_resolver(
-    ask: Callable[..., tuple[int, str | None]], connections: int = 1, pause_seconds: float = 0.5
+    ask: Callable[..., tuple[int, str | None]], connections: int, pause_seconds: float = 0.5
 ) -> Resolver:
     """A resolver that calls ``ask(*request)`` for a status and a body, inside the tasks.
 
-    At most ``connections`` calls run at a time, each followed by a pause. A call that raises
-    ``OSError``, as timeouts and refused connections do, leaves status and body null.
+    As many ``connections`` as the service allows run at a time, and each call is followed by a
+    pause. A call that raises any error, or returns something else, leaves status and body null.
     """
 
     def attempt(request: tuple) -> tuple[int | None, str | None]:
         try:
-            return ask(*request)
-        except OSError as error:
+            status, body = ask(*request)
+            return int(status), body if body is None else body.encode(errors="replace").decode()
+        except Exception as error:
             # The message may quote a URL with a key in it, so only the kind of error is logged.
             _log.warning("no answer to %s: %s", request, type(error).__name__)
             return None, None

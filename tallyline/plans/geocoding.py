@@ -76,11 +76,21 @@ def request_states(requests: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
-def fill_cache(sheet: DataFrame, cache: Table, resolver: Resolver) -> DataFrame:
-    """Ask ``resolver`` about the sheet's unanswered points; store and return the new attempts."""
-    attempts = resolve_missing(sheet_requests(sheet), POINT, cache.read(), resolver)
-    cache.append(attempts)
-    return attempts
+def fill_cache(
+    sheet: DataFrame, cache: Table, resolver: Resolver, batch_requests: int | None = None
+) -> DataFrame:
+    """Ask ``resolver`` about the sheet's unanswered points; store and return the new attempts.
+
+    They are stored after every ``batch_requests``, so that a stop does not lose a slow service's
+    work.
+    """
+    stored = []
+    for attempts in resolve_missing(
+        sheet_requests(sheet), POINT, cache.read(), resolver, batch_requests
+    ):
+        cache.append(attempts)
+        stored.append(attempts)
+    return union_inputs(stored)
 
 
 def gazetteer_resolver(gazetteer: DataFrame) -> Resolver:
@@ -114,20 +124,28 @@ def attach_cached_responses(
 
 
 def fetch_missing_geocodes(
-    spark: SparkSession, sf_dir: str, store: Store | None = None, resolver: Resolver | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    store: Store | None = None,
+    resolver: Resolver | None = None,
+    batch_requests: int = 5000,
 ) -> DataFrame:
     """Complete the cache for the points of the confirmed sheet, and show each point's answer.
 
     ``source`` is ``cache``, ``service``, or ``failed`` with a null body; failures are tried again
-    by the next run. Pass ``enrich.service_resolver`` to use a remote geocoder. Without a resolver
-    the gazetteer answers.
+    by the next run. Pass ``enrich.service_resolver`` to use a remote geocoder, whose answers are
+    stored after every ``batch_requests``. Without a resolver the gazetteer answers, all at once.
     """
     sheet = load_table(spark, sf_dir, "wide_confirmed")
     cache = (store or Store.scratch(spark)).table(schema.GEOCODE_CACHE)
     append_new(load_table(spark, sf_dir, "geocode_responses"), cache)
-    resolver = resolver or gazetteer_resolver(load_table(spark, sf_dir, "gazetteer"))
+    if resolver:
+        attempts = fill_cache(sheet, cache, resolver, batch_requests)
+    else:
+        gazetteer = load_table(spark, sf_dir, "gazetteer")
+        attempts = fill_cache(sheet, cache, gazetteer_resolver(gazetteer))
     source = F.when(F.col("status") == SUCCESS, "service").otherwise("failed")
-    asked = fill_cache(sheet, cache, resolver).select(*POINT, source.alias("source"))
+    asked = attempts.select(*POINT, source.alias("source"))
     answers = enrich_cached(sheet_requests(sheet).distinct(), POINT, cache.read())
     return answers.join(asked, list(POINT), "left").fillna({"source": "cache"})
 

@@ -1,11 +1,15 @@
 """The geocode cache and what is built from it. All answers are made up for the tests."""
 
 import json
+from http.client import IncompleteRead
+
+import pytest
 
 from tallyline.model import PLACE, POINT
 from tallyline.operators.enrich import service_resolver
 from tallyline.plans import schema
-from tallyline.plans.geocoding import fetch_missing_geocodes
+from tallyline.plans.geocoding import fetch_missing_geocodes, fill_cache
+from tallyline.plans.normalize import number_locations
 from tallyline.plans.rebuild import build_locations
 from tests.support import assert_rows, ddl, frame, utc, write_tables
 
@@ -54,6 +58,32 @@ def test_a_service_is_asked_once_per_point_and_again_only_after_a_failure(spark,
     assert_rows(ids, [(number,) for number in range(8)])
 
 
+def test_any_failed_call_leaves_one_blank_row_and_a_stop_keeps_earlier_batches(spark, store):
+    def ask(latitude, longitude):
+        if latitude == "0":
+            raise IncompleteRead(b"")
+        return None if latitude == "1" else (200, "fine")
+
+    resolver, batches = service_resolver(ask, connections=2, pause_seconds=0), []
+
+    def stop_at_second_batch(requests):
+        batches.append(requests.count())
+        if len(batches) == 2:
+            raise InterruptedError
+        return resolver(requests)
+
+    sheet = frame(spark, SHEET, [(n, None, "A", str(n), "0") for n in range(12)])
+    cache = store.table(schema.GEOCODE_CACHE)
+    with pytest.raises(InterruptedError):
+        fill_cache(sheet, cache, stop_at_second_batch, batch_requests=6)
+    assert 0 < cache.read().count() == batches[0] < 12
+    fill_cache(sheet, cache, resolver, batch_requests=6)
+    attempts = cache.read()
+    expected = [(str(n), None if n < 2 else "fine") for n in range(12)]
+    assert_rows(attempts.select("latitude", "body").distinct(), expected)
+    assert_rows(attempts.select("response_id"), [(n + 1,) for n in range(attempts.count())])
+
+
 def test_locations_take_their_names_from_the_first_feature(spark, at_any_scale):
     whole = answer(continent="West", region="State", county="County", locality="Town")
     cache = cache_of(
@@ -66,7 +96,7 @@ def test_locations_take_their_names_from_the_first_feature(spark, at_any_scale):
     )
     places = zip(["US", " ", "A", "US", "US", "US", "A"], ["1", "1", "1", "2", "3", "1.0", ""])
     sheet = frame(spark, SHEET, [(10 * n, "", *place, "0") for n, place in enumerate(places)])
-    locations, rejected = build_locations(sheet, cache)
+    locations, rejected = build_locations(number_locations(sheet), cache)
     assert_rows(
         locations.select("loc_id", "continent", "us_state", "us_county", "us_locality"),
         [
