@@ -8,18 +8,18 @@ import lzma
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.delimited import raw_fields, split_lines
-from tallyline.functions.text import decode_text, null_if_empty
+from tallyline.functions.text import null_if_empty
 from tallyline.operators.columns import compute_once
 from tallyline.operators.constraints import Screened
 from tallyline.session import materialize
-from tallyline.sources.files import ordinal
 from tallyline.sources.lines import field_at, with_checked_fields
 
 # What the standard library raises for cut, corrupt, encrypted and unsupported archives.
@@ -33,67 +33,104 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_BLOCKS = "file_name string, member string, header string, first_line_no bigint, text string"
 
 
-def unpack_archives(files: DataFrame, suffix: str = "", is_zip: Column | None = None) -> Screened:
-    """``file_name``, ``member`` and ``content`` of each member whose path ends in ``suffix``.
+def unpack_archives(
+    files: DataFrame, suffix: str = "", is_zip: Column | None = None, block_bytes: int = 2**20
+) -> Screened:
+    """The lines of each UTF-8 ``member`` whose path ends in ``suffix``, in blocks of ``text``.
 
+    Each block comes with ``file_name``, its ``first_line_no`` and the member's ``header`` line.
     ``is_zip`` tells zip from tar.gz, by default by the file's name. Of members with the same path
-    the last counts. An archive that is damaged anywhere is rejected whole. Python only
-    decompresses; all parsing is left to Spark.
+    the last counts. An archive that is damaged anywhere is rejected whole.
+
+    An archive is streamed twice, first to check it, so that no more than a block or two is ever
+    held inflated, and none is stored. Python only decompresses; all parsing is left to Spark.
     """
 
-    def unpack(content: bytes, zipped: bool) -> dict[str, bytes]:
-        if not zipped:
-            with tarfile.open(fileobj=io.BytesIO(gzip.decompress(content)), mode="r:") as archive:
-                return {m.name: archive.extractfile(m).read() for m in archive if m.isfile()}
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return {m.filename: archive.read(m) for m in archive.infolist() if not m.is_dir()}
+    def members(content: bytes, zipped: bool) -> Iterator[tuple[str, BinaryIO]]:
+        if zipped:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                entries = (entry for entry in archive.infolist() if not entry.is_dir())
+                yield from ((entry.filename, archive.open(entry)) for entry in entries)
+            return
+        with gzip.open(io.BytesIO(content)) as stream:
+            with tarfile.open(fileobj=stream, mode="r:") as archive:
+                entries = (entry for entry in archive if entry.isfile())
+                yield from ((entry.name, archive.extractfile(entry)) for entry in entries)
+            # The checksum comes after the last member.
+            while stream.read(block_bytes):
+                pass
+
+    def blocks(member: BinaryIO) -> Iterator[bytes]:
+        while block := member.read(block_bytes):
+            yield block + member.readline()
+
+    def decodes(block: bytes) -> bool:
+        return len(block.decode(errors="ignore").encode()) == len(block)
 
-    def wanted_members(content: bytes, zipped: bool) -> list[dict] | None:
+    def wanted_members(content: bytes, zipped: bool) -> list[int] | None:
+        last = {}
         try:
-            members = unpack(content, zipped)
+            for number, (path, member) in enumerate(members(content, zipped)):
+                faults = sum(not decodes(block) for block in blocks(member))
+                last[path] = number if path.endswith(suffix) and not faults else None
         except _DAMAGE:
             return None
-        return [
-            {"member": path.encode(errors="replace").decode(), "content": data}
-            for path, data in members.items()
-            if path.endswith(suffix)
-        ]
+        return [number for number in last.values() if number is not None]
 
-    @F.pandas_udf("array<struct<member: string, content: binary>>")
-    def unpack_all(contents: pd.Series, zipped: pd.Series) -> pd.Series:
-        return pd.Series(map(wanted_members, contents, zipped), dtype=object)
+    @F.arrow_udf("array<int>")
+    def check(contents: pa.Array, zipped: pa.Array) -> pa.Array:
+        wanted = map(wanted_members, (content.as_py() for content in contents), zipped.to_pylist())
+        return pa.array(wanted, pa.list_(pa.int32()))
+
+    def rows_of(file_name: str, content: bytes, zipped: bool, wanted: list[int]) -> Iterator[tuple]:
+        chosen = set(wanted)
+        for number, (path, member) in enumerate(members(content, zipped)):
+            if number in chosen:
+                name, header = path.encode(errors="replace").decode(), member.readline().decode()
+                line_no = 2
+                for block in blocks(member):
+                    yield file_name, name, header, line_no, block.decode()
+                    line_no += block.count(b"\n")
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, held, size = [column.split()[0] for column in _BLOCKS.split(",")], [], 0
+        archives = (archive for batch in batches for archive in batch.to_pylist())
+        for row in (row for archive in archives for row in rows_of(**archive)):
+            held.append(row)
+            if (size := size + len(row[-1])) >= block_bytes:
+                yield pa.record_batch(list(zip(*held)), names=names)
+                held, size = [], 0
+        if held:
+            yield pa.record_batch(list(zip(*held)), names=names)
 
     if is_zip is None:
         is_zip = F.lower("file_name").endswith(".zip")
-    members = unpack_all("content", is_zip).alias("members")
-    unpacked = materialize(files.select("file_name", members))
+    archives = files.select("file_name", "content", is_zip.alias("zipped"))
+    checked = materialize(archives.withColumn("wanted", check("content", "zipped")))
     return Screened(
-        unpacked.select("file_name", F.inline("members")),
-        unpacked.filter("members IS NULL").select("file_name", F.lit("damaged").alias("reason")),
+        checked.filter("size(wanted) > 0").mapInArrow(unpack, _BLOCKS),
+        checked.filter("wanted IS NULL").select("file_name", F.lit("damaged").alias("reason")),
     )
 
 
 def read_archives(
-    files: DataFrame, columns: Sequence[str], suffix: str = ".csv", is_zip: Column | None = None
+    files: DataFrame, columns: Sequence[str], suffix: str = ".csv", **options: object
 ) -> Screened:
     """The data lines of all UTF-8 CSV members, bound by position to text columns.
 
     Rows carry ``file_name``, ``member`` and ``line_no``. Headers and ragged lines are left out,
-    and empty fields are null.
+    and empty fields are null. The ``options`` are those of ``unpack_archives``.
     """
-    members, rejected = unpack_archives(files, suffix, is_zip)
-    texts = compute_once(members, text=decode_text("content", F.lit("UTF-8")))
-    line = F.posexplode("lines").alias("index", "line")
-    lines = (
-        compute_once(texts, lines=split_lines("text"))
-        .withColumn("header_fields", F.array_size(raw_fields(F.get("lines", 0))))
-        .select("file_name", "member", "header_fields", line)
-        .filter("index > 0")
+    blocks, rejected = unpack_archives(files, suffix, **options)
+    header_fields = F.array_size(raw_fields(F.get(split_lines("header"), 0)))
+    line = F.posexplode(split_lines("text")).alias("index", "line")
+    lines = compute_once(blocks, header_fields=header_fields).select(
+        "file_name", "member", "header_fields", "first_line_no", line
     )
     cells = [null_if_empty(field_at(n)).alias(name) for n, name in enumerate(columns, 1)]
+    line_no = (F.col("first_line_no") + F.col("index")).alias("line_no")
     rows = with_checked_fields(lines).filter("fields IS NOT NULL")
-    return Screened(
-        rows.select("file_name", "member", ordinal("index").alias("line_no"), *cells), rejected
-    )
+    return Screened(rows.select("file_name", "member", line_no, *cells), rejected)

@@ -6,12 +6,17 @@ read. A file counts only if it is valid as a whole, so a cut-off upload never lo
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyline.functions.documents import (
     json_boolean,
@@ -27,7 +32,7 @@ from tallyline.functions.values import quote_name
 from tallyline.operators.columns import cast_columns, compute_once
 from tallyline.operators.constraints import Screened
 from tallyline.session import materialize
-from tallyline.sources.files import file_texts, ordinal
+from tallyline.sources.files import file_texts, ordinal, why_unreadable
 
 _JSON_READERS = {
     "string": json_field,
@@ -35,6 +40,11 @@ _JSON_READERS = {
     "double": json_number,
     "boolean": json_boolean,
 }
+_DOCUMENT_RECORDS = """
+    file_name string, record_no bigint,
+    names array<string>, kinds array<string>, cells array<string>, reason string
+"""
+_RECORDS_PER_BATCH = 1000
 
 
 def read_json_records(
@@ -49,14 +59,25 @@ def read_json_records(
     ``members`` maps each wanted member to ``string``, ``int``, ``double`` or ``boolean``; a value
     of another JSON type is null. Strings lose outer spaces with ``trim``, and empty ones become
     null without ``keep_empty``.
+
+    Spark's parser gives up on very large documents, strings and numbers just as on invalid ones. So
+    ``document_records``, which has no such limits, has the last word on each file that it refuses.
     """
+    refused = F.col("document").isNull()
     parsed = compute_once(file_texts(files), document=json_document("text")).select(
         "file_name",
         json_elements("document", json_path(*record_path)).alias("records"),
-        _failure(F.col("document").isNull()).alias("reason"),
+        refused.alias("refused"),
+        F.when(refused, F.col("text")).alias("text"),
     )
+    parsed = materialize(parsed)
     cells = [_JSON_READERS[kind]("record", json_path(name)) for name, kind in members.items()]
-    return _unpack(parsed, members, cells, trim, keep_empty)
+    again = materialize(document_records(parsed.filter("refused"), record_path, "json"))
+    rescued = again.filter("record_no IS NOT NULL").select(
+        "file_name", "record_no", *[_member(name, kind) for name, kind in members.items()]
+    )
+    rows = _unpack(parsed, members, cells).union(rescued)
+    return Screened(_tidy(rows, members, trim, keep_empty), _rejected(again))
 
 
 def read_xml_records(
@@ -90,29 +111,109 @@ def read_xml_records(
         return texts.map(parse)
 
     parsed = file_texts(files).withColumn("records", parse_all("text")).select(
-        "file_name", "records", _failure(F.col("records").isNull()).alias("reason")
+        "file_name", "records", why_unreadable(F.col("records").isNull()).alias("reason")
     )
+    parsed = materialize(parsed)
     cells = [F.get("record", index) for index in range(len(members))]
-    rows, rejected = _unpack(parsed, members, cells, trim, keep_empty)
-    return Screened(cast_columns(rows, members), rejected)
-
+    rows = _tidy(_unpack(parsed, members, cells), members, trim, keep_empty)
+    return Screened(cast_columns(rows, members), _rejected(parsed))
 
-def _failure(malformed: Column) -> Column:
-    return F.when(F.col("text").isNull(), "undecodable").when(malformed, "malformed")
 
+def document_records(texts: DataFrame, record_path: Sequence[str], format: str) -> DataFrame:
+    """The records of ``json`` or ``xml`` ``file_texts``, whatever members they have.
 
-def _unpack(
-    parsed: DataFrame, members: Mapping[str, str], cells: list[Column], trim: bool, keep_empty: bool
-) -> Screened:
-    parsed = materialize(parsed)
-    rows = parsed.select("file_name", F.posexplode("records").alias("index", "record")).select(
+    A row has ``file_name``, ``record_no``, and the members' ``names``, ``kinds`` and ``cells``. A
+    cell is the value as written, or null if it is nested. A file without records gives one row of
+    nulls, which has a ``reason`` if the file cannot be read.
+    """
+    schema = StructType.fromDDL(_DOCUMENT_RECORDS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def refuse(word: str) -> None:
+        raise ValueError(f"{word} is not standard JSON")
+
+    def encodable(text: str) -> str:
+        return text.encode(errors="replace").decode()
+
+    def json_cell(value: object) -> tuple:
+        if isinstance(value, str):
+            return "string", encodable(value)
+        if isinstance(value, bool):
+            return "boolean", json.dumps(value)
+        return value if isinstance(value, tuple) else (None, None)
+
+    def parse_json(text: str) -> Iterator[dict]:
+        node = json.loads(
+            text,
+            parse_int=lambda written: ("int", written),
+            parse_float=lambda written: ("double", written),
+            parse_constant=refuse,
+        )
+        for name in record_path:
+            node = node.get(name) if isinstance(node, dict) else None
+        items = node if isinstance(node, list) else []
+        objects = (item if isinstance(item, dict) else {} for item in items)
+        return ({encodable(name): json_cell(one[name]) for name in one} for one in objects)
+
+    def xml_members(record: ElementTree.Element) -> dict:
+        members = {}
+        for child in record:
+            members.setdefault(child.tag, ("string", None if len(child) else child.text))
+        return members
+
+    def parse_xml(text: str) -> Iterator[dict]:
+        root, (root_name, *steps) = ElementTree.fromstring(text), record_path
+        found = root.findall("/".join([".", *steps])) if root.tag == root_name else []
+        return map(xml_members, found)
+
+    parse = {"json": parse_json, "xml": parse_xml}[format]
+
+    def rows_of(file_name: str, text: str | None) -> Iterator[dict]:
+        records, reason, number = [], "undecodable", 0
+        try:
+            if text is not None:
+                records, reason = parse(text), None
+        except (ValueError, ElementTree.ParseError):
+            reason = "malformed"
+        except RecursionError:
+            reason = "nested_too_deeply"
+        for number, members in enumerate(records, 1):
+            kinds, cells = zip(*members.values()) if members else ((), ())
+            yield dict(zip(arrow_schema.names, (file_name, number, list(members), kinds, cells)))
+        if not number:
+            yield {"file_name": file_name, "reason": reason}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(**file))
+        for some in batched(rows, _RECORDS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+    return texts.select("file_name", "text").mapInArrow(read, schema)
+
+
+def _member(name: str, kind: str) -> Column:
+    """A member of a row of ``document_records``, if it has the wanted JSON type."""
+    at = F.array_position("names", name).cast("int") - 1
+    accepted = ["int", "double"] if kind == "double" else [kind]
+    return F.when(F.get("kinds", at).isin(accepted), F.get("cells", at).try_cast(kind))
+
+
+def _unpack(parsed: DataFrame, members: Mapping[str, str], cells: list[Column]) -> DataFrame:
+    return parsed.select("file_name", F.posexplode("records").alias("index", "record")).select(
         "file_name",
         ordinal("index").alias("record_no"),
         *[cell.alias(name) for cell, name in zip(cells, members)],
     )
+
+
+def _tidy(rows: DataFrame, members: Mapping[str, str], trim: bool, keep_empty: bool) -> DataFrame:
     strings = [name for name, kind in members.items() if kind == "string"]
     if trim:
         rows = rows.withColumns({name: F.trim(quote_name(name)) for name in strings})
     if not keep_empty:
         rows = rows.withColumns({name: null_if_empty(quote_name(name)) for name in strings})
-    return Screened(rows, parsed.filter("reason IS NOT NULL").select("file_name", "reason"))
+    return rows
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.filter("reason IS NOT NULL").select("file_name", "reason")

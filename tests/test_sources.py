@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from tallyline.sources.csv_files import file_records, load_csv, read_csv_dir
+from tallyline.sources.csv_parts import read_csv_parts
 from tallyline.sources.documents import read_json_records, read_xml_records
 from tallyline.sources.files import file_lines, read_files, read_text_lines
 from tallyline.sources.lines import LineOptions, clean_csv, read_delimited, read_lines
@@ -15,10 +16,8 @@ from tests.support import assert_rows, rows_of, utc, write_files
 
 
 @pytest.fixture
-def tiny_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def tiny_blocks(setting):
+    setting("spark.sql.files.maxPartitionBytes", "300")
 
 
 def test_lines_are_numbered_across_blocks_and_parts(spark, tmp_path, tiny_blocks, at_any_scale):
@@ -111,3 +110,39 @@ def test_a_sheet_keeps_its_row_order_and_takes_days_from_its_header(spark, tmp_p
 def test_a_sheet_with_other_headings_is_refused(spark, tmp_path, days):
     with pytest.raises(ValueError, match="headings"):
         read_wide(spark, write_files(tmp_path, {"s.csv": f"p,c,lat,lon,{days}\n"}))
+
+
+def test_records_span_lines_and_blocks_but_a_stray_quote_spoils_only_its_line(
+    spark, tmp_path, tiny_blocks, at_any_scale
+):
+    texts = ["a\nb", '"\r\n\n"', "\n", "\n", ",\n,", "long\n" * 100, 'x""\n""y']
+    records = ['"{}",{}'.format(text.replace('"', '""'), n) for n, text in enumerate(texts)]
+    faulty = ['"never closed,1', "one", "1,2,3", '5" pipe,1']
+    write_files(tmp_path, {"part-0": "\r\n".join(["\ufeffk,v", *faulty, "", *records])})
+    (tmp_path / "part-1").write_bytes(b'v,w\n\xff,1\n"two\nlines","and\nmore"\n')
+    assert rows_of(read_csv_parts(spark, str(tmp_path)).orderBy("row_pos").drop("row_pos")) == [
+        *[(None, None, None, line) for line in faulty],
+        *[(text, str(number), None, None) for number, text in enumerate(texts)],
+        (None, None, None, ""),
+        (None, "two\nlines", "and\nmore", None),
+    ]
+
+
+def test_valid_json_is_not_called_malformed_for_its_size(spark, tmp_path):
+    record = '{"s": "%s", "i": 7, "d": 1e2, "b": true, "other": %s}'
+    texts = {
+        "long string": f"[{record % ('x' * 21_000_000, 0)}]",
+        "long number": f'[{record % ("x", "9" * 5000)}, {{"s": 1, "i": 1.0, "d": "1", "b": 0}}]',
+        "cut": f"[{record % ('x' * 21_000_000, 0)}",
+    }
+    members = {"s": "string", "i": "int", "d": "double", "b": "boolean"}
+    rows, rejected = read_json_records(read_files(spark, write_files(tmp_path, texts)), [], members)
+    assert_rows(rejected, [("cut", "malformed")])
+    assert_rows(
+        rows.selectExpr("file_name", "record_no", "length(s)", "i", "d", "b"),
+        [
+            ("long string", 1, 21_000_000, 7, 100.0, True),
+            ("long number", 1, 1, 7, 100.0, True),
+            ("long number", 2, None, None, None, None),
+        ],
+    )
