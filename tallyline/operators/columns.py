@@ -15,16 +15,20 @@ from tallyline.functions.values import all_of, quote_name
 Expression = Column | str
 
 
+class ColumnError(ValueError):
+    """A step does not fit the columns that a frame has."""
+
+
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns, in that order."""
-    return df.select(*map(quote_name, names))
+    return df.selectExpr(*map(quote_name, names))
 
 
 def select_positions(df: DataFrame, positions: Sequence[int]) -> DataFrame:
     """Keep the columns at the given 1-based positions, in that order."""
     names = df.columns
     if not all(1 <= position <= len(names) for position in positions):
-        raise ValueError(f"positions must lie between 1 and {len(names)}: {list(positions)}")
+        raise ColumnError(f"positions must lie between 1 and {len(names)}: {list(positions)}")
     return select_columns(df, [names[position - 1] for position in positions])
 
 
@@ -55,7 +59,7 @@ def add_column(
     Use Spark's ``try_`` functions in the expression to get null for rows that would fail.
     """
     if name in df.columns:
-        raise ValueError(f"column {name!r} exists already")
+        raise ColumnError(f"column {name!r} exists already")
     added = df.withColumn(name, _as_expression(expression))
     return added if index is None else move_column(added, name, index)
 
@@ -127,4 +131,4 @@ def _as_expression(expression: Expression) -> Column:
 def _require_columns(df: DataFrame, names: Iterable[str]) -> None:
     unknown = sorted(set(names) - set(df.columns))
     if unknown:
-        raise ValueError(f"no such columns: {unknown}; there are {df.columns}")
+        raise ColumnError(f"no such columns: {unknown}; there are {df.columns}")

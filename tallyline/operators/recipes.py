@@ -8,15 +8,21 @@ operations.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.documents import json_document, json_field
+from tallyline.functions.text import null_if_empty
 from tallyline.functions.values import quote_name
 from tallyline.operators import columns, filters
-from tallyline.operators.joins import lookup_first
+from tallyline.operators.constraints import Screened
+from tallyline.operators.enrich import Resolver, cached_answers, resolve_missing
+from tallyline.operators.joins import join_previous, lookup_first
 from tallyline.operators.ordering import first_rows, group_records, number_rows
-from tallyline.operators.reshape import unpivot_wide
+from tallyline.operators.reshape import union_inputs, unpivot_wide
+from tallyline.operators.skew import with_group_totals
 
 Step = Mapping[str, object]
 
@@ -25,28 +31,51 @@ Step = Mapping[str, object]
 DATASET = "_dataset"
 POSITION = "_position"
 _HIDDEN = (DATASET, POSITION)
+# A step sets rows aside by giving them a reason in this column.
+_REASON = "_reason"
+# The arguments by which a step names one of the recipe's lookups.
+_LOOKUP_ARGUMENTS = {"lookup": "dimension", "fetch": "cache"}
 
 
 def apply_recipe(
     df: DataFrame, steps: Sequence[Step], lookups: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
+    """The rows that ``screen_by_recipe`` lets through."""
+    return screen_by_recipe(df, steps, lookups).rows
+
+
+def screen_by_recipe(
+    df: DataFrame, steps: Sequence[Step], lookups: Mapping[str, DataFrame] | None = None
+) -> Screened:
     """Apply the steps to all datasets in ``df``, which has ``DATASET`` and ``POSITION`` columns.
 
-    A ``lookup`` step names one of ``lookups`` as its ``dimension``.
+    A ``lookup`` step names one of ``lookups`` as its ``dimension``, and a ``fetch`` step as its
+    ``cache``. Rows that a step rejects come back as ``dataset``, ``reason`` and the ``row`` in
+    JSON.
     """
+    check_recipe(steps, lookups or {})
     df = _select(df, visible_columns(df))
-    for number, step in enumerate(steps, 1):
+    rejected = [_rejected(df.withColumn(_REASON, F.lit(None).cast("string")))]
+    for step in steps:
         arguments = dict(step)
-        operation = arguments.pop("op", None)
-        if operation not in STEPS:
-            raise ValueError(f"step {number} has op {operation!r}; choose from {sorted(STEPS)}")
-        if operation == "lookup":
-            if arguments.get("dimension") not in (lookups or {}):
-                raise ValueError(f"step {number} needs the lookup {arguments.get('dimension')!r}")
-            arguments["dimension"] = lookups[arguments["dimension"]]
+        operation = arguments.pop("op")
+        if name := _LOOKUP_ARGUMENTS.get(operation):
+            arguments[name] = lookups[arguments[name]]
         df = STEPS[operation](df, **arguments)
+        if _REASON in df.columns:
+            rejected.append(_rejected(df))
+            df = df.filter(F.col(_REASON).isNull()).drop(_REASON)
         df = _select(df, visible_columns(df))
-    return df
+    return Screened(df, union_inputs(rejected))
+
+
+def check_recipe(steps: Sequence[Step], lookups: Mapping[str, DataFrame]) -> None:
+    """Raise ``ValueError`` for the mistakes that would make a recipe fail on any dataset."""
+    for number, step in enumerate(steps, 1):
+        if (operation := step.get("op")) not in STEPS:
+            raise ValueError(f"step {number} has op {operation!r}; choose from {sorted(STEPS)}")
+        if (name := _LOOKUP_ARGUMENTS.get(operation)) and step.get(name) not in lookups:
+            raise ValueError(f"step {number} needs the lookup {step.get(name)!r}")
 
 
 def visible_columns(df: DataFrame) -> list[str]:
@@ -54,6 +83,13 @@ def visible_columns(df: DataFrame) -> list[str]:
     return [name for name in df.columns if name not in _HIDDEN]
 
 
+def _rejected(df: DataFrame) -> DataFrame:
+    cells = ", ".join(quote_name(name) for name in visible_columns(df) if name != _REASON)
+    row = f"to_json(struct({cells}))"
+    described = [f"{DATASET} AS dataset", f"{_REASON} AS reason", f"{row} AS row"]
+    return df.filter(F.col(_REASON).isNotNull()).selectExpr(*described)
+
+
 def _select(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return columns.select_columns(df, [*names, *_HIDDEN])
 
@@ -88,7 +124,57 @@ def _limit(df: DataFrame, rows: int) -> DataFrame:
     return first_rows(df, [DATASET], [POSITION], rows, "_row").drop("_row")
 
 
-def _unpivot(df: DataFrame, start: str, count: int = -1, key: str = "key", **options) -> DataFrame:
+def _reject(df: DataFrame, where: str, reason: str) -> DataFrame:
+    return df.withColumn(_REASON, F.when(F.expr(where), reason))
+
+
+def _reject_repeats(df: DataFrame, on: Sequence[str], reason: str) -> DataFrame:
+    """Of a dataset's rows with equal values in the columns ``on``, only the first goes on."""
+    keyed = df.withColumn("_key", F.struct(DATASET, *map(quote_name, on)))
+    compared = with_group_totals(keyed, ["_key"], F.min(POSITION).alias("_first"))
+    return _reject(compared, f"{POSITION} > _first", reason).drop("_key", "_first")
+
+
+def _fetch(
+    df: DataFrame,
+    cache: DataFrame,
+    request: Sequence[str],
+    name: str,
+    resolver: Resolver | None = None,
+) -> DataFrame:
+    """Add the body of the answer to each row's ``request`` columns; null where there is none.
+
+    Answers come from a cache as ``enrich`` describes it. A ``resolver`` is asked once for each
+    distinct request that the cache lacks.
+    """
+    if resolver:
+        cache = union_inputs([cache, *resolve_missing(df, request, cache, resolver)])
+    answers = cached_answers(cache, request).withColumnRenamed("body", name)
+    return lookup_first(df, answers, request, [name], ["response_id"])
+
+
+def _extract_json(df: DataFrame, column: str, paths: Mapping[str, str]) -> DataFrame:
+    """Add the non-empty strings at some paths of a JSON column, which is parsed once."""
+    parsed = columns.compute_once(df, _document=json_document(quote_name(column)))
+    strings = {name: null_if_empty(json_field("_document", path)) for name, path in paths.items()}
+    return parsed.withColumns(strings).drop("_document")
+
+
+def _previous(
+    df: DataFrame, keys: Sequence[str], time: str, values: Mapping[str, str], days: float = 1
+) -> DataFrame:
+    paired = join_previous(df, [DATASET, *keys], time, values, timedelta(days=days))
+    return _select(paired, [*visible_columns(df), *values.values()])
+
+
+def _unpivot(
+    df: DataFrame, start: str | int, count: int = -1, key: str = "key", **options
+) -> DataFrame:
+    """``start`` is the name or the 1-based position of the first column to turn into rows."""
+    if isinstance(start, int):
+        [start] = columns.select_positions(df.drop(*_HIDDEN), [start]).columns
+    if start not in df.columns:
+        raise columns.ColumnError(f"no such column: {start!r}; there are {visible_columns(df)}")
     cells = visible_columns(df)[df.columns.index(start) :][: None if count == -1 else count]
     long = unpivot_wide(df, start, len(cells), key, **options)
     position = F.col(POSITION) * len(cells) + F.array_position(F.lit(cells), F.col(key))
@@ -114,6 +200,11 @@ STEPS = {
     "number_rows": _number_rows,
     "number_records": _number_records,
     "merge_records": _merge_records,
+    "reject": _reject,
+    "reject_repeats": _reject_repeats,
     "lookup": lookup_first,
+    "previous": _previous,
+    "fetch": _fetch,
+    "extract_json": _extract_json,
     "unpivot": _unpivot,
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,14 @@ from tallyline.model import METRICS, PLACE
 from tallyline.operators.columns import cast_columns, rename_columns
 from tallyline.operators.constraints import Screened
 from tallyline.operators.ordering import group_records
+from tallyline.operators.reshape import union_inputs
 from tallyline.plans import schema
-from tallyline.session import materialize
+from tallyline.session import materialize, run_together
 from tallyline.sinks.catalog import Store
 from tallyline.sinks.loading import append_new
 from tallyline.sources.archives import read_archives
 from tallyline.sources.csv_files import file_records, guess_types, read_by_header, read_inferred
+from tallyline.sources.discovery import discover_records, typed_cells
 from tallyline.sources.documents import read_json_records, read_xml_records
 from tallyline.sources.files import file_lines
 from tallyline.sources.lines import LineOptions, read_delimited, read_fixed_width, read_lines
@@ -33,6 +36,24 @@ TSV_LINES = LineOptions(ignore_lines=2, header_lines=1, skip_lines=1, keep_empty
 FIXED_WIDTHS = MappingProxyType(dict(zip(TSV_COLUMNS, (32, 20, 10, 9, 9))))
 RECORD_PATH = ("collection", "record")
 RECORD_MEMBERS = dict.fromkeys(("province", "country", "observed"), "string") | {"confirmed": "int"}
+OUTLINE_COLUMNS = ("country", "province", "confirmed")
+
+# For each file format, how to find its records without being told its columns.
+DISCOVERY_OPTIONS = MappingProxyType(
+    {
+        "tsv": {
+            "format": "delimited",
+            "separator": "\t",
+            "quoted": False,
+            "ignore_lines": 2,
+            "header_lines": 1,
+            "skip_lines": 1,
+        },
+        "fixed": {"format": "fixed", "widths": tuple(FIXED_WIDTHS.values())},
+        "json": {"format": "json", "record_path": RECORD_PATH},
+        "xml": {"format": "xml", "record_path": RECORD_PATH},
+    }
+)
 
 
 def load_files(spark: SparkSession, folder: str, *formats: str) -> DataFrame:
@@ -115,13 +136,36 @@ def import_typed_columns(
     return read_inferred(load_files(spark, sf_dir, "csv"), columns)
 
 
+def import_discovered_columns(
+    spark: SparkSession,
+    sf_dir: str,
+    store: Store | None = None,
+    options: Mapping[str, Mapping[str, object]] = DISCOVERY_OPTIONS,
+) -> DataFrame:
+    """Every filled cell of the bulletins, under the name and type that its own file gives it.
+
+    ``options`` holds the arguments of ``discover_records`` for each file format to import.
+    Unreadable files are listed in ``rejected_files``.
+    """
+    readers = [
+        partial(discover_records, load_files(spark, sf_dir, file_format), **own)
+        for file_format, own in options.items()
+    ]
+    records = Screened(*map(union_inputs, zip(*run_together(spark, *readers))))
+    return typed_cells(_after_reporting(records, store))
+
+
+def outline_rows(files: DataFrame) -> DataFrame:
+    """The rows of outline bulletins, each with the ``record_no`` of its country block."""
+    rows = materialize(read_delimited(file_records(files), OUTLINE_COLUMNS))
+    return group_records(rows, "country", ["line_no"], ["file_name"])
+
+
 def group_outline_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per country block of bulletins that name the country only on a block's first line."""
-    lines = file_records(load_files(spark, sf_dir, "outline"))
-    rows = materialize(read_delimited(lines, ["country", "province", "confirmed"]))
     provinces = F.collect_list(F.struct("line_no", empty_if_null("province").alias("name")))
     return (
-        group_records(rows, "country", ["line_no"], ["file_name"])
+        outline_rows(load_files(spark, sf_dir, "outline"))
         .groupBy("file_name", "record_no")
         .agg(
             F.max(F.when(~is_blank("country"), F.col("country"))).alias("country_region"),

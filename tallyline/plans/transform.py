@@ -5,30 +5,42 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.folders import require_empty
-from tallyline.functions.text import format_text, strip_extension
+from tallyline.folders import mark_complete, require_empty
+from tallyline.functions.text import empty_if_null, file_stem, strip_extension
 from tallyline.functions.values import quote_name
 from tallyline.model import PLACE, POINT, TIME
-from tallyline.operators.columns import cast_columns
+from tallyline.operators.columns import ColumnError, cast_columns
 from tallyline.operators.ordering import assign_ids
-from tallyline.operators.recipes import DATASET, POSITION, Step, apply_recipe, visible_columns
+from tallyline.operators.recipes import (
+    DATASET,
+    POSITION,
+    Step,
+    apply_recipe,
+    check_recipe,
+    screen_by_recipe,
+    visible_columns,
+)
 from tallyline.operators.reshape import union_inputs
 from tallyline.operators.skew import join_lookup, with_group_totals
 from tallyline.plans.imports import CSV_COLUMNS, PLACE_NAMES, load_files
 from tallyline.session import materialize, scratch_folder
 from tallyline.sinks.files import safe_file_name
 from tallyline.sinks.templates import template_for
-from tallyline.sinks.text import write_split
+from tallyline.sinks.text import add_named_files
 from tallyline.sources.csv_files import read_by_header
 from tallyline.sources.files import read_files
-from tallyline.sources.formats import import_rows
+from tallyline.sources.formats import import_datasets
 from tallyline.sources.sheets import SHEET_TABLES
 from tallyline.sources.tables import load_table
 
-_LOOK_UP_LOCATION = {
+REJECTED_FOLDER = "_rejected"
+_REJECTED = "file_name string, reason string, row string"
+
+LOOK_UP_LOCATION = {
     "op": "lookup",
     "dimension": "locations",
     "on": PLACE,
@@ -40,7 +52,7 @@ _LOOK_UP_LOCATION = {
 FATALITY_RECIPE = (
     {"op": "number_rows", "name": "row_no"},
     {"op": "rename", "mapping": PLACE_NAMES},
-    _LOOK_UP_LOCATION,
+    LOOK_UP_LOCATION,
     {"op": "cast", "types": {"confirmed": "int", "deaths": "int"}},
     {"op": "add", "name": "fatality", "expression": "try_divide(deaths, confirmed)"},
     {"op": "select", "names": ["row_no", *PLACE, "loc_id", "fatality"]},
@@ -50,7 +62,7 @@ FATALITY_RECIPE = (
 # Turns a wide sheet into a row per location and day. The lookup comes before the unpivot, so it
 # runs once per row instead of once per cell.
 SHEET_RECIPE = (
-    _LOOK_UP_LOCATION,
+    LOOK_UP_LOCATION,
     {"op": "remove", "names": [*PLACE, *POINT]},
     {"op": "move", "name": "loc_id", "index": 0},
     {"op": "unpivot", "start": "d_1_22_20", "key": TIME, "value": "observation_count"},
@@ -84,35 +96,58 @@ def transform_files(
 ) -> DataFrame:
     """Treat each file as a dataset, apply the steps, and export it as ``<dataset>.<format>``.
 
-    ``read`` holds the arguments of ``import_rows`` and ``write`` those of ``template_for``; both
-    default to CSV. With ``split_by``, a dataset gets a file per value of that column instead.
+    ``read`` holds the arguments of ``import_datasets`` and ``write`` those of ``template_for``;
+    both default to CSV. With ``split_by``, a dataset gets a file per value of that column instead.
 
-    All datasets go through one plan, so a million small files cost no more jobs than one. Returns
-    each file's ``dataset`` and ``export_name``, and its ``row_count``, null if it gave no rows.
+    All datasets with the same columns go through one plan, so a million small files of one layout
+    cost no more jobs than one. A file that cannot be read, or whose columns do not fit the steps,
+    is not exported. It is listed in the JSON files of the sub-folder ``_rejected``, as are the rows
+    that a step rejects.
+
+    Returns each file's ``dataset``, and its ``export_name`` or the ``reason`` why it has none.
     """
-    require_empty(files.sparkSession, output_folder)
+    spark = files.sparkSession
+    check_recipe(steps, lookups)
+    require_empty(spark, output_folder)
     write = {"format": "csv", **(write or {})}
-    rows = materialize(import_rows(files, **(read or {})))
-    result = apply_recipe(rows.toDF(DATASET, POSITION, *rows.columns[2:]), steps, lookups)
-    template = template_for(visible_columns(result), **write)
-    part = format_text("_${part}", {"part": F.col(quote_name(split_by))}) if split_by else F.lit("")
-    records = result.select(
-        F.col(DATASET).alias("file_name"), POSITION, template.row.alias("text"), part.alias("part")
-    )
+    layouts, unreadable = import_datasets(files, **(read or {}))
+    datasets = materialize(name_datasets(files))
+    rejected_folder = f"{output_folder}/{REJECTED_FOLDER}"
 
-    def export_name(*pieces: str) -> Column:
-        return safe_file_name(F.concat(*pieces, F.lit(f".{write['format']}"))).alias("export_name")
+    def set_aside(rejected: DataFrame) -> None:
+        rejected.write.json(rejected_folder, mode="append")
 
-    datasets = materialize(_name_datasets(files))
-    texts = join_lookup(records, datasets, ["file_name"])
-    if not split_by:
-        # These rows have no text; they see to it that a dataset without rows gets its file.
-        texts = union_inputs([texts, datasets.withColumn("part", part)])
-    rendered = replace(template, row=F.col("text"))
-    write_split(texts, output_folder, rendered, export_name("stem", "part"), ["stem", POSITION])
-    counts = records.groupBy("file_name").agg(F.count("*").alias("row_count"))
-    exports = datasets.select("file_name", "dataset", export_name("stem"))
-    return exports.join(counts, "file_name", "left")
+    def export_name(*pieces: str) -> Column:
+        return safe_file_name(F.concat(*pieces, F.lit(f".{write['format']}")))
+
+    set_aside(unreadable)
+    for names, rows in layouts:
+        try:
+            dataset_rows = rows.toDF(DATASET, POSITION, *rows.columns[2:])
+            result, rejected_rows = screen_by_recipe(dataset_rows, steps, lookups)
+            template = template_for(visible_columns(result), **write)
+            records = result.select(
+                F.col(DATASET).alias("file_name"),
+                POSITION,
+                template.row.alias("text"),
+                _part(split_by),
+            )
+        except (AnalysisException, ColumnError) as error:
+            set_aside(names.withColumn("reason", F.lit(f"unfit: {str(error).splitlines()[0]}")))
+            continue
+        if not split_by:
+            # These rows have no text; they see to it that a dataset without rows gets its file.
+            records = union_inputs([records, names.select("file_name", _part(None))])
+        texts = join_lookup(records, datasets.join(names, "file_name"), ["file_name"])
+        rendered = replace(template, row=F.col("text"))
+        add_named_files(texts, output_folder, rendered, export_name("stem", "part"), [POSITION])
+        set_aside(rejected_rows.withColumnRenamed("dataset", "file_name"))
+    mark_complete(spark, output_folder)
+
+    rejected_files = spark.read.json(rejected_folder, _REJECTED).filter("row IS NULL")
+    exported = F.when(F.col("reason").isNull(), export_name("stem")).alias("export_name")
+    listed = datasets.join(rejected_files, "file_name", "left")
+    return listed.select("file_name", "dataset", exported, "reason")
 
 
 def batch_transform_export(
@@ -127,7 +162,7 @@ def batch_transform_export(
     written = read_by_header(read_files(spark, folder), names)
     typed = cast_columns(written, {"row_no": "bigint", "loc_id": "bigint", "fatality": "double"})
     typed = typed.withColumnRenamed("file_name", "export_name")
-    tagged = join_lookup(typed, exports.drop("row_count"), ["export_name"])
+    tagged = join_lookup(typed, exports.filter("reason IS NULL"), ["export_name"])
     return tagged.select("file_name", "dataset", *names)
 
 
@@ -143,9 +178,19 @@ def reshape_sheet_by_recipe(spark: SparkSession, sf_dir: str, metric: str = "dea
     return apply_recipe(dataset, SHEET_RECIPE, lookups).drop(DATASET, POSITION)
 
 
-def _name_datasets(files: DataFrame) -> DataFrame:
-    """Each file's ``dataset``, and a ``stem`` that adds a hash where several files share one."""
-    datasets = files.select("file_name", strip_extension("file_name").alias("dataset"))
-    counted = with_group_totals(datasets, ["dataset"], F.count("*").alias("namesakes"))
-    stem = F.concat_ws("-", "dataset", F.when(F.col("namesakes") > 1, F.md5("file_name")))
-    return counted.select("file_name", "dataset", stem.alias("stem"))
+def name_datasets(files: DataFrame) -> DataFrame:
+    """Each file's ``dataset``, and a ``stem`` for its exports, with a hash if several share one."""
+    stems = files.select("file_name", file_stem("file_name").alias("stem"))
+    counted = with_group_totals(stems, ["stem"], F.count("*").alias("namesakes"))
+    stem = F.concat_ws("-", "stem", F.when(F.col("namesakes") > 1, F.md5("file_name")))
+    dataset = strip_extension("file_name").alias("dataset")
+    return counted.select("file_name", dataset, stem.alias("stem"))
+
+
+def _part(split_by: str | None) -> Column:
+    """What follows the stem in an export's name. It has one underscore, so no two names clash."""
+    if split_by is None:
+        return F.lit("").alias("part")
+    value = empty_if_null(F.col(quote_name(split_by)).cast("string"))
+    escaped = F.replace(F.replace(value, F.lit("%"), F.lit("%25")), F.lit("_"), F.lit("%5F"))
+    return F.concat(F.lit("_"), escaped).alias("part")

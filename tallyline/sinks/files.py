@@ -27,21 +27,23 @@ from tallyline.sinks.templates import Template
 
 # What a file name must not hold: path separators, control characters, or a start that hides it.
 _UNSAFE_IN_NAME = r"[/\\:\x00-\x1f]|^[._]|^$"
-_MAX_NAME_BYTES = 200
+# The longest name that common file systems take, and how many characters always fit after a hash.
+_MAX_NAME_BYTES = 255
+_TAIL_LENGTH = 55
 _COPY_BYTES = 8 * 2**20
 
 
 def safe_file_name(name: Column) -> Column:
     """A name from the data as a plain, visible file name.
 
-    A name that had to be changed or shortened starts with its hash, so that different names stay
-    different.
+    A name that is unsafe, or too long for the file system, is changed to start with its hash, so
+    that different names stay different.
     """
     name = empty_if_null(name)
     cleaned = F.regexp_replace(name, _UNSAFE_IN_NAME, "-")
-    unchanged = (cleaned == name) & (F.octet_length(name) <= _MAX_NAME_BYTES)
-    marked = F.concat(F.md5(name), F.lit("-"), F.right(cleaned, F.lit(40)))
-    return F.when(unchanged, name).otherwise(marked)
+    whole = F.when(cleaned == name, name).otherwise(F.concat_ws("-", F.md5(name), cleaned))
+    shortened = F.concat_ws("-", F.md5(name), F.right(cleaned, F.lit(_TAIL_LENGTH)))
+    return F.when(F.octet_length(whole) <= _MAX_NAME_BYTES, whole).otherwise(shortened)
 
 
 def write_files(
@@ -50,11 +52,13 @@ def write_files(
     """Write each ``text`` into its ``file``, framed as the template says.
 
     The rows of a file must be adjacent in one partition. With ``copy_from``, a text is the name
-    of a file in that folder and stands for its bytes. Returns each ``file`` and if it ``has_rows``.
+    of a file in that folder and stands for its bytes. Returns each ``file``, with any other
+    columns, which must not vary within it, and whether it ``has_rows``.
     """
     spark = rows.sparkSession
     make_folder(spark, folder)
     target_uri, source_uri = _arrow_uri(spark, folder), _arrow_uri(spark, copy_from or folder)
+    labels = rows.drop("text").columns
     prefix, separator, suffix = template.prefix, template.separator, template.suffix
 
     def encoded(runs: Iterator[pd.Series]) -> Iterator[Iterable[bytes]]:
@@ -78,19 +82,21 @@ def write_files(
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, root = FileSystem.from_uri(target_uri)
-        runs = (run for batch in batches for run in batch.groupby("file", sort=False)["text"])
+        runs = (run for batch in batches for run in batch.groupby(labels, sort=False)["text"])
         written = []
-        for name, runs_of_file in groupby(runs, key=itemgetter(0)):
+        for label, runs_of_file in groupby(runs, key=itemgetter(0)):
+            name = label[labels.index("file")]
             if re.search(_UNSAFE_IN_NAME, name):
                 raise ValueError(f"not a safe file name: {name!r}")
             draft = f"{root}/.{uuid.uuid4().hex}"
             with system.open_output_stream(draft) as file:
                 has_rows = fill(file, (texts.dropna() for _, texts in runs_of_file))
             system.move(draft, f"{root}/{name}")
-            written.append((name, has_rows))
-        yield pd.DataFrame(written, columns=["file", "has_rows"])
+            written.append((*label, has_rows))
+        yield pd.DataFrame(written, columns=[*labels, "has_rows"])
 
-    return materialize(rows.mapInPandas(write, "file string, has_rows boolean"))
+    columns = f"{rows.select(labels).schema.toDDL()}, has_rows boolean"
+    return materialize(rows.mapInPandas(write, columns))
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:

@@ -1,4 +1,4 @@
-"""Text exports. None of them writes into a folder that already holds something."""
+"""Text exports. None of them starts in a folder that already holds something."""
 
 from __future__ import annotations
 
@@ -28,6 +28,7 @@ def write_delimited(
 ) -> None:
     """Write UTF-8 CSV or TSV files, each with a header and at most ``rows_per_file`` rows if set.
 
+    Otherwise a file is a partition, which after a shuffle has Spark's advisory size in bytes.
     Null is written as nothing and ``''`` as two quotes; spaces and backslashes are left alone.
     """
     require_empty(df.sparkSession, folder)
@@ -46,6 +47,15 @@ def write_templated(df: DataFrame, folder: str, template: Template, extension: s
 
 def write_split(
     df: DataFrame, folder: str, template: Template, file_name: Column, order: Sequence[str]
+) -> None:
+    """``add_named_files`` as a whole export: the folder must be empty, and is marked complete."""
+    require_empty(df.sparkSession, folder)
+    add_named_files(df, folder, template, file_name, order)
+    mark_complete(df.sparkSession, folder)
+
+
+def add_named_files(
+    df: DataFrame, folder: str, template: Template, file_name: Column, order: Sequence[str]
 ) -> None:
     """Write one file per value of ``file_name``, with that name and its rows in ``order``.
 
@@ -55,7 +65,6 @@ def write_split(
     tasks. All that is then left to a single one is to copy the bytes of a file's pieces together.
     """
     spark = df.sparkSession
-    require_empty(spark, folder)
     rows = df.select(
         empty_if_null(file_name.cast("string")).alias("file"),
         F.struct(*map(quote_name, order)).alias("position"),
@@ -65,7 +74,6 @@ def write_split(
     by_file = _write_pieces(rows, pieces, template) if pieces else rows.repartition("file")
     arranged = by_file.sortWithinPartitions("file", "position")
     write_files(arranged.drop("position"), folder, template, copy_from=pieces)
-    mark_complete(spark, folder)
 
 
 def write_batches(
@@ -86,10 +94,11 @@ def write_batches(
 
 def _write_pieces(rows: DataFrame, folder: str, template: Template) -> DataFrame:
     """Write consecutive runs of rows, and return a row per piece, partitioned by file."""
-    piece = F.concat(F.lpad(F.spark_partition_id(), _PIECE_DIGITS, "0"), "file")
-    runs = rows.orderBy("file", "position").select(piece.alias("file"), "text")
+    piece = F.concat(F.lpad(F.spark_partition_id(), _PIECE_DIGITS, "0"), F.md5("file"))
+    in_order = rows.orderBy("file", "position")
+    runs = in_order.select(F.col("file").alias("whole"), piece.alias("file"), "text")
     pieces = write_files(runs, folder, replace(template, prefix="", suffix="")).select(
-        F.substr("file", F.lit(_PIECE_DIGITS + 1)).alias("file"),
+        F.col("whole").alias("file"),
         F.col("file").alias("position"),
         F.when(F.col("has_rows"), F.col("file")).alias("text"),
     )

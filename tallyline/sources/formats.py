@@ -2,66 +2,111 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyline.operators.columns import move_column
+from tallyline.operators.constraints import Screened
 from tallyline.operators.ordering import number_rows
+from tallyline.session import materialize
 from tallyline.sources.archives import read_archives
-from tallyline.sources.csv_files import file_records, read_by_header, read_inferred
+from tallyline.sources.csv_files import file_records, read_by_header, strict_records
+from tallyline.sources.discovery import by_layout, discover_records
 from tallyline.sources.documents import read_json_records, read_xml_records
-from tallyline.sources.files import file_lines
+from tallyline.sources.files import file_lines, file_texts, why_unreadable
 from tallyline.sources.lines import LineOptions, read_delimited, read_fixed_width, read_lines
 
 
-def import_rows(files: DataFrame, format: str = "csv", **options: object) -> DataFrame:
-    """The rows of *files*: ``file_name``, a number that orders a file's rows, then the data.
-
-    ============  ==========================================================================
-    ``format``    options
-    ============  ==========================================================================
-    csv           ``columns``, ``separator``; bound by header name
-    typed_csv     ``separator``; as csv, with guessed types
-    delimited     ``columns``, ``separator``, ``quoted`` and ``LineOptions``; by position
-    fixed         ``widths`` and ``LineOptions``
-    lines         ``lines_per_row`` and ``LineOptions``
-    json, xml     ``record_path``, ``members``, ``trim``, ``keep_empty``
-    archive       ``columns``, ``suffix``
-    ============  ==========================================================================
+class Datasets(NamedTuple):
+    """Files, grouped by their columns, and the ``rejected`` ones with a ``reason``.
+
+    Each of the ``layouts`` is the ``file_name`` of some files, and their rows: ``file_name``, a
+    number that orders a file's rows, then the data.
+    """
+
+    layouts: Iterable[tuple[DataFrame, DataFrame]]
+    rejected: DataFrame
+
+
+def import_datasets(files: DataFrame, format: str = "csv", **options: object) -> Datasets:
+    """Import each of the *files* as a dataset.
+
+    ==========  ==========================  ==================================================
+    ``format``  declares the columns        further options
+    ==========  ==========================  ==================================================
+    csv         ``columns``, by header      ``separator``
+    delimited   ``columns``, by position    ``separator``, ``quoted`` and ``LineOptions``
+    fixed       ``widths`` as a mapping     ``LineOptions``
+    json, xml   ``members``                 ``record_path``; ``trim``, ``keep_empty`` if declared
+    lines       always                      ``lines_per_row`` and ``LineOptions``
+    archive     ``columns``, required       ``suffix``
+    ==========  ==========================  ==================================================
+
+    Where the options declare no columns, each file keeps its own, as text or, with ``guess_types``,
+    in its own types; see ``discovery``. ``typed_csv`` is short for ``csv`` with guessed types.
     """
+    if format == "typed_csv":
+        format, options = "csv", {**options, "guess_types": True}
     importers = {
-        "csv": read_by_header,
-        "typed_csv": read_inferred,
+        "csv": _csv,
         "delimited": _delimited,
         "fixed": _fixed,
         "lines": _lines,
-        "json": lambda files, **options: read_json_records(files, **options).rows,
-        "xml": lambda files, **options: read_xml_records(files, **options).rows,
+        "json": read_json_records,
+        "xml": read_xml_records,
         "archive": _archive,
     }
     if format not in importers:
         raise ValueError(f"cannot import {format!r}; choose from {sorted(importers)}")
-    return importers[format](files, **options)
+    declared = {"columns", "members"} & set(options) or isinstance(options.get("widths"), Mapping)
+    if not declared and format != "lines":
+        return _discovered(files, "delimited" if format == "csv" else format, **options)
+    rows, rejected = map(materialize, importers[format](files, **options))
+    readable = files.select("file_name").join(rejected, "file_name", "left_anti")
+    return Datasets([(readable, rows)], rejected)
+
+
+def _discovered(files: DataFrame, format: str, guess_types: bool = False, **options) -> Datasets:
+    records, rejected = discover_records(files, format, **options)
+    named = records.groupBy("file_name").agg(F.count_if(F.size("names") > 0).alias("records"))
+    bare = named.filter("records = 0").select("file_name", F.lit("no_columns"))
+    return Datasets(by_layout(records, guess_types), rejected.union(bare))
+
+
+def _unreadable(files: DataFrame, records: Column | None = None) -> DataFrame:
+    reason = why_unreadable(F.lit(False) if records is None else records.isNull())
+    return file_texts(files).select("file_name", reason.alias("reason")).dropna()
+
+
+def _csv(files: DataFrame, columns: Sequence[str], separator: str = ",") -> Screened:
+    rejected = _unreadable(files, strict_records("text", separator))
+    return Screened(read_by_header(files, columns, separator), rejected)
 
 
 def _delimited(
     files: DataFrame, columns: Sequence[str], separator: str = ",", quoted: bool = True, **options
-) -> DataFrame:
+) -> Screened:
     layout = LineOptions(**{"header_lines": 1, **options})
     lines = file_records(files, separator, layout.ignore_lines) if quoted else file_lines(files)
-    return read_delimited(lines, columns, separator, quoted, layout)
+    records = strict_records("text", separator, layout.ignore_lines) if quoted else None
+    rows = read_delimited(lines, columns, separator, quoted, layout)
+    return Screened(rows, _unreadable(files, records))
 
 
-def _fixed(files: DataFrame, widths: Mapping[str, int], **options) -> DataFrame:
-    return read_fixed_width(file_lines(files), widths, LineOptions(**options))
+def _fixed(files: DataFrame, widths: Mapping[str, int], **options) -> Screened:
+    rows = read_fixed_width(file_lines(files), widths, LineOptions(**options))
+    return Screened(rows, _unreadable(files))
 
 
-def _lines(files: DataFrame, lines_per_row: int = 1, **options) -> DataFrame:
-    return read_lines(file_lines(files), lines_per_row, LineOptions(**options))
+def _lines(files: DataFrame, lines_per_row: int = 1, **options) -> Screened:
+    rows = read_lines(file_lines(files), lines_per_row, LineOptions(**options))
+    return Screened(rows, _unreadable(files))
 
 
-def _archive(files: DataFrame, **options) -> DataFrame:
-    members = read_archives(files, **options).rows
-    numbered = number_rows(members, ["file_name"], ["member", "line_no"], "row_no")
-    return move_column(numbered.drop("line_no"), "row_no", 1)
+def _archive(files: DataFrame, **options) -> Screened:
+    members, rejected = read_archives(files, **options)
+    numbered = number_rows(materialize(members), ["file_name"], ["member", "line_no"], "row_no")
+    return Screened(move_column(numbered.drop("line_no"), "row_no", 1), rejected)

@@ -1,10 +1,18 @@
 """Column steps and filters, alone and as recipes."""
 
+from datetime import date
+
 import pytest
 
 from tallyline.operators.columns import drop_columns, rename_columns, select_positions
 from tallyline.operators.filters import filter_equal, filter_facets, filter_regex
-from tallyline.operators.recipes import DATASET, POSITION, apply_recipe, visible_columns
+from tallyline.operators.recipes import (
+    DATASET,
+    POSITION,
+    apply_recipe,
+    screen_by_recipe,
+    visible_columns,
+)
 from tallyline.sinks.templates import json_cells
 from tests.support import assert_rows, frame, rows_of
 
@@ -102,3 +110,34 @@ def test_filters(spark):
     assert facet("range", "n", start=2, end=3) == ["bxay"]
     assert facet("text", "name", text="b.ay") == ["B.AY"]
     assert facet("text", "name", text="é") == []
+
+
+def test_fetch_asks_only_for_what_the_cache_lacks(spark, sheets):
+    columns = "response_id bigint, place string, fetched_at timestamp, status int, body string"
+    attempts = [(1, "North", None, 200, '{"a": "old"}'), (2, "South", None, 500, "")]
+    cache = frame(spark, columns, attempts)
+
+    def resolver(requests):
+        status, body = "if(place = ' ', 404, 200) AS status", """'{"a": "new"}' AS body"""
+        return requests.selectExpr("place", status, body)
+
+    steps = [
+        {"op": "rename", "mapping": {"Place/Name": "place"}},
+        {"op": "fetch", "cache": "c", "request": ["place"], "name": "answer", "resolver": resolver},
+        {"op": "extract_json", "column": "answer", "paths": {"a": "$.a"}},
+    ]
+    fetched = apply_recipe(sheets, steps, {"c": cache}).select("place", "a")
+    assert_rows(fetched, [("North", "old"), ("South", "new"), (" ", None), (None, None)])
+
+
+def test_repeats_and_earlier_days_are_found_within_each_dataset(spark):
+    first, second = date(2020, 3, 1), date(2020, 3, 2)
+    rows = [(first, 1, "a", 1), (second, 3, "a", 2), (second, 9, "a", 3), (second, 5, "b", 1)]
+    steps = [
+        {"op": "reject_repeats", "on": ["day"], "reason": "again"},
+        {"op": "previous", "keys": [], "time": "day", "values": {"n": "before"}},
+    ]
+    df = frame(spark, f"day date, n int, {DATASET} string, {POSITION} int", rows)
+    kept, rejected = screen_by_recipe(df, steps)
+    assert_rows(kept.select("n", "before"), [(1, None), (3, 1), (5, None)])
+    assert_rows(rejected, [("a", "again", '{"day":"2020-03-02","n":9}')])
