@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.folders import require_empty
-from tallyline.functions.text import format_text
+from tallyline.functions.text import empty_if_null, format_text, is_blank
 from tallyline.model import METRICS, PLACE, SERIES_KEY, TIME, TOTALS
 from tallyline.operators.buckets import last_values
 from tallyline.operators.filters import Facet, filter_facets, filter_regex
 from tallyline.operators.reshape import pivot_long, union_tagged
+from tallyline.operators.skew import Lookup, join_lookup
+from tallyline.plans.imports import OUTLINE_COLUMNS, load_files, outline_rows
+from tallyline.plans.transform import name_datasets
 from tallyline.session import materialize, run_together, scratch_folder
+from tallyline.sinks.files import safe_file_name
 from tallyline.sinks.templates import Template, delimited_lines, html_table, json_cells
 from tallyline.sinks.text import write_batches, write_delimited, write_split, write_templated
 from tallyline.sources.csv_files import file_records
-from tallyline.sources.files import read_files, read_text_lines
+from tallyline.sources.csv_parts import scan_records
+from tallyline.sources.files import file_texts, read_files, read_text_lines
 from tallyline.sources.sheets import day_heading
 from tallyline.sources.tables import load_table
 
@@ -49,9 +54,9 @@ LOCATION_JSON = (
     '{ "id" : ${loc_id}, "province" : ${province_state}, '
     '"country" : ${country_region}, "continent" : ${continent} }'
 )
+OUTLINE_JSON = '{"country":${country},"province":${province},"confirmed":${confirmed}}'
 
-# Small enough for a spreadsheet to open, and for one task to read back whole.
-_ROWS_PER_FILE = 50_000
+_KEY_LENGTH_IN_NAME = 50
 
 
 def filter_reports_by_pattern(
@@ -72,18 +77,20 @@ def filter_reports_by_facets(
 
 
 def export_delimited_reports(
-    spark: SparkSession, sf_dir: str, output_folder: str | None = None
+    spark: SparkSession, sf_dir: str, output_folder: str | None = None, rows_per_file: int = 0
 ) -> DataFrame:
-    """Export each report once as CSV and once as TSV, and return the records as written."""
+    """Export each report once as CSV and once as TSV, and return the records as written.
+
+    Files are sized by bytes. Set ``rows_per_file`` for a tool that cannot open long ones.
+    """
     folder = output_folder or scratch_folder(spark, "reports")
     require_empty(spark, folder)
     reports = materialize(_reports(spark, sf_dir).distinct())
 
     def export(file_format: str) -> DataFrame:
         path, separator = f"{folder}/{file_format}", SEPARATORS[file_format]
-        write_delimited(reports, path, separator, _ROWS_PER_FILE)
-        records = file_records(read_files(spark, path), separator).filter("line_no > 1")
-        return _keyed_records(records, "report_id", separator)
+        write_delimited(reports, path, separator, rows_per_file)
+        return _keyed_records(scan_records(spark, path, separator), "report_id", separator)
 
     written = run_together(spark, *[partial(export, file_format) for file_format in SEPARATORS])
     return union_tagged(dict(zip(SEPARATORS, written)), "file_format")
@@ -106,6 +113,45 @@ def export_json_template(
     return locations.select("loc_id", template.row.alias("rendered"))
 
 
+def export_outline_records(
+    spark: SparkSession,
+    sf_dir: str,
+    output_folder: str | None = None,
+    mode: str = "record",
+    row: str = OUTLINE_JSON,
+    prefix: str = '{ "rows" : [ ',
+    separator: str = ",",
+    suffix: str = "] }",
+) -> DataFrame:
+    """Export each country block of the outline bulletins as a file of its own; return their texts.
+
+    In ``row`` mode every row is a record. A file is named ``<dataset>_<record_no>_<key>.json``,
+    with the start of its key in letters and digits, so equal, missing and odd keys never share a
+    name.
+    """
+    if mode not in ("record", "row"):
+        raise ValueError(f"mode is 'record' or 'row', not {mode!r}")
+    folder = output_folder or scratch_folder(spark, "outlines")
+    require_empty(spark, folder)
+    files = load_files(spark, sf_dir, "outline")
+    rows = materialize(outline_rows(files))
+    if mode == "row":
+        rows = rows.withColumn("record_no", F.col("line_no") - 1)
+
+    record = ["file_name", "record_no"]
+    key = F.max(F.when(~is_blank("country"), F.col("country"))).alias("record_key")
+    records = join_lookup(rows.groupBy(*record).agg(key), name_datasets(files), ["file_name"])
+    label = F.left(F.regexp_replace("record_key", "[^A-Za-z0-9]+", "-"), F.lit(_KEY_LENGTH_IN_NAME))
+    name = safe_file_name(F.concat(F.concat_ws("_", "stem", "record_no", label), F.lit(".json")))
+    named = Lookup(records.select(*record, "record_key", name.alias("export_name")), record)
+
+    template = json_cells(OUTLINE_COLUMNS, row, prefix=prefix, separator=separator, suffix=suffix)
+    write_split(named.join(rows), folder, template, F.col("export_name"), ["line_no"])
+    written = file_texts(read_files(spark, folder)).toDF("export_name", "text")
+    exports = named.rows.join(written, "export_name", "left")
+    return exports.select(*named.rows.columns, empty_if_null("text").alias("rendered"))
+
+
 def export_html_table(
     spark: SparkSession, sf_dir: str, output_folder: str | None = None
 ) -> DataFrame:
@@ -158,8 +204,7 @@ def export_wide_sheet(
     def export(metric: str) -> DataFrame:
         path = f"{folder}/{metric}"
         write_delimited(sheets.filter(F.col("metric") == metric).drop("metric"), path)
-        lines = spark.read.text(path).toDF("line")
-        return _keyed_records(lines.filter(~F.col("line").startswith("loc_id")), "loc_id", ",")
+        return _keyed_records(spark.read.text(path).toDF("line"), "loc_id", ",")
 
     written = run_together(spark, *[partial(export, metric) for metric in METRICS])
     return union_tagged(dict(zip(METRICS, written)), "metric")
@@ -170,5 +215,7 @@ def _reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keyed_records(lines: DataFrame, key: str, separator: str) -> DataFrame:
-    first_field = F.substring_index("line", separator, 1).cast("bigint")
-    return lines.select(first_field.alias(key), F.col("line").alias("record"))
+    """The records other than headers, each with its first field, the number ``key``."""
+    first_field = F.substring_index("line", separator, 1).try_cast("bigint")
+    records = lines.filter(~F.col("line").startswith(key))
+    return records.select(first_field.alias(key), F.col("line").alias("record"))

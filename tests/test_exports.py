@@ -15,6 +15,7 @@ from tallyline.sinks.jdbc import Database, read_jdbc, write_jdbc
 from tallyline.sinks.templates import Template, html_table
 from tallyline.sinks.text import write_batches, write_delimited, write_split, write_templated
 from tallyline.sources.csv_files import file_records
+from tallyline.sources.csv_parts import scan_records
 from tallyline.sources.files import read_files
 from tallyline.sources.sheets import day_heading
 from tests.support import assert_rows, data_folder, frame, table_rows, write_files
@@ -31,6 +32,8 @@ def test_delimited_export_quotes_exactly_where_it_must(spark, tmp_path, separato
     write_delimited(df, str(tmp_path), separator)
     written = file_records(read_files(spark, str(tmp_path)), separator).filter("line_no > 1")
     assert_rows(written.select("line"), df.select(join_fields(df.columns, separator)))
+    streamed = scan_records(spark, str(tmp_path), separator).filter("line NOT LIKE 'id%'")
+    assert_rows(streamed, written.select("line"))
     assert all(text.startswith(separator.join(df.columns)) for text in contents(tmp_path).values())
 
 
@@ -86,6 +89,13 @@ def test_split_export_names_and_orders_its_files(spark, tmp_path):
     assert not (tmp_path / "up").exists() and not (tmp_path / "unsafe" / "_SUCCESS").exists()
 
 
+def test_names_are_kept_up_to_the_limit_of_the_file_system(spark, tmp_path, at_any_scale):
+    name = "é" * 127 + "x"
+    file_name = safe_file_name(F.lit(name))
+    write_split(spark.range(20), str(tmp_path), Template(F.lit("x")), file_name, ["id"])
+    assert contents(tmp_path) == {name: "x" * 20}
+
+
 def test_a_file_with_most_of_the_rows_is_put_together_from_pieces(spark, tmp_path):
     numbers = spark.range(600_000).selectExpr("id * 7919 % 600000 AS id")
     text = F.when(~F.col("id").between(100_000, 399_999), F.col("id").cast("string"))

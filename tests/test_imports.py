@@ -2,10 +2,13 @@
 
 import gzip
 import io
+import json
 import re
 import tarfile
 import zipfile
+from contextlib import suppress
 from xml.dom import minidom
+from xml.etree import ElementTree
 from xml.parsers.expat import ExpatError
 
 import pyarrow as pa
@@ -13,10 +16,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyline.plans import imports
+from tallyline.plans.exports import export_outline_records
 from tallyline.plans.schema import REJECTED_FILES
 from tallyline.plans.transform import batch_transform_export
+from tallyline.sources.archives import read_archives, unpack_archives
 from tests import plain
-from tests.support import assert_rows, data_folder, rows_of, table_rows
+from tests.support import assert_rows, data_folder, frame, rows_of, table_rows
 
 MEMBERS = [
     ("a.csv", b"h\nreplaced by the later member\n"),
@@ -56,7 +61,10 @@ ODD_FILES = {
         b"\n\n",
         b"confirmed,rate\n 12 ,1.5\n1234567890123456789,-2\nlone\rreturn,\r",
     ],
-    "outline": [b'h\n,early,1\n A ,"p\nq",x\n  ,,2\nA\n\nB,r,2147483647\n,s,2147483647\n'],
+    "outline": [
+        b'h\n,early,1\n A ,"p\nq",x\n  ,,2\nA\n\nB,r,2147483647\n,s,2147483647\n',
+        f"h\n../A,\x1f\x7f\b\\/𠀋\u2028\nA\nA\n{'é' * 400}\n".encode(),
+    ],
     "tsv": [b'\n\nh\nu\n"a\tb"\t\t 7 \t1.5\tmore\r\n\t\t\n\n \n', b"too\nshort\n"],
     "lines": [b"\n\n\na\r\nb\rc\n", b"only"],
     "fixed": [("𠀋" * 33 + "\n\n" + "9" * 90 + "\r\n").encode()],
@@ -281,4 +289,91 @@ def test_transformed_exports(spark, folder, tmp_path):
         fatality = deaths / confirmed if confirmed and deaths is not None else None
         expected.append((name, name.rpartition(".")[0], number, ids.get(place), *place, fatality))
     assert_rows(rows_of(batch_transform_export(spark, folder, str(tmp_path))), expected)
-    assert len(list(tmp_path.glob("*.csv"))) == len(list(texts(folder, "csv")))
+    files = [row for row in table_rows(folder, "import_files") if row["file_format"] == "csv"]
+    decoded = {row["file_name"]: plain.decode(row["content"], row["charset"]) for row in files}
+    unreadable = {
+        name for name, text in decoded.items() if text is None or plain.records(text) is None
+    }
+    listed = spark.read.json([str(path) for path in tmp_path.glob("_rejected/*.json")])
+    assert {row.file_name for row in listed.collect()} == unreadable
+    assert len(list(tmp_path.glob("*.csv"))) == len(files) - len(unreadable)
+
+
+def test_a_large_member_is_unpacked_block_by_block(spark):
+    content = tarred([("a.csv", "".join(f"{n},é\r\n" for n in range(1, 5001)).encode())])
+    files = frame(spark, "file_name string, content binary", [("a.tgz", content)])
+    sizes = rows_of(unpack_archives(files, block_bytes=999).rows.selectExpr("octet_length(text)"))
+    assert max(sizes) < (1020,)
+    rows = read_archives(files, ["n", "text"], block_bytes=999).rows.drop("file_name", "member")
+    assert_rows(rows, [(n, str(n), "é") for n in range(2, 5001)])
+
+
+@pytest.mark.parametrize("mode", ["record", "row"])
+def test_exported_outline_records(spark, folder, tmp_path, mode):
+    expected = {}
+    for name, _, rows in csv_files(folder, "outline"):
+        number, key = 0, None
+        for cells in (plain.padded(row, 3) for row in rows):
+            if (starts := (cells[0] or "").strip(" ")) or mode == "row":
+                number, key = number + 1, cells[0] if starts else None
+            entry = dict(zip(imports.OUTLINE_COLUMNS, cells))
+            text = json.dumps(entry, ensure_ascii=False, separators=",:").replace("u001f", "u001F")
+            expected.setdefault((name, number, key), []).append(text)
+    exports = rows_of(export_outline_records(spark, folder, str(tmp_path), mode))
+    assert_rows(
+        [(*record, text) for *record, _, text in exports],
+        [(*record, '{ "rows" : [ ' + ",".join(rows) + "] }") for record, rows in expected.items()],
+    )
+    on_disk = {path.name: path.read_bytes().decode() for path in tmp_path.glob("*.json")}
+    assert sorted(on_disk.items()) == sorted(row[3:] for row in exports)
+    for *_, key, name, _ in exports:
+        assert not re.fullmatch("[A-Za-z]{1,50}", key or "") or key in name
+
+
+def discovered_records(folder):
+    """Each readable file's name and its records, as mappings from names to the text of cells."""
+    for name, text in texts(folder, "tsv"):
+        lines = [line.split("\t") for line in plain.lines(text)]
+        yield name, [dict(reversed([*zip(lines[2], cells)])) for cells in lines[4:]]
+    cuts = [(0, 32), (32, 52), (52, 62), (62, 71), (71, 80)]
+    for name, text in texts(folder, "fixed"):
+        yield name, [
+            {f"Column {n}": line[start:end].strip(" ") for n, (start, end) in enumerate(cuts, 1)}
+            for line in plain.lines(text)
+        ]
+    for name, text in texts(folder, "json"):
+        match plain.document(text) and json.loads(text, parse_int=str, parse_float=str):
+            case {"collection": {"record": list(items)}}:
+                objects = [item.items() if isinstance(item, dict) else [] for item in items]
+                as_text = {str: str, bool: json.dumps}
+                yield name, [
+                    {k: as_text[type(v)](v) for k, v in one if type(v) in as_text}
+                    for one in objects
+                ]
+    for name, text in texts(folder, "xml"):
+        with suppress(ElementTree.ParseError):
+            root = ElementTree.fromstring(text)
+            records = [one for one in root if (root.tag, one.tag) == ("collection", "record")]
+            children = map(reversed, records)
+            yield name, [{c.tag: "" if len(c) else c.text for c in own} for own in children]
+
+
+def test_discovered_columns(spark, folder, store):
+    forms = {"bigint": "[+-]?[0-9]{1,18}", "double": r"[+-]?([0-9]{1,18}|[0-9]+\.[0-9]+)"}
+    readers = {"bigint": int, "double": float, "string": str}
+    expected = []
+    for name, records in discovered_records(folder):
+        for column in set().union(*records):
+            cells = {n: one.get(column) or "" for n, one in enumerate(records, 1)}
+            filled = [cell.strip(" ") for cell in cells.values() if cell.strip(" ")]
+            fitting = (k for k in forms if all(re.fullmatch(forms[k], cell) for cell in filled))
+            kind = next(fitting, "string")
+            expected += [
+                (name, n, column, kind, *[readers[k](cell) if k == kind else None for k in readers])
+                for n, cell in cells.items()
+                if cell.strip(" ")
+            ]
+    assert_rows(imports.import_discovered_columns(spark, folder, store), expected)
+    reasons = dict(rows_of(store.table(REJECTED_FILES).read()))
+    assert reasons["odd fixed/+%.1"] == "undecodable" and reasons["odd xml/+%.3"] == "malformed"
+    assert not set(reasons) & {row[0] for row in expected}
