@@ -9,14 +9,16 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline import plans, streaming
 from tallyline.functions.sql import register_functions
+from tallyline.functions.values import quote_name
 from tallyline.model import METRICS
+from tallyline.operators.ordering import limit_rows
 from tallyline.plans import schema
 from tallyline.plans.audit import audit_files, faulty_lines
 from tallyline.plans.facts import publish
@@ -24,20 +26,20 @@ from tallyline.plans.geocoding import fill_cache, gazetteer_resolver
 from tallyline.plans.ingest import ingest_reports
 from tallyline.plans.progress import read_marker, save_marker
 from tallyline.plans.rebuild import rebuild_store
-from tallyline.plans.transform import transform_folder
+from tallyline.plans.sheet_recipes import load_staging
+from tallyline.plans.transform import REJECTED_FOLDER, transform_folder
 from tallyline.session import build_session
 from tallyline.sinks.catalog import Store
 from tallyline.sinks.jdbc import Database
 from tallyline.sinks.loading import append_new, compact_table
 from tallyline.sinks.rollups import drop_before
-from tallyline.sources.reports import list_reports, read_new_files
+from tallyline.sources.csv_files import read_csv_dir
+from tallyline.sources.reports import list_reports, read_if_modified
 from tallyline.sources.sheets import read_wide
 from tallyline.streaming.feeds import stream_files
 from tallyline.streaming.reports import keep_change_view, watch_report_folder
 from tallyline.streaming.totals import keep_rollups
 
-_OUTPUT_HELP = "write the result here as Parquet instead of showing its start"
-
 _log = logging.getLogger(__name__)
 
 
@@ -71,11 +73,13 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
     """Tell which daily reports would load, or list their faulty lines; nothing is stored."""
-    lines = read_new_files(spark, options.reports)
+    since = options.since.replace(tzinfo=options.since.tzinfo or UTC)
+    lines = read_if_modified(spark, options.reports, since)
     if options.lines:
-        _deliver(faulty_lines(lines), options.output)
+        _deliver(faulty_lines(lines), options)
     else:
-        _deliver(audit_files(list_reports(spark, options.reports), lines), options.output)
+        listing = list_reports(spark, options.reports)
+        _deliver(audit_files(listing.filter(listing.modified_at >= since), lines), options)
 
 
 def _marker(spark: SparkSession, options: Namespace) -> None:
@@ -104,6 +108,12 @@ def _rebuild(spark: SparkSession, options: Namespace) -> None:
     print(rebuild_store(paths, cache.read(), store, force=options.force) or "nothing has changed")
 
 
+def _stage(spark: SparkSession, options: Namespace) -> None:
+    """Replace a metric's staging table by CSV files of id, date and count; any fault stops it."""
+    staged = load_staging(options.files, _store(spark, options), options.metric)
+    print(staged.read().count(), "rows staged")
+
+
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Stream CSV reports, or Parquet files of staged reports or revisions, into the store."""
     store = _store(spark, options)
@@ -123,7 +133,7 @@ def _expire(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge each table's small files, and collect its statistics."""
+    """Rewrite the weeks that have changed as few sorted files, and collect statistics."""
     for table in _store(spark, options).existing(schema.TABLES):
         compact_table(table)
         _log.info("compacted %s", table.name)
@@ -147,32 +157,38 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     """Answer a SQL query over the store's tables and rollups."""
     spark.catalog.setCurrentDatabase(_store(spark, options).name)
     register_functions(spark)
-    _deliver(spark.sql(options.text), options.output)
+    _deliver(spark.sql(options.text), options)
 
 
 def _transform(spark: SparkSession, options: Namespace) -> None:
     """Apply a recipe to every file of a folder, and export each."""
-    named_paths = (lookup.split("=", 1) for lookup in options.lookup)
-    lookups = {name: spark.read.parquet(path) for name, path in named_paths}
+    lookups = {name: spark.read.parquet(path) for name, path in options.lookup}
+    lookups |= {name: read_csv_dir(spark, path) for name, path in options.csv_lookup}
     recipe = json.loads(options.recipe.read_text())
     steps = recipe.pop("steps", [])
     exports = transform_folder(spark, options.input, steps, lookups, options.output, **recipe)
-    datasets, with_rows = exports.selectExpr("count(*)", "count(row_count)").first()
-    print(f"{datasets} datasets exported, {datasets - with_rows} of them without rows")
+    exported, rejected = exports.selectExpr("count(export_name)", "count(reason)").first()
+    print(f"{exported} datasets exported, {rejected} listed in {REJECTED_FOLDER}")
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    _deliver(ready_made_queries()[options.name](spark, options.tables), options.output)
+    _deliver(ready_made_queries()[options.name](spark, options.tables), options)
 
 
 def _store(spark: SparkSession, options: Namespace) -> Store:
     return Store(spark, options.database, options.store)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
+def _named_path(text: str) -> tuple[str, str]:
+    name, path = text.split("=", 1)
+    return name, path
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    result = limit_rows(result, options.first, [quote_name(result.columns[0])])
+    if options.output:
+        result.write.parquet(options.output)
     else:
         result.show()
 
@@ -191,13 +207,23 @@ def _parser() -> ArgumentParser:
             job.add_argument("--database", default="tallyline", help="its name in the catalog")
         return job.add_argument
 
+    def result_options() -> None:
+        option("--output", help="write the result here as Parquet instead of showing its start")
+        option("--first", type=int, default=-1, metavar="N", help="keep N rows, by column one")
+
     option = command(_ingest)
     option("reports", help="folder of MM-dd-yyyy.csv files")
 
     option = command(_audit, uses_store=False)
     option("reports", help="folder of MM-dd-yyyy.csv files")
     option("--lines", action="store_true", help="list the faulty lines instead of the files")
-    option("--output", help=_OUTPUT_HELP)
+    option(
+        "--since",
+        type=datetime.fromisoformat,
+        default=datetime.fromtimestamp(0, UTC),
+        help="only the files modified from this time on; UTC unless it has a zone",
+    )
+    result_options()
 
     option = command(_marker)
     option("--set", type=date.fromisoformat, metavar="DAY", help="replay the reports after this")
@@ -213,6 +239,10 @@ def _parser() -> ArgumentParser:
     option("--responses", help="Parquet table of saved geocoder answers, to add to the cache")
     option("--force", action="store_true", help="rebuild even if no sheet has changed")
 
+    option = command(_stage)
+    option("metric", choices=METRICS)
+    option("files", help="CSV file, or folder of them, each with a header")
+
     option = command(_follow)
     option("feed", choices=("files", "reports", "revisions"))
     option("folder", help="where the feed's files appear")
@@ -229,16 +259,18 @@ def _parser() -> ArgumentParser:
 
     option = command(_sql)
     option("text", help="the query")
-    option("--output", help=_OUTPUT_HELP)
+    result_options()
 
     option = command(_transform, uses_store=False)
     option("input", help="folder of files in one format")
     option("recipe", type=Path, help="JSON file with read options, steps and write options")
     option("output", help="empty folder for the exports")
-    option("--lookup", action="append", default=[], metavar="NAME=PARQUET", help="may be repeated")
+    repeated = {"action": "append", "type": _named_path, "default": [], "metavar": "NAME=PATH"}
+    option("--lookup", help="a Parquet table for the steps to use", **repeated)
+    option("--csv-lookup", help="the same from CSV files, such as an earlier output", **repeated)
 
     option = command(_query, uses_store=False)
     option("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
     option("tables", help="folder of Parquet tables")
-    option("--output", help=_OUTPUT_HELP)
+    result_options()
     return parser

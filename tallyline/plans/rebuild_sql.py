@@ -11,25 +11,27 @@ from tallyline.plans.common_sql import (
 from tallyline.plans.geocoding_sql import DOCUMENTS, string_at
 
 
-def _property(name: str) -> str:
+def first_feature(name: str) -> str:
+    """SQL for a non-empty string property of the first feature of ``document``."""
     return f"nullif({string_at('document', f'$.features[0].properties.{name}')}, '')"
 
 
+LATEST_ANSWERS = f"""(
+    SELECT latitude, longitude, arg_max_null(document, response_id) AS document
+    FROM {DOCUMENTS} WHERE status = 200 GROUP BY ALL)"""
+
 LOCATION_LOOKUP = f"""
-    WITH answers AS (
-        SELECT latitude, longitude, arg_max_null(document, response_id) AS document
-        FROM {DOCUMENTS} WHERE status = 200 GROUP BY ALL),
-    numbered AS (
+    WITH numbered AS (
         SELECT row_number() OVER (ORDER BY row_pos) AS loc_id, province_state, country_region,
                {degrees_of("w.latitude", 90)} AS latitude,
                {degrees_of("w.longitude", 180)} AS longitude, document
-        FROM wide_confirmed w LEFT JOIN answers USING (latitude, longitude))
+        FROM wide_confirmed w LEFT JOIN {LATEST_ANSWERS} USING (latitude, longitude))
     SELECT loc_id, nullif(province_state, '') AS province_state, country_region,
            latitude, longitude,
-           if(country_region = 'US', {_property("locality")}, NULL) AS us_locality,
-           if(country_region = 'US', {_property("region")}, NULL) AS us_state,
-           if(country_region = 'US', {_property("county")}, NULL) AS us_county,
-           {_property("continent")} AS continent, {PROJECTED_XY}, document AS geocode_json
+           if(country_region = 'US', {first_feature("locality")}, NULL) AS us_locality,
+           if(country_region = 'US', {first_feature("region")}, NULL) AS us_state,
+           if(country_region = 'US', {first_feature("county")}, NULL) AS us_county,
+           {first_feature("continent")} AS continent, {PROJECTED_XY}, document AS geocode_json
     FROM numbered
     WHERE NOT {blank("country_region")} AND latitude IS NOT NULL AND longitude IS NOT NULL
 """

@@ -7,15 +7,15 @@ from datetime import date
 import pytest
 
 from tallyline.cli import main, ready_made_queries
-from tallyline.plans import schema
+from tallyline.plans import rebuild, schema
 from tests.support import assert_rows, data_folder, frame, write_files, write_tables
 
 HEADER = "Province/State,Country/Region,Lat,Long,1/22/20,1/23/20,1/24/20,1/25/20,1/26/20,1/27/20\n"
 SHEETS = {
     "confirmed.csv": HEADER + "North,US,45,-100,1,3,6,10,9,12\n,Borland,30,120,2,4,n/a,7,8,8\n",
     "deaths.csv": HEADER
-    + ",Borland,30,120,0,0,0,0,1,1\nNorth,US,45,-100,0,0,1,1,1,2\nNorth,US,,,9\n",
-    "recovered.csv": HEADER + "North,US,,,0,0,0,1,2,2\n,Borland,,,0,1,1,1,1,3\n,borland,,,1\n",
+    + ",Borland,30,120,0,0,0,0,1,1\nNorth,US,45,-100,0,0,1,1,1,2\nNorth,US,,,9,,,,,\n",
+    "recovered.csv": HEADER + "North,US,,,0,0,0,1,2,2\n,Borland,,,0,1,1,1,1,3\n,borland,,,1,,,,,\n",
 }
 AREAS = "area_id bigint, parent_id bigint, layer string, area_name string"
 BOX = "west double, south double, east double, north double"
@@ -73,6 +73,41 @@ def test_from_sheets_to_answers(spark, store, run, tmp_path):
     assert "chunk=2020-01-20" in run("retired")
 
 
+def test_rebuild_keeps_ids_through_line_breaks_ragged_rows_and_unlike_parts(store, run, tmp_path):
+    parts = {
+        "part-0": 'p,c,y,x,1/22/20,1/23/20\n"Two\nlines",A,1,2,3,4\nKorvath, South,C,1,2,9,10\n',
+        "part-1": "p,c,lat,lon,1/23/20,1/24/20\n,Short,1,2,5\n,B,1,2,7,8\n",
+    }
+    run("rebuild", *[write_files(tmp_path, parts)] * 3)
+    locations = store.table(schema.LOCATIONS).read()
+    assert_rows(locations.select("loc_id", "province_state"), [(1, "Two\nlines"), (4, None)])
+    facts = store.table(schema.FACTS).read()
+    totals = facts.selectExpr("loc_id", "day(observation_date)", "deaths_total")
+    assert_rows(totals, [(1, 22, 3), (1, 23, 4), (4, 23, 7), (4, 24, 8)])
+    ragged = [("ragged_row", "Korvath, South,C,1,2,9,10"), ("ragged_row", ",Short,1,2,5")]
+    assert_rows(store.table(schema.REJECTED_CELLS).read().select("reason", "cell"), ragged * 3)
+    reasons = store.table(schema.REJECTED_LOCATIONS).read().select("reason")
+    assert_rows(reasons, [("ragged_row",)] * 2)
+
+
+def test_a_stopped_rebuild_is_done_again(run, tmp_path, stop_at):
+    write_files(tmp_path, SHEETS)
+    sheets = [tmp_path / name for name in SHEETS]
+    with stop_at(rebuild, "rebuild_metric_rollups"):
+        run("rebuild", *sheets)
+    assert run("rebuild", *sheets) == "RebuildSummary(facts=11, locations=2)\n"
+
+
+def test_staging_takes_all_of_an_export_or_nothing(store, run, tmp_path):
+    good = "any,old,names\n1,2020-01-22,5\n"
+    assert run("stage", "deaths", write_files(tmp_path, {"a.csv": good})) == "1 rows staged\n"
+    faulty = [f"2,2020-01-22{end}" for end in ("", ",1,1", ",x", ",")]
+    for line in (*faulty, "1,2020-01-22,6"):
+        with pytest.raises(Exception, match="FAILED_READ_FILE|holds no int|violations"):
+            run("stage", "deaths", write_files(tmp_path, {"a.csv": good + line}))
+    assert_rows(store.table(schema.STAGED_COUNTS["deaths"]).read(), [(1, date(2020, 1, 22), 5)])
+
+
 def test_marker_can_be_set_and_cleared(run):
     assert run("marker", "--set", "2020-12-27") == run("marker") == "2020-12-27\n"
     assert run("marker", "--clear") == "None\n"
@@ -97,20 +132,59 @@ def transform(spark, tmp_path):
     return run_recipe
 
 
-def test_transform_exports_each_dataset_under_its_name(transform, capsys):
-    files = {"a.tsv": "place\tn\nNorth, East\t2\n", "none.tsv": "n", "b.1": "n\n3", "b.2": "n\n4"}
+def rejected(folder):
+    lines = (line for path in folder.glob("_rejected/*.json") for line in path.open())
+    entries = map(json.loads, lines)
+    return {entry["file_name"]: entry["reason"].partition(":")[0] for entry in entries}
+
+
+def test_transform_exports_each_dataset_with_its_own_columns(transform, capsys, tmp_path):
+    files = {"a.tsv": "place\tn\nNorth, East\t2\n", "none.tsv": "x\tplace", "unfit.tsv": "n\n1"}
+    files |= {"b.1": "n\tplace\n3", "b.2": "n\tplace\n4", "cut.tsv": 'place\n"No'}
     step = {"op": "lookup", "dimension": "ids", "on": ["place"], "values": ["id"], "order": ["id"]}
     exports = transform(files, read={"separator": "\t"}, steps=[step])
-    assert exports.pop("a.csv") == 'n,place,id\n2,"North, East",7\n'
-    assert exports.pop("none.csv") == "n,place,id\n"
+    assert exports.pop("a.csv") == 'place,n,id\n"North, East",2,7\n'
+    assert exports.pop("none.csv") == "x,place,id\n"
     assert sorted(exports.values()) == ["n,place,id\n3,,\n", "n,place,id\n4,,\n"]
-    assert capsys.readouterr().out == "4 datasets exported, 1 of them without rows\n"
+    assert rejected(tmp_path / "out") == {"unfit.tsv": "unfit", "cut.tsv": "malformed"}
+    assert capsys.readouterr().out == "4 datasets exported, 2 listed in _rejected\n"
+
+
+def test_transform_counts_positions_within_each_file(transform):
+    files = {"a": "Country,n,x\nA,1,", "b": "id,country,x\n2,B,", "c": "k,K,,k\n1,2,3,4"}
+    exports = transform(files, steps=[{"op": "select_positions", "positions": [2, 1, 3]}])
+    assert exports == {
+        "a.csv": "n,Country,x\n1,A,\n",
+        "b.csv": "country,id,x\nB,2,\n",
+        "c.csv": "K 2,k,Column 3\n2,1,3\n",
+    }
+
+
+def test_transform_finds_json_members_and_lists_what_it_sets_aside(transform, tmp_path):
+    files = {"a": '[{"n": 1}, {"k": "x", "n": 2.50}, {"n": -1}]', "cut": '[{"n": 1', "bare": "[]"}
+    step = {"op": "reject", "where": "n < 0", "reason": "negative"}
+    read = {"format": "json", "record_path": [], "guess_types": True}
+    assert transform(files, read=read, steps=[step]) == {"a.csv": "n,k\n1.0,\n2.5,x\n"}
+    assert rejected(tmp_path / "out") == {"a": "negative", "cut": "malformed", "bare": "no_columns"}
+
+
+def test_one_transforms_output_is_the_next_ones_lookup(transform, tmp_path):
+    transform({"a.csv": "place\nSouth\nNorth\nSouth"}, steps=[{"op": "number_rows", "name": "id"}])
+    step = {"op": "lookup", "dimension": "d", "on": ["place"], "values": ["id"]}
+    step["order"] = ["record_no"]
+    write_files(tmp_path, {"next.json": json.dumps({"steps": [step]})})
+    paths = [str(tmp_path / name) for name in ("in", "next.json", "next")]
+    main(["transform", *paths, "--csv-lookup", f"d={tmp_path}/out"])
+    assert (tmp_path / "next" / "a.csv").read_text() == "place,id\nSouth,1\nNorth,2\nSouth,1\n"
 
 
 @pytest.mark.parametrize(
     "text, read, write, expected",
     [
         ("ab 1\ncd 2", {"format": "fixed", "widths": {"k": 3}}, {"format": "tsv"}, "k\nab\ncd\n"),
+        ("k  n\nab 1", {"format": "fixed", "widths": [3, 1], "header_lines": 1}, {}, "k,n\nab,1\n"),
+        ('odd "\nk\nunit\n1', {"ignore_lines": 1, "skip_lines": 1}, {}, "k\n1\n"),
+        ("1\n2,3", {"header_lines": 0}, {}, "Column 1,Column 2\n1,\n2,3\n"),
         ("h\na,b", {"format": "delimited", "columns": ["k"]}, {}, "k\na\n"),
         ("a\nb", {"format": "lines"}, {"format": "txt", "row": "<${line_1}>"}, "<a><b>"),
         ("n,k\n1,a", {"format": "typed_csv"}, {"format": "json", "row": "[${n},${k}]"}, '[1,"a"]'),

@@ -33,6 +33,8 @@ from tallyline.plans import (
     revisions_sql,
     rollups,
     rollups_sql,
+    sheet_recipes,
+    sheet_recipes_sql,
     staging,
     staging_sql,
     transform,
@@ -76,6 +78,7 @@ STATEMENTS = {
     facts.publish_to_database: facts_sql.PUBLISHED_FACTS,
     revisions.append_new_days: revisions_sql.APPENDED_FACTS,
     revisions.apply_total_revisions: revisions_sql.CHANGED_FACTS,
+    revisions.revise_after_expiry: revisions_sql.FACTS_AFTER_EXPIRY,
     revisions.refresh_touched_rollups: revisions_sql.REFRESHED_ROLLUP,
     rollups.weekly_country_report: rollups_sql.WEEKLY_COUNTRY_REPORT,
     rollups.three_day_rollups: rollups_sql.THREE_DAY_ROLLUPS,
@@ -102,6 +105,7 @@ STATEMENTS = {
     fits.fit_growth_rates: fits_sql.GROWTH_RATES,
     fits.fit_death_lag: fits_sql.DEATH_LAGS,
     transform.reshape_sheet_by_recipe: transform_sql.RESHAPED_SHEET,
+    sheet_recipes.stage_sheets_by_recipes: sheet_recipes_sql.STAGED_COUNTS,
     exports.filter_reports_by_pattern: exports_sql.ANNOTATED_REPORTS,
     exports.filter_reports_by_facets: exports_sql.FACETED_REPORTS,
     exports.export_delimited_reports: exports_sql.DELIMITED_RECORDS,
