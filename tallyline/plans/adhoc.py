@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.sql import register_functions, register_views
+from tallyline.operators.filters import filter_equal
 from tallyline.plans.facts import with_dailies
 from tallyline.plans.rollups import named_rollups
 from tallyline.sources.tables import load_table
@@ -36,10 +37,18 @@ REPORT_BUCKETS_QUERY = """
 """
 
 
-def ask_sql(spark: SparkSession, sf_dir: str, query: str) -> DataFrame:
-    """Answer SQL over ``locations``, ``facts`` and the ``named_rollups`` of those facts."""
-    facts = with_dailies(load_table(spark, sf_dir, "location_totals"))
+def ask_sql(spark: SparkSession, sf_dir: str, query: str, country: str | None = None) -> DataFrame:
+    """Answer SQL over ``locations``, ``facts`` and the ``named_rollups`` of those facts.
+
+    Spark cannot move a join below the window that derives the increments. For a question about one
+    ``country``, name it here too: the views then hold only its rows, and no others are shuffled.
+    """
+    totals = load_table(spark, sf_dir, "location_totals")
     locations = load_table(spark, sf_dir, "locations")
+    if country is not None:
+        locations = filter_equal(locations, {"country_region": country})
+        totals = totals.join(locations, "loc_id", "left_semi")
+    facts = with_dailies(totals)
     register_views({"locations": locations, "facts": facts, **named_rollups(facts)})
     register_functions(spark)
     return spark.sql(query)
@@ -47,7 +56,7 @@ def ask_sql(spark: SparkSession, sf_dir: str, query: str) -> DataFrame:
 
 def sql_state_weekly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weekly cases and deaths per US state, asked in SQL of the named rollups."""
-    return ask_sql(spark, sf_dir, STATE_WEEKS_QUERY)
+    return ask_sql(spark, sf_dir, STATE_WEEKS_QUERY, country="US")
 
 
 def sql_helper_functions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,10 +15,9 @@ from tallyline.model import METRICS, PLACE, POINT, REPORT_VERSION, SERIES_KEY, T
 from tallyline.operators.buckets import first_last
 from tallyline.operators.columns import force_not_null
 from tallyline.operators.graph import connected_components
-from tallyline.operators.joins import join_previous
 from tallyline.operators.ordering import assign_ids
 from tallyline.operators.profile import rolling_distinct
-from tallyline.operators.series import ONE_DAY, by_day, derive_deltas, fill_gaps
+from tallyline.operators.series import ONE_DAY, by_day, derive_deltas, fill_gaps, with_previous
 from tallyline.operators.skew import join_lookup, with_group_totals
 from tallyline.operators.versions import latest_versions
 from tallyline.plans.staging import load_reports
@@ -152,7 +151,7 @@ def reconcile_reports_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def same_time_increments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each observation's new cases, where its place was also observed exactly 24 hours before."""
     series = _as_series(load_reports(spark, sf_dir), ["confirmed"]).drop(*REPORT_VERSION)
-    paired = join_previous(series, PLACE, TIME, {"confirmed": "confirmed_day_before"}, ONE_DAY)
+    paired = with_previous(series, PLACE, TIME, {"confirmed": "confirmed_day_before"}, ONE_DAY)
     return paired.withColumn("increase", difference("confirmed", "confirmed_day_before"))
 
 

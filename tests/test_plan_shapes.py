@@ -5,12 +5,14 @@ import re
 import pytest
 
 from tallyline.plans import (
+    adhoc,
     comparisons,
     exports,
     fits,
     geocoding,
     imports,
     normalize,
+    places,
     rollups,
     trends,
 )
@@ -29,7 +31,9 @@ SHUFFLES = {
     trends.range_totals: 1,
     trends.week_over_week: 1,
     comparisons.continent_daily_series: 2,
+    places.same_time_increments: 2,
     rollups.weekly_country_report: 2,
+    adhoc.sql_state_weekly: 2,
 }
 
 
@@ -54,3 +58,13 @@ def test_filters_and_column_choices_reach_the_scan(spark):
 
 def test_a_document_is_parsed_once(spark):
     assert plan_of(geocoding.search_geocode_json, spark).count("parseJson") == 1
+
+
+def test_sql_about_one_country_narrows_the_totals_before_they_are_shuffled(spark):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(adhoc.sql_state_weekly, spark), re.MULTILINE)
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange") < steps.index("Window")
+
+
+def test_delimited_exports_are_read_back_as_a_stream_of_lines(spark):
+    plan = plan_of(exports.export_delimited_reports, spark)
+    assert "Scan text" in plan and not re.search("binaryFile|Exchange", plan)
