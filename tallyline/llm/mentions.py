@@ -21,10 +21,15 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CANDIDATE = re.compile(
     r"""(?<![A-Za-z0-9])
     (?![A-Za-z]++(?![-_./+]?[A-Za-z0-9]))  # not a plain word
-    [A-Za-z0-9]++ (?: (?: [-_./+] | (?<=[0-9])[ ](?=[0-9]) ) [A-Za-z0-9]++ )*+""",
+    [A-Za-z0-9]++
+    (?: [-_./+][A-Za-z0-9]++
+      | (?<=[0-9])(?<![0-9]{6})[ ][0-9]{1,5}+\b  # a space joins only short groups of digits
+    )*+""",
     re.VERBOSE,
 )
 _MIN_CANDIDATE_LENGTH = 6
+_BEFORE_GROUP = re.compile(" (?=[0-9])")
+_MIN_LOCAL_DIGITS = 7
 
 # Credentials are seeded by the words that assign them and by the prefixes of common access keys.
 _SECRET_CUE = re.compile(r"(?i)(?:password|passwd|secret|token|api[_ -]?key)\W{0,2}[=:]\W{0,2}\Z")
@@ -40,19 +45,19 @@ _HEX = re.compile("[0-9A-Fa-f]+")
 def scan(text: str) -> tuple[list[dict], list[dict]]:
     """The spans of known formats in a text, and its mentions of these and of other identifiers.
 
-    A mention has the hash of its value, the patterns that it fits, and a ``seed``: its kind if that
-    is known, ``REFUTED`` if it fails the check of its format, and otherwise null.
+    A mention has the hash of its value, its contexts and its form as patterns, and a ``seed``: its
+    kind if that is known, ``REFUTED`` if it fails the check of its format, and otherwise null.
     """
     if "@" not in text and not _DIGIT.search(text):
         return [], []
     matches = list(_format_matches(text))
     spans = [match for match in matches if match[0] != REFUTED]
     spans.sort(key=lambda span: (span[1], FORMATS.index(span[0])))
-    matches.extend(_other_candidates(text, matches))
-    return (
-        [{"kind": kind, "start": start, "end": end} for kind, start, end in spans],
-        [_mention(text, *match) for match in matches],
-    )
+    refuted = {match[1:] for match in matches if match[0] == REFUTED}
+    matches += [other for other in _other_candidates(text, spans) if other[1:] not in refuted]
+    mentions = [_mention(text, *match, _contexts(text, *match[1:])) for match in matches]
+    mentions += [_mention(text, *match, []) for match in _local_numbers(text, spans)]
+    return [{"kind": kind, "start": start, "end": end} for kind, start, end in spans], mentions
 
 
 def _format_matches(text: str) -> Iterator[tuple[str, int, int]]:
@@ -81,31 +86,42 @@ def _passes_luhn(number: list[str]) -> bool:
     return (sum(map(int, number[::-2])) + sum(doubled)) % 10 == 0
 
 
-def _other_candidates(text: str, matches: list[tuple]) -> list[tuple[str | None, int, int]]:
-    taken = bytearray(len(text))
-    for _, start, end in matches:
-        taken[start:end] = b"\1" * (end - start)
-    found = []
-    for match in _CANDIDATE.finditer(text):
-        (start, end), value = match.span(), match[0]
-        looks_like_code = len(value) >= _MIN_CANDIDATE_LENGTH and _DIGIT.search(value)
-        if looks_like_code and not any(taken[start:end]):
-            cued = _SECRET_CUE.search(text, max(start - _CONTEXT_LENGTH, 0), start)
-            found.append((SECRET if cued or _ACCESS_KEY.fullmatch(value) else None, start, end))
+def _other_candidates(text: str, spans: list[tuple]) -> list[tuple[str | None, int, int]]:
+    """The strings with a digit that lie between the sorted spans of known formats."""
+    found, free = [], 0
+    for _, taken, until in [*spans, (None, len(text), len(text))]:
+        for match in _CANDIDATE.finditer(text, free, taken):
+            (start, end), value = match.span(), match[0]
+            if len(value) >= _MIN_CANDIDATE_LENGTH and _DIGIT.search(value):
+                cued = _SECRET_CUE.search(text, max(start - _CONTEXT_LENGTH, 0), start)
+                found.append((SECRET if cued or _ACCESS_KEY.fullmatch(value) else None, start, end))
+        free = max(free, until)
     return found
 
 
-def _mention(text: str, seed: str | None, start: int, end: int) -> dict:
-    """Its patterns are its form, and its sort with the word before, the word after and both."""
+def _local_numbers(text: str, spans: list[tuple]) -> Iterator[tuple[str, int, int]]:
+    """A phone number without its leading groups is a seed too, as it is often written that way."""
+    for kind, start, end in spans:
+        for gap in _BEFORE_GROUP.finditer(text, start, end):
+            if kind == "phone" and len(_DIGIT.findall(text, gap.end(), end)) >= _MIN_LOCAL_DIGITS:
+                yield kind, gap.end(), end
+
+
+def _mention(text: str, seed: str | None, start: int, end: int, contexts: list[str]) -> dict:
+    value = text[start:end]
+    instance = int.from_bytes(xxhash.xxh64_digest(value.encode(), 42), signed=True)
+    patterns = [*contexts, _RUN.sub(_run_form, value)]
+    return {"start": start, "end": end, "instance": instance, "seed": seed, "patterns": patterns}
+
+
+def _contexts(text: str, start: int, end: int) -> list[str]:
+    """The sort of a value with the word before it, with the word after it and with both."""
     value = text[start:end]
     has_letters = value.lower() != value.upper()
     sort = "<address>" if "@" in value else "<code>" if has_letters else "<number>"
     before = _neighbour(text[max(start - _CONTEXT_LENGTH, 0) : start][::-1])[::-1].lower()
     after = _neighbour(text[end : end + _CONTEXT_LENGTH]).lower()
-    contexts = {before + sort, sort + after, before + sort + after} - {sort}
-    instance = int.from_bytes(xxhash.xxh64_digest(value.encode(), 42), signed=True)
-    patterns = [*sorted(contexts), _RUN.sub(_run_form, value)]
-    return {"start": start, "end": end, "instance": instance, "seed": seed, "patterns": patterns}
+    return sorted({before + sort, sort + after, before + sort + after} - {sort})
 
 
 def _neighbour(outward: str) -> str:
