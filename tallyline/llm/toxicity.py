@@ -63,7 +63,8 @@ def score_toxicity(
     """
     texts = docs.select(F.col(key).alias("id"), text_column(text))
     sample = usable_labels(labels, key, label).orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    examples = _without_copies(texts.join(F.broadcast(sample), "id"))
+    # The sample is thinly spread over the corpus's partitions, so it is gathered into few.
+    examples = _without_copies(texts.join(F.broadcast(sample), "id").hint("rebalance"))
     examples = examples.select("label", F.pmod(F.xxhash64("id"), _FOLDS).alias("fold"), "text")
     lexicons = _fit_lexicons(examples, prior, max_markers)
 
