@@ -24,7 +24,6 @@ from tallyline.session import materialize_as_table, scratch_folder
 
 _RARE = 0
 _NUMBER = np.uint16
-_TOKENS_AT_ONCE = 1 << 14
 _MIN_STEPS, _MIN_BATCH, _MAX_BATCH = 64, 16, 8192
 _SCORED = "tokens bigint, network_sum double, rare array<bigint>"
 
@@ -118,8 +117,7 @@ def score_documents(
         tokens = plain_words(texts, symbols=True)
         hashes = tokens.hashes()
         windows = vocabulary.windows(hashes, tokens.offsets)
-        batches = np.array_split(windows, 1 + len(windows) // _TOKENS_AT_ONCE)
-        scores = np.concatenate([network.log_probabilities(weights, batch) for batch in batches])
+        scores = network.log_probabilities(weights, windows)
         rare = np.flatnonzero(windows[:, network.window] == _RARE)
         rare_hashes = as_lists(hashes[rare].view(np.int64), np.searchsorted(rare, tokens.offsets))
         return [np.diff(tokens.offsets), part_sums(scores, tokens.offsets), rare_hashes]

@@ -1,19 +1,22 @@
 """A small neural network that predicts a word from the words on both sides of it.
 
-The embeddings of the neighbours are joined and pass through one tanh layer. The softmax is factored
-into a class of similar frequency and the word within it (Goodman, 2001), which keeps it exactly
-normalised at the cost of a few hundred outputs per word instead of the whole vocabulary.
+The embeddings of the neighbours are joined and pass through one tanh layer. The output is factored:
+a few binary decisions choose a class of words of similar frequency (Morin and Bengio, 2005), and a
+softmax chooses the word within it. That is exactly normalised, at the cost of some dozens of
+outputs per word instead of the whole vocabulary.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 _CLASSES = 96
+# Small enough for the activations of a run to stay in the processor's cache.
+_RUN_EXAMPLES = 1024
 _INITIAL_SCALE = 0.1
 _ADAGRAD_START = 1.0
 
@@ -23,10 +26,18 @@ class Layers(NamedTuple):
 
     embeddings: np.ndarray
     hidden: np.ndarray
-    classes: np.ndarray
+    forks: np.ndarray
     words: np.ndarray
 
 
+class WordClass(NamedTuple):
+    """A range of words, the forks on the way to it, and a column of turns: 1 right and -1 left."""
+
+    members: slice
+    forks: np.ndarray
+    turns: np.ndarray
+
+
 class WindowNetwork:
     """The shape of a network for words numbered by falling ``counts``; its weights are kept apart.
 
@@ -41,7 +52,10 @@ class WindowNetwork:
         bins = (mass[:-1] / mass[-1] * _CLASSES).astype(np.uint8)
         _, firsts, classes = np.unique(bins, return_index=True, return_inverse=True)
         self._class_of = classes.astype(np.uint8)
-        self._class_starts = np.append(firsts, len(counts))
+        self._classes = [
+            WordClass(slice(*members), *_way_to(number, len(firsts)))
+            for number, members in enumerate(pairwise([*firsts.tolist(), len(counts)]))
+        ]
         self._shapes = [
             (len(counts) + 1, embedding),
             (hidden, 2 * window * embedding + 1),
@@ -56,39 +70,49 @@ class WindowNetwork:
         layers = self._layers(weights)
         layers.embeddings[:] = random.normal(0, _INITIAL_SCALE, layers.embeddings.shape)
         layers.hidden[:, :-1] = random.normal(0, _INITIAL_SCALE, layers.hidden[:, :-1].shape)
-        layers.classes[:, -1] = np.log(np.add.reduceat(self._counts, self._class_starts[:-1]))
+        sides = np.zeros((2, len(layers.forks)))
+        for members, forks, turns in self._classes:
+            sides[(turns[:, 0] > 0).astype(int), forks] += self._counts[members].sum()
+        layers.forks[1:, -1] = np.log(sides[1, 1:] / sides[0, 1:])
         layers.words[:, -1] = np.log(self._counts)
         return weights
 
     def log_probabilities(self, weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
         """The natural log of each middle word's probability, given its neighbours."""
-        layers = self._layers(weights)
-        *_, state = self._encode(layers, examples)
-        total = np.zeros(len(examples))
-        for name, outputs, rows, answers in self._choices(examples):
-            _, chosen = _softmax(getattr(layers, name)[outputs], state[rows], answers)
-            total[rows] += chosen
+        layers, total = self._layers(weights), np.empty(len(examples))
+        order, words, neighbours, runs = self._by_class(examples)
+        for (members, forks, turns), run in runs:
+            _, state = _encode(layers, neighbours[run])
+            _, of_word = _softmax(layers.words[members], state, words[run] - members.start)
+            of_turns = _log_sigmoid(layers.forks[forks] * turns @ state)
+            total[order[run]] = of_turns.sum(axis=0) + of_word
         return total
 
     def gradient(self, weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
         """The gradient of minus the summed ``log_probabilities``, by back-propagation."""
         gradient = np.zeros_like(weights)
         layers, slopes = self._layers(weights), self._layers(gradient)
-        neighbours, inputs, state = self._encode(layers, examples)
-        state_slope = np.zeros_like(state)
-        for name, outputs, rows, answers in self._choices(examples):
-            matrix, own = getattr(layers, name)[outputs], state[rows]
-            errors, _ = _softmax(matrix, own, answers)
+        _, words, neighbours, runs = self._by_class(examples)
+        inputs, state = _encode(layers, neighbours)
+        state_slope = np.empty_like(state)
+        for (members, forks, turns), run in runs:
+            own, answers = state[:, run], words[run] - members.start
+            way, outputs = layers.forks[forks] * turns, layers.words[members]
+            wrong_turns = 0.5 - 0.5 * np.tanh(way @ own / 2)
+            errors, _ = _softmax(outputs, own, answers)
             errors /= errors.sum(axis=0)
             errors[answers, np.arange(len(answers))] -= 1
-            getattr(slopes, name)[outputs] = errors @ own
-            state_slope[rows] += errors.T @ matrix
-        sum_slope = (state_slope * (1 - state * state))[:, :-1]
-        slopes.hidden[:, :-1], slopes.hidden[:, -1] = sum_slope.T @ inputs, sum_slope.sum(axis=0)
-        width = layers.embeddings.shape[1]
-        cells = neighbours.reshape(-1, 1).astype(np.intp) * width + np.arange(width)
-        input_slope = sum_slope @ layers.hidden[:, :-1]
-        np.add.at(slopes.embeddings.ravel(), cells.ravel(), input_slope.ravel())
+            slopes.forks[forks] -= turns * (wrong_turns @ own.T)
+            slopes.words[members] += errors @ own.T
+            state_slope[:, run] = outputs.T @ errors - way.T @ wrong_turns
+        sum_slope = (state_slope * (1 - state * state))[:-1]
+        slopes.hidden[:, :-1], slopes.hidden[:, -1] = sum_slope @ inputs, sum_slope.sum(axis=1)
+        input_slope = layers.hidden[:, :-1].T @ sum_slope
+        by_neighbour = input_slope.reshape(2 * self.window, -1, len(words))
+        used = neighbours.T.ravel().astype(np.intp)
+        for column in range(layers.embeddings.shape[1]):
+            amounts = by_neighbour[:, column].ravel()
+            slopes.embeddings[:, column] = np.bincount(used, amounts, len(layers.embeddings))
         return gradient
 
     def train(
@@ -99,36 +123,58 @@ class WindowNetwork:
         for start in range(0, len(examples), batch_size):
             gradient = self.gradient(weights, examples[start : start + batch_size])
             squares += gradient * gradient
-            weights -= learning_rate * gradient / np.sqrt(squares)
+            gradient *= learning_rate
+            gradient /= np.sqrt(squares)
+            weights -= gradient
         return weights
 
     def _layers(self, weights: np.ndarray) -> Layers:
         parts = np.split(weights, np.cumsum([math.prod(shape) for shape in self._shapes[:-1]]))
         return Layers(*(part.reshape(shape) for part, shape in zip(parts, self._shapes)))
 
-    def _encode(self, layers: Layers, examples: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The neighbours, their joined embeddings, and the hidden state with a 1 for the biases."""
-        neighbours = np.delete(examples, self.window, axis=1)
-        inputs = layers.embeddings.take(neighbours, axis=0).reshape(-1, layers.hidden.shape[1] - 1)
-        state = np.ones((len(examples), len(layers.hidden) + 1), inputs.dtype)
-        state[:, :-1] = np.tanh(inputs @ layers.hidden[:, :-1].T + layers.hidden[:, -1])
-        return neighbours, inputs, state
-
-    def _choices(self, examples: np.ndarray) -> Iterator[tuple]:
-        """Each softmax: its layer, its outputs, the examples that use it and their answers."""
-        words = examples[:, self.window]
-        classes = self._class_of.take(words)
-        yield "classes", slice(None), slice(None), classes
-        groups = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))
-        for rows, first, last in zip(groups, self._class_starts, self._class_starts[1:]):
-            if len(rows) and last - first > 1:
-                yield "words", slice(first, last), rows, words[rows] - first
-
-
-def _softmax(matrix: np.ndarray, state: np.ndarray, answers: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _by_class(self, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
+        """Sort examples by class: the order, the words, their neighbours, and each class's runs."""
+        classes = self._class_of.take(examples[:, self.window])
+        order = np.argsort(classes, kind="stable")
+        bounds = np.cumulative_sum(np.bincount(classes), include_initial=True).tolist()
+        runs = [
+            (word_class, slice(start, min(start + _RUN_EXAMPLES, last)))
+            for word_class, (first, last) in zip(self._classes, pairwise(bounds))
+            for start in range(first, last, _RUN_EXAMPLES)
+        ]
+        examples = examples.take(order, axis=0)
+        sides = np.delete(np.arange(examples.shape[1]), self.window)
+        return order, examples[:, self.window].astype(np.intp), examples.take(sides, axis=1), runs
+
+
+def _way_to(number: int, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The forks of a binary search for a class, and the turns taken at them."""
+    forks, low, high = [], 0, classes
+    while high - low > 1:
+        forks.append((low + high) // 2)
+        low, high = (forks[-1], high) if number >= forks[-1] else (low, forks[-1])
+    forks = np.array(forks, np.intp)
+    return forks, np.where(number >= forks[:, None], 1, -1).astype(np.float32)
+
+
+def _log_sigmoid(margins: np.ndarray) -> np.ndarray:
+    return np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
+
+
+def _encode(layers: Layers, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of joined embeddings per example, and a column of hidden state that ends in a 1."""
+    inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
+    state = np.ones((len(layers.hidden) + 1, len(neighbours)), inputs.dtype)
+    np.tanh(layers.hidden[:, :-1] @ inputs.T + layers.hidden[:, -1:], out=state[:-1])
+    return inputs, state
+
+
+def _softmax(
+    matrix: np.ndarray, state: np.ndarray, answers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Unnormalised probabilities, a column per example, and the log-probability of each answer."""
-    logits = matrix @ state.T
+    logits = matrix @ state
     logits -= logits.max(axis=0)
-    chosen = logits[answers, np.arange(len(answers))]
+    chosen = logits.take(answers * state.shape[1] + np.arange(state.shape[1]))
     odds = np.exp(logits, out=logits)
     return odds, chosen - np.log(odds.sum(axis=0))
