@@ -51,8 +51,8 @@ def find_contamination(
 
     ``containment`` is ``shared_shingles`` over ``item_shingles``: the share of the item's distinct
     shingles that occur anywhere in the document. Case and punctuation are ignored. Every candidate
-    of the MinHash search is verified, so no row is below ``min_containment``, and an item that
-    stands in one place of a document is missed with a chance of ``miss_rate`` at most.
+    of the MinHash search is verified, so no row is below ``min_containment``, and a contained
+    item is missed with a chance of ``miss_rate`` at most, even if it is scattered.
 
     The documents are never shuffled. The benchmark is measured and dealt into indexes of about
     ``index_bytes``, and each index is taken to the documents in a scan of its own.
@@ -171,9 +171,9 @@ class ContainmentIndex:
         return part_sums(found, offsets_of(self.sizes[items])).astype(np.int64)
 
     def _functions_for(self, smallest: int, size: int, miss_rate: float) -> int:
-        shared = self._threshold * smallest
-        jaccard = shared / (2 * size + smallest - shared)
-        return math.ceil(math.log(miss_rate) / math.log1p(-jaccard))
+        """One function finds an item if the text has its least shingle, as a window's least."""
+        chance = self._threshold * smallest / (2 * size + smallest)
+        return math.ceil(math.log(miss_rate) / math.log1p(-chance))
 
     def _shingle(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = plain_words(texts)

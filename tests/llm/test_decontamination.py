@@ -48,6 +48,16 @@ def test_items_of_every_size_are_found_anywhere_in_long_documents(spark, thresho
     assert_rows(found, expected)
 
 
+def test_an_item_is_found_even_if_each_shingle_stands_alone(spark):
+    items = [(key, prose(key, 21)) for key in range(30)]
+    docs = [
+        (key, " ".join(f"{' '.join(one)} {prose(str(one), 200)}" for one in plain_shingles(text)))
+        for key, text in items
+    ]
+    found = find_contamination(documents(spark, docs), benchmark(spark, items))
+    assert_rows(found.select("doc_id", "item_id"), [(key, key) for key in range(30)])
+
+
 def test_the_threshold_is_inclusive_and_counts_distinct_shingles(spark):
     items = [(1, "a b c d e f g h i"), (2, "la " * 40)]
     docs = [(1, "a b c d e f g h"), (2, "a b c d e f g " * 9), (3, "oh la la la la la")]
