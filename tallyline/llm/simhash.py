@@ -15,7 +15,7 @@ from tallyline.functions.values import literal_array
 from tallyline.llm.bit_slices import BITS, close_pairs
 from tallyline.llm.tasks import map_texts, text_column
 from tallyline.operators.graph import connected_components
-from tallyline.operators.skew import join_lookup, salted_join, with_group_totals
+from tallyline.operators.skew import join_lookup, with_group_totals
 from tallyline.session import materialize_as_table
 
 _SEED = 42
@@ -57,7 +57,7 @@ def near_duplicate_groups(
     groups = distinct.join(named.select("fingerprint", "least_id"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("least_id", "first_id").alias("component_id")
     )
-    grouped = salted_join(rows, groups, ["fingerprint"])
+    grouped = join_lookup(rows, groups, ["fingerprint"])
     return grouped.select(F.col("id").alias(key), "fingerprint", "component_id")
 
 
