@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -15,7 +16,7 @@ from tallyline.functions.values import literal_array
 from tallyline.llm.bit_slices import BITS, close_pairs
 from tallyline.llm.tasks import map_texts, text_column
 from tallyline.operators.graph import connected_components
-from tallyline.operators.skew import join_lookup, with_group_totals
+from tallyline.operators.skew import Lookup, join_lookup, with_group_totals
 from tallyline.session import materialize_as_table
 
 _SEED = 42
@@ -51,7 +52,7 @@ def near_duplicate_groups(
     rows = materialize_as_table(map_texts(texts, fingerprints, "fingerprint bigint"))
     distinct = materialize_as_table(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
 
-    links = _links(distinct.select("fingerprint"), max_distance, tile_rows)
+    links = link_fingerprints(distinct.select("fingerprint"), max_distance, tile_rows)
     linked = connected_components(links).toDF("fingerprint", "group").join(distinct, "fingerprint")
     named = with_group_totals(linked, ["group"], F.min("first_id").alias("least_id"))
     groups = distinct.join(named.select("fingerprint", "least_id"), "fingerprint", "left").select(
@@ -85,26 +86,11 @@ def bucket_masks(count: int, max_distance: int, tile_rows: int) -> list[int]:
         blocks = max_distance + shared
         if 2 * count <= tile_rows << (BITS // blocks * shared):
             break
-    parts = [sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)]
-    masks = np.array([sum(chosen) for chosen in combinations(parts, shared)], np.uint64)
-    return masks.view(np.int64).tolist()
+    return _masks(blocks, shared, deal=0)
 
 
-def _links(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
-    """Pairs of fingerprints that connect exactly what the close pairs connect."""
-    masks = literal_array(bucket_masks(distinct.count(), max_distance, tile_rows), "bigint")
-    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
-    entries = distinct.withColumn("mask", F.explode(masks)).select("fingerprint", bucket)
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("pieces"))
-    entries = join_lookup(entries, sizes.filter("pieces > 1"), ["bucket"], "left")
-
-    # A crowded bucket is cut into pieces, and every two pieces meet in a tile of their own.
-    pieces = F.coalesce("pieces", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), pieces)
-    other = F.pmod(own + F.col("step"), pieces)
-    steps = F.explode(F.sequence(F.lit(1), F.greatest(pieces - 1, F.lit(1))))
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile")
-    tiles = entries.withColumn("step", steps).select(tile, "fingerprint")
+def link_fingerprints(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` that connect just what the close pairs of ``fingerprint`` connect."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty((2, 0), np.int64)
@@ -114,8 +100,60 @@ def _links(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
             yield _spanning_forest(*whole, max_distance)
         yield _spanning_forest(*held, max_distance)
 
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
-    return in_order.mapInArrow(link, "a bigint, b bigint")
+    tiles = deal_into_tiles(distinct, max_distance, tile_rows).repartition("tile")
+    return tiles.sortWithinPartitions("tile").mapInArrow(link, "a bigint, b bigint")
+
+
+def deal_into_tiles(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Put each ``fingerprint`` in some ``tile`` with every close one. No tile is crowded."""
+    entries = _in_buckets(distinct, max_distance, tile_rows)
+    # A crowded bucket is cut into pieces, and every two pieces meet in a tile of their own.
+    pieces = F.coalesce(F.ceil(F.col("count") / tile_rows), F.lit(1))
+    own = F.pmod(F.xxhash64("fingerprint"), pieces)
+    other = F.pmod(own + F.col("step"), pieces)
+    steps = F.explode(F.sequence(F.lit(1), F.greatest(pieces - 1, F.lit(1))))
+    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile")
+    return entries.withColumn("step", steps).select(tile, "fingerprint")
+
+
+def _in_buckets(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Each ``fingerprint`` with its ``bucket``, and the ``count`` of that if it is crowded.
+
+    The tiles of a bucket grow with the square of its size. So a very large one is treated like the
+    whole table, with the bits dealt anew, for as long as that at least halves its comparisons.
+    """
+
+    def split(rows: DataFrame, masks: list[int]) -> DataFrame:
+        bucket = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        masked = rows.withColumn("mask", F.explode(literal_array(masks, "bigint")))
+        return masked.select("fingerprint", bucket.alias("bucket"), F.col("bucket").alias("parent"))
+
+    masks = bucket_masks(distinct.count(), max_distance, tile_rows)
+    entries, settled = split(distinct.withColumn("bucket", F.lit(0)), masks), []
+    very_large = (max_distance + 2) * tile_rows
+    while True:
+        crowded = entries.groupBy("bucket").count().filter(F.col("count") > tile_rows)
+        crowded = Lookup(crowded, ["bucket"], very_large=F.count_if(F.col("count") > very_large))
+        entries = crowded.join(entries.drop("parent"), "left")
+        if not crowded.summary["very_large"]:
+            return reduce(DataFrame.unionByName, settled, entries)
+        masks = _masks(max_distance + 1, shared=1, deal=len(settled) + 1)
+        finer = materialize_as_table(split(entries.filter(F.col("count") > very_large), masks))
+        comparisons, size = F.sum(F.col("count") ** 2), F.sum("count") / len(masks)
+        gains = finer.groupBy("parent", "bucket").count().groupBy("parent")
+        gains = gains.agg((2 * comparisons <= size**2).alias("halved")).filter("halved")
+        replaced = Lookup(gains.select("parent"), ["parent"])
+        kept = replaced.join(entries.withColumn("parent", F.col("bucket")), "left_anti")
+        settled.append(kept.drop("parent"))
+        entries = replaced.join(finer, "left_semi")
+
+
+def _masks(blocks: int, shared: int, deal: int) -> list[int]:
+    """Every union of ``shared`` of some ``blocks``, into which the bits are dealt at random."""
+    bits = np.random.default_rng(deal).permutation(BITS).tolist()
+    parts = [sum(1 << bit for bit in bits[block::blocks]) for block in range(blocks)]
+    masks = np.array([sum(chosen) for chosen in combinations(parts, shared)], np.uint64)
+    return masks.view(np.int64).tolist()
 
 
 def _spanning_forest(tiles: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.RecordBatch:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -10,9 +11,9 @@ import xxhash
 
 from tallyline.llm.bit_slices import close_pairs
 from tallyline.llm.queries import simhash_groups
-from tallyline.llm.simhash import bucket_masks, near_duplicate_groups
+from tallyline.llm.simhash import bucket_masks, deal_into_tiles, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_rows, data_folder, table_rows
+from tests.support import assert_rows, data_folder, frame, rows_of, table_rows
 
 
 def plain_fingerprint(text):
@@ -58,6 +59,20 @@ def test_close_fingerprints_share_a_bucket_at_every_corpus_size(count, tables):
         assert any(not mask & differing for mask in masks)
 
 
+def test_a_bucket_with_all_fingerprints_is_split_again_instead_of_squared(spark):
+    rng, shared = random.Random(0), bucket_masks(3000, 4, 16)[0] % 2**64
+    free_bits = [bit for bit in range(63) if not shared >> bit & 1]
+    originals = [rng.getrandbits(63) & ~shared for _ in range(1500)]
+    pairs = [(one, one ^ sum(1 << bit for bit in rng.sample(free_bits, 4))) for one in originals]
+    prints = frame(spark, "fingerprint bigint", [(one,) for pair in pairs for one in pair])
+    tiles_of, sizes = defaultdict(set), Counter()
+    for tile, one in rows_of(deal_into_tiles(prints, 4, tile_rows=16)):
+        tiles_of[one].add(tile)
+        sizes[tile] += 1
+    assert all(tiles_of[one] & tiles_of[other] for one, other in pairs)
+    assert sizes.total() < 10 * 3000 and max(sizes.values()) <= 32
+
+
 def test_chains_copies_and_odd_rows_with_split_buckets(spark):
     words, chain = prose(0, 400).split(), []
     for number in range(120):
@@ -66,8 +81,8 @@ def test_chains_copies_and_odd_rows_with_split_buckets(spark):
     copies = [(number, prose(1).upper() if number % 2 else prose(1)) for number in range(40)]
     rows = chain + copies + ODD_ROWS
     expected = plain_groups(rows)
-    assert max((one[1] ^ other[1]).bit_count() * (one[2] == other[2])
-               for one, other in combinations(expected, 2)) > 4
+    grouped = [(one[1], other[1]) for one, other in combinations(expected, 2) if one[2] == other[2]]
+    assert any((one ^ other).bit_count() > 4 for one, other in grouped)
     found = near_duplicate_groups(documents(spark, rows), tile_rows=3).collect()
     assert_rows([(key, signed % 2**64, first) for key, signed, first in found], expected)
 
