@@ -7,14 +7,16 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.values import literal_array
 from tallyline.llm.license_templates import standard_templates
 from tallyline.llm.tasks import map_slices, text_column
 from tallyline.operators.skew import join_lookup
-from tallyline.session import materialize, materialize_as_table
+from tallyline.session import materialize_as_table
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -27,7 +29,8 @@ _POINT_ZERO = re.compile(r"\.0\b")
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _MAX_SKIPPED_SENTENCES = 2
 _MAX_TEMPLATE_TERMS = 1_000_000
-_FOREIGN = -1
+# Stands for any term that no template has. Such a term weighs like one that no file has.
+_FOREIGN = 0
 _TERMS = "terms array<int>, passages array<array<struct<term: int, uses: int>>>"
 
 
@@ -95,15 +98,25 @@ class Wording:
     def __init__(self, templates: Sequence[tuple[str, str]]):
         bags = [(name, Counter(_terms(_words(text.lower())))) for name, text in templates]
         terms = dict.fromkeys(chain.from_iterable(bag for _, bag in bags))
-        self._numbers = {term: number for number, term in enumerate(terms)}
-        self.entries = [
+        self._numbers = {term: number for number, term in enumerate(terms, 1)}
+        self.size = len(terms)
+        self._entries = [
             (template, name, self._numbers[term], uses)
             for template, (name, bag) in enumerate(bags)
             for term, uses in bag.items()
         ]
-        if not 0 < len(self.entries) <= _MAX_TEMPLATE_TERMS:
+        if not 0 < len(self._entries) <= _MAX_TEMPLATE_TERMS:
             raise ValueError(f"the templates must have 1 to {_MAX_TEMPLATE_TERMS} terms in all")
 
+    def unit_vectors(self, rarities: np.ndarray) -> pa.Table:
+        """Each ``template``, its ``license``, and each ``term`` with its normalised TF-IDF."""
+        template, names, term, uses = map(np.array, zip(*self._entries))
+        weights = (1 + np.log(uses)) * rarities[term]
+        weights /= np.sqrt(np.bincount(template, weights**2))[template]
+        return pa.table(
+            {"template": template, "license": names, "term": term, "unit_weight": weights}
+        )
+
     def read(self, text: str, whole: bool) -> tuple[list[int], list[list[tuple[int, int]]]]:
         """The template terms in a text, and each of its passages as a sparse vector of counts."""
         words = _words(text := text.lower())
@@ -143,29 +156,37 @@ def _has_cue(lowered: str) -> bool:
 
 
 def _matches(rows: DataFrame, wording: Wording, min_similarity: float) -> DataFrame:
-    """The best ``license`` of each ``row``. What is broadcast is no larger than the templates."""
-    spark, files = rows.sparkSession, rows.count()
-    frequencies = materialize(rows.select(F.explode("terms").alias("term")).groupBy("term").count())
-
-    def weighted(vectors: DataFrame, *owner: str) -> DataFrame:
-        # A term that no template has is weighted like one that no file has.
-        rarity = 1 + F.log((1 + files) / (1 + F.coalesce("count", F.lit(0))))
-        entries = vectors.join(F.broadcast(frequencies), "term", "left")
-        entries = entries.withColumn("weight", (1 + F.log("uses")) * rarity).drop("uses", "count")
-        squares = F.sum(F.col("weight") ** 2).over(Window.partitionBy(*owner))
-        return entries.withColumn("norm", F.sqrt(squares))
-
-    columns = dict(zip(("template", "license", "term", "uses"), zip(*wording.entries)))
-    templates = weighted(spark.createDataFrame(pa.table(columns)), "template")
-    templates = templates.selectExpr("template", "license", "term", "weight / norm AS unit_weight")
-    passages = rows.select("row", F.posexplode("passages")).select("row", "pos", F.inline("col"))
-    products = weighted(passages, "row", "pos").join(F.broadcast(templates), "term")
+    """The best ``license`` of each ``row``. A passage is compared once, however many files have it.
+
+    What is collected and broadcast is no larger than the templates.
+    """
+    frequencies = np.zeros(wording.size + 1)
+    for term, files in rows.select(F.explode("terms")).groupBy("col").count().collect():
+        frequencies[term] = files
+    rarities = 1 + np.log((1 + rows.count()) / (1 + frequencies))
+    templates = rows.sparkSession.createDataFrame(wording.unit_vectors(rarities))
+
+    def weighted(entry: Column) -> Column:
+        rarity = F.get(literal_array(rarities, "double"), entry["term"])
+        return entry.withField("weight", (1 + F.log(entry["uses"])) * rarity)
+
+    passages = rows.select("row", F.explode("passages").alias("vector"))
+    passages = passages.withColumn("passage", F.xxhash64("vector"))
+    vectors = passages.select("passage", "vector").distinct()
+    vectors = vectors.withColumn("vector", F.transform("vector", weighted))
+    squares = F.aggregate("vector.weight", F.lit(0.0), lambda total, weight: total + weight**2)
+    vectors = vectors.withColumn("norm", F.sqrt(squares))
+    entries = vectors.select("passage", "norm", F.inline("vector"))
+
     overlap = F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9).alias("overlap")
-    scored = products.groupBy("row", "pos", "norm", "template", "license").agg(overlap)
+    products = entries.join(F.broadcast(templates), "term")
+    scored = products.groupBy("passage", "norm", "template", "license").agg(overlap)
     scored = scored.withColumn("similarity", F.round(F.col("overlap") / F.col("norm"), 6))
-    best = F.max(F.struct("overlap", "license", "similarity")).alias("best")
-    similar = scored.filter(F.col("similarity") >= min_similarity)
-    return similar.groupBy("row").agg(best).select("row", "best.license", "best.similarity")
+    match = F.max(F.struct("overlap", "license", "similarity")).alias("match")
+    similar = scored.filter(F.col("similarity") >= min_similarity).groupBy("passage").agg(match)
+    matched = join_lookup(passages.drop("vector"), similar, ["passage"])
+    best = matched.groupBy("row").agg(F.max("match").alias("best"))
+    return best.select("row", "best.license", "best.similarity")
 
 
 def _inherited(files: DataFrame) -> DataFrame:
