@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from tallyline.plans import schema
+from tallyline.plans import schema, staging
 from tallyline.streaming import reports as streams
 from tallyline.streaming.feeds import stream_files
 from tallyline.streaming.totals import keep_weekly_peaks
@@ -45,7 +45,7 @@ def test_change_view_is_repaired_after_a_stop_between_the_writes(store, deliver,
         return changes.select("confirmed_yesterday", "confirmed_today")
 
     deliver(streams.keep_change_view, FIRST)
-    with stop_at(streams, "refresh_rollup"):
+    with stop_at(staging, "refresh_rollup"):
         deliver(streams.keep_change_view, SECOND)
     assert_rows(view(), [(10, 20)])
     deliver(streams.keep_change_view, [])
