@@ -84,11 +84,11 @@ def drop_before(source: Table, cutoff: date, cascade: Sequence[Rollup] = ()) ->
     """
     first_kept = chunk_of(cutoff)
     if first_kept > (kept_from(source) or date.min):
-        last_day = first_kept - ONE_DAY
-        rows = source.read_between(last_day, first_kept)
-        source.store.table(expired_days(source.spec)).replace_chunks(rows, [chunk_of(last_day)])
+        last_day, aside = first_kept - ONE_DAY, source.store.table(expired_days(source.spec))
+        aside.replace_chunks(source.read_between(last_day, first_kept), [chunk_of(last_day)])
         source.set_property(_KEPT_FROM, first_kept.isoformat())
         source.drop_chunks(chunk for chunk in source.chunks() if chunk < first_kept)
+        aside.drop_chunks(aside.chunks() - {chunk_of(last_day)})
     for rollup in cascade:
         if not source.store.existing([rollup.spec]):
             continue
