@@ -49,22 +49,24 @@ def read_csv_parts(
     first_line = F.regexp_replace(F.min_by("line", "row_pos"), rf"\A{BYTE_ORDER_MARK}", "")
     header = F.coalesce(split_fields(first_line, separator), F.array()).alias("header")
     headers = records.groupBy("part").agg(F.min("row_pos").alias("header_at"), header)
-    headers = Lookup(headers, ["part"], layouts=F.sort_array(F.collect_set("header")))
-    layouts = headers.summary["layouts"]
-    if not layouts or not all(layouts):
+    headers = headers.withColumns({"layout": F.xxhash64("header"), "width": F.size("header")})
+    distinct = F.sort_array(F.collect_set(F.struct("header", "layout")))
+    headers = Lookup(headers, ["part"], distinct=distinct)
+    layouts = {one["layout"]: one["header"] for one in headers.summary["distinct"]}
+    if not layouts or not all(layouts.values()):
         raise ValueError(f"{path} has no header, or a malformed one")
-    named = [list(name_columns(layout)) for layout in layouts]
+    named = [list(name_columns(headings)) for headings in layouts.values()]
     columns = list(dict.fromkeys(name for names in named for name in names))
     places = [[names.index(name) if name in names else -1 for name in columns] for names in named]
 
-    by_header = F.map_from_arrays(
-        literal_array(layouts, "array<string>"), literal_array(places, "array<int>")
+    by_layout = F.map_from_arrays(
+        literal_array(layouts, "bigint"), literal_array(places, "array<int>")
     )
     data = headers.join(records).filter("row_pos > header_at")
     split = compute_once(data, fields=raw_fields("line", separator))
-    own_places = by_header[F.col("header")]
+    own_places = by_layout[F.col("layout")]
     cells = F.transform(own_places, lambda at: null_if_empty(unquote(F.get("fields", at))))
-    bound = compute_once(split, cells=F.when(F.array_size("fields") == F.size("header"), cells))
+    bound = compute_once(split, cells=F.when(F.array_size("fields") == F.col("width"), cells))
     ragged = F.when(F.col("cells").isNull(), empty_if_null("line"))
     return bound.withColumn(RAGGED, ragged).selectExpr(
         "row_pos",

@@ -84,7 +84,9 @@ def by_layout(
     The table has ``file_name``, ``record_no`` and the files' own columns in their own order. Empty
     cells are null. A name that is empty, or repeats an earlier one in any case, gets a number.
     """
-    cells = _cells(records)
+    first_record = F.min("record_no").alias("record_no")
+    name_lists = records.groupBy("file_name", "names").agg(first_record, F.array().alias("cells"))
+    cells = _cells(records if guess_types else name_lists)
     # Headers may repeat a name, so a column is known by its name and its place among namesakes.
     earlier = F.slice("names", 1, F.col("index"))
     namesake = (F.col("index") - F.size(F.array_remove(earlier, F.col("column_name")))).alias("nth")
