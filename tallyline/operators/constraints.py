@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.values import all_of
@@ -27,8 +27,13 @@ class Screened(NamedTuple):
 def screen_required(df: DataFrame, required: Sequence[str]) -> Screened:
     """Set aside the rows with a null in a required column; the reason names the first."""
     complete = all_of(F.col(name).isNotNull() for name in required)
-    reason = F.coalesce(*[F.when(F.col(name).isNull(), f"{name}_null") for name in required])
-    return Screened(df.filter(complete), df.filter(~complete).withColumn("reason", reason))
+    rejected = df.filter(~complete).withColumn("reason", first_null(required))
+    return Screened(df.filter(complete), rejected)
+
+
+def first_null(required: Sequence[str]) -> Column:
+    """A reason that names the first of the required columns that is null; null if none is."""
+    return F.coalesce(*[F.when(F.col(name).isNull(), f"{name}_null") for name in required])
 
 
 def check_constraints(

@@ -11,21 +11,23 @@ from pyspark.sql import functions as F
 from tallyline.functions.times import utc_date
 from tallyline.model import METRICS, REPORT_VERSION, SERIES_KEY, TIME
 from tallyline.operators.columns import force_not_null
-from tallyline.operators.constraints import Screened, require_none, screen_required
+from tallyline.operators.constraints import Screened, first_null, require_none, screen_required
 from tallyline.operators.profile import column_statistics
 from tallyline.operators.skew import join_lookup
 from tallyline.operators.versions import version_history
 from tallyline.plans import schema
-from tallyline.session import materialize, run_together
+from tallyline.session import materialize
 from tallyline.sinks.catalog import CHUNK, Store, Table
-from tallyline.sinks.loading import append_new, chunk_files, compact_table, upsert
+from tallyline.sinks.loading import chunk_files, compact_table, upsert
 from tallyline.sinks.rollups import Rollup, refresh_rollup
 from tallyline.sources.tables import load_table
 
+_REQUIRED = ("country_region", TIME)
+
 
 def screen_reports(reports: DataFrame) -> Screened:
     """Set aside reports without a country or a time; in the others, no province is ``''``."""
-    rows, rejected = screen_required(reports, ["country_region", TIME])
+    rows, rejected = screen_required(reports, _REQUIRED)
     return Screened(force_not_null(rows, ["province_state"]), rejected)
 
 
@@ -44,17 +46,13 @@ def merge_reports(
     """
     if strict:
         require_none(report_violations(batch), "the batch of reports")
-    rows, rejected = screen_reports(batch)
+    reason = first_null(_REQUIRED)
+    province = F.coalesce("province_state", F.when(reason.isNull(), ""))
+    marked = batch.withColumns({"reason": reason, "province_state": province})
     series = store.table(schema.SERIES)
-
-    def merge() -> None:
-        merged = upsert(rows, series, REPORT_VERSION)
-        for rollup in rollups:
-            refresh_rollup(series, rollup, merged.rows)
-
-    run_together(
-        store.spark, merge, lambda: append_new(rejected, store.table(schema.REJECTED_REPORTS))
-    )
+    changes = upsert(marked, series, REPORT_VERSION, store.table(schema.REJECTED_REPORTS))
+    for rollup in rollups:
+        refresh_rollup(series, rollup, changes.rows)
     return series
 
 

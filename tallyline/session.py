@@ -87,17 +87,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_with_summary(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """``materialize``, and take aggregates of all rows in the same pass, as JSON values."""
+def materialize_with_summary(
+    df: DataFrame, only: Column | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """``materialize`` the rows, or ``only`` some, and in the same pass aggregate all, as JSON."""
     name = unique_name("summary")
     values = F.struct(*[value.alias(label) for label, value in aggregates.items()])
     as_json = F.to_json(values, {"ignoreNullFields": "false"}).alias(name)
     observed = df.observe(name, as_json)
+    if only is not None:
+        observed = observed.filter(only)
     rows = materialize(observed)
     # An Observation would wait for an event, which a busy cluster may drop; the plan has the values
     # at once. It lacks them only where Spark has optimised an empty result away.
     found = observed._jdf.queryExecution().observedMetrics().get(name)
-    text = found.get().getString(0) if found.isDefined() else rows.agg(as_json).first()[0]
+    text = found.get().getString(0) if found.isDefined() else df.agg(as_json).first()[0]
     return rows, json.loads(text)
 
 

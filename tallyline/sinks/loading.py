@@ -6,6 +6,7 @@ import math
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,23 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.folders import FolderSize, folder_size
+from tallyline.functions.values import all_of
 from tallyline.operators.constraints import check_constraints, require_none
 from tallyline.operators.reshape import union_tagged
 from tallyline.operators.skew import fits_broadcast, setting_in_bytes, total_bytes
 from tallyline.operators.versions import latest_versions
-from tallyline.session import materialize_with_summary
+from tallyline.session import materialize, materialize_with_summary, run_together
 from tallyline.sinks.catalog import CHUNK, Table, chunk_of
 
 _COMPACTED = "tallyline.compacted"
 _INCOMING = "_incoming"
 
 
-class Batch(NamedTuple):
-    """A batch reduced to one row per key, with the chunks and the size of those keys."""
+class Changes(NamedTuple):
+    """The ``chunks`` that an upsert has rewritten, and ``rows`` that include all it has changed."""
 
-    rows: DataFrame
     chunks: set[date]
-    key_bytes: int
+    rows: DataFrame
 
 
 def replace_table(df: DataFrame, target: Table) -> Table:
@@ -47,31 +48,48 @@ def replace_table(df: DataFrame, target: Table) -> Table:
     return target
 
 
-def upsert(batch: DataFrame, target: Table, order: Sequence[str] = ()) -> Batch:
-    """Insert new keys and overwrite stored ones whole, nulls included; return the reduced batch.
+def upsert(
+    batch: DataFrame, target: Table, order: Sequence[str] = (), quarantine: Table | None = None
+) -> Changes:
+    """Insert new keys and overwrite stored ones whole, nulls included.
 
     Of several rows for a key the greatest in ``order`` wins, and the batch on a tie, so late and
-    replayed rows cannot undo newer ones. The batch is read once. The chunk column must be part of
-    the key; only the chunks that the batch touches are then read and rewritten. If the batch's keys
-    are few enough to broadcast, the other rows of those chunks are not even shuffled.
+    replayed rows cannot undo newer ones. With a ``quarantine``, rows that have a ``reason`` go
+    there instead. The batch is read twice: to measure it and set those aside, and to merge it.
+
+    The chunk column must be part of the key; only the chunks that the batch touches are then read
+    and rewritten. If the batch's keys can be broadcast, and are smaller than those chunks, the
+    stored rows are not even shuffled.
     """
-    spec, keys = target.spec, list(target.spec.keys)
-    if spec.chunk_by and spec.chunk_by not in keys:
+    spec = target.spec
+    if spec.chunk_by and spec.chunk_by not in spec.keys:
         raise ValueError(f"a key of {target.name} could move between chunks")
-    rows, chunks, key_bytes = reduced = _reduce(batch, target, order)
-    if not key_bytes:
-        return reduced
-    kept = None
-    if not spec.chunk_by or chunks & target.chunks():
-        contested = target.read(chunks if spec.chunk_by else None)
-        if spec.chunk_by and fits_broadcast(target.spark, key_bytes):
-            batch_keys = F.broadcast(rows.select(keys))
-            kept = contested.join(batch_keys, keys, "left_anti")
-            contested = contested.join(batch_keys, keys, "left_semi")
-        both = union_tagged({False: contested, True: rows}, _INCOMING)
-        rows = latest_versions(both, keys, [*order, _INCOMING])
-    target.publish(target.write_load(rows, kept))
-    return reduced
+    batch = batch if quarantine else target.conform(batch)
+    if not spec.chunk_by and not quarantine:
+        return Changes(set(), _merge(batch, target, order, set(), key_bytes=0))
+    good = F.col("reason").isNull() if quarantine else F.lit(True)
+    rejected, summary = materialize_with_summary(
+        batch,
+        only=~good,
+        chunks=F.collect_set(F.when(good, target.chunk_column(batch))),
+        key_bytes=total_bytes(batch.select(*spec.keys, *order)),
+        good=F.count_if(good),
+        rejected=F.count_if(~good),
+    )
+    chunks = set(map(date.fromisoformat, summary["chunks"]))
+    rows = target.conform(batch.filter(good))
+
+    def merge() -> DataFrame:
+        if not summary["good"]:
+            return rows
+        return _merge(rows, target, order, chunks, summary["key_bytes"])
+
+    def set_aside() -> None:
+        if summary["rejected"]:
+            append_new(rejected, quarantine)
+
+    changed, _ = run_together(target.spark, merge, set_aside)
+    return Changes(chunks, changed)
 
 
 def append_new(batch: DataFrame, target: Table, order: Sequence[str] = ()) -> None:
@@ -79,10 +97,13 @@ def append_new(batch: DataFrame, target: Table, order: Sequence[str] = ()) -> No
 
     The batch is read once, and of the table only the keys in the batch's chunks.
     """
-    rows, chunks, key_bytes = _reduce(batch, target, order)
-    if key_bytes:
-        stored = target.read(chunks if target.spec.chunk_by else None)
-        target.append(rows.join(stored, list(target.spec.keys), "left_anti"))
+    keys = list(target.spec.keys)
+    rows = latest_versions(target.conform(batch), keys, order)
+    touched = F.collect_set(target.chunk_column(rows))
+    rows, summary = materialize_with_summary(rows, chunks=touched, rows=F.count("*"))
+    if summary["rows"]:
+        chunks = map(date.fromisoformat, summary["chunks"]) if target.spec.chunk_by else None
+        target.append(rows.join(target.read(chunks), keys, "left_anti"))
 
 
 def replace_days(df: DataFrame, target: Table, days: Collection[date]) -> None:
@@ -124,13 +145,42 @@ def chunk_files(target: Table, name: str = "files") -> DataFrame:
     return target.spark.createDataFrame(pa.table({CHUNK: chunks, name: files}))
 
 
-def _reduce(batch: DataFrame, target: Table, order: Sequence[str]) -> Batch:
-    keys = list(target.spec.keys)
-    rows = latest_versions(target.conform(batch), keys, order)
-    rows, summary = materialize_with_summary(
-        rows, chunks=F.collect_set(target.chunk_column(rows)), size=total_bytes(rows.select(keys))
-    )
-    return Batch(rows, set(map(date.fromisoformat, summary["chunks"])), summary["size"])
+def _merge(
+    batch: DataFrame, target: Table, order: Sequence[str], chunks: set[date], key_bytes: int
+) -> DataFrame:
+    """Publish a measured batch. Returns its winners if they were kept, else all rewritten rows."""
+    keys, scope = list(target.spec.keys), chunks if target.spec.chunk_by else None
+    stored, contested = target.read(scope), chunks & target.chunks()
+    if fits_broadcast(target.spark, key_bytes) and _outweigh(target, contested, key_bytes):
+        winners = materialize(latest_versions(batch, keys, order))
+        target.publish(target.write_load(*_newer_of_each(winners, stored, keys, order)))
+        return winners
+    both = union_tagged({False: stored, True: batch}, _INCOMING)
+    target.publish(target.write_load(latest_versions(both, keys, [*order, _INCOMING])))
+    return target.read(scope)
+
+
+def _outweigh(target: Table, chunks: Collection[date], size: int) -> bool:
+    """Whether the files of some chunks hold more than ``size`` bytes."""
+    sizes = (folder_size(target.spark, target.location(chunk)).bytes for chunk in chunks)
+    return any(total > size for total in accumulate(sizes))
+
+
+def _newer_of_each(
+    rows: DataFrame, stored: DataFrame, keys: list[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of a small batch that no stored one beats, and the stored rows that stay.
+
+    Both broadcasts hold no more than the batch's keys and versions, which have been measured.
+    """
+    version = F.struct(F.lit(0), *order)
+    incoming = F.broadcast(rows.select(F.struct(*keys).alias("_key"), version.alias(_INCOMING)))
+    same_key = all_of(F.col(key) == F.col("_key")[key] for key in keys)
+    kept = stored.join(incoming, same_key & (version <= F.col(_INCOMING)), "left_anti")
+    if order:
+        newer = stored.join(incoming, same_key & (version > F.col(_INCOMING)), "left_semi")
+        rows = rows.join(F.broadcast(newer.select(keys)), keys, "left_anti")
+    return rows, kept
 
 
 def _stored_state(target: Table, chunk: date | None) -> tuple[str, FolderSize]:

@@ -176,11 +176,11 @@ def test_compaction_sorts_large_files_into_disjoint_ranges_once(
     assert files(table, WEEKS[0]) == compacted
 
 
-@pytest.mark.parametrize("load", [upsert, append_new])
-def test_a_batch_is_read_once(spark, table, load, at_any_scale):
+@pytest.mark.parametrize("load, scans", [(upsert, 2), (append_new, 1)])
+def test_a_batch_is_read_at_most_twice(spark, table, load, scans, at_any_scale):
     batch, reads = counting_reads(frame(spark, COLUMNS, [ROWS[0], (2, WEEKS[1], 5, 1)]))
     load(batch, table, ["version"])
-    assert reads.value == 2 and table.read().count() == 4
+    assert reads.value == 2 * scans and table.read().count() == 4
 
 
 def test_properties_are_kept_with_the_table(store, table):
