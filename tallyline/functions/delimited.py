@@ -80,7 +80,8 @@ def unquote(field: Column) -> Column:
 
 def split_fields(record: ColumnOrName, separator: str = ",") -> Column:
     """The values of one record; null if it is malformed."""
-    return F.transform(raw_fields(record, separator), unquote)
+    quoted = F.transform(raw_fields(record, separator), unquote)
+    return F.when(as_column(record).contains('"'), quoted).otherwise(split_plain(record, separator))
 
 
 def join_fields(values: list[ColumnOrName], separator: str = ",") -> Column:

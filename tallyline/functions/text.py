@@ -66,10 +66,10 @@ def cell_kind(text: ColumnOrName) -> Column:
 
 def decode_text(content: ColumnOrName, charset: ColumnOrName) -> Column:
     """Bytes as text, in UTF-8 or ISO-8859-1 row by row; null if they do not decode."""
-    charset = F.upper(charset)
+    charset = as_column(charset)
     return F.when(
-        charset == "UTF-8", F.try_validate_utf8(as_column(content).cast("string"))
-    ).when(charset == "ISO-8859-1", F.decode(content, "ISO-8859-1"))
+        charset.rlike(r"(?i)\AUTF-8\z"), F.try_validate_utf8(as_column(content).cast("string"))
+    ).when(charset.rlike(r"(?i)\AISO-8859-1\z"), F.decode(content, "ISO-8859-1"))
 
 
 def lookup_key(columns: Sequence[ColumnOrName], separator: str = "|") -> Column:

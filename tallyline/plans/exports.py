@@ -18,7 +18,7 @@ from tallyline.operators.reshape import pivot_long, union_tagged
 from tallyline.operators.skew import Lookup, join_lookup
 from tallyline.plans.imports import OUTLINE_COLUMNS, load_files, outline_rows
 from tallyline.plans.transform import name_datasets
-from tallyline.session import materialize, run_together, scratch_folder
+from tallyline.session import materialize, materialize_with_summary, run_together, scratch_folder
 from tallyline.sinks.files import safe_file_name
 from tallyline.sinks.templates import Template, delimited_lines, html_table, json_cells
 from tallyline.sinks.text import write_batches, write_delimited, write_split, write_templated
@@ -85,12 +85,18 @@ def export_delimited_reports(
     """
     folder = output_folder or scratch_folder(spark, "reports")
     require_empty(spark, folder)
-    reports = materialize(_reports(spark, sf_dir).distinct())
+    line_breaks = F.count_if(F.concat_ws("", *PLACE).contains("\n"))
+    reports = _reports(spark, sf_dir).distinct()
+    reports, found = materialize_with_summary(reports, line_breaks=line_breaks)
 
     def export(file_format: str) -> DataFrame:
         path, separator = f"{folder}/{file_format}", SEPARATORS[file_format]
         write_delimited(reports, path, separator, rows_per_file)
-        return _keyed_records(scan_records(spark, path, separator), "report_id", separator)
+        if found["line_breaks"]:
+            records = scan_records(spark, path, separator)
+        else:
+            records = spark.read.text(path, lineSep="\n").toDF("line")
+        return _keyed_records(records, "report_id", separator)
 
     written = run_together(spark, *[partial(export, file_format) for file_format in SEPARATORS])
     return union_tagged(dict(zip(SEPARATORS, written)), "file_format")

@@ -15,17 +15,15 @@ from pyspark.sql import functions as F
 from tallyline.functions.delimited import (
     closes_quote,
     opens_quote,
-    raw_fields,
     split_fields,
-    unquote,
     without_carriage_return,
 )
-from tallyline.functions.text import empty_if_null, null_if_empty
+from tallyline.functions.text import empty_if_null
 from tallyline.functions.values import literal_array, quote_name
 from tallyline.operators.columns import compute_once
 from tallyline.operators.ordering import Groups, along_groups, number_rows
 from tallyline.operators.skew import Lookup
-from tallyline.session import materialize, materialize_with_summary
+from tallyline.session import materialize
 from tallyline.sources.files import number_scanned, scan_text
 from tallyline.sources.lines import BYTE_ORDER_MARK
 
@@ -45,13 +43,10 @@ def read_csv_parts(
     record that is malformed, undecodable or unlike its header in length keeps its place, but has
     only nulls and its text in ``ragged``.
     """
-    records = _numbered_records(spark, path, separator).filter("NOT line <=> ''")
-    first_line = F.regexp_replace(F.min_by("line", "row_pos"), rf"\A{BYTE_ORDER_MARK}", "")
-    header = F.coalesce(split_fields(first_line, separator), F.array()).alias("header")
-    headers = records.groupBy("part").agg(F.min("row_pos").alias("header_at"), header)
-    headers = headers.withColumns({"layout": F.xxhash64("header"), "width": F.size("header")})
-    distinct = F.sort_array(F.collect_set(F.struct("header", "layout")))
-    headers = Lookup(headers, ["part"], distinct=distinct)
+    lines = _numbered_lines(spark, path)
+    records, headers = _with_headers(lines, separator)
+    if headers.summary["open_quotes"]:
+        records, headers = _with_headers(_join_quoted(lines, separator), separator)
     layouts = {one["layout"]: one["header"] for one in headers.summary["distinct"]}
     if not layouts or not all(layouts.values()):
         raise ValueError(f"{path} has no header, or a malformed one")
@@ -63,41 +58,53 @@ def read_csv_parts(
         literal_array(layouts, "bigint"), literal_array(places, "array<int>")
     )
     data = headers.join(records).filter("row_pos > header_at")
-    split = compute_once(data, fields=raw_fields("line", separator))
-    own_places = by_layout[F.col("layout")]
-    cells = F.transform(own_places, lambda at: null_if_empty(unquote(F.get("fields", at))))
-    bound = compute_once(split, cells=F.when(F.array_size("fields") == F.col("width"), cells))
-    ragged = F.when(F.col("cells").isNull(), empty_if_null("line"))
-    return bound.withColumn(RAGGED, ragged).selectExpr(
-        "row_pos",
-        *[f"cells[{at}] AS {quote_name(name)}" for at, name in enumerate(columns)],
-        RAGGED,
-    )
+    fits = F.array_size("fields") == F.col("width")
+    split = compute_once(data, fields=split_fields("line", separator))
+    bound = split.withColumn("places", F.when(fits, by_layout[F.col("layout")]))
+    ragged = F.when(F.col("places").isNull(), empty_if_null("line"))
+    cells = [
+        f"nullif(get(fields, places[{at}]), '') AS {quote_name(name)}"
+        for at, name in enumerate(columns)
+    ]
+    return bound.withColumn(RAGGED, ragged).selectExpr("row_pos", *cells, RAGGED)
 
 
 def scan_records(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """The text of every record as ``line``, headers included, in no particular order."""
-    lines = scan_text(spark.read, path).select("line")
-    if lines.filter(opens_quote("line", separator)).count():
-        return _numbered_records(spark, path, separator).select("line")
-    return lines
+    records = _join_quoted(_numbered_lines(spark, path), separator)
+    return records.select(without_carriage_return(F.col("line")).alias("line"))
 
 
-def _numbered_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Each record as ``line``, with its ``part`` and its first line's number as ``row_pos``."""
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     scan = scan_text(spark.read, path, keep_carriage_returns=True)
     lines = number_scanned(scan.withColumn("part", F.xxhash64("_path")), "row_pos")
-    lines = lines.select("part", "row_pos", "line")
+    return lines.select("part", "row_pos", "line")
+
+
+def _with_headers(records: DataFrame, separator: str) -> tuple[DataFrame, Lookup]:
+    """The records that are not empty, and each part's header; also counts open quotes."""
+    records = records.withColumn("line", without_carriage_return(F.col("line")))
+    records = records.filter("NOT line <=> ''")
+    first_line = F.regexp_replace(F.min_by("line", "row_pos"), rf"\A{BYTE_ORDER_MARK}", "")
+    headers = records.groupBy("part").agg(
+        F.min("row_pos").alias("header_at"),
+        F.coalesce(split_fields(first_line, separator), F.array()).alias("header"),
+        F.count_if(opens_quote("line", separator)).alias("open_quotes"),
+    )
+    headers = headers.withColumns({"layout": F.xxhash64("header"), "width": F.size("header")})
+    distinct = F.sort_array(F.collect_set(F.struct("header", "layout")))
+    return records, Lookup(headers, ["part"], distinct=distinct, open_quotes=F.sum("open_quotes"))
+
+
+def _join_quoted(lines: DataFrame, separator: str) -> DataFrame:
+    """Make one ``line`` of each record that spans several, at the ``row_pos`` of the first."""
     sides = {"opens": opens_quote("line", separator), "closes": closes_quote("line", separator)}
-    edges = lines.withColumns(sides).filter("opens OR closes").drop("line")
-    edges, found = materialize_with_summary(edges, opening=F.count_if("opens"))
-    if found["opening"]:
-        spanned = Lookup(_spanned_lines(edges), ["row_pos"])
-        in_order = F.sort_array(F.collect_list(F.struct("row_pos", "line")))["line"]
-        text = F.when(F.count("line") == F.count("*"), F.array_join(in_order, "\n"))
-        joined = spanned.join(lines).groupBy("part", "first_pos").agg(text)
-        lines = spanned.join(lines, "left_anti").select(*lines.columns).union(joined)
-    return lines.withColumn("line", without_carriage_return(F.col("line")))
+    edges = materialize(lines.withColumns(sides).filter("opens OR closes").drop("line"))
+    spanned = Lookup(_spanned_lines(edges), ["row_pos"])
+    in_order = F.sort_array(F.collect_list(F.struct("row_pos", "line")))["line"]
+    text = F.when(F.count("line") == F.count("*"), F.array_join(in_order, "\n"))
+    joined = spanned.join(lines).groupBy("part", "first_pos").agg(text)
+    return spanned.join(lines, "left_anti").select(*lines.columns).union(joined)
 
 
 def _spanned_lines(edges: DataFrame) -> DataFrame:

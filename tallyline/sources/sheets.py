@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.model import METRICS, PLACE, POINT
+from tallyline.session import materialize
 from tallyline.sources.csv_parts import RAGGED, read_csv_parts
 from tallyline.sources.tables import load_table
 
@@ -57,7 +58,7 @@ def read_wide(spark: SparkSession, path: str) -> DataFrame:
             raise ValueError(f"{path} needs place, point and distinct M/d/yy headings: {headings}")
         return [*leading, *days]
 
-    return read_csv_parts(spark, path, name_columns)
+    return materialize(read_csv_parts(spark, path, name_columns))
 
 
 def with_ragged(sheet: DataFrame) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyline.functions.delimited import join_fields
-from tallyline.plans.exports import export_json_template, export_wide_sheet
+from tallyline.plans.exports import (
+    export_delimited_reports,
+    export_json_template,
+    export_wide_sheet,
+)
+from tallyline.plans.schema import REPORT_FEED
 from tallyline.sinks.files import safe_file_name
 from tallyline.sinks.jdbc import Database, read_jdbc, write_jdbc
 from tallyline.sinks.templates import Template, html_table
@@ -18,7 +23,15 @@ from tallyline.sources.csv_files import file_records
 from tallyline.sources.csv_parts import scan_records
 from tallyline.sources.files import read_files
 from tallyline.sources.sheets import day_heading
-from tests.support import assert_rows, data_folder, frame, table_rows, write_files
+from tests.support import (
+    assert_rows,
+    data_folder,
+    ddl,
+    frame,
+    table_rows,
+    write_files,
+    write_tables,
+)
 
 
 def contents(folder):
@@ -37,6 +50,13 @@ def test_delimited_export_quotes_exactly_where_it_must(spark, tmp_path, separato
     assert all(text.startswith(separator.join(df.columns)) for text in contents(tmp_path).values())
 
 
+def test_exported_reports_come_back_whole_across_line_breaks(spark, tmp_path):
+    rows = [(1, None, None, "A\r\nB", "C\n", *[None] * 6), (2, None, None, "", "D", *[None] * 6)]
+    folder = write_tables(tmp_path, daily_reports=frame(spark, ddl(REPORT_FEED), rows))
+    records = export_delimited_reports(spark, folder, rows_per_file=1).filter("file_format = 'csv'")
+    assert_rows(records, [("csv", 1, '1,"A\r\nB","C\n",,,,'), ("csv", 2, '2,"",D,,,,')])
+
+
 def test_no_export_touches_a_folder_that_holds_something(spark, tmp_path):
     folder, df = write_files(tmp_path, {"keep.txt": "mine"}), spark.range(1)
     template = Template(F.lit("row"))
