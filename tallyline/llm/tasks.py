@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from tallyline.llm.arrays import chunks
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 22
 _SLICE_BYTES = 1 << 19
 _ROW_BYTES = 64
 _PIECE_LENGTH = 1 << 14
@@ -33,8 +35,11 @@ def map_slices(
     """Turn each slice of ``rows`` into any number of rows, which ``compute`` gives by column.
 
     A slice holds half a megabyte of the ``text`` column or one longer text, so a task's memory
-    follows the longest text and not the partition.
+    follows the longest text and not the partition. To the same end, Spark is told to send small
+    batches, unless the session has chosen their size.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     arrow_schema = to_arrow_schema(schema)
 
