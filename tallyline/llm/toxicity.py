@@ -12,10 +12,11 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.arrays import HashIndex, odd_multipliers, owners
+from tallyline.llm.arrays import HashIndex, mix, odd_multipliers, owners
 from tallyline.llm.calibration import fit_isotonic
 from tallyline.llm.labels import usable_labels
 from tallyline.llm.segments import maximal_segments
@@ -24,13 +25,15 @@ from tallyline.llm.tokens import Tokens, plain_words, shingles, tally
 from tallyline.session import materialize_as_table
 
 _FOLDS = 5
-_STEM_BYTES = 5
+_STEM_BYTES = (3, 5, 7)
 _BANDS = 8
 _SEGMENTS = "words bigint, segments array<struct<start: int, end: int, log_odds: double>>"
 
 # A marker must be this much likelier in toxic texts, and its likelihood-ratio statistic this high.
 _MIN_LOG_ODDS = 3.0
 _MIN_DEVIANCE = 12.0
+# It must also be in toxic texts of this many folds, so that no single text can make one.
+_MIN_WITNESSES = 2
 # Every other word costs at least this much, so that distant markers make separate passages.
 _MIN_PENALTY = 0.02
 
@@ -55,7 +58,9 @@ def score_toxicity(
 
     The model is fitted on at most ``max_examples`` labelled documents, chosen by hash, among which
     copies and near copies count once. It holds the ``max_markers`` most significant words and
-    stems, with log-odds smoothed by a Dirichlet ``prior``. Every word of every text is scored.
+    stems, with log-odds smoothed by a Dirichlet ``prior``. A text counts each of its words once,
+    and a stem once for each of its words with that stem, so a family of rare insults is learned
+    from few examples. Every word of every text is scored.
 
     A score depends on the text alone. A null text counts as empty and has no passages. Repeated
     rows and null keys are scored like any other. Null and contradictory labels are ignored; without
@@ -96,8 +101,8 @@ class Lexicon:
     def segments(self, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
         """Each text's number of words and its maximal-scoring segments."""
         words = plain_words(texts)
-        as_word, as_stem = (self._log_odds[self._markers.find(form)] for form in _forms(words))
-        scores = np.maximum(as_word, as_stem)
+        numbers, forms = _forms(words)
+        scores = np.max([self._log_odds[self._markers.find(one)] for one in forms], axis=0)[numbers]
         found = [[] for _ in range(len(texts))]
         for row in np.unique(owners(words.offsets)[scores > 0]):
             first, last = words.offsets[row : row + 2]
@@ -109,10 +114,20 @@ class Lexicon:
         return np.diff(words.offsets), found
 
 
-def _forms(words: Tokens) -> list[np.ndarray]:
-    """Hashes of the words and of their stems, by which unseen inflections are recognised."""
-    stems = words._replace(ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
-    return [words.hashes(), ~stems.hashes()]
+def _forms(words: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's number among the distinct words, and a column of hashes for each of those.
+
+    A word is hashed whole and by its stems, by which unseen inflections are recognised.
+    """
+    encoded = pc.dictionary_encode(pa.array(words.hashes()))
+    numbers, forms = encoded.indices.to_numpy(), [encoded.dictionary.to_numpy()]
+    one_use = np.empty(len(encoded.dictionary), np.intp)
+    one_use[numbers] = np.arange(len(numbers))
+    starts, ends = words.starts[one_use], words.ends[one_use]
+    for size in _STEM_BYTES:
+        stems = words._replace(starts=starts, ends=np.minimum(ends, starts + size))
+        forms.append(mix(stems.hashes() + size))
+    return numbers, np.stack(forms)
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -140,12 +155,13 @@ def _bands(texts: pa.Array) -> list:
 
 
 def _count_forms(batch: pa.RecordBatch) -> list:
-    """How many texts of each fold and label have each word and each stem."""
+    """The uses of each word and each stem by fold and label; a text uses a word once at most."""
     words = plain_words(batch["text"])
-    forms, _, offsets = tally(np.column_stack(_forms(words)).ravel(), 2 * words.offsets)
-    uses = batch.drop_columns("text").take(owners(offsets))
+    numbers, forms = _forms(words)
+    used, _, offsets = tally(numbers, words.offsets)
+    uses = batch.drop_columns("text").take(np.tile(owners(offsets), len(forms)))
     groups = ["form", "fold", "label"]
-    uses = pa.table(uses.append_column("form", forms.view(np.int64)))
+    uses = pa.table(uses.append_column("form", forms[:, used].ravel().view(np.int64)))
     counts = uses.group_by(groups, use_threads=False).aggregate([([], "count_all")])
     return [counts[name].combine_chunks() for name in (*groups, "count_all")]
 
@@ -161,8 +177,8 @@ def _fit_lexicons(examples: DataFrame, prior: float, max_markers: int) -> list[L
 
         return [total(fit, label) for fit in fits for label in (0, 1)]
 
-    uses = map_slices(examples, _count_forms, "form bigint, fold bigint, label int, texts bigint")
-    counts = F.array(*by_label(F.col("texts"))).alias("counts")
+    uses = map_slices(examples, _count_forms, "form bigint, fold bigint, label int, uses bigint")
+    counts = F.array(*by_label(F.col("uses"))).alias("counts")
     forms = materialize_as_table(uses.groupBy("form").agg(counts))
     cells = [F.col("counts")[cell] for cell in range(2 * len(fits))]
     texts = np.reshape(examples.agg(*by_label(F.lit(1))).first(), (-1, 2)) + 1.0
@@ -170,9 +186,12 @@ def _fit_lexicons(examples: DataFrame, prior: float, max_markers: int) -> list[L
     # By chance, common words split between the labels as the texts do, and rare ones as the words.
     by_chance = np.maximum(*(sizes[:, 1] / sizes.sum(axis=1) for sizes in (texts, masses))).tolist()
 
-    log_odds, deviances = zip(
-        *(_association(cells[2 * fit], cells[2 * fit + 1], by_chance[fit], prior) for fit in fits)
-    )
+    def association(fit: int) -> tuple[Column, Column]:
+        folds = (fold for fold in range(_FOLDS) if fold != fit)
+        witnesses = sum((cells[-1] > cells[2 * fold + 1]).cast("int") for fold in folds)
+        return _association(cells[2 * fit], cells[2 * fit + 1], witnesses, by_chance[fit], prior)
+
+    log_odds, deviances = zip(*map(association, fits))
     markers = (
         forms.filter(F.greatest(*log_odds) > 0)
         .orderBy(deviances[-1].desc(), "form")
@@ -192,7 +211,9 @@ def _fit_lexicons(examples: DataFrame, prior: float, max_markers: int) -> list[L
     return lexicons
 
 
-def _association(clean: Column, toxic: Column, share: float, prior: float) -> tuple[Column, Column]:
+def _association(
+    clean: Column, toxic: Column, witnesses: Column, share: float, prior: float
+) -> tuple[Column, Column]:
     """A form's log-odds, or 0 if it is no marker, and its deviance from the toxic ``share``."""
 
     def surprise(count: Column, expected_share: float) -> Column:
@@ -202,7 +223,7 @@ def _association(clean: Column, toxic: Column, share: float, prior: float) -> tu
     log_odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
     deviance = 2 * (surprise(toxic, share) + surprise(clean, 1 - share))
     is_marker = (log_odds >= _MIN_LOG_ODDS) & (deviance >= _MIN_DEVIANCE)
-    return F.when(is_marker, log_odds).otherwise(0.0), deviance
+    return F.when(is_marker & (witnesses >= _MIN_WITNESSES), log_odds).otherwise(0.0), deviance
 
 
 def _with_segments(rows: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:

@@ -66,6 +66,16 @@ def test_near_copies_of_a_toxic_page_do_not_taint_its_harmless_words(spark):
     assert scores[500]["evidence"] == 0 and scores[501]["score"] > 0.7
 
 
+def test_a_family_of_rare_insults_is_learned_from_few_texts_but_not_from_one(spark):
+    def with_family(key, stem):
+        return key, f"{prose(key)} " + " ".join(f"{stem}{key}x{ending}" for ending in range(12))
+
+    toxic = [*(with_family(key, "yux") for key in range(400, 403)), with_family(410, "wombat")]
+    docs = documents(spark, [*ROWS, *toxic, with_family(500, "yux"), with_family(501, "wombat")])
+    scores = by_id(score_toxicity(docs, labels(spark, LABELS + [(key, 1) for key, _ in toxic])))
+    assert scores[500]["score"] > 0.7 and scores[501]["evidence"] == 0
+
+
 @pytest.mark.parametrize("given, score", [([], 0.5), ([(0, 1)], 1.0), ([(1, 0), (2, 0)], 0.0)])
 def test_without_both_labels_all_scores_are_alike(spark, given, score):
     scored = score_toxicity(documents(spark, ROWS[:8]), labels(spark, given))
