@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from tallyline.functions.values import ColumnOrName, literal_array, quote_name
-from tallyline.session import materialize_with_summary
+from tallyline.session import materialize_with_summary, unique_name
 
 GROUP_ROWS_SETTING = "spark.tallyline.maxGroupRows"
 DEFAULT_GROUP_ROWS = 50_000
@@ -21,7 +21,6 @@ _MIN_SHARDS = 256
 _SHARDS_PER_PARTITION = 4
 _SLOT_BYTES = 8
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
-_SALT = "_salt"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -81,8 +80,9 @@ def salted_join(
     # Equal keys only hash alike if they have the same type.
     alike = [F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in keys]
     salts = F.explode(F.sequence(F.lit(0), crowding.pieces(alike) - 1))
-    joined = rows.withColumn(_SALT, salt).join(other.withColumn(_SALT, salts), [*keys, _SALT], how)
-    return joined.drop(_SALT)
+    name = unique_name("_salt")
+    joined = rows.withColumn(name, salt).join(other.withColumn(name, salts), [*keys, name], how)
+    return joined.drop(name)
 
 
 class Lookup:
