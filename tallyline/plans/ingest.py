@@ -64,14 +64,16 @@ def ingest_lines(lines: DataFrame, store: Store) -> IngestSummary:
         return IngestSummary([], [], series.read().count())
 
     lines = lines_of_days(lines, days)
-    parsed = materialize(parse_report_lines(lines, report_headers(lines)))
+    with_text = parse_report_lines(lines, report_headers(lines))
+    # Typed values are kept without their text, which only a refused file is read again for.
+    ragged = F.col("fault") == "ragged"
+    parsed = materialize(with_text.withColumn("line", F.when(ragged, F.col("line"))))
     refusals = file_verdicts(parsed).filter("NOT accepted")
     refused = [report_name(day) for day in report_days(refusals)]
     in_refused_file = F.col("file_name").isin(refused)
     good = parsed.filter(F.col("fault").isNull() & ~in_refused_file)
-    unloaded = parsed.filter(in_refused_file | (F.col("fault") == "ragged")).withColumn(
-        "reason", F.coalesce("fault", F.lit("refused_file"))
-    )
+    unloaded = parsed.filter(ragged & ~in_refused_file).union(with_text.filter(in_refused_file))
+    unloaded = unloaded.withColumn("reason", F.coalesce("fault", F.lit("refused_file")))
 
     def update_series() -> None:
         merged = upsert(good, series, order=["file_date"])
