@@ -114,19 +114,21 @@ def mask_personal_data(
 
     Overlapping spans become one tag. All rows and columns stay, and rows without spans do not
     change. The column ``length``, if one is named, gets the new length of each changed text.
+    The spans are measured, and the texts are shuffled only if those are too many to broadcast.
     """
-    same_key, same_hash, spans, masked = map(unique_name, ("key", "hash", "spans", "masked"))
-    marked = found.filter(F.size("spans") > 0).select(key, "text_hash", "spans")
-    marked = marked.toDF(same_key, same_hash, spans).dropDuplicates([same_key, same_hash])
-    same = F.col(key).eqNullSafe(F.col(same_key)) & (_text_hash(text) == F.col(same_hash))
+    identity, spans, masked = map(unique_name, ("identity", "spans", "masked"))
+    # Inside a struct, null keys are equal.
+    marked = found.filter(F.size("spans") > 0).select(F.struct(key, "text_hash"), "spans")
+    marked = marked.toDF(identity, spans).dropDuplicates([identity])
+    rows = docs.withColumn(identity, F.struct(key, _text_hash(text)))
     # Only the texts that have spans are handed to Python.
     affected = F.when(F.col(spans).isNotNull(), text_column(text))
     mask = F.arrow_udf(_mask_texts, "string")
-    rows = docs.join(marked, same, "left").withColumn(masked, mask(affected, spans))
+    rows = join_lookup(rows, marked, [identity], "left").withColumn(masked, mask(affected, spans))
     changes = {text: F.coalesce(masked, text)}
     if length:
         changes[length] = F.coalesce(F.length(masked), length)
-    return rows.withColumns(changes).drop(same_key, same_hash, spans, masked)
+    return rows.withColumns(changes).drop(identity, spans, masked)
 
 
 def _trusted_patterns(edges: DataFrame, instances: DataFrame, min_confidence: float) -> DataFrame:
