@@ -54,7 +54,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document once for every copy that the mix takes of it."""
     docs = docs.dropna(subset="doc_id")
-    return repeat_copies(docs, mix_sources(docs, **MIX))
+    return repeat_copies(mix_sources(docs, **MIX, with_documents=True))
 
 
 STAGES = [

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.values import literal_array
+from tallyline.operators.columns import compute_once
 from tallyline.operators.ordering import assign_ids
 from tallyline.operators.skew import Lookup, join_lookup
-from tallyline.session import materialize, materialize_as_table, unique_name
+from tallyline.session import materialize, materialize_as_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -28,6 +29,7 @@ def mix_sources(
     max_copies: int = 2,
     size_power: float = 1.0,
     seed: int = 0,
+    with_documents: bool = False,
 ) -> DataFrame:
     """Give each row its ``size`` in words, ``source_size``, source's ``target`` and ``copies``.
 
@@ -41,17 +43,22 @@ def mix_sources(
     their inclusion odds, and a fixed number of the lowest are taken (Rosén, 1997). That number is
     set beforehand for each class of similar sizes, so that the words come near the target too.
 
+    ``with_documents`` adds each whole row as the struct ``document``, for ``repeat_copies``. Its
+    copies follow from the row and a few numbers per source, so the texts are read a second time
+    instead of being shuffled to meet their decisions.
+
     The random numbers are hashes of the key and the ``seed``, so reruns and retried tasks agree.
     Rows with equal keys, null or not, share theirs, and rows that tie are taken together. A null
     source is a source of its own. A text that is null or has no words is never taken. No rows give
     no rows.
     """
-    rows = docs.select(
+    measured = docs.select(
+        F.struct("*").alias("document"),
         F.col(key).alias("id"),
         _source_key(F.col(source).cast("string")).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
     )
-    rows = materialize_as_table(rows)
+    rows = materialize_as_table(measured.drop("document"))
     # A source of n words has at most sqrt(2n) different sizes, however many documents it has.
     sizes = rows.groupBy("source", "size").agg(
         F.count("*").alias("documents"), F.sum("size").alias("words")
@@ -68,8 +75,13 @@ def mix_sources(
     }
     strata = _sample_sizes(sources.join(sizes).withColumns(design).filter("inclusion > 0"))
 
-    ranked = sources.join(rows).withColumns(design).withColumn("rank", _pareto_rank(seed))
+    def with_rank(sized: DataFrame) -> DataFrame:
+        return sources.join(sized).withColumns(design).withColumn("rank", _pareto_rank(seed))
+
+    ranked = with_rank(rows)
     cutoffs = _cutoffs(ranked.filter("inclusion > 0 AND inclusion < 1"), strata)
+    if with_documents:
+        ranked = with_rank(compute_once(measured, size=F.col("size")))
     drawn = F.expr("coalesce(inclusion = 1 OR rank <= cutoff, false)").cast("int")
     return join_lookup(ranked, cutoffs, _STRATUM, "left").select(
         F.col("id").alias(key),
@@ -78,15 +90,14 @@ def mix_sources(
         "target",
         F.coalesce("inclusion", F.lit(0.0)).alias("inclusion"),
         F.when(F.col("size") > 0, F.col("whole") + drawn).otherwise(0).alias("copies"),
+        *(["document"] if with_documents else []),
     )
 
 
-def repeat_copies(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as ``mix`` has copies of its non-null key."""
-    copies = unique_name("copies")
-    taken = mix.filter("copies > 0").groupBy(key).agg(F.max("copies").alias(copies))
-    repeated = docs.join(taken, key).withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-    return repeated.to(docs.schema)
+def repeat_copies(mix: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The corpus of a mix made ``with_documents``: each row that has a key, once per copy."""
+    taken = mix.dropna(subset=key).filter("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def _source_key(name: Column) -> Column:

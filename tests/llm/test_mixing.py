@@ -70,14 +70,22 @@ def test_samples_have_a_fixed_size_and_follow_unequal_probabilities(spark):
 
 def test_odd_rows_and_named_weights(spark):
     docs = documents(spark, [*((*row, None) for row in ODD_ROWS), (1, "left out", "unnamed")])
-    mix = mix_sources(docs, {None: 1.0, "absent": 3.0}, volume=9, max_copies=3)
+    weights = {None: 1.0, "absent": 3.0}
+    mix = mix_sources(docs, weights, volume=9, max_copies=3, with_documents=True)
     none = (1, 9001, 9002, 9003)
     expected = [(key, 0 if key in none else 3) for key, _ in [*ODD_ROWS, (1, "")]]
     assert_rows(mix.select("doc_id", "copies"), expected)
-    mixed = repeat_copies(docs, mix)
+    mixed = repeat_copies(mix)
     assert mixed.dtypes == docs.dtypes and mixed.count() == 3 * 7
 
 
+def test_the_mixed_corpus_has_the_copies_that_the_mix_lists(spark):
+    docs = documents(spark, [(key, "ba " * (key % 50), f"s{key % 4}") for key in range(400)])
+    listed = mix_sources(docs, (5, 2, 1)).filter("copies > 0").select("doc_id", "copies")
+    mixed = repeat_copies(mix_sources(docs, (5, 2, 1), with_documents=True))
+    assert_rows(mixed.groupBy("doc_id").count(), [tuple(row) for row in listed.collect()])
+
+
 def test_no_rows(spark):
     assert mix_sources(documents(spark, []), (5, 2, 1)).isEmpty()
 
