@@ -4,7 +4,7 @@
 
 A stage takes a session, the documents and the folder of tables that holds ``labels`` and
 ``benchmark``. It returns the columns that it was given, extra ones included. Documents are known by
-``doc_id``: rows without one are dropped, and rows that share one stay or go together. A null text
+``doc_id``: rows without one are dropped, and a filter drops all rows of an id or none. A null text
 counts as empty, nulls in other columns are passed on, and no documents give no documents.
 """
 
@@ -33,11 +33,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each SimHash group, and of rows with that id the one with least text."""
-    groups = near_duplicate_groups(docs, **SIMHASH)
-    kept = _without(docs, groups.filter("doc_id != component_id"))
+    per_id = near_duplicate_groups(docs, **SIMHASH).groupBy("doc_id").agg(
+        F.expr("bool_or(doc_id != component_id) AS is_copy"), F.count("*").alias("rows")
+    )
+    surplus = materialize_as_table(per_id.filter("is_copy OR rows > 1"))
+    kept, shared_ids = _without(docs, surplus), surplus.filter("NOT is_copy")
+    if shared_ids.isEmpty():
+        return kept
+    # Only the rows that share an id have to be brought together.
     place = unique_name("place")
     first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-    return kept.withColumn(place, first).filter(F.col(place) == 1).drop(place)
+    sharing = _by_id(docs, shared_ids, "left_semi").withColumn(place, first)
+    return kept.union(sharing.filter(F.col(place) == 1).drop(place))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,9 +82,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    return _by_id(docs, rejected, "left_anti")
+
+
+def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """The ids are written first, so that Spark picks its join by their real size."""
-    ids = materialize_as_table(rejected.select("doc_id"))
-    return docs.dropna(subset="doc_id").join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    ids = materialize_as_table(listed.select("doc_id"))
+    return docs.dropna(subset="doc_id").join(ids, docs["doc_id"] == ids["doc_id"], how)
 
 
 if __name__ == "__main__":

@@ -57,5 +57,24 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, name, stage):
     assert result.dtypes == docs.dtypes and lost == {None} | wordless.get(name, set())
 
 
+@pytest.mark.parametrize("name, stage", STAGES, ids=[name for name, _ in STAGES])
+def test_no_stage_shuffles_texts_for_decisions_that_fit_a_broadcast(spark, tmp_path, name, stage):
+    folder = tables(spark, tmp_path, [*CLEAN, *JUNK, *COPIES, LEAK, PRIVATE])
+    result = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert result.collect()
+    final_plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Exchange hashpartitioning" not in final_plan
+
+
+def test_a_crowded_id_is_split_when_nothing_is_broadcast(spark, tmp_path, at_scale):
+    folder = tables(spark, tmp_path, [*CLEAN[:20], COPIES[0], *[PRIVATE] * 30])
+    docs, stages = spark.read.parquet(f"{folder}/documents.parquet"), dict(STAGES)
+    unique = stages["near_duplicates"](spark, docs, folder)
+    masked = stages["personal_data"](spark, docs, folder)
+    assert unique.dtypes == masked.dtypes == docs.dtypes
+    assert sorted(row.doc_id for row in unique.collect()) == [*range(20), 400]
+    assert masked.filter(F.col("text").contains("[EMAIL]")).count() == 30
+
+
 def test_no_documents(spark, tmp_path):
     assert run(spark, tables(spark, tmp_path, [])).isEmpty()
