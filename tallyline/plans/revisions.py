@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.model import DAILIES, FACT_KEY, TIME, TOTALS
 from tallyline.operators.buckets import STATISTICS
 from tallyline.operators.constraints import Screened, screen_required
+from tallyline.operators.key_filter import KeyFilter
 from tallyline.operators.series import ONE_DAY
 from tallyline.operators.skew import Lookup
 from tallyline.plans import schema
@@ -134,7 +135,8 @@ def _updated_facts(revisions: DataFrame, facts: Table, first_day: date | None) -
     days = nearby.groupBy("loc_id", F.date_add(TIME, "offset").alias(TIME)).agg(
         F.max(revision).alias("revision"), F.max(F.col("offset") >= 0).alias("affected")
     )
-    scope = Lookup(days, FACT_KEY, chunks=F.collect_set(facts.chunk_column(days)))
+    chunks = F.collect_set(facts.chunk_column(days))
+    scope = Lookup(days, FACT_KEY, chunks=chunks, count=F.count("*"))
     stored = facts.read(map(date.fromisoformat, scope.summary["chunks"]))
     if first_day:
         expired = facts.store.table(schema.EXPIRED_FACTS)
@@ -146,6 +148,9 @@ def _updated_facts(revisions: DataFrame, facts: Table, first_day: date | None) -
     )
     if scope.is_small:
         stored = scope.join(stored, "left_semi")
+    else:
+        likely = KeyFilter(scope.rows, facts.spec.key_types, scope.summary["count"])
+        stored = likely.sift(stored).candidates
     current = (
         scope.rows.join(stored, list(FACT_KEY), "left")
         .withColumn("newest", F.greatest("revision", "stored"))

@@ -48,6 +48,11 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
 
+    @property
+    def key_types(self) -> dict[str, str]:
+        """The SQL type of each key column."""
+        return {key: self.columns[key] for key in self.keys}
+
     def like(self, name: str) -> TableSpec:
         """The same declaration under another name."""
         return replace(self, name=name)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyline.folders import FolderSize, folder_size
 from tallyline.functions.values import all_of
 from tallyline.operators.constraints import check_constraints, require_none
+from tallyline.operators.key_filter import KeyFilter
 from tallyline.operators.reshape import union_tagged
 from tallyline.operators.skew import fits_broadcast, setting_in_bytes, total_bytes
 from tallyline.operators.versions import latest_versions
@@ -58,8 +59,8 @@ def upsert(
     there instead. The batch is read twice: to measure it and set those aside, and to merge it.
 
     The chunk column must be part of the key; only the chunks that the batch touches are then read
-    and rewritten. If the batch's keys can be broadcast, and are smaller than those chunks, the
-    stored rows are not even shuffled.
+    and rewritten. If the batch's keys are smaller than those chunks, no stored row is shuffled,
+    or, where the keys are too many to broadcast, only those that pass a filter of them.
     """
     spec = target.spec
     if spec.chunk_by and spec.chunk_by not in spec.keys:
@@ -148,16 +149,28 @@ def chunk_files(target: Table, name: str = "files") -> DataFrame:
 def _merge(
     batch: DataFrame, target: Table, order: Sequence[str], chunks: set[date], key_bytes: int
 ) -> DataFrame:
-    """Publish a measured batch. Returns its winners if they were kept, else all rewritten rows."""
+    """Publish a measured batch. Returns it or its winners if kept, else all rewritten rows."""
     keys, scope = list(target.spec.keys), chunks if target.spec.chunk_by else None
     stored, contested = target.read(scope), chunks & target.chunks()
-    if fits_broadcast(target.spark, key_bytes) and _outweigh(target, contested, key_bytes):
+    if not _outweigh(target, contested, key_bytes):
+        target.publish(target.write_load(_newest_of_both(batch, stored, keys, order)))
+        return target.read(scope)
+    if fits_broadcast(target.spark, key_bytes):
         winners = materialize(latest_versions(batch, keys, order))
         target.publish(target.write_load(*_newer_of_each(winners, stored, keys, order)))
         return winners
+    batch, summary = materialize_with_summary(batch, count=F.count("*"))
+    rivals, kept = KeyFilter(batch, target.spec.key_types, summary["count"]).sift(stored)
+    target.publish(target.write_load(_newest_of_both(batch, rivals, keys, order), kept))
+    return batch
+
+
+def _newest_of_both(
+    batch: DataFrame, stored: DataFrame, keys: list[str], order: Sequence[str]
+) -> DataFrame:
+    """The row of each key that is greatest in ``order``, and that of the batch on a tie."""
     both = union_tagged({False: stored, True: batch}, _INCOMING)
-    target.publish(target.write_load(latest_versions(both, keys, [*order, _INCOMING])))
-    return target.read(scope)
+    return latest_versions(both, keys, [*order, _INCOMING])
 
 
 def _outweigh(target: Table, chunks: Collection[date], size: int) -> bool:

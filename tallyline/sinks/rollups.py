@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import bucket_start
+from tallyline.operators.key_filter import KeyFilter
 from tallyline.operators.series import ONE_DAY, bucket_of, day_of
 from tallyline.operators.skew import Lookup
 from tallyline.sinks.catalog import Store, Table, TableSpec, chunk_of
@@ -50,6 +51,8 @@ def refresh_rollup(source: Table, rollup: Rollup, changed: DataFrame) -> Table:
     ``changed`` gives the keys and times of source rows that were added, altered or removed. It
     may list too many, so after a stop the same batch can simply be passed again. A rollup that
     has never been built to the end is built whole.
+
+    What is shuffled grows with the touched buckets; the rest of their chunks is copied along.
     """
     target = source.store.table(rollup.spec)
     if not target.get_property(_BUILT):
@@ -58,20 +61,25 @@ def refresh_rollup(source: Table, rollup: Rollup, changed: DataFrame) -> Table:
     def with_bucket(rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", bucket_of(rows, source.spec.chunk_by, rollup.width_days))
 
-    buckets = with_bucket(changed).select(*rollup.spec.keys).distinct()
-    touched = Lookup(buckets, rollup.spec.keys, starts=F.collect_set(day_of(buckets, "bucket")))
+    keys = list(rollup.spec.keys)
+    buckets = with_bucket(changed).select(keys).distinct()
+    first_days = F.collect_set(day_of(buckets, "bucket"))
+    touched = Lookup(buckets, keys, starts=first_days, count=F.count("*"))
     starts = list(map(date.fromisoformat, touched.summary["starts"]))
     if starts:
         days = {start + timedelta(days=n) for start in starts for n in range(rollup.width_days)}
-        nearby = source.read({chunk_of(day) for day in days})
-        inputs = touched.join(with_bucket(nearby), "left_semi")
+        nearby = with_bucket(source.read({chunk_of(day) for day in days}))
         chunks = {chunk_of(start) for start in starts}
-        kept = touched.join(target.read(chunks), "left_anti")
-        fresh = rollup.aggregate(inputs.drop("bucket"))
         if touched.is_small:
-            target.replace_chunks(fresh, chunks, kept)
+            rows = rollup.aggregate(touched.join(nearby, "left_semi").drop("bucket"))
+            kept = touched.join(target.read(chunks), "left_anti")
         else:
-            target.replace_chunks(fresh.unionByName(kept), chunks)
+            likely = KeyFilter(touched.rows, rollup.spec.key_types, touched.summary["count"])
+            fresh = rollup.aggregate(likely.sift(nearby).candidates.drop("bucket"))
+            doubtful, kept = likely.sift(target.read(chunks))
+            untouched = doubtful.join(touched.rows, keys, "left_anti")
+            rows = fresh.join(touched.rows, keys, "left_semi").unionByName(untouched)
+        target.replace_chunks(rows, chunks, kept)
     return target
 
 

@@ -1,3 +1,4 @@
+import json
 from contextlib import contextmanager
 
 import pytest
@@ -56,6 +57,34 @@ def setting(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def task_metrics(spark, tmp_path_factory):
+    """Runs a function, and gives the metrics of each of its tasks from an event log."""
+    java, context = spark._jvm, spark._jsc.sc()
+
+    def measure(action):
+        folder = tmp_path_factory.mktemp("events")
+        settings = context.getConf()
+        for name in ("compress", "rolling.enabled"):
+            settings.set(f"spark.eventLog.{name}", "false")
+        log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "tasks", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "tasks").read_text().splitlines())
+        return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+    return measure
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """Within ``with stop_at(owner, name)``, a job stops where it would call that function."""

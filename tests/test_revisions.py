@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from tallyline.operators import key_filter
 from tallyline.plans import schema
 from tallyline.plans.facts import store_facts, with_dailies
 from tallyline.plans.revisions import affected_days, revise_facts
@@ -92,6 +93,58 @@ def test_batches_in_any_order_give_the_facts_and_rollups_of_a_rebuild(spark, sto
     assert_rollups_match(facts)
 
 
+def store_two_weeks(spark, store, locations):
+    """Facts and rollups of many locations with ten new cases a day, and their totals by key."""
+    totals = {(loc, march(day)): 10 * day for loc in range(locations) for day in range(2, 16)}
+    facts = store_facts(day_totals(spark, totals), store)
+    rebuild_metric_rollups(facts)
+    return facts, totals
+
+
+def day_totals(spark, totals):
+    rows = [(*key, total, 0, 0) for key, total in totals.items()]
+    return frame(spark, ddl(schema.DAY_TOTALS.columns), rows)
+
+
+def feed_of(spark, totals):
+    rows = [(n, utc("2020-04-01"), *key, totals[key], 0, 0) for n, key in enumerate(totals)]
+    return frame(spark, ddl(schema.REVISION_FEED), rows)
+
+
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_stored_tables(
+    spark, store, at_scale, task_metrics
+):
+    facts, totals = store_two_weeks(spark, store, locations=2000)
+    revised = {(day, march(day)): 7 for day in range(2, 16, 2)}
+    batch = feed_of(spark, revised)
+
+    def merge():
+        revise_facts(batch, store)
+        refresh_metric_rollups(facts, affected_days(batch))
+
+    shuffles = [task["Shuffle Write Metrics"] for task in task_metrics(merge)]
+    assert 0 < sum(shuffle["Shuffle Records Written"] for shuffle in shuffles) < len(totals) / 20
+    assert_rows(facts.read().drop("revision_id"), with_dailies(day_totals(spark, totals | revised)))
+    assert_rollups_match(facts)
+
+
+def test_rows_that_pass_an_overfull_key_filter_by_chance_stay_as_they_are(
+    spark, store, at_scale, monkeypatch
+):
+    monkeypatch.setattr(key_filter, "_MAX_BLOCKS", 1)
+    facts, totals = store_two_weeks(spark, store, locations=600)
+    revised = {(location, march(4)): 7 for location in range(150)}
+    batch = feed_of(spark, revised)
+    before = materialize(facts.read())
+    revise_facts(batch, store)
+    assert_rows(facts.read().drop("revision_id"), with_dailies(day_totals(spark, totals | revised)))
+
+    refresh_metric_rollups(facts, affected_days(batch).filter("loc_id < 100"))
+    refreshed = facts.read().filter("loc_id < 100").union(before.filter("loc_id >= 100"))
+    for rollup in schema.METRIC_ROLLUPS.values():
+        assert_rows(store.table(rollup.spec).read(), rollup.aggregate(refreshed))
+
+
 def test_expiry_cascades_to_the_rollups(facts):
     rebuild_metric_rollups(facts)
     last_week = facts.location(march(16))
