@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import is_blank
 from tallyline.functions.values import quote_name
 
+_STRIP_CELLS = 32
+
 
 def union_inputs(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -49,9 +51,26 @@ def pivot_long(
 ) -> DataFrame:
     """The inverse of ``unpivot_wide``: a column per entry of ``headings``, null where no row is.
 
-    ``headings`` maps each value of ``key`` to the name of its column.
+    ``headings`` maps each value of ``key`` to the name of its column. Cells are gathered into
+    strips of adjacent columns, and the strips into rows. A task so holds a hash entry per strip,
+    where ``GroupedData.pivot`` holds one per cell.
     """
-    wide = df.groupBy(*ids).pivot(key, list(headings)).agg(F.max(value))
+    if not headings:
+        return df.select(*ids).distinct()
+    labels, kind = list(headings), df.select(key).schema[0].dataType
+    found = F.array_position(F.array(*[F.lit(label).cast(kind) for label in labels]), F.col(key))
+    position = F.coalesce(found - 1, F.lit(labels.index(None) if None in headings else -1))
+    placed = df.select(*ids, position.alias("_position"), F.col(value).alias("_cell"))
+
+    strip = F.floor(F.col("_position") / _STRIP_CELLS).alias("_strip")
+    slot = F.col("_position") % _STRIP_CELLS
+    cells = [F.max(F.when(slot == n, F.col("_cell"))) for n in range(_STRIP_CELLS)]
+    strips = placed.groupBy(*ids, strip).agg(F.array(*cells[: len(labels)]).alias("_cells"))
+
+    places = [divmod(index, _STRIP_CELLS) for index in range(len(labels))]
+    strip_count = places[-1][0] + 1
+    whole = [F.max(F.when(F.col("_strip") == n, F.col("_cells"))) for n in range(strip_count)]
+    wide = strips.groupBy(*ids).agg(*[whole[number][offset] for number, offset in places])
     return wide.toDF(*ids, *headings.values())
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyline.functions.delimited import join_fields
+from tallyline.model import TOTALS
+from tallyline.operators.reshape import pivot_long
 from tallyline.plans.exports import (
     export_delimited_reports,
     export_json_template,
@@ -146,6 +148,41 @@ def test_wide_export_reshapes_back_to_its_input(spark, tmp_path):
     )
 
 
+def test_a_full_sheet_needs_no_more_task_memory_than_a_sparse_one(
+    spark, tmp_path_factory, setting, task_metrics
+):
+    setting("spark.sql.shuffle.partitions", "1")
+
+    def peak_memory(step):
+        totals = spark.range(0, 40 * 5000, step).selectExpr(
+            "id DIV 40 AS loc_id",
+            "DATE '2020-03-01' + int(id % 40) AS observation_date",
+            *[f"int(id) AS {total}" for total in TOTALS],
+        )
+        folder = write_tables(tmp_path_factory.mktemp("totals"), location_totals=totals)
+        tasks = task_metrics(lambda: export_wide_sheet(spark, folder))
+        return max(task["Peak Execution Memory"] for task in tasks)
+
+    assert peak_memory(step=1) < 1.1 * peak_memory(step=39)
+
+
+def test_a_pivot_keeps_every_id_and_the_greatest_of_repeated_cells(spark):
+    cells = [(1, "a", 3), (1, "a", 5), (1, "a", None), (1, None, 0), (2, "b", -1), (None, "c", 9)]
+    long = frame(spark, "id int, key string, value int", cells)
+    wide = pivot_long(long, ["id"], "key", "value", {"b": "B", "a": "A", None: "none"})
+    assert wide.columns == ["id", "B", "A", "none"]
+    assert_rows(wide, [(1, None, 5, 0), (2, -1, None, None), (None, None, None, None)])
+    assert_rows(pivot_long(long, ["id"], "key", "value", {}), [(1,), (2,), (None,)])
+
+
+@pytest.mark.parametrize("width", [1, 32, 33, 130])
+def test_a_pivot_of_any_width_puts_each_cell_under_its_heading(spark, width):
+    long = frame(spark, "id int, key int, value string", [(1, n, f"v{n}") for n in range(-1, 140)])
+    wide = pivot_long(long, ["id"], "key", "value", {n: f"v{n}" for n in reversed(range(width))})
+    assert_rows(wide, [(1, *wide.columns[1:])])
+    assert len(wide.columns) == width + 1
+
+
 def test_a_load_that_runs_into_its_own_rows_starts_over(spark, monkeypatch):
     load = DataFrameWriter.jdbc
 
